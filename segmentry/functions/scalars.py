@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
+from segmentry.functions.columns import value_of
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -37,6 +39,14 @@ def equals_flag(value: Column, level: Any) -> Column:
     return value.eqNullSafe(level)
 
 
+def level_number(df: DataFrame, name: str, levels: Sequence[Any]) -> Column:
+    """The position of a column's value in ``levels``; null if it is missing or not listed."""
+    value = value_of(df, name)
+    listed = constant_array(levels, df.schema[name].dataType.simpleString())
+    place = F.array_position(listed, value).cast("int")
+    return F.when(place > 0, place - 1)
+
+
 def clamp_negative(value: Column) -> Column:
     """Zero in place of a negative value. Unlike ``greatest``, it leaves a missing value missing."""
     return F.when(value < 0, 0).otherwise(value)

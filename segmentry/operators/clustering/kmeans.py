@@ -13,11 +13,11 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from segmentry.functions.columns import value_of
+from segmentry.functions.scalars import level_number
+from segmentry.operators.clustering.assignment import Candidate
 from segmentry.operators.clustering.model import Segmentation
-from segmentry.operators.clustering.points import Candidate, Points, Spread, Tally
+from segmentry.operators.clustering.points import Points, Spread, Tally
 from segmentry.operators.clustering.seeding import starting_centres
 
 MAX_ITERATIONS = 300
@@ -72,8 +72,7 @@ def fit_kmeans_by_group(
 
     A group's rows stay spread over the cluster, so one group may be most of the table.
     """
-    place = F.array_position(F.lit(list(levels)), value_of(df, group)).cast("int")
-    models = _fit(df, features, [k], F.when(place > 0, place - 1), settings)
+    models = _fit(df, features, [k], level_number(df, group, levels), settings)
     return {levels[number]: models[number, k] for number, _ in sorted(models)}
 
 

@@ -1,13 +1,14 @@
-"""Fitted k-means models. Applying one is a projection, so it also works on a stream."""
+"""Fitted k-means models. Applying one needs no shuffle, and also works on a stream."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import col, double_sql, number_sql, quote
+from segmentry.functions.columns import col, quote
 from segmentry.functions.scalars import constant_array
+from segmentry.operators.clustering.assignment import ASSIGNED, Candidate, assign
 from segmentry.operators.scaling import MinMaxScaler
 from segmentry.sources.literal import literal_table
 
@@ -47,22 +48,23 @@ class Segmentation:
         """The summed squared distance of those rows to their centres."""
         return sum(self.inertias)
 
-    def label(self, df: DataFrame) -> Column:
-        """The nearest centre's number, the lowest on a tie; null if a feature is missing."""
-        distances = self._distances(df)
-        return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
-
-    def squared_distance(self, df: DataFrame) -> Column:
-        """The squared distance to the nearest centre; null if a feature is missing."""
-        return F.expr(f"array_min({self._distances(df)})")
-
     def centre(self, label: str = CLUSTER) -> Column:
         """The centre, as an array, of the cluster that the column ``label`` names."""
         return F.get(constant_array(self.centres, "array<double>"), col(label))
 
-    def transform(self, df: DataFrame, label: str = CLUSTER) -> DataFrame:
-        """Add each row's cluster."""
-        return df.withColumn(label, self.label(df))
+    def transform(
+        self, df: DataFrame, label: str = CLUSTER, distance: str | None = None
+    ) -> DataFrame:
+        """Add the nearest centre's number and, if a name is given for it, the squared distance.
+
+        The lowest number wins a tie. Both are null for a row that lacks a feature.
+        """
+        added = {label: col("_cluster")} | ({distance: col("_distance")} if distance else {})
+        return assign(df, self.features, [self.candidate()]).withColumns(added).drop(*ASSIGNED)
+
+    def candidate(self, group: int = 0) -> Candidate:
+        """The centres in the form that a pass over the data takes."""
+        return Candidate(group, np.array(self.centres, float))
 
     def report(self, spark: SparkSession, prefix: str = "") -> DataFrame:
         """One row per cluster: its centre under the feature names, ``n_rows`` and ``inertia``."""
@@ -70,12 +72,8 @@ class Segmentation:
         measured = zip(self.centres, self.sizes or unknown, self.inertias or unknown)
         rows = [(i, *centre, size, inertia) for i, (centre, size, inertia) in enumerate(measured)]
         coordinates = ", ".join(f"{quote(prefix + name)} double" for name in self.features)
-        return literal_table(spark, rows, f"cluster int, {coordinates}, n_rows bigint, inertia double")
-
-    def _distances(self, df: DataFrame) -> str:
-        values = [number_sql(df, name) for name in self.features]
-        distances = (squared_distance_sql(values, map(double_sql, c)) for c in self.centres)
-        return f"CAST(array({', '.join(distances)}) AS array<double>)"
+        schema = f"cluster int, {coordinates}, n_rows bigint, inertia double"
+        return literal_table(spark, rows, schema)
 
 
 @dataclass(frozen=True)
@@ -91,8 +89,3 @@ class ScaledSegmentation:
         scaled = MinMaxScaler(self.lows, self.highs).transform(df, suffix)
         features = [name + suffix for name in self.lows]
         return Segmentation(features, self.centres).transform(scaled, label)
-
-
-def squared_distance_sql(point: Iterable[str], centre: Iterable[str]) -> str:
-    """SQL for the squared distance between two lists of SQL coordinates."""
-    return " + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(point, centre, strict=True))

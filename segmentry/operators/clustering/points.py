@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double_sql, number_of
 from segmentry.functions.scalars import constant_array
-from segmentry.operators.clustering.model import squared_distance_sql
+from segmentry.operators.clustering.assignment import Candidate, assign, squared_distance_sql
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import is_small
 from segmentry.sources.scratch import materialize
@@ -29,13 +29,6 @@ class Spread(NamedTuple):
     std: np.ndarray
 
 
-class Candidate(NamedTuple):
-    """A set of centres for the points of one group."""
-
-    group: int
-    centres: np.ndarray
-
-
 class Tally(NamedTuple):
     """For each centre: the rows nearest to it, their summed squared distance and their mean.
 
@@ -134,8 +127,8 @@ class Points:
 
     def tally(self, candidates: Sequence[Candidate]) -> list[Tally]:
         """Assign every point to its nearest centre under each candidate, and sum up."""
-        clusters = self._assign(candidates).groupBy("candidate", "cluster")
-        sums = clusters.agg(F.sum("weight"), _weighted_sums(["distance", *self.axes]))
+        clusters = self._assign(candidates).groupBy("_candidate", "_cluster")
+        sums = clusters.agg(F.sum("weight"), _weighted_sums(["_distance", *self.axes]))
         tallies = [
             Tally(np.zeros(len(centres), np.int64), np.zeros(len(centres)), centres.astype(float))
             for _, centres in candidates
@@ -148,34 +141,12 @@ class Points:
 
     def farthest(self, candidate: Candidate) -> np.ndarray:
         """The point that lies farthest from all of the candidate's centres."""
-        ranked = self._assign([candidate]).orderBy(F.desc("distance"), *self.axes)
+        ranked = self._assign([candidate]).orderBy(F.desc("_distance"), *self.axes)
         return np.array(ranked.select(*self.axes).first())
 
     def _assign(self, candidates: Sequence[Candidate]) -> DataFrame:
-        """Each point once per candidate for its group, with ``cluster`` and squared ``distance``."""
-        k = max(len(centres) for _, centres in candidates)
-        coordinates = [[f"c{i}_{x}" for x in self.axes] for i in range(k)]
-        flat = [name for centre in coordinates for name in centre]
-        by_group = [[] for _ in range(max(group for group, _ in candidates) + 1)]
-        for number, (group, centres) in enumerate(candidates):
-            by_group[group].append({"candidate": number, **dict(zip(flat, centres.ravel().tolist()))})
-        fields = ", ".join(f"{name}: double" for name in flat)
-        own = F.get(constant_array(by_group, f"array<struct<candidate: int, {fields}>>"), "grp")
-
-        # A candidate with fewer centres has nulls for the rest, which least() skips.
-        distances = [f"d{i}" for i in range(k)]
-        nearest = " ".join(f"WHEN {distance} THEN {i}" for i, distance in enumerate(distances))
-        return (
-            self.table.select("*", F.inline(own))
-            .selectExpr(
-                "candidate",
-                "weight",
-                *self.axes,
-                *(f"{squared_distance_sql(self.axes, c)} AS d{i}" for i, c in enumerate(coordinates)),
-            )
-            .selectExpr("*", f"least({', '.join(distances)}, NULL) AS distance")
-            .selectExpr("*", f"CASE distance {nearest} END AS cluster")
-        )
+        assigned = assign(self.table, self.axes, candidates, F.expr("grp"))
+        return assigned.where("_candidate IS NOT NULL")
 
 
 def _weighted_sums(values: Sequence[str]) -> Column:

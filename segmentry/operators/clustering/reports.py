@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import col, number_of, quote, quoted, value_of
-from segmentry.functions.scalars import constant_array
+from segmentry.functions.columns import col, number_of, quote, quoted
+from segmentry.functions.scalars import constant_array, level_number
 from segmentry.operators.aggregates import count_with_zeros, group_mean
+from segmentry.operators.clustering.assignment import ASSIGNED, assign
 from segmentry.operators.clustering.model import CLUSTER, Segmentation
 from segmentry.operators.filters import filter_not_null
 from segmentry.sources.literal import literal_table
@@ -35,16 +36,30 @@ def bend_of_curve(inertias: Mapping[int, float]) -> int:
     return ks[int(np.argmax(chord - curve))]
 
 
-def label_sweep(df: DataFrame, keys: Sequence[str], models: Mapping[int, Segmentation]) -> DataFrame:
+def label_sweep(
+    df: DataFrame, keys: Sequence[str], models: Mapping[int, Segmentation]
+) -> DataFrame:
     """One row per key and ``k``, with the ``cluster`` under that model, from a single scan."""
-    labels = [F.struct(F.lit(k).alias("k"), m.label(df).alias(CLUSTER)) for k, m in models.items()]
-    return df.select(*quoted(keys), F.inline(F.array(*labels)))
+    assigned = assign(df, _shared_features(models), [m.candidate() for m in models.values()])
+    k = constant_array(list(models), "int")[F.col("_candidate")]
+    return assigned.select(*quoted(keys), k.alias("k"), col("_cluster").alias(CLUSTER))
 
 
 def label_by_group(df: DataFrame, group: str, models: Mapping[Any, Segmentation]) -> DataFrame:
     """Add ``cluster`` from the model of each row's own group; null for a group without one."""
-    labels = [F.when(value_of(df, group) == level, m.label(df)) for level, m in models.items()]
-    return df.withColumn(CLUSTER, F.coalesce(*labels, F.lit(None).cast("int")))
+    if not models:
+        return df.withColumn(CLUSTER, F.lit(None).cast("int"))
+    candidates = [model.candidate(number) for number, model in enumerate(models.values())]
+    own_group = level_number(df, group, list(models))
+    assigned = assign(df, _shared_features(models), candidates, own_group)
+    return assigned.withColumn(CLUSTER, col("_cluster")).drop(*ASSIGNED)
+
+
+def _shared_features(models: Mapping[Any, Segmentation]) -> tuple[str, ...]:
+    feature_lists = {tuple(model.features) for model in models.values()}
+    if len(feature_lists) != 1:
+        raise ValueError(f"The models must share one list of features, got {feature_lists}")
+    return feature_lists.pop()
 
 
 def cluster_profile(labelled: DataFrame, names: Sequence[str], label: str = CLUSTER) -> DataFrame:
@@ -90,10 +105,8 @@ def cluster_overlay(
 
     ``slot`` 0 is the centre and has no key. ``n_rows`` is the cluster's full size.
     """
-    members = filter_not_null(df, model.features).select(
-        model.label(df).alias(CLUSTER),
-        quote(key),
-        *(number_of(df, name).alias(name) for name in model.features),
+    members = model.transform(filter_not_null(df, model.features)).select(
+        CLUSTER, quote(key), *(number_of(df, name).alias(name) for name in model.features)
     )
     counted = dict(members.groupBy(CLUSTER).count().collect())
     sizes = [counted.get(i, 0) for i in range(model.k)]

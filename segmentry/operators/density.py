@@ -69,11 +69,14 @@ def kernel_density(df: DataFrame, name: str, n_points: int = 200, *, exact: bool
 
 def _cell_sums(positions: DataFrame, n_terms: int) -> DataFrame:
     """Each occupied cell's ``centre`` and its sums ``sum_0``, ``sum_1``, ..."""
-    centre = f"rint(position * {_CELLS_PER_BANDWIDTH}) / {_CELLS_PER_BANDWIDTH}"
-    offsets = positions.selectExpr(f"{centre} AS centre", f"position - {centre} AS u")
-    weighted = offsets.selectExpr("*", "exp(-u * u / 2) AS weight")
+    centre = f"cell / {_CELLS_PER_BANDWIDTH}"
+    weighted = (
+        positions.selectExpr("position", f"floor(position * {_CELLS_PER_BANDWIDTH} + 0.5D) AS cell")
+        .selectExpr("cell", f"position - {centre} AS u")
+        .selectExpr("*", "exp(-u * u / 2) AS weight")
+    )
     sums = [F.expr(f"sum(weight{' * u' * j}) AS sum_{j}") for j in range(n_terms)]
-    return weighted.groupBy("centre").agg(*sums)
+    return weighted.groupBy("cell").agg(F.expr(f"{centre} AS centre"), *sums)
 
 
 def _kernel_heights(

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import SchemaError, number_of, quote, value_of
-from segmentry.functions.scalars import Bands, constant_array, equals_flag
+from segmentry.functions.scalars import Bands, constant_array, equals_flag, level_number
 from segmentry.operators.filters import filter_not_null
 from segmentry.sources.literal import literal_table
 
@@ -54,23 +54,16 @@ class OneHot:
 
     def to_array(self, df: DataFrame) -> DataFrame:
         """Add the array ``indicators``, and ``hot_column``, the name of the one that is 1."""
-        width = len(self.names)
-        place = self._place(df)
-        indicators = F.when(place == 0, F.array_repeat(F.lit(0), width)).otherwise(
-            F.concat(
-                F.array_repeat(F.lit(0), place - 1),
-                F.array(F.lit(1)),
-                F.array_repeat(F.lit(0), width - place),
-            )
+        width, zero, hot = len(self.names), F.lit(0), F.col("_hot")
+        around_one = F.concat(
+            F.array_repeat(zero, hot), F.array(F.lit(1)), F.array_repeat(zero, width - hot - 1)
         )
-        hot_column = F.get(constant_array(self.names, "string"), place - 1)
-        return df.withColumns({"indicators": indicators, "hot_column": hot_column})
-
-    def _place(self, df: DataFrame) -> Column:
-        """Which indicator is 1, counting from one; 0 if none is."""
-        data_type = df.schema[self.column].dataType.simpleString()
-        levels = constant_array(self.levels[1:], data_type)
-        return F.coalesce(F.array_position(levels, value_of(df, self.column)).cast("int"), F.lit(0))
+        added = {
+            "indicators": F.coalesce(around_one, F.array_repeat(zero, width)),
+            "hot_column": F.get(constant_array(self.names, "string"), hot),
+        }
+        numbered = df.withColumn("_hot", level_number(df, self.column, self.levels[1:]))
+        return numbered.withColumns(added).drop("_hot")
 
     def report(self, spark: SparkSession) -> DataFrame:
         """The indicators' names by their position in the array."""

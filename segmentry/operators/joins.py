@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import SchemaError, other_columns, quoted, value_sql
 from segmentry.session import shuffle_partitions
+from segmentry.sources.scratch import materialize
 
 # Only a table whose size the planner puts at or below this is broadcast.
 BROADCAST_SETTING = "spark.segmentry.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
-_HOT_KEYS_TRACKED = 1024
+# Any further frequent keys each hold under a thousandth of the rows, and join by shuffle.
+_MAX_HOT_KEYS = 1024
 
 
 def is_small(df: DataFrame) -> bool:
@@ -29,52 +32,52 @@ def join_lookup(
     how: Literal["left", "inner"] = "left",
     *,
     match_nulls: bool = False,
+    skewed: bool = True,
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one or a few rows per key, to ``rows``.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
-    spread over many tasks and only those keys' lookup rows repeated to meet them.
+    A small lookup is broadcast. Otherwise the rows of hot keys stay where they are and have just
+    their own lookup rows sent to them, and only the remaining rows are shuffled. Finding the hot
+    keys takes a pass over the key columns, which ``skewed=False`` saves.
     """
-    added = other_columns(lookup, keys)
-    if clashes := [name for name in added if name in rows.columns]:
+    if clashes := [name for name in other_columns(lookup, keys) if name in rows.columns]:
         raise SchemaError(f"Both sides of the join have the columns {clashes}")
-    row_keys = [value_sql(rows, key) for key in keys]
-    lookup_keys = [f"_lookup_key{i}" for i in range(len(keys))]
-    other = lookup.selectExpr(
-        *(f"{value_sql(lookup, key)} AS {alias}" for key, alias in zip(keys, lookup_keys)),
-        *quoted(added),
-    )
-    equals = "<=>" if match_nulls else "="
-    conditions = [f"{left} {equals} {right}" for left, right in zip(row_keys, lookup_keys)]
-    output = quoted([*rows.columns, *added])
-
-    if is_small(lookup):
-        other = F.broadcast(other)
-    elif not is_small(rows):
-        key_types = [rows.schema[key].dataType.simpleString() for key in keys]
-        same_typed = [f"try_cast({key} AS {kind})" for key, kind in zip(lookup_keys, key_types)]
-        rows, other = _salt_hot_keys(rows, row_keys, other, same_typed)
-        conditions.append("_salt = _lookup_salt")
-    return rows.join(other, F.expr(" AND ".join(conditions)), how).selectExpr(*output)
-
-
-def _salt_hot_keys(
-    rows: DataFrame, row_keys: list[str], lookup: DataFrame, lookup_keys: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add a salt to both sides. A key is hot if it alone would half fill an average task."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    row_hash, lookup_hash = (f"xxhash64({', '.join(keys)})" for keys in (row_keys, lookup_keys))
-    n_rows, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k({row_hash}, {_HOT_KEYS_TRACKED}, {8 * _HOT_KEYS_TRACKED})"
-    ).first()
-    hot = ", ".join(f"{key}L" for key, n in frequent if 2 * n * n_tasks > n_rows) or "NULL"
-    # The input split, unlike a random number, is the same when a lost task is run again.
-    salt = f"IF({row_hash} IN ({hot}), pmod(spark_partition_id(), {n_tasks}), 0)"
-    every_salt = f"explode(sequence(0, IF({lookup_hash} IN ({hot}), {n_tasks - 1}, 0)))"
-    return (
-        rows.selectExpr("*", f"{salt} AS _salt"),
-        lookup.selectExpr("*", f"{every_salt} AS _lookup_salt"),
-    )
+    join = partial(_join, keys=keys, how=how, match_nulls=match_nulls)
+    if not skewed or is_small(lookup) or is_small(rows):
+        return join(rows, lookup)
+
+    row_key, lookup_key = _fingerprint(rows, rows, keys), _fingerprint(lookup, rows, keys)
+    hot = ", ".join(f"{key}L" for key in _hot_fingerprints(rows, row_key))
+    if not hot:
+        return join(rows, lookup)
+    hot_lookup = materialize(lookup.where(f"{lookup_key} IN ({hot})"))
+    hot_part = join(rows.where(f"{row_key} IN ({hot})"), hot_lookup)
+    return hot_part.union(join(rows.where(f"{row_key} NOT IN ({hot})"), lookup))
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+) -> DataFrame:
+    added, equals = other_columns(lookup, keys), "<=>" if match_nulls else "="
+    own_keys = (f"{value_sql(lookup, key)} AS _key{i}" for i, key in enumerate(keys))
+    other = lookup.selectExpr(*own_keys, *quoted(added))
+    same = " AND ".join(f"{value_sql(rows, key)} {equals} _key{i}" for i, key in enumerate(keys))
+    joined = rows.join(F.broadcast(other) if is_small(lookup) else other, F.expr(same), how)
+    return joined.drop(*other.columns[: len(keys)])
+
+
+def _fingerprint(df: DataFrame, typed_like: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the key that is equal on both sides, even if their types differ."""
+    types = dict(typed_like.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({value_sql(df, k)} AS {types[k]})' for k in keys)})"
+
+
+def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
+    """The keys that alone would half fill an average task, from a sketch of fixed size."""
+    frequent_keys = f"approx_top_k({fingerprint}, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})"
+    n_rows, frequent = rows.selectExpr("count(*)", frequent_keys).first()
+    rows_per_task = n_rows / shuffle_partitions(rows.sparkSession)
+    return [key for key, count in frequent if count > rows_per_task / 2]
 
 
 def join_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
@@ -103,6 +106,6 @@ def skip_other_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
     This only saves work. With many wanted keys the table comes back whole, so the caller's result
     must not depend on the other rows being gone.
     """
-    if not is_small(wanted):
+    if is_small(df) or not is_small(wanted):
         return df
     return df.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")

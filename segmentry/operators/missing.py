@@ -69,11 +69,16 @@ def fit_pruning(
     column_proportion: float = 0.5,
     row_proportion: float = 0.5,
     exempt: Sequence[str] = (),
+    weight: str | None = None,
 ) -> Pruning:
-    """Judge the columns in one pass. ``exempt`` ones, such as a row index, stay and never count."""
+    """Judge the columns in one pass.
+
+    ``exempt`` ones, such as a row index, stay and never count. If a ``weight`` column is named, as
+    for a table of gap patterns, each row stands for that many rows.
+    """
     check_proportions(column_proportion, row_proportion)
     require_columns(df, exempt)
-    n_rows, n_values = count_values(df, other_columns(df, exempt))
+    n_rows, n_values = count_values(df, other_columns(df, [*exempt, weight]), weight)
     return Pruning(n_rows, n_values, column_proportion, row_proportion)
 
 

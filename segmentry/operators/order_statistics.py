@@ -75,7 +75,7 @@ def group_order_statistics(values: DataFrame, groups: Sequence[str], ranks: Rank
 
 
 def _first_brackets(values: DataFrame, groups: Sequence[str], ranks: Ranks) -> DataFrame:
-    cells = _count_cells(values, groups, _leading_bits("value"))
+    cells = _count_cells(values, groups, _first_cell("value"))
     sized = cells.withColumn("n", F.sum("size").over(Window.partitionBy(*groups)))
     wanted = F.array(*ranks(F.col("n"))).cast("array<bigint>")
     return _cells_holding_rank(sized.select("*", F.posexplode(wanted).alias("slot", "rank")), groups)
@@ -85,19 +85,22 @@ def _narrow(
     values: DataFrame, groups: Sequence[str], brackets: DataFrame, spans: DataFrame
 ) -> DataFrame:
     """Replace each bracket by one of its cells. Ranks that share a span share its histogram."""
-    span_names = {"low": "span_low", "high": "span_high"}
-    inside = join_lookup(
-        values, spans.withColumnsRenamed(span_names), groups, "inner", match_nulls=True
-    ).where("value BETWEEN span_low AND span_high")
+    located = spans.selectExpr(
+        *groups, f"{_first_cell('low')} AS region", "low AS span_low", "high AS span_high"
+    )
+    candidates = values.selectExpr("*", f"{_first_cell('value')} AS region")
+    near = join_lookup(candidates, located, [*groups, "region"], "inner", match_nulls=True)
+    inside = near.where("value BETWEEN span_low AND span_high")
     span_key = [*groups, "span_low"]
     cell = f"floor((value - span_low) / (span_high - span_low) * {_CELLS_PER_BRACKET})"
     wanted = brackets.selectExpr(*groups, "low AS span_low", "n", "slot", "rank")
     cells = _count_cells(inside, span_key, cell)
-    return _cells_holding_rank(join_lookup(cells, wanted, span_key, "inner", match_nulls=True), groups)
+    matched = join_lookup(cells, wanted, span_key, "inner", match_nulls=True, skewed=False)
+    return _cells_holding_rank(matched, groups)
 
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    """A histogram per key. ``cell`` must never decrease as the value grows."""
+    """A histogram per key. Each value of ``cell`` must cover one unbroken range of values."""
     in_order = Window.partitionBy(*keys).orderBy("low")
     return (
         values.groupBy(*keys, F.expr(f"{cell} AS cell"))
@@ -118,8 +121,12 @@ def _cells_holding_rank(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _leading_bits(value: str) -> str:
-    """The value rounded to its leading bits by Veltkamp's splitting, scaled to avoid overflow."""
+def _first_cell(value: str) -> str:
+    """A name for the value's first-pass cell: its leading bits, by Veltkamp's splitting.
+
+    Scaling down prevents overflow. Hashing spreads the results, which all end in zero bits, over
+    the aggregation's hash table.
+    """
     scaled = f"(double({value}) * {2.0**-60!r}D)"
     spread = f"({scaled} * {2 ** (53 - _FIRST_PASS_BITS) + 1}D)"
-    return f"nanvl({spread} - ({spread} - {scaled}), {scaled})"
+    return f"xxhash64(nanvl({spread} - ({spread} - {scaled}), {scaled}))"

@@ -16,6 +16,7 @@ from segmentry.functions.columns import (
     other_columns,
     quote,
     quoted,
+    value_of,
     value_sql,
 )
 from segmentry.functions.scalars import constant_array
@@ -56,16 +57,39 @@ def moments(df: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     return {name: found.get(name, Moments()) for name in names}
 
 
-def count_values(df: DataFrame, names: Sequence[str]) -> tuple[int, dict[str, int]]:
-    """The table's row count, and how many values each named column has."""
-    n_rows, counts = _value_count_row(df, names).first()
+def count_values(
+    df: DataFrame, names: Sequence[str], weight: str | None = None
+) -> tuple[int, dict[str, int]]:
+    """The table's row count, and how many values each named column has.
+
+    If a ``weight`` column is named, each row stands for that many rows.
+    """
+    n_rows, counts = _value_count_row(df, names, weight=weight).first()
     return n_rows, dict(zip(names, counts))
 
 
-def _value_count_row(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    counts = ", ".join(f"count({value_sql(df, name)})" for name in names)
-    groups = [F.expr(f"{value_sql(df, key)} AS {quote(key)}") for key in by]
-    return df.groupBy(*groups).agg(F.expr("count(*) AS n_rows"), F.expr(f"array({counts}) AS counts"))
+def _value_count_row(
+    df: DataFrame, names: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    def count(value: str) -> str:
+        if weight is None:
+            return f"count({value})"
+        return f"coalesce(sum({quote(weight)}) FILTER (WHERE {value} IS NOT NULL), 0)"
+
+    counts = ", ".join(count(value_sql(df, name)) for name in names)
+    groups = df.groupBy(*(value_of(df, key).alias(key) for key in by))
+    return groups.agg(F.expr(f"{count('1')} AS n_rows"), F.expr(f"array({counts}) AS counts"))
+
+
+def gap_patterns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` for each combination of missing columns that occurs, optionally per group.
+
+    The other columns keep their names and their nulls, with true in place of any value. Rules that
+    look only at gaps can thus be tried on this short table instead of the long one.
+    """
+    names = other_columns(df, by)
+    flags = (F.expr(f"IF({value_sql(df, n)} IS NULL, NULL, true) AS {quote(n)}") for n in names)
+    return df.groupBy(*quoted(by), *flags).agg(F.count("*").alias("n_rows"))
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -83,13 +107,13 @@ def column_info(df: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def null_counts(df: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``n_rows``, ``n_missing`` and ``missing_share`` for each column, optionally per group.
 
-    It is a single aggregation, so it also works on a stream.
+    It is a single aggregation, so it also works on a stream. ``weight`` is as in ``count_values``.
     """
-    names = other_columns(df, by)
-    counted = _value_count_row(df, names, by).selectExpr(
+    names = other_columns(df, [*by, weight])
+    counted = _value_count_row(df, names, by, weight).selectExpr(
         *quoted(by), "n_rows", "posexplode(counts) AS (_column_no, _n_values)"
     )
     return counted.select(

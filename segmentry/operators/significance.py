@@ -128,11 +128,18 @@ def one_way_anova(
 
     All factors share one pass. Each uses the rows that have both a group and a value.
     """
-    levels = ", ".join(f"string({value_sql(df, factor)})" for factor in factors)
-    cases = df.selectExpr(
-        f"posexplode(array({levels})) AS (factor_no, level)", f"{number_sql(df, name)} AS value"
-    ).where("level IS NOT NULL AND value IS NOT NULL")
-    groups = materialize(group_moments(cases, "value", ["factor_no", "level"]))
+    levels = {f"level{i}": value_sql(df, factor) for i, factor in enumerate(factors)}
+    cases = (
+        df.selectExpr("*", f"explode(sequence(0, {len(factors) - 1})) AS _factor")
+        .selectExpr(
+            "_factor AS factor_no",
+            *(f"IF(_factor = {i}, {levels[level]}, NULL) AS {level}" for i, level in enumerate(levels)),
+            f"{number_sql(df, name)} AS value",
+        )
+        .where("value IS NOT NULL")
+        .dropna("all", subset=list(levels))
+    )
+    groups = materialize(group_moments(cases, "value", ["factor_no", *levels]))
 
     grand_mean = F.expr("sum(n_values * mean) / sum(n_values)")
     grand_means = dict(groups.groupBy("factor_no").agg(grand_mean).collect())
@@ -141,17 +148,17 @@ def one_way_anova(
         "int(id) AS factor_no", "0L AS n_values"
     )
     sums = (
-        groups.withColumn("offset", F.col("mean") - by_factor[F.col("factor_no")])
+        groups.withColumn("gap", F.col("mean") - by_factor[F.col("factor_no")])
         .unionByName(every_factor, allowMissingColumns=True)
         .groupBy("factor_no")
         .agg(
             F.expr("sum(n_values) AS n_values"),
-            F.expr("count(level) AS n_groups"),
-            F.expr("sum(n_values * offset * offset) AS between"),
-            F.expr("sum((n_values - 1) * std * std) AS within"),
+            F.expr("count(mean) AS n_groups"),
+            F.expr("sum(n_values * gap * gap) AS explained"),
+            F.expr("sum((n_values - 1) * std * std) AS residual"),
         )
     )
-    f_stat = "try_divide(between * (n_values - n_groups), within * (n_groups - 1)) AS f_stat"
+    f_stat = "try_divide(explained * (n_values - n_groups), residual * (n_groups - 1)) AS f_stat"
     factor = constant_array(factors, "string")[F.col("factor_no")].alias("factor")
     tested = sums.select(factor, "n_values", "n_groups", F.expr(f_stat))
     return _with_verdict(tested, f_upper_tail("f_stat", "n_groups - 1", "n_values - n_groups"), alpha)

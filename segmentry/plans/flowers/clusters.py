@@ -48,9 +48,10 @@ def cluster_flowers(
     fits = (partial(fit_kmeans, train, features, k) for features in FEATURES_BY_LABEL.values())
     n_train, *fitted = run_together(spark, train.count, *fits)
     models = dict(zip(FEATURES_BY_LABEL, fitted))
-    labelled = flowers.withColumns(
-        {label: F.when(F.col(SPLIT) == TRAIN, m.label(flowers)) for label, m in models.items()}
-    )
+    labelled, in_train = flowers, F.col(SPLIT) == TRAIN
+    for label, model in models.items():
+        assigned = model.transform(labelled, label)
+        labelled = assigned.withColumn(label, F.when(in_train, F.col(label)))
 
     labelled_train = separate(labelled).train
     reports = {"coverage": fit_coverage(spark, n_train, models)}

@@ -43,7 +43,7 @@ def located_listings(roll: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_sales(transactions: DataFrame) -> DataFrame:
     """Each parcel's distinct errors, with the latest date on which each was recorded.
 
-    A sale that is recorded again carries the same error, and its later date is the correction.
+    Transactions have no id, so those of one parcel with the same error count as one sale.
     """
     return group_max(transactions, [PARCEL, ERROR], SALE_DATE)
 

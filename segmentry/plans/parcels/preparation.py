@@ -10,7 +10,8 @@ from segmentry.functions.columns import SchemaError, missing_count, require_colu
 from segmentry.operators.encoding import OneHot, add_bands
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.missing import Pruning, check_proportions, complete_rows, fit_pruning
-from segmentry.operators.profile import missing_by_column, missing_by_row, null_counts
+from segmentry.operators.profile import gap_patterns, missing_by_column, missing_by_row, null_counts
+from segmentry.operators.projection import drop_columns
 from segmentry.operators.splitting import DEFAULT_RULE
 from segmentry.plans.parcels.acquisition import ACQUIRED_SCHEMA, load_acquired
 from segmentry.plans.roll.single_unit import filter_single_unit
@@ -90,9 +91,25 @@ def prepare(
     carried = [name for name in remove if name in _REPORTED]
     parcels = materialize(acquired.drop(*(name for name in remove if name not in carried)))
     pruning = fit_pruning(parcels, column_proportion, row_proportion, exempt=carried)
+    _require_band_sources(pruning)
+    return Prepared(derive_columns(pruning.keep_rows(parcels)), pruning)
+
+
+def preview_preparation(acquired: DataFrame) -> Prepared:
+    """What ``prepare`` would keep by default, as gap patterns per county with their ``n_rows``.
+
+    Reports that only count rows and gaps get them from one pass, without a copy of the table.
+    """
+    derived = derive_columns(drop_columns(acquired, UNUSED_COLUMNS))
+    patterns = materialize(gap_patterns(derived, by=[COUNTY]))
+    pruning = fit_pruning(patterns, exempt=DERIVED_COLUMNS, weight="n_rows")
+    _require_band_sources(pruning)
+    return Prepared(pruning.keep_rows(patterns), pruning)
+
+
+def _require_band_sources(pruning: Pruning) -> None:
     if lost := [name for name in _DERIVED_FROM if name not in pruning.kept]:
         raise SchemaError(f"The bands need {lost}, which were removed or too sparse to keep")
-    return Prepared(derive_columns(pruning.keep_rows(parcels)), pruning)
 
 
 def derive_columns(parcels: DataFrame) -> DataFrame:
@@ -129,27 +146,39 @@ def prepare_properties(
 
 def prepared_null_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the gaps left in each prepared column, to see what dropping incomplete rows costs."""
-    return null_counts(prepare(load_acquired(spark, source)).table)
+    prepared = preview_preparation(load_acquired(spark, source))
+    return null_counts(prepared.rows.select(*prepared.columns, "n_rows"), weight="n_rows")
 
 
 def county_counts_before_after(spark: SparkSession, source: str) -> DataFrame:
     """Count each county's prepared parcels and its complete ones, to expose uneven losses."""
-    prepared = prepare(load_acquired(spark, source))
-    flags = filter_not_null(prepared.rows, [COUNTY]).select(COUNTY, prepared.is_complete.alias("complete"))
-    every_county = literal_table(spark, [(name, None) for name in COUNTIES.labels], flags.schema)
+    prepared = preview_preparation(load_acquired(spark, source))
+    every_county = literal_table(spark, [[name] for name in COUNTIES.labels], f"{COUNTY} string")
     return (
-        flags.union(every_county)
+        filter_not_null(prepared.rows, [COUNTY])
+        .unionByName(every_county, allowMissingColumns=True)
         .groupBy(COUNTY)
-        .agg(F.count("complete").alias("n_prepared"), F.count_if("complete").alias("n_complete"))
+        .agg(*_row_totals(prepared))
         .withColumn("kept_share", F.try_divide("n_complete", "n_prepared"))
     )
 
 
+def _row_totals(patterns: Prepared) -> list[Column]:
+    """Aggregates for how many parcels the patterns stand for, and how many complete ones."""
+    n_rows = F.col("n_rows")
+    return [
+        F.zeroifnull(F.sum(n_rows)).alias("n_prepared"),
+        F.zeroifnull(F.sum(F.when(patterns.is_complete, n_rows))).alias("n_complete"),
+    ]
+
+
 def preparation_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Show how many rows and columns survive each stage from the roll to the three splits."""
     roll = open_table(spark, source, ROLL)
-    n_listings, prepared = run_together(spark, roll.count, lambda: prepare(load_acquired(spark, source)))
-    n_prepared, n_complete = prepared.rows.agg(F.count("*"), F.count_if(prepared.is_complete)).first()
+    n_listings, prepared = run_together(
+        spark, roll.count, lambda: preview_preparation(load_acquired(spark, source))
+    )
+    n_prepared, n_complete = prepared.rows.agg(*_row_totals(prepared)).first()
     pruning, width = prepared.pruning, len(prepared.columns)
     stages = [
         ("source", n_listings, len(roll.columns)),

@@ -45,12 +45,8 @@ def assign_to_saved_centres(
     out = Target(spark, target)
     segmentation = saved_segmentation(out, model)
     shoppers = load_table(spark, source, SHOPPERS)
-    labelled = shoppers.select(
-        CUSTOMER,
-        segmentation.label(shoppers).alias(CLUSTER),
-        segmentation.squared_distance(shoppers).alias("squared_distance"),
-    )
-    return out.write("labelled_shoppers", labelled)
+    labelled = segmentation.transform(shoppers, distance="squared_distance")
+    return out.write("labelled_shoppers", labelled.select(CUSTOMER, CLUSTER, "squared_distance"))
 
 
 def refine_saved_centres(

@@ -153,11 +153,8 @@ def choose_cluster_count(spark: SparkSession, source: str, target: str | None =
     # The curve starts at one cluster, so that a bend at two can show.
     models = fit_kmeans_range(shoppers, SHOPPER_MEASURES, [1, *ELBOW_KS])
     k = bend_of_curve({k: model.inertia for k, model in models.items()})
-    labelled = shoppers.select(
-        CUSTOMER,
-        F.lit(k).alias("k"),
-        models[k].label(shoppers).alias(CLUSTER),
-        models[k].squared_distance(shoppers).alias("squared_distance"),
+    labelled = models[k].transform(shoppers, distance="squared_distance").select(
+        CUSTOMER, F.lit(k).alias("k"), CLUSTER, "squared_distance"
     )
     curve = elbow_curve(spark, models).withColumn("is_chosen", F.col("k") == k)
     out = Target(spark, target)

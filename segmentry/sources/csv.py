@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from segmentry.functions.columns import col
 from segmentry.operators.projection import nan_to_null, rename_columns
@@ -11,7 +11,8 @@ from segmentry.operators.projection import nan_to_null, rename_columns
 # A file whose text may hold line feeds is read by a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"'}
+# Unless the last option is set, the parser swallows NUL characters in quoted text.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -52,11 +53,20 @@ def import_csv(
 ) -> DataFrame:
     """Read foreign CSV files with inferred types and rename their columns by position.
 
-    Given a schema instead of names, the inferred columns are also cast to its types.
+    Given a schema instead of names, the inferred columns are also cast to its types, and its text
+    columns stay as they were written even if they look like numbers.
     """
     inferred = read_csv(spark, path, multiline=multiline)
     if not isinstance(columns, StructType):
         return nan_to_null(rename_columns(inferred, columns))
     renamed = rename_columns(inferred, columns.names)
+    readable = StructType(
+        [
+            StructField(found.name, StringType()) if wanted.dataType == StringType() else found
+            for found, wanted in zip(inferred.schema, columns)
+        ]
+    )
+    if readable != inferred.schema:
+        renamed = read_csv(spark, path, readable, multiline=multiline).toDF(*columns.names)
     typed = [col(field.name).cast(field.dataType).alias(field.name) for field in columns]
     return nan_to_null(renamed.select(*typed))

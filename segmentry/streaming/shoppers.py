@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.aggregates import group_mean
+from segmentry.operators.clustering.assignment import Candidate
 from segmentry.operators.clustering.model import CLUSTER, Segmentation
-from segmentry.operators.clustering.points import Candidate, Points
+from segmentry.operators.clustering.points import Points
 from segmentry.operators.encoding import binary_flag
 from segmentry.operators.missing import check_proportions
 from segmentry.plans.shoppers.saved_segments import saved_segmentation
