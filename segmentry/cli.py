@@ -135,7 +135,9 @@ _STREAMED_TABLES = {"transactions": TRANSACTIONS, "listings": ROLL, "shoppers":
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("segmentry", description="Prepare, explore and segment tables.")
+    parser = argparse.ArgumentParser(
+        "segmentry", description="Prepare, explore and segment tables."
+    )
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:
         description = inspect.getdoc(job)
@@ -144,12 +146,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         first, *parameters = inspect.signature(job).parameters.values()
         if first.name in _STREAMED_TABLES:
-            command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+            command.add_argument(
+                "--inbox", required=True, help="folder in which Parquet files arrive"
+            )
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         for parameter in parameters:
             if parameter.name != "target":
                 _add_option(command, parameter)
-        command.add_argument("--target", required=_stores_outputs(job), help="folder for the outputs")
+        command.add_argument(
+            "--target", required=_stores_outputs(job), help="folder for the outputs"
+        )
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
     return parser
 
@@ -173,7 +179,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def run(spark: SparkSession, job: Job, target: str | None, **options) -> DataFrame:
-    """Run a job. A report that stores nothing itself is stored in ``target`` under the job's name."""
+    """Run a job. One that stores nothing itself has its result stored under its own name."""
     first = next(iter(inspect.signature(job).parameters))
     if first in _STREAMED_TABLES:
         inbox, files_per_batch = options.pop("inbox"), options.pop("files_per_batch")

@@ -57,6 +57,11 @@ def truncate_to_integer(value: Column) -> Column:
     return value.try_cast("bigint")
 
 
+def uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a fraction from 0 up to, but not including, 1."""
+    return F.shiftrightunsigned(hashed, 11) / 2**53
+
+
 def display_text(value: Column, data_type: DataType) -> Column:
     """A value as text for people: fractions get two decimals and commas between thousands."""
     if isinstance(data_type, FractionalType):

@@ -85,9 +85,8 @@ def _log_beta(a: str, b: str) -> str:
 def _stirling_error(z: str) -> str:
     """ln Γ(z) minus Stirling's formula. A small z is first raised with Γ(z + 1) = z Γ(z)."""
     raised = f"({z} + {_STIRLING_SHIFT})"
-    rising_product = (
-        f"aggregate(sequence(0, {_STIRLING_SHIFT - 1}), 1D, (_product, _i) -> _product * ({z} + _i))"
-    )
+    steps = f"sequence(0, {_STIRLING_SHIFT - 1})"
+    rising_product = f"aggregate({steps}, 1D, (_product, _i) -> _product * ({z} + _i))"
     lowered = (
         f"{_stirling_series(raised)} + ({raised} - 0.5D) * ln({raised}) - ({z} - 0.5D) * ln({z}) "
         f"- {_STIRLING_SHIFT} - ln({rising_product})"

@@ -109,12 +109,13 @@ def frequencies(df: DataFrame, names: Sequence[str]) -> dict[str, Frequencies]:
 
 def _frequencies_of_one_type(df: DataFrame, names: list[str]) -> dict[str, Frequencies]:
     values = ", ".join(value_sql(df, name) for name in names)
+    most_frequent = F.expr("min(struct(-count, value)).value")
     per_column = (
         df.selectExpr(f"posexplode(array({values})) AS (column_no, value)")
         .where("value IS NOT NULL")
         .groupBy("column_no", "value")
         .count()
         .groupBy("column_no")
-        .agg(F.sum("count"), F.count("*"), F.expr("min(struct(-count, value)).value"), F.max("count"))
+        .agg(F.sum("count"), F.count("*"), most_frequent, F.max("count"))
     )
     return {names[column_no]: Frequencies(*rest) for column_no, *rest in per_column.collect()}

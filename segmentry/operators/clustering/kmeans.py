@@ -9,6 +9,7 @@ Rows that lack a feature take no part in a fit and get a null label.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -18,24 +19,30 @@ from segmentry.functions.scalars import level_number
 from segmentry.operators.clustering.assignment import Candidate
 from segmentry.operators.clustering.model import Segmentation
 from segmentry.operators.clustering.points import Points, Spread, Tally
-from segmentry.operators.clustering.seeding import starting_centres
+from segmentry.operators.clustering.seeding import best_start
 
 MAX_ITERATIONS = 300
 
+# A coreset missed something if the whole table's inertia exceeds its promise by this factor.
+_SURPRISE = 1.1
+_MAX_CORESETS = 4
+
 
 @dataclass(frozen=True)
 class FitSettings:
     """How hard to search.
 
-    A fit ends when every centre is within ``tolerance`` standard deviations, in each feature, of
-    the mean of its rows. It begins at the best of ``n_starts`` starts on ``coreset_size`` points.
+    A fit begins at the best of ``n_starts`` starts on about ``coreset_size`` points. It ends when
+    every centre is within ``tolerance`` standard deviations, in each feature, of the mean of its
+    rows, and moving there would save less than the share ``min_gain`` of the inertia.
     """
 
     seed: int = 123
-    tolerance: float = 0.01
-    max_iterations: int = MAX_ITERATIONS
     n_starts: int = 16
     coreset_size: int = 4096
+    tolerance: float = 0.01
+    min_gain: float = 0.0005
+    max_iterations: int = MAX_ITERATIONS
 
 
 DEFAULT_SETTINGS = FitSettings()
@@ -116,43 +123,75 @@ def _fit(
         spreads = points.spreads()
         if not spreads:
             return {}
-        coresets = points.coresets(spreads, settings.coreset_size, settings.seed)
+        candidates, tallies = _start(points, spreads, ks, settings)
+        models = {}
+        for n_iterations in count(1):
+            unsettled = []
+            for candidate, tally in zip(candidates, tallies):
+                moved = _advance(points, candidate, tally, spreads[candidate.group], settings)
+                if moved is None or n_iterations >= settings.max_iterations:
+                    fitted = _model(features, candidate.centres, tally, n_iterations)
+                    models[candidate.group, fitted.k] = fitted
+                else:
+                    unsettled.append(moved)
+            if not unsettled:
+                return models
+            candidates, tallies = unsettled, points.tally(unsettled)
+
+
+def _start(
+    points: Points, spreads: dict[int, Spread], ks: Sequence[int], settings: FitSettings
+) -> tuple[list[Candidate], list[Tally]]:
+    """Starting centres for each group and k, with their first tallies over all points.
+
+    The first coreset is drawn around each group's mean. One extreme outlier can take all of its
+    attention and hide lesser ones; the tallies show that, and the next is drawn around the centres.
+    """
+    ks = sorted(ks)
+    guides = [Candidate(group, spread.mean[None]) for group, spread in spreads.items()]
+    guide_tallies = [
+        Tally(np.array([s.n_rows]), np.array([s.n_rows * s.std @ s.std]), s.mean[None])
+        for s in spreads.values()
+    ]
+    for _ in range(_MAX_CORESETS):
+        coresets = points.coresets(guides, guide_tallies, settings.coreset_size, settings.seed)
         starts = [
-            Candidate(number, starting_centres(*coreset, k, settings.n_starts, settings.seed))
-            for number, coreset in coresets.items()
+            (guide.group, best_start(coreset, k, settings.n_starts, settings.seed))
+            for guide, coreset in zip(guides, coresets)
             for k in ks
         ]
-        return _converge(points, features, spreads, starts, settings)
+        candidates = [_in_order(group, start.centres) for group, start in starts]
+        tallies = points.tally(candidates)
+        if all(t.inertia <= _SURPRISE * start.inertia for t, (_, start) in zip(tallies, starts)):
+            break
+        largest_k = slice(len(ks) - 1, None, len(ks))
+        guides, guide_tallies = candidates[largest_k], tallies[largest_k]
+    return candidates, tallies
 
 
-def _converge(
-    points: Points,
-    features: Sequence[str],
-    spreads: dict[int, Spread],
-    candidates: list[Candidate],
-    settings: FitSettings,
-) -> dict[tuple[int, int], Segmentation]:
-    """Iterate all candidates together; each leaves the passes as soon as it has settled."""
-    models, n_iterations = {}, 0
-    while candidates:
-        n_iterations += 1
-        candidates = [Candidate(group, np.array(sorted(c.tolist()))) for group, c in candidates]
-        unsettled = []
-        for (group, centres), tally in zip(candidates, points.tally(candidates)):
-            spread = spreads[group]
-            empty = np.flatnonzero(tally.sizes == 0)
-            can_refill = len(empty) > 0 and spread.n_points > len(centres) - len(empty)
-            allowed = settings.tolerance * spread.std
-            settled = np.allclose(tally.means, centres, rtol=1e-13, atol=allowed) and not can_refill
-            if settled or n_iterations >= settings.max_iterations:
-                models[group, len(centres)] = _model(features, centres, tally, n_iterations)
-                continue
-            moved = Candidate(group, tally.means)
-            if can_refill:
-                moved.centres[empty[0]] = points.farthest(moved)
-            unsettled.append(moved)
-        candidates = unsettled
-    return models
+def _advance(
+    points: Points, candidate: Candidate, tally: Tally, spread: Spread, settings: FitSettings
+) -> Candidate | None:
+    """The candidate's next centres, or ``None`` if it has settled.
+
+    A centre without rows moves to the point that is worst served, while there is one to spare.
+    """
+    moved = tally.means.copy()
+    empty = np.flatnonzero(tally.sizes == 0)
+    if len(empty) > 0 and spread.n_points > np.count_nonzero(tally.sizes):
+        moved[empty[0]] = points.farthest(Candidate(candidate.group, moved))
+        return _in_order(candidate.group, moved)
+    is_noise = np.isclose(moved, candidate.centres, rtol=1e-13, atol=0)
+    shift = np.where(is_noise, 0, np.abs(moved - candidate.centres))
+    gain = tally.sizes @ np.sum(shift**2, axis=1)
+    is_close = np.all(shift <= settings.tolerance * spread.std)
+    if is_close and gain <= settings.min_gain * tally.inertia:
+        return None
+    return _in_order(candidate.group, moved)
+
+
+def _in_order(group: int, centres: np.ndarray) -> Candidate:
+    return Candidate(group, np.array(sorted(centres.tolist())))
 
 
 def _model(

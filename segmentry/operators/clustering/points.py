@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double_sql, number_of
-from segmentry.functions.scalars import constant_array
-from segmentry.operators.clustering.assignment import Candidate, assign, squared_distance_sql
+from segmentry.functions.scalars import constant_array, uniform
+from segmentry.operators.clustering.assignment import Candidate, assign
+from segmentry.operators.clustering.seeding import Coreset
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import is_small
 from segmentry.sources.scratch import materialize
@@ -39,6 +40,11 @@ class Tally(NamedTuple):
     inertias: np.ndarray
     means: np.ndarray
 
+    @property
+    def inertia(self) -> float:
+        """The summed squared distance of all rows."""
+        return float(self.inertias.sum())
+
 
 class Points:
     """Complete feature vectors as a table with ``grp``, ``x0``, ``x1``, ... and ``weight``."""
@@ -98,32 +104,31 @@ class Points:
         return spreads
 
     def coresets(
-        self, spreads: dict[int, Spread], size: int, seed: int
-    ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """About ``size`` points per group, with weights that let them stand for all of it.
+        self, guides: Sequence[Candidate], tallies: Sequence[Tally], size: int, seed: int
+    ) -> list[Coreset]:
+        """For each guide's group, about ``size`` points weighted to stand for all of it.
 
-        These are the lightweight coresets of Bachem, Lucic and Krause (2018): half of a point's
-        chance comes from its rows and half from its share of the variance, so that small, distant
-        clusters are not missed.
+        This is sensitivity sampling (Bachem, Lucic and Krause, 2017). Half of the draws are shared
+        equally by the guide's clusters and half follow the squared distance to them, so that
+        small or distant clusters are not missed.
         """
-        terms = [None] * (max(spreads) + 1)
-        for group, spread in spreads.items():
-            variance = float(np.sum(spread.std**2)) or 1.0
-            rate = 1.0 if spread.n_points <= size else size / (2 * spread.n_rows)
-            terms[group] = {"rate": rate, "variance": variance, "mean": spread.mean.tolist()}
-        own = constant_array(terms, "struct<rate: double, variance: double, mean: array<double>>")
-        mean = [f"own.mean[{j}]" for j in range(len(self.axes))]
-        remoteness = f"({squared_distance_sql(self.axes, mean)}) / own.variance"
-        uniform = f"shiftrightunsigned(xxhash64({int(seed)}L, {', '.join(self.axes)}), 11) / {2**53}"
+        rates = []
+        for tally in tallies:
+            per_cluster = size / 2 / np.count_nonzero(tally.sizes) / np.maximum(tally.sizes, 1)
+            per_distance = size / 2 / (tally.inertia or 1)
+            rates.append({"by_cluster": per_cluster.tolist(), "by_distance": per_distance})
+        rate = constant_array(rates, "struct<by_cluster: array<double>, by_distance: double>")
+        chance = "least(1D, weight * (rate.by_cluster[_cluster] + rate.by_distance * _distance))"
         drawn = (
-            self.table.withColumn("own", own[F.col("grp")])
-            .selectExpr("*", f"least(1D, own.rate * weight * (1 + {remoteness})) AS chance")
-            .where(f"{uniform} < chance")
-            .selectExpr("grp", *self.axes, "weight / chance")
+            self._assign(guides)
+            .withColumn("rate", rate[F.col("_candidate")])
+            .selectExpr("*", f"{chance} AS chance")
+            .where(uniform(F.xxhash64(F.lit(seed), *self.axes)) < F.col("chance"))
+            .selectExpr("_candidate", *self.axes, "weight / chance")
         )
-        rows = np.array(sorted(drawn.collect()))
-        by_group = {group: rows[rows[:, 0] == group] for group in spreads}
-        return {group: (part[:, 1:-1], part[:, -1]) for group, part in by_group.items()}
+        rows = np.array(sorted(drawn.collect())).reshape(-1, len(self.axes) + 2)
+        parts = (rows[rows[:, 0] == position] for position in range(len(guides)))
+        return [Coreset(part[:, 1:-1], part[:, -1]) for part in parts]
 
     def tally(self, candidates: Sequence[Candidate]) -> list[Tally]:
         """Assign every point to its nearest centre under each candidate, and sum up."""

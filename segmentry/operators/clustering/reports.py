@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import col, number_of, quote, quoted
-from segmentry.functions.scalars import constant_array, level_number
+from segmentry.functions.scalars import constant_array, level_number, uniform
 from segmentry.operators.aggregates import count_with_zeros, group_mean
 from segmentry.operators.clustering.assignment import ASSIGNED, assign
 from segmentry.operators.clustering.model import CLUSTER, Segmentation
@@ -83,7 +83,8 @@ def cluster_crosstab(df: DataFrame, model: Segmentation, category: str) -> DataF
     labelled = model.transform(filter_not_null(df, [category, *model.features]))
     counts = ", ".join(f"count_if({CLUSTER} = {i})" for i in range(model.k))
     per_value = labelled.groupBy(quote(category)).agg(
-        F.expr(f"CAST(array({counts}) AS array<bigint>) AS counts"), F.expr("count(*) AS n_category")
+        F.expr(f"CAST(array({counts}) AS array<bigint>) AS counts"),
+        F.expr("count(*) AS n_category"),
     )
     return per_value.selectExpr("*", f"posexplode(counts) AS ({CLUSTER}, n_rows)").selectExpr(
         CLUSTER, quote(category), "n_rows", "n_category", "n_rows / n_category AS share"
@@ -95,7 +96,8 @@ def compare_labels(labelled: DataFrame, ks: Mapping[str, int]) -> DataFrame:
     names = list(ks)
     labels = filter_not_null(labelled, names).select(*quoted(names))
     combinations = product(*(range(k) for k in ks.values()))
-    return count_with_zeros(labels, literal_table(labelled.sparkSession, combinations, labels.schema))
+    expected = literal_table(labelled.sparkSession, combinations, labels.schema)
+    return count_with_zeros(labels, expected)
 
 
 def cluster_overlay(
@@ -114,14 +116,14 @@ def cluster_overlay(
 
     # The lowest draws are the sample. They lie, beyond any doubt, in this sliver of all draws,
     # so only a few hundred rows per cluster are ranked.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("overlay"), col(key)), 11) / 2**53
+    draw = uniform(F.xxhash64(F.lit(seed), F.lit("overlay"), col(key)))
     slot = F.row_number().over(Window.partitionBy(CLUSTER).orderBy(draw, col(key)))
     sample = (
         members.where(draw * n_rows < 4 * n_members + 100)
         .withColumn("slot", slot)
         .where(F.col("slot") <= n_members)
     )
-    centres = model.report(df.sparkSession).select(CLUSTER, *quoted(model.features), F.expr("0 AS slot"))
+    centres = model.report(df.sparkSession).withColumn("slot", F.lit(0))
     return sample.unionByName(centres, allowMissingColumns=True).select(
         CLUSTER, "slot", *quoted([key, *model.features]), n_rows.alias("n_rows")
     )

@@ -4,28 +4,43 @@ Where k-means ends depends on where it starts. Trying many starts on a coreset c
 any table size, and the best of them leaves only a few passes to make over the whole table.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 _ITERATIONS_PER_START = 40
 
 
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, n_starts: int, seed: int
-) -> np.ndarray:
+class Coreset(NamedTuple):
+    """A few points, each weighted by the number of rows it stands for."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+
+class Start(NamedTuple):
+    """Starting centres, and the inertia that the coreset leads one to expect of them."""
+
+    centres: np.ndarray
+    inertia: float
+
+
+def best_start(coreset: Coreset, k: int, n_starts: int, seed: int) -> Start:
     """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each refined."""
+    points, weights = coreset
     if len(points) <= k:
-        return points[np.arange(k) % len(points)]
-    origin = np.average(points, axis=0, weights=weights)
-    centred = points - origin
+        return Start(points[np.arange(k) % len(points)], 0.0)
+    origin = np.median(points, axis=0)
+    centred = Coreset(points - origin, weights)
     rng = np.random.default_rng([seed % 2**64, k])
-    tries = [_settle(centred, weights, _spread_out(centred, weights, k, rng)) for _ in range(n_starts)]
-    return min(tries, key=lambda outcome: outcome[0])[1] + origin
+    starts = (_settle(centred, _spread_out(centred, k, rng)) for _ in range(n_starts))
+    best = min(starts, key=lambda start: start.inertia)
+    return Start(best.centres + origin, best.inertia)
 
 
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> np.ndarray:
+def _spread_out(coreset: Coreset, k: int, rng: np.random.Generator) -> np.ndarray:
     """Draw each centre with a chance that grows with the squared distance to the earlier ones."""
+    points, weights = coreset
     centres, odds = [], weights
     nearest = np.full(len(points), np.inf)
     for _ in range(k):
@@ -37,8 +52,9 @@ def _spread_out(
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Move the centres to their points' means until nothing changes; also give the inertia."""
+def _settle(coreset: Coreset, centres: np.ndarray) -> Start:
+    """Move the centres to their points' means until nothing changes."""
+    points, weights = coreset
     k, labels = len(centres), None
     weighted_axes = points.T * weights
     for _ in range(_ITERATIONS_PER_START):
@@ -49,4 +65,4 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
         sizes = np.bincount(labels, weights, k)[:, None]
         sums = np.column_stack([np.bincount(labels, axis, k) for axis in weighted_axes])
         centres = np.divide(sums, sizes, out=centres, where=sizes > 0)
-    return float(weights @ np.sum((points - centres[labels]) ** 2, axis=1)), centres
+    return Start(centres, float(weights @ np.sum((points - centres[labels]) ** 2, axis=1)))

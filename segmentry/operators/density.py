@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double_sql
 from segmentry.operators.profile import moments
-from segmentry.operators.projection import stack_numbers
-from segmentry.sources.literal import literal_table
+from segmentry.operators.projection import stack_numbers, stack_tables
+from segmentry.sources.literal import literal_table, positions
 
 # Smaller densities are close to underflow and are reported as zero.
 SMALLEST_DENSITY = 1e-300
@@ -34,7 +34,9 @@ _EXACT_TERMS, _ROUGH_TERMS = 14, 3
 _SCHEMA = "point_no int, grid_value double, density double, bandwidth double, n_values bigint"
 
 
-def kernel_density(df: DataFrame, name: str, n_points: int = 200, *, exact: bool = True) -> DataFrame:
+def kernel_density(
+    df: DataFrame, name: str, n_points: int = 200, *, exact: bool = True
+) -> DataFrame:
     """The density at equally spaced points from the least value to the greatest.
 
     The bandwidth is Scott's: the sample deviation times ``n ** -0.2``. With fewer than two
@@ -53,9 +55,10 @@ def kernel_density(df: DataFrame, name: str, n_points: int = 200, *, exact: bool
     position = f"(value - {double_sql(spread.low)}) / {double_sql(bandwidth)} AS position"
     cells = _cell_sums(stack_numbers(df, [name]).selectExpr(position), n_terms)
     heights = _kernel_heights(cells, n_terms, n_points, step / bandwidth, bandwidth)
-    every_point = spark.range(0, n_points, 1, 1).selectExpr("int(id)", "0D")
-    curve = heights.union(every_point).groupBy("point_no").agg(
-        F.expr(f"sum(height) / {spread.n_values} AS height")
+    curve = (
+        stack_tables(heights, positions(spark, n_points, "point_no"))
+        .groupBy("point_no")
+        .agg(F.expr(f"coalesce(sum(height), 0) / {spread.n_values} AS height"))
     )
     inner_point = f"{double_sql(spread.low)} + point_no * {double_sql(step)}"
     return curve.selectExpr(
@@ -67,11 +70,11 @@ def kernel_density(df: DataFrame, name: str, n_points: int = 200, *, exact: bool
     )
 
 
-def _cell_sums(positions: DataFrame, n_terms: int) -> DataFrame:
+def _cell_sums(placed: DataFrame, n_terms: int) -> DataFrame:
     """Each occupied cell's ``centre`` and its sums ``sum_0``, ``sum_1``, ..."""
     centre = f"cell / {_CELLS_PER_BANDWIDTH}"
     weighted = (
-        positions.selectExpr("position", f"floor(position * {_CELLS_PER_BANDWIDTH} + 0.5D) AS cell")
+        placed.selectExpr("position", f"floor(position * {_CELLS_PER_BANDWIDTH} + 0.5D) AS cell")
         .selectExpr("cell", f"position - {centre} AS u")
         .selectExpr("*", "exp(-u * u / 2) AS weight")
     )

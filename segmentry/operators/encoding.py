@@ -67,7 +67,9 @@ class OneHot:
 
     def report(self, spark: SparkSession) -> DataFrame:
         """The indicators' names by their position in the array."""
-        return literal_table(spark, enumerate(self.names), "indicator_no int, indicator_name string")
+        return literal_table(
+            spark, enumerate(self.names), "indicator_no int, indicator_name string"
+        )
 
 
 def fit_one_hot(df: DataFrame, name: str, max_levels: int = MAX_LEVELS) -> OneHot:

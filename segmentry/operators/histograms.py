@@ -14,8 +14,7 @@ from segmentry.operators.profile import moments
 from segmentry.operators.projection import stack_numbers
 from segmentry.operators.quantiles import quantiles
 from segmentry.session import run_together
-
-_EMPTY_BINS_PER_TASK = 1_000_000
+from segmentry.sources.literal import positions
 
 
 @dataclass(frozen=True)
@@ -62,11 +61,8 @@ def count_in_bins(df: DataFrame, series: Sequence[tuple[str, Bins]]) -> DataFram
 
     widest = max((bins.count for _, bins in series), default=0)
     every_bin = (
-        df.sparkSession.range(0, widest, 1, widest // _EMPTY_BINS_PER_TASK + 1)
-        .select(
-            F.explode(constant_array(range(len(series)), "int")).alias("column_no"),
-            F.expr("int(id) AS bin"),
-        )
+        positions(df.sparkSession, widest, "bin")
+        .withColumn("column_no", F.explode(constant_array(range(len(series)), "int")))
         .where(F.col("bin") < axes.count)
     )
     return count_with_zeros(binned, every_bin).select(

@@ -29,13 +29,13 @@ class Imputer:
         filled = {}
         for name, fill in self.fills.items():
             value = value_of(df, name)
-            averaged = self.methods[name] in ("mean", "median")
-            data_type = "double" if averaged or isinstance(fill, float) else df.schema[name].dataType
+            is_fraction = self.methods[name] in ("mean", "median") or isinstance(fill, float)
+            data_type = "double" if is_fraction else df.schema[name].dataType
             filled[name] = F.coalesce(value.cast(data_type), F.lit(fill).cast(data_type))
         return df.withColumns(filled)
 
     def report(self, spark: SparkSession) -> DataFrame:
-        """Each column's method, its fill value as text, and the cells it fills in the fitted table."""
+        """Each column's method, its fill value as text, and the fitted table's cells it fills."""
         rows = [
             (name, self.methods[name], None, 0)
             if fill is None
@@ -65,14 +65,20 @@ def fit_imputer(
         raise ValueError(f"Choose one way to fill each of {repeated}")
     (n_rows, n_values), means, medians, modes = run_together(
         df.sparkSession,
-        lambda: count_values(df, names),
-        lambda: {name: found.mean for name, found in moments(df, mean).items()},
-        lambda: {name: found.values[0] for name, found in quantiles(df, median, [0.5]).items()},
-        lambda: {name: found.top_value for name, found in frequencies(df, mode).items()},
+        lambda: count_values(df, list(constant)),
+        lambda: moments(df, mean),
+        lambda: quantiles(df, median, [0.5]),
+        lambda: frequencies(df, mode),
     )
-    by_method = {"constant": constant, "mean": means, "median": medians, "mode": modes}
+    n_values |= {name: found.n_values for name, found in (means | medians | modes).items()}
+    by_method = {
+        "constant": constant,
+        "mean": {name: found.mean for name, found in means.items()},
+        "median": {name: found.values[0] for name, found in medians.items()},
+        "mode": {name: found.top_value for name, found in modes.items()},
+    }
     return Imputer(
-        fills=constant | means | medians | modes,
+        fills={name: fill for fills in by_method.values() for name, fill in fills.items()},
         methods={name: method for method, fills in by_method.items() for name in fills},
         n_gaps={name: n_rows - n_values[name] for name in names},
     )

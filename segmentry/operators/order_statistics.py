@@ -3,8 +3,8 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. This module
 narrows histograms instead:
 
-1. Count the values in cells of about 1% relative width, noting each cell's least and greatest
-   value. Running totals show which cell holds a wanted rank. That cell is the rank's *bracket*.
+1. Count the values in cells that share their leading bits, noting each cell's least and
+   greatest value. Running totals show which cell holds a wanted rank: the rank's *bracket*.
 2. Divide each bracket that still spans several values into 65,536 cells, and count again.
 
 Columns with few distinct values are settled by the first pass, millions of values by the second,
@@ -26,7 +26,9 @@ from segmentry.sources.scratch import materialize
 # Given the size of a group, the zero-based ranks wanted from it.
 Ranks = Callable[[Column], Sequence[Column]]
 
-_FIRST_PASS_BITS = 8
+# Significant bits that first-pass cells tell apart. Many groups get coarser cells, so that their
+# histograms together are still much smaller than the rows of one task.
+_COLUMN_BITS, _GROUP_BITS = 9, 5
 _CELLS_PER_BRACKET = 65_536
 
 
@@ -37,7 +39,7 @@ def column_order_statistics(stacked: DataFrame, ranks: Ranks) -> dict[int, tuple
     columns, so the few brackets are carried from pass to pass in memory.
     """
     groups = ["column_no"]
-    plan = _first_brackets(stacked, groups, ranks)
+    plan = _first_brackets(stacked, groups, ranks, _COLUMN_BITS)
     found = {}
     while True:
         unsettled = []
@@ -55,6 +57,7 @@ def column_order_statistics(stacked: DataFrame, ranks: Ranks) -> dict[int, tuple
             groups,
             literal_table(stacked.sparkSession, unsettled, plan.schema),
             literal_table(stacked.sparkSession, spans, span_schema),
+            _COLUMN_BITS,
         )
 
 
@@ -64,31 +67,32 @@ def group_order_statistics(values: DataFrame, groups: Sequence[str], ranks: Rank
     There may be any number of groups, so the brackets stay in a table between passes. A rank
     outside the group gives null.
     """
-    brackets = materialize(_first_brackets(values, groups, ranks))
+    brackets = materialize(_first_brackets(values, groups, ranks, _GROUP_BITS))
     while not (unsettled := brackets.where("low < high")).isEmpty():
         spans = unsettled.select(*groups, "low", "high").distinct()
-        narrowed = _narrow(values, groups, unsettled, spans)
+        narrowed = _narrow(values, groups, unsettled, spans, _GROUP_BITS)
         brackets = materialize(brackets.where("low = high").unionByName(narrowed))
     n_slots = len(ranks(F.col("n")))
     found = [F.expr(f"max(IF(slot = {i}, low, NULL)) AS found_{i}") for i in range(n_slots)]
     return brackets.groupBy(*groups, "n").agg(*found)
 
 
-def _first_brackets(values: DataFrame, groups: Sequence[str], ranks: Ranks) -> DataFrame:
-    cells = _count_cells(values, groups, _first_cell("value"))
+def _first_brackets(values: DataFrame, groups: Sequence[str], ranks: Ranks, bits: int) -> DataFrame:
+    cells = _count_cells(values, groups, _first_cell("value", bits))
     sized = cells.withColumn("n", F.sum("size").over(Window.partitionBy(*groups)))
     wanted = F.array(*ranks(F.col("n"))).cast("array<bigint>")
-    return _cells_holding_rank(sized.select("*", F.posexplode(wanted).alias("slot", "rank")), groups)
+    per_rank = sized.select("*", F.posexplode(wanted).alias("slot", "rank"))
+    return _cells_holding_rank(per_rank, groups)
 
 
 def _narrow(
-    values: DataFrame, groups: Sequence[str], brackets: DataFrame, spans: DataFrame
+    values: DataFrame, groups: Sequence[str], brackets: DataFrame, spans: DataFrame, bits: int
 ) -> DataFrame:
     """Replace each bracket by one of its cells. Ranks that share a span share its histogram."""
     located = spans.selectExpr(
-        *groups, f"{_first_cell('low')} AS region", "low AS span_low", "high AS span_high"
+        *groups, f"{_first_cell('low', bits)} AS region", "low AS span_low", "high AS span_high"
     )
-    candidates = values.selectExpr("*", f"{_first_cell('value')} AS region")
+    candidates = values.selectExpr("*", f"{_first_cell('value', bits)} AS region")
     near = join_lookup(candidates, located, [*groups, "region"], "inner", match_nulls=True)
     inside = near.where("value BETWEEN span_low AND span_high")
     span_key = [*groups, "span_low"]
@@ -121,12 +125,12 @@ def _cells_holding_rank(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _first_cell(value: str) -> str:
+def _first_cell(value: str, bits: int) -> str:
     """A name for the value's first-pass cell: its leading bits, by Veltkamp's splitting.
 
     Scaling down prevents overflow. Hashing spreads the results, which all end in zero bits, over
     the aggregation's hash table.
     """
     scaled = f"(double({value}) * {2.0**-60!r}D)"
-    spread = f"({scaled} * {2 ** (53 - _FIRST_PASS_BITS) + 1}D)"
+    spread = f"({scaled} * {2 ** (53 - bits) + 1}D)"
     return f"xxhash64(nanvl({spread} - ({spread} - {scaled}), {scaled}))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from segmentry.functions.columns import col, other_columns, quoted, value_of
 from segmentry.functions.scalars import display_text
+from segmentry.operators.filters import filter_in_list, filter_not_null
 from segmentry.operators.joins import join_lookup
 from segmentry.sources.literal import literal_table
 from segmentry.sources.scratch import materialize
@@ -27,19 +28,26 @@ def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the lowest keys, found without sorting the table."""
-    return sort_by_keys(df, [key]).limit(n)
+    """The ``n`` rows with the lowest keys. Rows without a key are left out.
+
+    The keys are found first, from that column alone, so the other columns are read only from the
+    few blocks that can hold them.
+    """
+    keyed = filter_not_null(df, [key])
+    lowest = [row[0] for row in keyed.select(col(key)).orderBy(col(key)).take(n)]
+    return filter_in_list(keyed, key, lowest).orderBy(col(key)).limit(n)
 
 
 def head_transposed(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """``head`` turned on its side: one row per other column, with ``row_1`` to ``row_n`` as text."""
+    """``head`` on its side: one row per other column, with ``row_1`` to ``row_n`` as text."""
     names = other_columns(df, [key])
     texts = [display_text(value_of(df, name), df.schema[name].dataType) for name in names]
     first_rows = head(df, key, n).select(*texts).collect()
     padding = [None] * (n - len(first_rows))
     turned = [(name, i, *(row[i] for row in first_rows), *padding) for i, name in enumerate(names)]
     row_columns = ", ".join(f"row_{i + 1} string" for i in range(n))
-    return literal_table(df.sparkSession, turned, f"column_name string, column_no int, {row_columns}")
+    schema = f"column_name string, column_no int, {row_columns}"
+    return literal_table(df.sparkSession, turned, schema)
 
 
 def number_rows(ordered: DataFrame) -> DataFrame:

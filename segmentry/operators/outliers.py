@@ -5,15 +5,17 @@ There is no lower fence. The usual multipliers are 1.5 and, for extreme values o
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import double, double_sql, number_of, numeric_columns, quoted
+from segmentry.functions.columns import double, double_sql, number_of, quoted
 from segmentry.functions.scalars import clamp_negative
 from segmentry.operators.joins import join_lookup
 from segmentry.operators.profile import describe_numeric
-from segmentry.operators.projection import select_by_suffix
+from segmentry.operators.projection import drop_columns, select_by_suffix, select_numeric
 from segmentry.operators.quantiles import group_quantiles, quantiles
 from segmentry.operators.sketches import approx_quantiles
 from segmentry.sources.literal import literal_table
@@ -51,11 +53,10 @@ class Fences:
         added = {"upper_bound": double(self.bound(name)), "excess": self.excess(df, name)}
         return df.where(self.is_outlier(df, name)).withColumns(added)
 
-    def rows_within(self, df: DataFrame) -> DataFrame:
-        """The rows above none of the fences. A missing value passes."""
-        for name in self.quartiles:
-            df = df.where(~self.is_outlier(df, name).eqNullSafe(True))
-        return df
+    def is_within(self, df: DataFrame) -> Column:
+        """True for a row that is above none of the fences. A missing value passes."""
+        passes = (~self.is_outlier(df, name).eqNullSafe(True) for name in self.quartiles)
+        return reduce(and_, passes, F.lit(True))
 
 
 def fit_fences(
@@ -84,7 +85,8 @@ def outlier_columns(
 
     A column that already has the suffix is not scored, so applying this twice changes nothing.
     """
-    names = [name for name in numeric_columns(df) if name not in exempt and not name.endswith(SUFFIX)]
+    numeric = select_numeric(drop_columns(df, exempt)).columns
+    names = [name for name in numeric if not name.endswith(SUFFIX)]
     return fit_fences(df, names, k).transform(df)
 
 
@@ -125,4 +127,5 @@ def group_outlier_rows(
         *quoted(by), f"_q3 + {double_sql(k)} * (_q3 - _q1) AS upper_bound"
     )
     value, bound = number_of(df, name), F.col("upper_bound")
-    return join_lookup(df, fences, by, "inner").where(value > bound).withColumn("excess", value - bound)
+    fenced = join_lookup(df, fences, by, "inner")
+    return fenced.where(value > bound).withColumn("excess", value - bound)

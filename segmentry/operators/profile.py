@@ -4,7 +4,6 @@ The number of passes over the table does not depend on how many columns it has.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,10 +20,10 @@ from segmentry.functions.columns import (
 )
 from segmentry.functions.scalars import constant_array
 from segmentry.operators.aggregates import frequencies
-from segmentry.operators.projection import stack_numbers
+from segmentry.operators.projection import stack_numbers, stack_tables
 from segmentry.operators.quantiles import QUARTILES, quantiles
 from segmentry.session import run_together
-from segmentry.sources.literal import literal_table
+from segmentry.sources.literal import literal_table, positions
 
 _NUMERIC_STATISTICS = (
     "mean double, std double, min_value double, q1 double, q2 double, q3 double, max_value double"
@@ -99,11 +98,13 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def column_info(df: DataFrame) -> DataFrame:
     """Each column's position, name, type and number of values."""
-    fields = [{"name": name, "type": data_type} for name, data_type in df.dtypes]
-    field = constant_array(fields, "struct<name: string, type: string>")[F.col("column_no")]
-    counted = _value_count_row(df, df.columns).selectExpr("posexplode(counts) AS (column_no, n_values)")
-    return counted.select(
-        "column_no", field["name"].alias("column_name"), field["type"].alias("data_type"), "n_values"
+    names, types = (constant_array(texts, "string") for texts in zip(*df.dtypes))
+    counts = _value_count_row(df, df.columns)
+    return counts.selectExpr("posexplode(counts) AS (column_no, n_values)").select(
+        "column_no",
+        F.get(names, "column_no").alias("column_name"),
+        F.get(types, "column_no").alias("data_type"),
+        "n_values",
     )
 
 
@@ -127,7 +128,8 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), weight: str | None = None
 
 def missing_by_column(df: DataFrame) -> DataFrame:
     """The columns ranked by their ``count`` of missing values. ``percent`` runs from 0 to 1."""
-    counted = _value_count_row(df, df.columns).withColumn("names", constant_array(df.columns, "string"))
+    names = constant_array(df.columns, "string")
+    counted = _value_count_row(df, df.columns).withColumn("names", names)
     ranked = counted.selectExpr(
         "n_rows", "posexplode(sort_array(arrays_zip(counts, names))) AS (place, entry)"
     )
@@ -188,7 +190,8 @@ def summarize(df: DataFrame) -> DataFrame:
         rows.append((name, column_no, data_type, n_rows, len(df.columns), *statistics))
     schema = (
         "column_name string, column_no int, data_type string, n_rows bigint, n_columns int, "
-        f"n_values bigint, {_NUMERIC_STATISTICS}, n_unique bigint, top_value string, top_freq bigint"
+        f"n_values bigint, {_NUMERIC_STATISTICS}, "
+        "n_unique bigint, top_value string, top_freq bigint"
     )
     return literal_table(df.sparkSession, rows, schema)
 
@@ -210,17 +213,17 @@ def code_coverage(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
 
     The table is scanned once. Its codes meet the listed ones in an aggregation, not in joins.
     """
-    codes = ", ".join(quote(lookup.columns[0]) for lookup in lookups.values())
-    used = df.selectExpr(f"posexplode(array({codes})) AS (lookup_no, code)", "1L AS n", "false AS listed")
+    codes = [quote(lookup.columns[0]) for lookup in lookups.values()]
+    used = df.selectExpr(f"posexplode(array({', '.join(codes)})) AS (lookup_no, code)", "1 AS use")
     listed = [
-        lookup.selectExpr(f"{i} AS lookup_no", quote(lookup.columns[0]), "0L", "true")
+        lookup.selectExpr(f"{i} AS lookup_no", f"{codes[i]} AS code", "1 AS listing")
         for i, lookup in enumerate(lookups.values())
     ]
-    every_lookup = df.sparkSession.range(0, len(lookups), 1, 1).selectExpr("int(id)", "NULL", "0L", "false")
+    every_lookup = positions(df.sparkSession, len(lookups), "lookup_no")
     per_code = (
-        reduce(DataFrame.union, [used, *listed, every_lookup])
+        stack_tables(used, *listed, every_lookup)
         .groupBy("lookup_no", "code")
-        .agg(F.expr("sum(n) AS n"), F.expr("bool_or(listed) AND code IS NOT NULL AS listed"))
+        .agg(F.expr("count(use) AS n"), F.expr("count(listing) > 0 AND code IS NOT NULL AS listed"))
     )
     per_lookup = per_code.groupBy("lookup_no").agg(
         F.expr("sum(IF(code IS NULL, n, 0)) AS n_null_code"),

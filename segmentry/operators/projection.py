@@ -1,6 +1,7 @@
 """Choosing, renaming and reshaping columns. An unknown column name is always an error."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,11 @@ def melt(df: DataFrame, names: Sequence[str], ids: Sequence[str] = ()) -> DataFr
     return df.unpivot(quoted(ids), quoted(names), "variable", "value")
 
 
+def stack_tables(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name. A column that a table lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def stack_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The values of numeric columns as ``(column_no, value)`` rows, missing ones left out.
 

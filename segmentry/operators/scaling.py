@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from segmentry.functions.columns import double_sql, number_sql
+from segmentry.functions.columns import double, number_of
 from segmentry.operators.profile import moments
 from segmentry.sources.literal import literal_table
 
@@ -24,7 +23,8 @@ class MinMaxScaler:
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
         """Scale the columns in place or, given a suffix, into new columns."""
-        ranges = {name: None if low is None else self.highs[name] - low for name, low in self.lows.items()}
+        known = {name: low for name, low in self.lows.items() if low is not None}
+        ranges = {name: self.highs[name] - low for name, low in known.items()}
         return _rescale(df, self.lows, ranges, suffix)
 
     def report(self, spark: SparkSession) -> DataFrame:
@@ -71,9 +71,7 @@ def _rescale(
     df: DataFrame, offsets: dict[str, float | None], spreads: dict[str, float | None], suffix: str
 ) -> DataFrame:
     scaled = {
-        name + suffix: F.expr(
-            f"({number_sql(df, name)} - {double_sql(offset)}) / {double_sql(spreads[name] or 1)}"
-        )
+        name + suffix: (number_of(df, name) - double(offset)) / (spreads.get(name) or 1.0)
         for name, offset in offsets.items()
     }
     return df.withColumns(scaled)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from segmentry.functions.columns import double, number_sql, quote, quoted, value_sql
 from segmentry.functions.scalars import constant_array
 from segmentry.functions.tails import f_upper_tail, t_two_sided_tail
+from segmentry.operators.projection import stack_tables
+from segmentry.sources.literal import positions
 from segmentry.sources.scratch import materialize
 
 ALPHA = 0.05
@@ -19,6 +21,8 @@ ALPHA = 0.05
 # Points on a line give a correlation this close to ±1; the rest is floating-point noise.
 _PERFECT_CORRELATION = 1 - 1e-14
 
+_POOLED_MEAN = "try_divide(sum(n_values * mean), sum(n_values))"
+
 
 def pearson_test(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), alpha: float = ALPHA
@@ -27,7 +31,7 @@ def pearson_test(
     pairs = _complete_cases(df, {"_x": x, "_y": y}, by).groupBy(*quoted(by))
     correlated = pairs.agg(
         F.expr("count(_x) AS n_pairs"),
-        F.expr(f"IF(count(_x) >= 3, {_correlation('_x', '_y')}, NULL) AS r"),
+        F.expr(f"{_correlation('_x', '_y', min_rows=3)} AS r"),
     )
     return _test_correlation(correlated, "r", "n_pairs - 2", alpha)
 
@@ -35,11 +39,11 @@ def pearson_test(
 def partial_correlation(
     df: DataFrame, x: str, y: str, control: str, alpha: float = ALPHA
 ) -> DataFrame:
-    """The correlation of ``x`` and ``y`` once ``control`` is held fixed, with its two-sided test."""
+    """The correlation of ``x`` and ``y`` with ``control`` held fixed, and its two-sided test."""
     pairs = {"r_xy": ("_x", "_y"), "r_x_control": ("_x", "_z"), "r_y_control": ("_y", "_z")}
     correlated = _complete_cases(df, {"_x": x, "_y": y, "_z": control}).selectExpr(
         "count(_x) AS n_rows",
-        *(f"IF(count(_x) >= 4, {_correlation(*pair)}, NULL) AS {name}" for name, pair in pairs.items()),
+        *(f"{_correlation(*pair, min_rows=4)} AS {name}" for name, pair in pairs.items()),
     )
     unexplained = "(1 - r_x_control * r_x_control) * (1 - r_y_control * r_y_control)"
     partial = f"try_divide(r_xy - r_x_control * r_y_control, sqrt({unexplained}))"
@@ -57,10 +61,11 @@ def _complete_cases(df: DataFrame, measures: dict[str, str], by: Sequence[str] =
     )
 
 
-def _correlation(x: str, y: str) -> str:
+def _correlation(x: str, y: str, min_rows: int) -> str:
     """Spark's ``corr`` fails on a constant column in ANSI mode; this gives null."""
     r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {_within_unit_range(r)}, NULL)"
+    is_defined = f"count({x}) >= {min_rows} AND min({x}) < max({x}) AND min({y}) < max({y})"
+    return f"IF({is_defined}, {_within_unit_range(r)}, NULL)"
 
 
 def _within_unit_range(r: str) -> str:
@@ -95,7 +100,7 @@ def group_moments(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
 def means_against_overall(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """``group_moments`` beside the ``overall_mean`` of all rows, from one pass over them."""
     groups = materialize(group_moments(df, name, by))
-    overall = groups.selectExpr("try_divide(sum(n_values * mean), sum(n_values))").first()[0]
+    overall = groups.selectExpr(_POOLED_MEAN).first()[0]
     return groups.withColumn("overall_mean", double(overall))
 
 
@@ -128,37 +133,41 @@ def one_way_anova(
 
     All factors share one pass. Each uses the rows that have both a group and a value.
     """
-    levels = {f"level{i}": value_sql(df, factor) for i, factor in enumerate(factors)}
-    cases = (
-        df.selectExpr("*", f"explode(sequence(0, {len(factors) - 1})) AS _factor")
-        .selectExpr(
-            "_factor AS factor_no",
-            *(f"IF(_factor = {i}, {levels[level]}, NULL) AS {level}" for i, level in enumerate(levels)),
-            f"{number_sql(df, name)} AS value",
-        )
-        .where("value IS NOT NULL")
-        .dropna("all", subset=list(levels))
-    )
-    groups = materialize(group_moments(cases, "value", ["factor_no", *levels]))
-
-    grand_mean = F.expr("sum(n_values * mean) / sum(n_values)")
-    grand_means = dict(groups.groupBy("factor_no").agg(grand_mean).collect())
-    by_factor = constant_array([grand_means.get(i) for i in range(len(factors))], "double")
-    every_factor = df.sparkSession.range(0, len(factors), 1, 1).selectExpr(
-        "int(id) AS factor_no", "0L AS n_values"
-    )
-    sums = (
-        groups.withColumn("gap", F.col("mean") - by_factor[F.col("factor_no")])
-        .unionByName(every_factor, allowMissingColumns=True)
+    groups = materialize(_moments_per_factor(df, name, factors))
+    grand_means = dict(groups.groupBy("factor_no").agg(F.expr(_POOLED_MEAN)).collect())
+    grand_mean = constant_array([grand_means.get(i) for i in range(len(factors))], "double")
+    gaps = groups.withColumn("gap", F.col("mean") - F.get(grand_mean, "factor_no"))
+    squares = (
+        stack_tables(gaps, positions(df.sparkSession, len(factors), "factor_no"))
         .groupBy("factor_no")
         .agg(
-            F.expr("sum(n_values) AS n_values"),
+            F.expr("coalesce(sum(n_values), 0) AS n_values"),
             F.expr("count(mean) AS n_groups"),
             F.expr("sum(n_values * gap * gap) AS explained"),
             F.expr("sum((n_values - 1) * std * std) AS residual"),
         )
     )
-    f_stat = "try_divide(explained * (n_values - n_groups), residual * (n_groups - 1)) AS f_stat"
-    factor = constant_array(factors, "string")[F.col("factor_no")].alias("factor")
-    tested = sums.select(factor, "n_values", "n_groups", F.expr(f_stat))
-    return _with_verdict(tested, f_upper_tail("f_stat", "n_groups - 1", "n_values - n_groups"), alpha)
+    between, within = "(n_groups - 1)", "(n_values - n_groups)"
+    tested = squares.select(
+        F.get(constant_array(factors, "string"), "factor_no").alias("factor"),
+        "n_values",
+        "n_groups",
+        F.expr(f"try_divide(explained * {within}, residual * {between}) AS f_stat"),
+    )
+    return _with_verdict(tested, f_upper_tail("f_stat", between, within), alpha)
+
+
+def _moments_per_factor(df: DataFrame, name: str, factors: Sequence[str]) -> DataFrame:
+    """``group_moments`` by each factor in turn. Each factor has its own key column and type."""
+    keys = [f"level{i}" for i in range(len(factors))]
+    own_level = (
+        f"IF(_factor = {i}, {value_sql(df, factor)}, NULL) AS {keys[i]}"
+        for i, factor in enumerate(factors)
+    )
+    cases = (
+        df.selectExpr("*", f"explode(sequence(0, {len(factors) - 1})) AS _factor")
+        .selectExpr("_factor AS factor_no", *own_level, f"{number_sql(df, name)} AS value")
+        .where("value IS NOT NULL")
+        .dropna("all", subset=keys)
+    )
+    return group_moments(cases, "value", ["factor_no", *keys])

@@ -16,9 +16,9 @@ from segmentry.functions.columns import double_sql, number_sql, quote, quoted, v
 from segmentry.functions.scalars import constant_array
 from segmentry.operators.aggregates import value_counts
 from segmentry.operators.filters import filter_not_null
-from segmentry.operators.projection import stack_numbers
+from segmentry.operators.projection import stack_numbers, stack_tables
 from segmentry.operators.quantiles import QUARTILES, Quantiles
-from segmentry.sources.literal import literal_table
+from segmentry.sources.literal import literal_table, positions
 
 # A group's partial sketches are merged in this many tasks first, not all in one.
 _MERGE_SHARDS = 64
@@ -82,15 +82,15 @@ def approx_quantiles(
         stack_numbers(df, names), "value", ["column_no"], labels, rank_error
     )
     result = {name: Quantiles(0, [None] * len(levels)) for name in names}
-    for column_no, n_values, *values in estimated.select("column_no", "n_values", *labels).collect():
-        result[names[column_no]] = Quantiles(n_values, values)
+    for row in estimated.select("column_no", "n_values", *labels).collect():
+        result[names[row.column_no]] = Quantiles(row.n_values, [row[label] for label in labels])
     return result
 
 
 def approx_summary(df: DataFrame, names: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """One row per numeric column: exact count and extremes, estimated distinct count and quartiles."""
-    every_column = df.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "double(NULL)")
-    stacked = stack_numbers(df, names).union(every_column)
+    """One row per column: exact count and extremes, estimated distinct count and quartiles."""
+    every_column = positions(df.sparkSession, len(names), "column_no")
+    stacked = stack_tables(stack_numbers(df, names), every_column)
     summary = approx_group_quantiles(stacked, "value", ["column_no"], QUARTILES, rank_error)
     name = constant_array(names, "string")[F.col("column_no")]
     return summary.select(name.alias("column_name"), *summary.columns[1:])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import quote, quoted, value_sql
+from segmentry.functions.scalars import uniform
 from segmentry.operators.aggregates import count_with_zeros
 from segmentry.operators.joins import join_lookup
 from segmentry.operators.missing import check_proportions
@@ -83,7 +84,9 @@ def _label(draw: Column, last_test: Column, last_validate: Column) -> Column:
     return F.when(draw <= last_test, TEST).when(draw <= last_validate, VALIDATE).otherwise(TRAIN)
 
 
-def split_three_way(df: DataFrame, keys: Sequence[str], rule: SplitRule = DEFAULT_RULE) -> DataFrame:
+def split_three_way(
+    df: DataFrame, keys: Sequence[str], rule: SplitRule = DEFAULT_RULE
+) -> DataFrame:
     """Add ``split``, with exact sizes. ``keys`` must be unique; see ``split_keyless`` otherwise."""
     draw = rule.draw(df, keys)
     draws = df.select(F.posexplode(F.array(draw)).alias("column_no", "value"))
@@ -142,9 +145,9 @@ def stable_split(df: DataFrame, keys: Sequence[str], rule: SplitRule = DEFAULT_R
     Rows that share a key stay together and the sizes are approximate. It needs no pass over the
     table and also works on a stream.
     """
-    uniform = (F.shiftrightunsigned(rule.draw(df, keys), 11) + 1) / float(2**53)
+    draw = 1 - uniform(rule.draw(df, keys))
     held_out = 1 - (1 - rule.test) * (1 - rule.validate)
-    return df.withColumn(SPLIT, _label(uniform, F.lit(rule.test), F.lit(held_out)))
+    return df.withColumn(SPLIT, _label(draw, F.lit(rule.test), F.lit(held_out)))
 
 
 def separate(labelled: DataFrame) -> Splits:
@@ -155,6 +158,7 @@ def separate(labelled: DataFrame) -> Splits:
 
 def split_shapes(labelled: DataFrame) -> DataFrame:
     """``n_rows`` and ``n_columns`` of each split, empty ones included."""
-    names = literal_table(labelled.sparkSession, [[name] for name in Splits._fields], "split string")
-    counts = count_with_zeros(labelled.select(SPLIT), names)
+    labels = labelled.select(SPLIT)
+    expected = literal_table(labelled.sparkSession, [[TRAIN], [VALIDATE], [TEST]], labels.schema)
+    counts = count_with_zeros(labels, expected)
     return counts.withColumn("n_columns", F.lit(len(labelled.columns) - 1))

@@ -6,7 +6,8 @@ WITH described AS (
            data_type IN ('int', 'bigint', 'double') AS is_numeric
     FROM (DESCRIBE SELECT * FROM summarized)
 ), cells AS (
-    UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM summarized) ON COLUMNS(*) INTO NAME column_name VALUE cell
+    UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM summarized)
+    ON COLUMNS(*) INTO NAME column_name VALUE cell
 ), numbers AS (
     SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
            quantile_cont(x, 0.25) AS q1, median(x) AS q2, quantile_cont(x, 0.75) AS q3,

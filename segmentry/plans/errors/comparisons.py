@@ -64,7 +64,11 @@ def zip_mean_error(spark: SparkSession, source: str, target: str | None = None)
     unplaced = zips.where("zip IS NULL").selectExpr("coalesce(sum(n_rows), 0) AS n_parcels")
     Target(spark, target).write("parcels_without_zip", unplaced)
     return zips.where("zip IS NOT NULL").selectExpr(
-        "zip", "n_rows AS n_parcels", "n_values AS n_errors", "mean AS mean_logerror", "overall_mean"
+        "zip",
+        "n_rows AS n_parcels",
+        "n_values AS n_errors",
+        "mean AS mean_logerror",
+        "overall_mean",
     )
 
 

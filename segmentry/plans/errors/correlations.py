@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators.filters import filter_not_null
-from segmentry.operators.projection import melt
+from segmentry.operators.projection import melt, stack_tables
 from segmentry.operators.significance import partial_correlation, pearson_test
 from segmentry.plans.errors.inputs import load_parcel_errors
 from segmentry.presets import AREA, COUNTIES, ERROR, LOT, STUDY_YEAR, YEAR_BUILT
@@ -23,8 +23,8 @@ def county_error_correlations(spark: SparkSession, source: str) -> DataFrame:
     measures = [AREA, LOT]
     parcels = filter_not_null(load_parcel_errors(spark, source, measures), ["county"])
     pairs = melt(parcels, measures, ids=["county", ERROR]).withColumnRenamed("variable", "measure")
-    every_test = literal_table(spark, product(COUNTIES.labels, measures), "county string, measure string")
-    padded = pairs.unionByName(every_test, allowMissingColumns=True)
+    every_test = product(COUNTIES.labels, measures)
+    padded = stack_tables(pairs, literal_table(spark, every_test, "county string, measure string"))
     return pearson_test(padded, "value", ERROR, by=["county", "measure"]).drop("t_stat")
 
 

@@ -53,7 +53,7 @@ def _error_boxes(parcels: DataFrame, area: str) -> DataFrame:
 
 
 def error_scatter_grid(spark: SparkSession, source: str) -> DataFrame:
-    """Turn the scatter plots of error against floor area and lot size into count grids by county."""
+    """Turn the scatter plots of error against floor area and lot size into counts by county."""
     parcels = load_parcel_errors(spark, source, [AREA, LOT]).select("county", AREA, LOT, ERROR)
     grid = scatter_grid(materialize(parcels), [AREA, LOT], ERROR, by=["county"])
     return grid.withColumnRenamed("n_rows", "n_parcels")

@@ -8,6 +8,7 @@ WITH lots AS (
 SELECT county,
        CASE WHEN lot <= q[1] THEN 'Small' WHEN lot <= q[2] THEN 'Medium'
             WHEN lot <= q[3] THEN 'Large' ELSE 'Extra-Large' END AS lot_band,
-       count(*) AS n_parcels, min(lot) AS min_lot, max(lot) AS max_lot, avg(logerror) AS mean_logerror
+       count(*) AS n_parcels, min(lot) AS min_lot, max(lot) AS max_lot,
+       avg(logerror) AS mean_logerror
 FROM lots
 GROUP BY county, lot_band

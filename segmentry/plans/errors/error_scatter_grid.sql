@@ -14,7 +14,8 @@ WITH pairs AS (
     SELECT measure, county,
            least(floor((x - x_lo) * 50 / (x_hi - x_lo)), 49)::INT AS x_bin,
            least(floor((y - y_lo) * 50 / (y_hi - y_lo)), 49)::INT AS y_bin,
-           x_lo + x_bin * (x_hi - x_lo) / 50 AS x_lower, y_lo + y_bin * (y_hi - y_lo) / 50 AS y_lower
+           x_lo + x_bin * (x_hi - x_lo) / 50 AS x_lower,
+           y_lo + y_bin * (y_hi - y_lo) / 50 AS y_lower
     FROM pairs JOIN axes USING (measure)
 )
 SELECT *, count(*) AS n_parcels FROM cells GROUP BY ALL

@@ -11,4 +11,5 @@ WITH logs AS (SELECT log10(logerror) AS x FROM ${sales} WHERE logerror > 0), spr
                / (bandwidth * sqrt(2 * pi())) AS height
     FROM grid
 )
-SELECT point_no, log_value, if(height < 1e-300, 0, height) AS density, bandwidth, n_values FROM curve
+SELECT point_no, log_value, if(height < 1e-300, 0, height) AS density, bandwidth, n_values
+FROM curve

@@ -16,5 +16,6 @@ WITH measures AS (
 )
 SELECT column_name, bin, lo + bin * (hi - lo) / n_bins AS lower_edge,
        lo + (bin + 1) * (hi - lo) / n_bins AS upper_edge, count(x) AS n_rows
-FROM (SELECT *, unnest(range(n_bins))::INT AS bin FROM axes) LEFT JOIN binned USING (column_name, bin)
+FROM (SELECT *, unnest(range(n_bins))::INT AS bin FROM axes)
+LEFT JOIN binned USING (column_name, bin)
 GROUP BY ALL

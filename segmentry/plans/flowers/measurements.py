@@ -10,7 +10,7 @@ from segmentry.sources.schemas import FLOWERS, SCHEMAS
 
 
 def import_flowers_csv(spark: SparkSession, export: str) -> DataFrame:
-    """Load a foreign CSV export of flowers, inferring its types and naming its columns by position."""
+    """Load a foreign CSV export of flowers, inferring types and naming columns by position."""
     return import_csv(spark, export, SCHEMAS[FLOWERS])
 
 

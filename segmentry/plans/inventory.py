@@ -1,11 +1,12 @@
 """A check on all source tables at once."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators.profile import table_shape
+from segmentry.operators.projection import stack_tables
 from segmentry.session import run_together
 from segmentry.sources.catalog import open_table
 from segmentry.sources.schemas import SCHEMAS
@@ -17,7 +18,9 @@ def table_shapes(spark: SparkSession, source: str) -> DataFrame:
     def shape(name: str) -> DataFrame:
         table = open_table(spark, source, name)
         return table_shape(table).select(
-            F.lit(name).alias("table_name"), "*", F.lit(",".join(table.columns)).alias("column_names")
+            F.lit(name).alias("table_name"),
+            "*",
+            F.lit(",".join(table.columns)).alias("column_names"),
         )
 
-    return reduce(DataFrame.union, run_together(spark, *(partial(shape, name) for name in SCHEMAS)))
+    return stack_tables(*run_together(spark, *(partial(shape, name) for name in SCHEMAS)))

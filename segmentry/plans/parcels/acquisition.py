@@ -3,6 +3,9 @@
 Listings and transactions are each reduced to one row per parcel before they meet. A parcel with a
 large share of all sales therefore shrinks in the tasks that read it, and the join reuses the
 partitioning of those reductions.
+
+That is still the costly part of every job on sold parcels. To pay for it once, run
+``acquire_properties`` and give the other jobs ``acquired:<its target>`` as their source.
 """
 
 from collections.abc import Sequence
@@ -18,11 +21,13 @@ from segmentry.operators.profile import summarize
 from segmentry.operators.projection import nan_to_null
 from segmentry.presets import COORDINATES, ERROR, LAST_DAY, PARCEL, ROW_ID, SALE_DATE
 from segmentry.sources.catalog import load_tables
-from segmentry.sources.schemas import LOOKUPS, ROLL, SCHEMAS, TRANSACTIONS
+from segmentry.sources.schemas import LOOKUPS, ROLL, SCHEMAS, TRANSACTIONS, conform
 from segmentry.sources.scratch import materialize
 from segmentry.sources.snapshot import cached_table
 from segmentry.sources.store import Target
 
+ACQUIRED_SOURCE = "acquired:"
+
 LISTING_COLUMNS = [name for name in SCHEMAS[ROLL].names if name not in (ROW_ID, PARCEL)]
 
 ACQUIRED_SCHEMA = StructType(
@@ -63,12 +68,17 @@ def sold_parcels(roll: DataFrame, transactions: DataFrame, columns: Sequence[str
 
 
 def load_sold_parcels(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
-    """``sold_parcels`` from the source tables."""
+    """``sold_parcels`` from the source tables, or from a stored working table."""
+    if source.startswith(ACQUIRED_SOURCE):
+        return load_acquired(spark, source).select(PARCEL, *columns, ERROR, SALE_DATE)
     return sold_parcels(*load_tables(spark, source, [ROLL, TRANSACTIONS]), columns)
 
 
 def load_acquired(spark: SparkSession, source: str) -> DataFrame:
     """The sold parcels with every listing column and the descriptions of their seven codes."""
+    if source.startswith(ACQUIRED_SOURCE):
+        stored = Target(spark, source.removeprefix(ACQUIRED_SOURCE)).read("properties")
+        return conform(stored, ACQUIRED_SCHEMA, "The stored working table")
     roll, transactions, *lookups = load_tables(spark, source, [ROLL, TRANSACTIONS, *LOOKUPS])
     return join_lookups(sold_parcels(roll, transactions, LISTING_COLUMNS), lookups)
 

@@ -5,7 +5,8 @@ WITH listed AS (
     FROM ${listings}
     ORDER BY parcelid, id
 ), sold AS (
-    SELECT parcelid, count(*) AS n, max(transactiondate) AS last_date, avg(logerror) AS mean_logerror
+    SELECT parcelid, count(*) AS n, max(transactiondate) AS last_date,
+           avg(logerror) AS mean_logerror
     FROM ${sales}
     GROUP BY parcelid
 )

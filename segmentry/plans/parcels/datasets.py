@@ -17,7 +17,9 @@ from segmentry.sources.store import Target
 COUNTY_FLAGS = ("is_orange", "is_ventura")
 
 
-def property_exploration_data(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def property_exploration_data(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Hand analysts the train share of the working table, keeping the other rows out of sight.
 
     Stores ``train`` and ``split_shapes``, and returns which parcels are ``in_train``.

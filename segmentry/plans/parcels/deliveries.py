@@ -24,14 +24,14 @@ _REPORT_SCHEMA = "delivery_no bigint, n_added bigint, n_changed bigint, n_remove
 
 
 class SoldParcelStore:
-    """The stored ``parcels``, the ``sales`` delivered so far and one row of ``reports`` per delivery."""
+    """The stored ``parcels``, the ``sales`` delivered so far and the deliveries' ``reports``."""
 
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
         out = Target(spark, target)
         schema = StructType([ACQUIRED_SCHEMA[name] for name in (PARCEL, *_ATTRIBUTES)])
         self.parcels = KeyedTable(spark, out.location("parcels"), schema, [PARCEL])
         self.sales = BatchTable(spark, out.location("sales"), SCHEMAS[TRANSACTIONS])
-        self.reports = BatchTable(spark, out.location("reports"), StructType.fromDDL(_REPORT_SCHEMA))
+        self.reports = BatchTable(spark, out.location("reports"), _REPORT_SCHEMA)
 
     def merge(self, roll: DataFrame, delivery: DataFrame) -> None:
         """Merge in one delivery, writing only the parcels that it adds, changes or removes.
@@ -56,13 +56,15 @@ class SoldParcelStore:
 
 
 def _differences(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """The parcels whose ``old`` and ``new`` attributes differ; a side without the parcel is null."""
+    """The parcels whose ``old`` and ``new`` attributes differ; an absent side is null."""
     old = stored.select(PARCEL, F.struct(*_ATTRIBUTES).alias("old"))
     new = current.select(PARCEL, F.struct(*_ATTRIBUTES).alias("new"))
     return attach_columns(old, new, [PARCEL]).where("old IS DISTINCT FROM new")
 
 
-def merge_new_transactions(spark: SparkSession, source: str, target: str, *, delivery: str) -> DataFrame:
+def merge_new_transactions(
+    spark: SparkSession, source: str, target: str, *, delivery: str
+) -> DataFrame:
     """Merge a Parquet delivery of transactions into the stored sold parcels, and return them.
 
     Stores ``parcels``, ``sales`` and ``reports``. Merging a delivery twice changes nothing.

@@ -11,7 +11,7 @@ from segmentry.operators.encoding import OneHot, add_bands
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.missing import Pruning, check_proportions, complete_rows, fit_pruning
 from segmentry.operators.profile import gap_patterns, missing_by_column, missing_by_row, null_counts
-from segmentry.operators.projection import drop_columns
+from segmentry.operators.projection import drop_columns, stack_tables
 from segmentry.operators.splitting import DEFAULT_RULE
 from segmentry.plans.parcels.acquisition import ACQUIRED_SCHEMA, load_acquired
 from segmentry.plans.roll.single_unit import filter_single_unit
@@ -155,8 +155,7 @@ def county_counts_before_after(spark: SparkSession, source: str) -> DataFrame:
     prepared = preview_preparation(load_acquired(spark, source))
     every_county = literal_table(spark, [[name] for name in COUNTIES.labels], f"{COUNTY} string")
     return (
-        filter_not_null(prepared.rows, [COUNTY])
-        .unionByName(every_county, allowMissingColumns=True)
+        stack_tables(filter_not_null(prepared.rows, [COUNTY]), every_county)
         .groupBy(COUNTY)
         .agg(*_row_totals(prepared))
         .withColumn("kept_share", F.try_divide("n_complete", "n_prepared"))

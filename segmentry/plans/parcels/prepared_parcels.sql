@@ -22,6 +22,6 @@ SELECT parcelid, logerror, ${county_name} AS county_code_bin,
             WHEN bathroomcnt <= 6 THEN 'Large: 5-6 bathrooms'
             WHEN bathroomcnt <= 15 THEN 'Extra-Large: 8-15 bathrooms' END AS bathroom_bins,
        n_kept_columns,
-       n_missing = 0 AND (county_code_bin || home_sizes || bedroom_bins || bathroom_bins) IS NOT NULL
-           AS is_complete
+       (county_code_bin || home_sizes || bedroom_bins || bathroom_bins) IS NOT NULL
+           AND n_missing = 0 AS is_complete
 FROM acquired JOIN ${half_filled_parcels} USING (parcelid)

@@ -1,2 +1,3 @@
 -- The transactions with NaN as null.
-SELECT parcelid, if(isnan(logerror), NULL, logerror) AS logerror, transactiondate FROM predictions_2017
+SELECT parcelid, if(isnan(logerror), NULL, logerror) AS logerror, transactiondate
+FROM predictions_2017

@@ -1,7 +1,6 @@
 """Dealing with the property roll's gaps and outliers, and dividing it for modelling."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from segmentry.functions.columns import double, missing_count, missing_names
 from segmentry.operators.imputation import fit_imputer
 from segmentry.operators.missing import fit_pruning
 from segmentry.operators.outliers import fence_report, fit_fences
-from segmentry.operators.projection import nan_to_null
+from segmentry.operators.projection import nan_to_null, stack_tables
 from segmentry.operators.splitting import SPLIT, stable_split
 from segmentry.plans.outputs import write_splits
 from segmentry.presets import (
@@ -42,7 +41,7 @@ def sparse_column_decisions(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("required_percent", F.lit(percent))
         for percent in COMPARED_FILL_PERCENTS
     )
-    return reduce(DataFrame.union, decisions).select(
+    return stack_tables(*decisions).select(
         "column_name", "required_percent", "n_values", "threshold", "is_kept"
     )
 

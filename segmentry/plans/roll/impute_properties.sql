@@ -3,7 +3,8 @@ WITH roll AS ${listings}, filled AS (
     SELECT id,
            coalesce(unitcnt, 1) AS units,
            coalesce(taxvaluedollarcnt, avg(taxvaluedollarcnt) OVER ()) AS worth,
-           coalesce(calculatedfinishedsquarefeet, median(calculatedfinishedsquarefeet) OVER ()) AS area,
+           coalesce(calculatedfinishedsquarefeet, median(calculatedfinishedsquarefeet) OVER ())
+               AS area,
            coalesce(lotsizesquarefeet, median(lotsizesquarefeet) OVER ()) AS lot,
            coalesce(regionidzip, (
                SELECT regionidzip FROM roll GROUP BY 1 ORDER BY count(regionidzip) DESC, 1 LIMIT 1

@@ -71,7 +71,9 @@ def property_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return measures.union(errors)
 
 
-def sort_properties_by_value(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def sort_properties_by_value(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Rank every listing by assessed value, highest first and then by id.
 
     Stores ``sorted_roll``: the whole roll, in files whose order is the sort order.

@@ -78,7 +78,9 @@ def land_use_counts(spark: SparkSession, source: str) -> DataFrame:
     return ranked.withColumn("sort_position", F.col("sort_position").cast("int"))
 
 
-def single_unit_feature_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def single_unit_feature_table(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Ready single-unit homes for clustering: drop upper outliers, fill gaps, take z-scores.
 
     Each step takes its statistics from the rows that the step before left. Stores ``features``,
@@ -88,11 +90,14 @@ def single_unit_feature_table(spark: SparkSession, source: str, target: str | No
     roll = load_table(spark, source, ROLL)
     homes = nan_to_null(filter_single_unit(roll), [ROW_ID, PARCEL, *features])
     fences = fit_fences(homes, features)
-    usual = fences.rows_within(homes)
+    usual = homes.where(fences.is_within(homes))
     imputer = fit_imputer(usual, median=features)
     filled = imputer.transform(usual)
-    scaler, n_listed, n_homes, n_usual = run_together(
-        spark, lambda: fit_standard(filled, features), roll.count, homes.count, usual.count
+    scaler, n_listed, (n_homes, n_usual) = run_together(
+        spark,
+        lambda: fit_standard(filled, features),
+        roll.count,
+        homes.agg(F.count("*"), F.count_if(fences.is_within(homes))).first,
     )
 
     statistics = [
@@ -109,7 +114,9 @@ def single_unit_feature_table(spark: SparkSession, source: str, target: str | No
     return Target(spark, target).write_all(
         features=scaler.transform(filled).withColumnsRenamed(Z_SCORE_NAMES),
         statistics=literal_table(
-            spark, statistics, "feature string, fence double, median double, mean double, std double"
+            spark,
+            statistics,
+            "feature string, fence double, median double, mean double, std double",
         ),
         row_counts=literal_table(spark, row_counts, "step_no int, step string, n_rows bigint"),
     )["features"]

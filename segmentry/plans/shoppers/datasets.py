@@ -22,7 +22,9 @@ def _load_split_shoppers(spark: SparkSession, source: str) -> DataFrame:
     return split_three_way(load_table(spark, source, SHOPPERS), [CUSTOMER])
 
 
-def shopper_exploration_data(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def shopper_exploration_data(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Hand analysts the train share of the shoppers, keeping the other rows out of sight.
 
     Stores ``train`` and ``split_shapes``, and returns which shoppers are ``in_train``.
@@ -66,7 +68,11 @@ def impute_shoppers_from_train(
 
 
 def stratified_split_shoppers(
-    spark: SparkSession, source: str, target: str | None = None, *, stratify_by: str = "spending_score"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    stratify_by: str = "spending_score",
 ) -> DataFrame:
     """Split the shoppers so that each value of one column appears in the same proportions.
 
@@ -92,7 +98,9 @@ def one_hot_shoppers(spark: SparkSession, source: str, target: str | None = None
     )["encoded_shoppers"]
 
 
-def standard_scale_shoppers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def standard_scale_shoppers(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Turn age, income and spending score into z-scores.
 
     Stores the means and deviations as the report ``statistics`` and as the model ``scaler``.

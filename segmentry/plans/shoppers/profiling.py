@@ -37,7 +37,9 @@ def scaler_effect_histograms(spark: SparkSession, source: str) -> DataFrame:
     return scaler_effect(load_table(spark, source, SHOPPERS), SHOPPER_MEASURES)
 
 
-def income_outlier_rows(spark: SparkSession, source: str, *, k: float = USUAL_MULTIPLIER) -> DataFrame:
+def income_outlier_rows(
+    spark: SparkSession, source: str, *, k: float = USUAL_MULTIPLIER
+) -> DataFrame:
     """List the shoppers whose income lies above the upper interquartile fence."""
     return outlier_rows(load_table(spark, source, SHOPPERS), "annual_income", k)
 

@@ -1,6 +1,6 @@
 """Working with a saved segmentation: applying it, and bringing it up to date."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +63,11 @@ def refine_saved_centres(
     if out.has("progress"):
         progress = out.load("progress", RefinementProgress)
         if progress.start == saved.centres and not progress.finished:
-            start = Segmentation(saved.features, progress.centres, n_iterations=progress.n_iterations)
+            start = replace(start, centres=progress.centres, n_iterations=progress.n_iterations)
 
     def note(reached: Segmentation, finished: bool = False) -> None:
-        progress = RefinementProgress(saved.centres, reached.centres, reached.n_iterations, finished)
-        out.save("progress", progress)
+        state = RefinementProgress(saved.centres, reached.centres, reached.n_iterations, finished)
+        out.save("progress", state)
 
     refined = refine_kmeans(load_table(spark, source, SHOPPERS), start, on_progress=note)
     out.save("refined_segmentation", refined)

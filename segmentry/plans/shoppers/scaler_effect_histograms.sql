@@ -11,7 +11,8 @@ WITH measures AS (
     FROM measures
     WINDOW own AS (PARTITION BY column_name)
 ), counted AS (
-    SELECT stage, column_name, if(stage = 'raw', lo, 0) AS origin, if(stage = 'raw', span, 1) AS width,
+    SELECT stage, column_name,
+           if(stage = 'raw', lo, 0) AS origin, if(stage = 'raw', span, 1) AS width,
            histogram(least(10 * (x - lo) // span, 9)) AS counts, unnest(range(10))::INT AS bin
     FROM staged
     GROUP BY stage, column_name, lo, span

@@ -106,7 +106,9 @@ def segment_scaling_effect(
     )
 
 
-def standardized_segment_profiles(spark: SparkSession, source: str, *, k: int = N_CLUSTERS) -> DataFrame:
+def standardized_segment_profiles(
+    spark: SparkSession, source: str, *, k: int = N_CLUSTERS
+) -> DataFrame:
     """Segment the shoppers on z-scores and describe each segment in the original units."""
     shoppers = load_table(spark, source, SHOPPERS)
     scored = fit_standard(shoppers, SHOPPER_MEASURES).transform(shoppers, "_z")

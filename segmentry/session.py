@@ -18,7 +18,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``, which sets it."""
     conf = SparkConf().setAll(list((SESSION_DEFAULTS | (settings or {})).items()))
     if master:

@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from segmentry.functions.columns import quoted
 from segmentry.operators.aggregates import dedup_by_key
+from segmentry.operators.joins import is_small
 from segmentry.sources.files import Folder
 from segmentry.sources.literal import literal_table
 from segmentry.sources.store import current_version, write_table
@@ -21,8 +22,9 @@ from segmentry.sources.store import current_version, write_table
 class BatchTable:
     """A table whose rows are those of all its finished batches."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        self.spark, self.location, self.schema = spark, location, schema
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
+        self.spark, self.location = spark, location
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _batch_location(self, number: int) -> str:
         return f"{self.location}/batch-{number:06d}"
@@ -61,11 +63,11 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one row per key, kept current by upserts.
+    """A table with one row per key, which is never null, kept current by upserts.
 
     An upsert stores only the rows it is given, so its cost follows the batch and not the table.
-    Reading lays the recent upserts over the last full copy, and every ``compact_every`` batches
-    that result becomes the new full copy.
+    The first batch is the first full copy. Reading lays the later upserts over the last full copy,
+    and every ``compact_every`` batches that result becomes the new one.
 
     Among the rows given for one key, the first in ``precedence`` order wins, then the newest.
     """
@@ -86,9 +88,9 @@ class KeyedTable:
         self._upserts = BatchTable(spark, f"{location}/upserts", tagged)
         self._copies = BatchTable(spark, f"{location}/copies", tagged)
 
-    def last_number(self) -> int:
-        """The number of the last finished upsert; -1 without one."""
-        return self._upserts.last_number()
+    def last_number(self, before: int | None = None) -> int:
+        """The number of the last finished upsert, optionally below ``before``; -1 without one."""
+        return max(self._upserts.last_number(before), self._copies.last_number(before))
 
     def upsert(self, number: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Insert or replace rows by key, and remove the keys of those where ``removed`` is true.
@@ -99,7 +101,11 @@ class KeyedTable:
             "_batch": F.lit(number).cast("bigint"),
             "_removed": F.lit(False) if removed is None else removed,
         }
-        self._upserts.put(number, self._winners(rows.withColumns(tags)))
+        changes = self._winners(rows.withColumns(tags))
+        if self.last_number(before=number) < 0:
+            self._copies.put(number, changes)
+            return
+        self._upserts.put(number, changes)
         if number - self._copies.last_number() >= self.compact_every:
             self._copies.put(number, self._current())
 
@@ -109,8 +115,15 @@ class KeyedTable:
 
     def _current(self) -> DataFrame:
         copied = self._copies.last_number()
-        rows = self._copies.batch(copied).unionByName(self._upserts.read(after=copied))
-        return self._winners(rows).where("NOT _removed")
+        copy, recent = self._copies.batch(copied), self._upserts.read(after=copied)
+        if is_small(copy) or not is_small(recent):
+            return self._winners(copy.unionByName(recent)).where("NOT _removed")
+        # Few keys have changed, so the rest of the copy is spared the shuffle.
+        changed = F.broadcast(recent.select(*quoted(self.keys)))
+        contested = copy.join(changed, list(self.keys), "left_semi").unionByName(recent)
+        untouched = copy.join(changed, list(self.keys), "left_anti")
+        merged = untouched.unionByName(self._winners(contested)).where("NOT _removed")
+        return merged.select(*quoted(copy.columns))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return dedup_by_key(rows, self.keys, [*self.precedence, F.desc("_batch")])

@@ -2,12 +2,10 @@
 
 A database is described by session settings that start with ``spark.segmentry.database.<name>.``:
 
-=============== ===============================================================================
-``url``         JDBC URL, without credentials
-``user``        or the environment variable ``SEGMENTRY_<NAME>_USER``
-``password``    or the environment variable ``SEGMENTRY_<NAME>_PASSWORD``
-``connections`` how many key ranges to read at once; 8 by default
-=============== ===============================================================================
+* ``url``: the JDBC URL, without credentials;
+* ``connections``: how many key ranges to read at once, 8 by default;
+* ``user`` and ``password``, given when the application is submitted, or else the environment
+  variables ``SEGMENTRY_<NAME>_USER`` and ``SEGMENTRY_<NAME>_PASSWORD``.
 
 Credentials travel only as connection properties, which Spark leaves out of plans and logs.
 """
@@ -60,7 +58,13 @@ class Database:
             return spark.conf.get(f"{SETTINGS_PREFIX}.{name}.{key}", None)
 
         def secret(key: str) -> str | None:
-            return setting(key) or os.environ.get(f"SEGMENTRY_{name}_{key}".upper())
+            submitted = spark.sparkContext.getConf().get(f"{SETTINGS_PREFIX}.{name}.{key}")
+            if setting(key) != submitted:
+                raise ValueError(
+                    f"Give the {key} of database {name!r} at submission or in the environment: "
+                    "Spark writes settings made later into its event log unmasked"
+                )
+            return submitted or os.environ.get(f"SEGMENTRY_{name}_{key}".upper())
 
         url = setting("url")
         if not url:
@@ -102,7 +106,8 @@ class Database:
         without running the query an extra time.
         """
         answer = f"({query}) answer"
-        return self._read(spark, answer, self.key_conditions(spark, key_table or answer, key), schema)
+        conditions = self.key_conditions(spark, key_table or answer, key)
+        return self._read(spark, answer, conditions, schema)
 
     def key_conditions(self, spark: SparkSession, table: str, key: str | None) -> list[str]:
         """Conditions that divide all possible keys, null included, among the connections.

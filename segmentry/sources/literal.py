@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_POSITIONS_PER_TASK = 1_000_000
+
 
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
@@ -16,3 +18,12 @@ def literal_table(
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def positions(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """One column of the integers from 0 up to ``count``.
+
+    Stacked under the rows of an aggregation, it gives every position a result, with rows or not.
+    """
+    numbers = spark.range(count, numPartitions=count // _POSITIONS_PER_TASK + 1)
+    return numbers.selectExpr(f"int(id) AS {name}")

@@ -14,7 +14,8 @@ from pyspark.sql.types import (
 
 from segmentry.functions.columns import SchemaError, quoted
 
-BIGINT, INT, DOUBLE, STRING, DATE = LongType(), IntegerType(), DoubleType(), StringType(), DateType()
+BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
+STRING, DATE = StringType(), DateType()
 
 
 def _schema(**columns: DataType) -> StructType:

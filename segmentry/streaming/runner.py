@@ -21,7 +21,11 @@ def read_inbox(
 
 
 def run_batches(
-    stream: DataFrame, out: Target, name: str, handle: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    out: Target,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
 ) -> None:
     """Call ``handle`` with each batch and its number. After a stop, the last one may come again."""
     _run(stream.writeStream.foreachBatch(handle), out, name, every)

@@ -74,7 +74,9 @@ class MovingCentres:
         pull = tally.sizes / np.maximum(weights, 1)
         moved = centres + pull[:, None] * (tally.means - centres)
         sizes = tally.sizes + self.sizes
-        return MovingCentres(self.features, moved.tolist(), weights.tolist(), sizes.tolist(), number)
+        return MovingCentres(
+            self.features, moved.tolist(), weights.tolist(), sizes.tolist(), number
+        )
 
 
 def stream_update_centres(

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from segmentry.operators.encoding import add_bands
 from segmentry.operators.filters import filter_dates, filter_not_null
 from segmentry.operators.joins import join_lookup, join_lookups, skip_other_keys
 from segmentry.operators.outliers import Fences, fit_fences
-from segmentry.operators.projection import nan_to_null
+from segmentry.operators.projection import nan_to_null, stack_tables
 from segmentry.plans.errors.inputs import parcel_zips
 from segmentry.plans.parcels.acquisition import located_listings
 from segmentry.plans.parcels.transactions import in_study_year
@@ -71,9 +70,9 @@ def stream_enrich_transactions(
     Returns both. The roll is read once, when the job starts.
     """
     spark = transactions.sparkSession
-    out, schema = Target(spark, target), StructType.fromDDL(_ENRICHED_SCHEMA)
-    enriched = BatchTable(spark, out.location("enriched"), schema)
-    quarantine = BatchTable(spark, out.location("quarantine"), schema)
+    out = Target(spark, target)
+    enriched = BatchTable(spark, out.location("enriched"), _ENRICHED_SCHEMA)
+    quarantine = BatchTable(spark, out.location("quarantine"), _ENRICHED_SCHEMA)
     properties = materialize(_property_facts(*load_tables(spark, source, [ROLL, LAND_USES])))
     status = (
         F.when(F.isnull("is_listed"), "no_property")
@@ -101,7 +100,7 @@ def stream_enrich_transactions(
 def _property_facts(roll: DataFrame, land_uses: DataFrame) -> DataFrame:
     listings = located_listings(roll, [COUNTY_CODE, ZIP_CODE, AREA, LAND_USE_CODE])
     described = join_lookups(add_bands(listings, COUNTY_CODE, COUNTIES, "county"), [land_uses])
-    return described.select(PARCEL, "county", ZIP_CODE, AREA, LAND_USE, F.lit(True).alias("is_listed"))
+    return described.drop(COUNTY_CODE, LAND_USE_CODE).withColumn("is_listed", F.lit(True))
 
 
 def stream_zip_mean_error(
@@ -115,7 +114,7 @@ def stream_zip_mean_error(
     """
     spark = transactions.sparkSession
     out = Target(spark, target)
-    totals = BatchTable(spark, out.location("zip_month_errors"), StructType.fromDDL(_ZIP_MONTH_SCHEMA))
+    totals = BatchTable(spark, out.location("zip_month_errors"), _ZIP_MONTH_SCHEMA)
     zips = materialize(parcel_zips(load_table(spark, source, ROLL)))
 
     def add(batch: DataFrame, number: int) -> None:
@@ -125,13 +124,14 @@ def stream_zip_mean_error(
         placed = per_parcel.join(skip_other_keys(zips, batch.select(PARCEL)), PARCEL)
         so_far = totals.batch(totals.last_number(before=number))
         summed = (
-            placed.unionByName(so_far, allowMissingColumns=True)
+            stack_tables(placed, so_far)
             .groupBy("zip", "month_start")
             .agg(*(F.sum(name).alias(name) for name in ("n_transactions", "error_sum")))
         )
         totals.put(number, summed.selectExpr("*", "error_sum / n_transactions AS mean_logerror"))
 
-    run_batches(filter_not_null(transactions, [SALE_DATE, ERROR]), out, "zip_month_errors", add, every)
+    usable = filter_not_null(transactions, [SALE_DATE, ERROR])
+    run_batches(usable, out, "zip_month_errors", add, every)
     return totals.batch(totals.last_number()).drop("error_sum")
 
 
@@ -145,7 +145,8 @@ def stream_error_outliers(
     """
     out = Target(transactions.sparkSession, target)
     if not out.has("fence"):
-        history = filter_dates(load_table(out.spark, source, TRANSACTIONS), SALE_DATE, until=LAST_DAY)
+        recorded = load_table(out.spark, source, TRANSACTIONS)
+        history = filter_dates(recorded, SALE_DATE, until=LAST_DAY)
         out.save("fence", fit_fences(history, [ERROR]))
     flagged = out.load("fence", Fences).rows_above(transactions, ERROR)
     return append_rows(flagged, out, "outliers", every)

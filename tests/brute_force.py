@@ -1,4 +1,4 @@
-"""Plain in-memory versions of the library's promises, for checking results that SQL cannot state."""
+"""Plain in-memory versions of the library's promises, for results that SQL cannot state."""
 
 import math
 from collections import Counter

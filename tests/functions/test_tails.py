@@ -43,5 +43,7 @@ def test_t_tail_matches_its_closed_forms(table):
 
 
 def test_extreme_and_undefined_arguments(table):
-    cases = [(0.0, 5.0), (50.0, 1e6), (1e200, 3.0), (None, 5.0), (NAN, 5.0), (1.0, 0.0), (1.0, None)]
+    cases = [
+        (0.0, 5.0), (50.0, 1e6), (1e200, 3.0), (None, 5.0), (NAN, 5.0), (1.0, 0.0), (1.0, None)
+    ]
     assert t_tails(table, cases) == [1, 0, 0, None, None, None, None]

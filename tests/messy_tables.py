@@ -59,7 +59,9 @@ def _listings(rng: random.Random) -> list[dict]:
             "lotsizesquarefeet": float(round(rng.lognormvariate(9, 1), -3)),
             "taxvaluedollarcnt": round(rng.lognormvariate(12, 1)) + rng.choice([0.125, 0.375]),
             "fips": rng.choice([6037.0] * 6 + [6059.0, 6059.0, 6111.0, 6040.0, 0.0, 6200.0]),
-            "regionidzip": rng.choice([96001.0, 96001.0, 96001.7, 96002.0, 96e3 + rng.randrange(60)]),
+            "regionidzip": rng.choice(
+                [96001.0, 96001.0, 96001.7, 96002.0, 96e3 + rng.randrange(60)]
+            ),
             "unitcnt": rng.choice([0.0, 1.0, 1.0, 1.0, 2.0, NAN]),
             "yearbuilt": float(rng.randrange(1900, 2020)),
             "censustractandblock": 6.0371e13 + rng.randrange(10**6),

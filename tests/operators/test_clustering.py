@@ -78,6 +78,12 @@ def test_a_hot_point_and_a_tiny_distant_cluster_are_both_found(table):
     assert fit_kmeans(points_table(table, points), XY, 3).sizes == [10_000, 5000, 2]
 
 
+def test_an_extreme_outlier_does_not_hide_lesser_ones(table):
+    points = np.vstack([blobs(30_000), [[2e9, 0], [0, 3e5], [-2000, 0]]])
+    model = fit_kmeans(points_table(table, points), XY, 6)
+    assert sorted(model.sizes)[:4] == [1, 1, 1, pytest.approx(10_000, rel=0.05)]
+
+
 def test_no_cluster_stays_empty_when_the_coreset_misses_points(table):
     points = [(0.0, 0.0)] * 3000 + [(100.0, 0.0)] * 3000 + [(0.0, 0.001), (100.0, 0.001)]
     model = fit_kmeans(table(SCHEMA, points), XY, 4, FitSettings(coreset_size=2))
@@ -135,7 +141,9 @@ def test_a_sweep_labels_each_row_under_each_model(table):
 
 
 def test_cross_tables_include_empty_pairs(table):
-    df = table("x double, kind string", [(0, "a"), (1, "a"), (9, "a"), (9, "b"), (0, None), (NAN, "c")])
+    df = table(
+        "x double, kind string", [(0, "a"), (1, "a"), (9, "a"), (9, "b"), (0, None), (NAN, "c")]
+    )
     assert_same_rows(
         cluster_crosstab(df, ENDS, "kind"),
         [(0, "a", 2, 3, 2 / 3), (1, "a", 1, 3, 1 / 3), (0, "b", 0, 1, 0.0), (1, "b", 1, 1, 1.0)],

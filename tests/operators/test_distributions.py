@@ -43,7 +43,9 @@ def test_a_facet_without_values_shares_the_bins(table):
 
 def test_a_log_axis_reports_what_it_cannot_show(table):
     df = table("x double", [-1, 0, 1, 10, 100, None, NAN, NAN])
-    assert_same_rows(log_histogram(df, "x", 2), [(0, 1.0, 10.0, 1, 2, 3), (1, 10.0, 100.0, 2, 2, 3)])
+    assert_same_rows(
+        log_histogram(df, "x", 2), [(0, 1.0, 10.0, 1, 2, 3), (1, 10.0, 100.0, 2, 2, 3)]
+    )
     assert rows_of(log_histogram(df.where("x <= 0"), "x")) == []
 
 
@@ -87,7 +89,9 @@ def test_a_density_needs_two_distinct_values(table, values):
 
 
 def test_whiskers_end_at_actual_values(table):
-    groups = {"far": [1, 2, 3, 4, 100], "limits": [-2, 2, 3, 4, 7], "one": [5], None: [1], "gap": [NAN]}
+    groups = {
+        "far": [1, 2, 3, 4, 100], "limits": [-2, 2, 3, 4, 7], "one": [5], None: [1], "gap": [NAN]
+    }
     df = table("g string, x double", [(name, x) for name, xs in groups.items() for x in xs])
     assert_same_rows(
         box_stats(df, "x", ["g"]),

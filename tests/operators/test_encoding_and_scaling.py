@@ -64,7 +64,8 @@ def test_min_max_spans_the_whole_integer_range(table):
 def test_z_scores_use_the_population_deviation(table, offset):
     df = table("x double", [offset + x for x in (1, 2, 3, 4)])
     expected = [-1.341641, -0.447214, 0.447214, 1.341641]
-    assert values_of(fit_standard(df, ["x"]).transform(df), "x") == pytest.approx(expected, abs=1e-6)
+    scores = fit_standard(df, ["x"]).transform(df)
+    assert values_of(scores, "x") == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_constant_column_becomes_exactly_zero(table):

@@ -52,7 +52,9 @@ def test_rows_are_judged_on_the_surviving_columns(ragged):
 
 def test_an_exempt_column_stays_and_does_not_count(ragged):
     assert values_of(fit_pruning(ragged, 0.5, 0.75, ["id"]).transform(ragged), "id") == [1, 2]
-    assert rows_of(fit_pruning(ragged, 1, 1, ["id"]).transform(ragged)) == [(i,) for i in range(1, 6)]
+    assert rows_of(fit_pruning(ragged, 1, 1, ["id"]).transform(ragged)) == [
+        (i,) for i in range(1, 6)
+    ]
 
 
 def test_each_column_is_filled_in_its_own_way(table):

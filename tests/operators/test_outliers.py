@@ -14,7 +14,9 @@ from tests.support import NAN, assert_same_rows, rows_of, values_of
 @pytest.fixture
 def measured(table):
     values = [(1, -90.0), (2, 2.0), (3, 3.0), (4, 4.0), (100, 7.0), (None, NAN)]
-    return table("id int, `x.y` int, edge double, gap double", [(i, *v, None) for i, v in enumerate(values)])
+    return table(
+        "id int, `x.y` int, edge double, gap double", [(i, *v, None) for i, v in enumerate(values)]
+    )
 
 
 def test_only_values_strictly_above_the_upper_fence_are_outliers(measured):
@@ -26,7 +28,7 @@ def test_excess_is_zero_within_the_fence_and_null_for_a_gap(measured):
     scored = outlier_columns(measured, exempt=["id"])
     assert scored.columns[4:] == ["x.y_outliers", "edge_outliers", "gap_outliers"]
     assert values_of(scored, "x.y_outliers") == [0, 0, 0, 0, 93, None]
-    assert rows_of(outlier_columns(scored, exempt=["id"]).drop("edge")) == rows_of(scored.drop("edge"))
+    assert_same_rows(outlier_columns(scored, exempt=["id"]), rows_of(scored))
 
 
 def test_a_column_without_outliers_keeps_its_summary_row(measured):
@@ -38,7 +40,7 @@ def test_a_column_without_outliers_keeps_its_summary_row(measured):
 
 def test_rows_with_gaps_pass_the_fences(measured):
     fences = fit_fences(measured, ["x.y", "edge", "gap"])
-    assert values_of(fences.rows_within(measured), "id") == [0, 1, 2, 3, 5]
+    assert values_of(measured.where(fences.is_within(measured)), "id") == [0, 1, 2, 3, 5]
 
 
 def test_the_report_covers_each_multiplier(measured):

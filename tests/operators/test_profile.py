@@ -18,7 +18,9 @@ from tests.support import NAN, assert_same_rows, rows_of
 
 @pytest.fixture
 def gappy(table):
-    return table("`z.1` double, b int, `a 2` string", [(1.0, None, ""), (NAN, None, None), (3.0, 4, "x")])
+    return table(
+        "`z.1` double, b int, `a 2` string", [(1.0, None, ""), (NAN, None, None), (3.0, 4, "x")]
+    )
 
 
 def test_shape_and_column_info(gappy):
@@ -92,5 +94,9 @@ def test_a_wide_table_takes_no_more_jobs_than_a_narrow_one(spark):
 
 def test_coverage_tells_null_unlisted_and_unused_codes_apart(table):
     df = table("a int, b int", [(1, None), (1, None), (7, None), (7, 3), (None, None)])
-    lookups = {"first": table("a int, t string", [(1, None), (2, "x")]), "empty": table("b int", [])}
-    assert_same_rows(code_coverage(df, lookups), [("first", 1, 2, 2, 1, 1), ("empty", 4, 0, 1, 1, 0)])
+    lookups = {
+        "first": table("a int, t string", [(1, None), (2, "x")]), "empty": table("b int", [])
+    }
+    assert_same_rows(
+        code_coverage(df, lookups), [("first", 1, 2, 2, 1, 1), ("empty", 4, 0, 1, 1, 0)]
+    )

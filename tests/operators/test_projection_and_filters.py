@@ -18,7 +18,9 @@ from tests.support import NAN, assert_same_rows, rows_of, values_of
 
 @pytest.fixture
 def mixed(table):
-    return table("id int, `a.b` float, `c d_z` double, s string, f boolean", [(1, NAN, 2.0, "", True)])
+    return table(
+        "id int, `a.b` float, `c d_z` double, s string, f boolean", [(1, NAN, 2.0, "", True)]
+    )
 
 
 def test_columns_are_chosen_by_name_type_or_suffix(mixed):

@@ -14,7 +14,9 @@ def test_estimates_keep_their_error_on_more_values_than_a_sketch_holds(spark):
     df = spark.range(0, 400_000, 1, 6).selectExpr("exp(3 * randn(1)) AS x", "id % 3 = 0 AS hot")
     local = df.toPandas()
     [summary] = approx_summary(df, ["x"]).collect()
-    assert (summary.n_values, summary.min_value, summary.max_value) == (400_000, local.x.min(), local.x.max())
+    assert (summary.n_values, summary.min_value, summary.max_value) == (
+        400_000, local.x.min(), local.x.max()
+    )
     assert summary.n_unique == pytest.approx(400_000, rel=0.05)
     for level, estimate in zip((0.25, 0.5, 0.75), (summary.q1, summary.q2, summary.q3)):
         assert_near_quantile(local.x, level, estimate, 0.001)

@@ -45,7 +45,11 @@ def test_membership_depends_on_the_seed_and_not_on_the_layout(spark):
 
 @pytest.mark.parametrize(
     ("rule", "sizes"),
-    [(SplitRule(0, 0.3), [70, 30, 0]), (SplitRule(0.07, 0), [93, 0, 7]), (SplitRule(1, 1), [0, 0, 100])],
+    [
+        (SplitRule(0, 0.3), [70, 30, 0]),
+        (SplitRule(0.07, 0), [93, 0, 7]),
+        (SplitRule(1, 1), [0, 0, 100]),
+    ],
 )
 def test_other_shares(spark, rule, sizes):
     parts = separate(split_three_way(spark.range(100), ["id"], rule))

@@ -36,8 +36,12 @@ def test_no_sales(spark, empty, job, n_rows):
 
 def test_the_study_draws_its_findings_from_the_train_rows(spark, messy, target):
     result = study.explore_properties(spark, messy, target)
-    complete = "SELECT parcelid, county_code_bin, logerror FROM ${prepared_parcels} WHERE is_complete"
-    assert_matches_sql(result.select("parcelid", "county_code_bin", "logerror"), expand(complete), messy)
+    complete = (
+        "SELECT parcelid, county_code_bin, logerror FROM ${prepared_parcels} WHERE is_complete"
+    )
+    assert_matches_sql(
+        result.select("parcelid", "county_code_bin", "logerror"), expand(complete), messy
+    )
 
     parcels = result.toPandas()
     train = parcels[parcels.split == "train"]
@@ -56,12 +60,17 @@ def test_the_study_draws_its_findings_from_the_train_rows(spark, messy, target):
 
 
 def test_clusters_of_parcels_are_tested_against_the_overall_mean(spark, messy, target):
-    tested = comparisons.property_cluster_error_tests(spark, messy, target).orderBy("cluster").toPandas()
+    result = comparisons.property_cluster_error_tests(spark, messy, target)
+    tested = result.orderBy("cluster").toPandas()
     parcels = load_acquired(spark, messy).toPandas().dropna(subset=["yearbuilt", "logerror"])
-    labels = assert_good_centres(min_max(parcels[["latitude", "longitude", "yearbuilt"]]), tested.centre)
+    labels = assert_good_centres(
+        min_max(parcels[["latitude", "longitude", "yearbuilt"]]), tested.centre
+    )
     errors = parcels.logerror.groupby(labels)
     assert list(tested.n_parcels) == list(errors.size()) and set(tested.n_total) == {len(parcels)}
-    np.testing.assert_allclose(tested.t_stat, (errors.mean() - parcels.logerror.mean()) / errors.sem())
+    np.testing.assert_allclose(
+        tested.t_stat, (errors.mean() - parcels.logerror.mean()) / errors.sem()
+    )
     stored = Target(spark, target).read("parcel_clusters").select("parcelid", "cluster")
     assert dict(stored.collect()) == dict(zip(parcels.parcelid, labels))
 

@@ -6,7 +6,12 @@ from segmentry.plans.flowers import clusters, measurements
 from segmentry.presets import THREE_FLOWER_FEATURES, TWO_FLOWER_FEATURES
 from segmentry.sources.schemas import FLOWERS, SCHEMAS
 from segmentry.sources.store import Target
-from tests.brute_force import assert_exact_split, assert_good_centres, assert_good_labels, read_source
+from tests.brute_force import (
+    assert_exact_split,
+    assert_good_centres,
+    assert_good_labels,
+    read_source,
+)
 from tests.support import rows_of
 
 TWO, THREE = list(TWO_FLOWER_FEATURES), list(THREE_FLOWER_FEATURES)
@@ -26,17 +31,16 @@ def test_a_foreign_export_gets_the_declared_names_and_types(spark, tmp_path):
 
 
 def test_only_complete_train_rows_are_clustered(spark, messy, target, flowers):
-    labelled = clusters.cluster_flowers(spark, messy, target).toPandas().set_index("flower_id").sort_index()
+    result = clusters.cluster_flowers(spark, messy, target)
+    labelled = result.toPandas().set_index("flower_id").sort_index()
     out, train = Target(spark, target), flowers[labelled.split == "train"]
     coverage = dict(out.read("coverage").select("model", "n_lacking_feature").collect())
     assert_exact_split(labelled.split)
     assert out.read("labelled_train").count() == len(train)
     for label, features in (("cluster", TWO), ("cluster_3", THREE)):
         points = train[features].dropna()
-        centres, means = (
-            out.read(f"{label}_{report}").orderBy(label if report == "means" else "cluster").toPandas()
-            for report in ("centres", "means")
-        )
+        centres = out.read(f"{label}_centres").orderBy("cluster").toPandas()
+        means = out.read(f"{label}_means").orderBy(label).toPandas()
         labels = assert_good_centres(points, centres[features].to_numpy())
         assert list(labelled[label].dropna().items()) == list(zip(points.index, labels))
         np.testing.assert_allclose(means.filter(like="mean_"), points.groupby(labels).mean())
@@ -56,7 +60,8 @@ def test_the_elbow_curve_and_the_sweep(spark, messy, flowers):
 
 def test_the_overlay_shows_true_members_beside_each_centre(spark, messy, flowers):
     overlay = clusters.flower_cluster_overlay(spark, messy).orderBy("cluster", "slot").toPandas()
-    centres, members, points = overlay[overlay.slot == 0], overlay[overlay.slot > 0], flowers[TWO].dropna()
+    centres, members = overlay[overlay.slot == 0], overlay[overlay.slot > 0]
+    points = flowers[TWO].dropna()
     labels = pd.Series(assert_good_centres(points, centres[TWO].to_numpy()), points.index)
     assert list(members.cluster) == list(labels[members.flower_id])
     assert list(centres.n_rows) == list(np.bincount(labels))

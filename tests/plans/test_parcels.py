@@ -9,6 +9,7 @@ from segmentry.operators.joins import BROADCAST_SETTING
 from segmentry.operators.profile import null_counts
 from segmentry.plans.parcels import acquisition, datasets, preparation, transactions
 from segmentry.plans.parcels.deliveries import SoldParcelStore, merge_new_transactions
+from segmentry.plans.statements import statement
 from segmentry.presets import PROPERTY_MEASURES
 from segmentry.sources.batches import KeyedTable
 from segmentry.sources.catalog import load_tables
@@ -26,7 +27,8 @@ from tests.support import (
     write_source,
 )
 
-JANUARY, JUNE, LAST_DAY, TOO_LATE = date(2017, 1, 5), date(2017, 6, 1), date(2017, 12, 31), date(2018, 1, 2)
+JANUARY, JUNE = date(2017, 1, 5), date(2017, 6, 1)
+LAST_DAY, TOO_LATE = date(2017, 12, 31), date(2018, 1, 2)
 
 
 def located(parcel, **columns):
@@ -52,6 +54,13 @@ def test_sold_parcels_take_three_shuffles_and_read_only_what_they_need(spark, me
     assert "IsNotNull(latitude)" in plan and "bedroomcnt" not in plan
 
 
+def test_a_stored_working_table_serves_as_a_source_without_shuffles(spark, messy, target):
+    acquisition.acquire_properties(spark, messy, target)
+    stored = acquisition.load_sold_parcels(spark, f"acquired:{target}", ["fips"])
+    assert_same_rows(stored, rows_of(acquisition.load_sold_parcels(spark, messy, ["fips"])))
+    assert "Exchange" not in plan_of(stored)
+
+
 def test_a_snapshot_is_served_without_the_sources(spark, messy, target):
     first = acquisition.property_snapshot(spark, messy, target)
     second = acquisition.property_snapshot(spark, f"{target}/no-such-source", target)
@@ -62,7 +71,9 @@ def test_a_snapshot_is_served_without_the_sources(spark, messy, target):
 def test_the_gap_reports_describe_the_stored_prepared_table(spark, messy, target):
     preparation.prepare_properties(spark, messy, target)
     stored = Target(spark, target).read("prepared")
-    funnel = {stage: shape for _, stage, *shape in preparation.preparation_funnel(spark, messy).collect()}
+    funnel = {
+        stage: shape for _, stage, *shape in preparation.preparation_funnel(spark, messy).collect()
+    }
     assert funnel["derived"] == [stored.count(), len(stored.columns)]
     assert_same_rows(preparation.prepared_null_counts(spark, messy), rows_of(null_counts(stored)))
 
@@ -83,8 +94,8 @@ def test_a_removed_error_column_is_still_reported(spark, messy, target):
 
 
 def test_cleaning_stores_both_tables_and_its_reports(spark, messy, target):
-    result = preparation.clean_single_unit_homes(spark, messy, target, remove=["yearbuilt"]).toPandas()
-    out = Target(spark, target)
+    homes = preparation.clean_single_unit_homes(spark, messy, target, remove=["yearbuilt"])
+    result, out = homes.toPandas(), Target(spark, target)
     assert "yearbuilt" not in out.read("homes").columns
     assert set(result.n_kept_columns) == {len(out.read("homes").columns)}
     assert out.read("complete_homes").count() == result.is_complete.sum() > 0
@@ -111,13 +122,14 @@ def test_exploration_and_modeling_hold_out_the_same_parcels(spark, messy, target
 
 def test_scaling_is_optional_and_features_can_be_chosen(spark, messy):
     modeled = datasets.property_modeling_data(spark, messy, features=["yearbuilt"], scale=False)
-    assert modeled.columns == ["parcelid", "logerror", "yearbuilt", "is_orange", "is_ventura", "split"]
+    assert modeled.columns == [
+        "parcelid", "logerror", "yearbuilt", "is_orange", "is_ventura", "split"
+    ]
 
 
 def test_every_transaction_lands_in_one_split(spark, messy, target):
     labelled = transactions.split_transactions(spark, messy, target)
-    every_row = "SELECT * REPLACE (if(isnan(logerror), NULL, logerror) AS logerror) FROM predictions_2017"
-    assert_matches_sql(labelled.drop("split"), every_row, messy)
+    assert_matches_sql(labelled.drop("split"), statement("sales"), messy)
     labels = values_of(labelled, "split")
     assert_exact_split(labels)
     shapes = [(name, labels.count(name), 3) for name in set(labels)]
@@ -126,7 +138,9 @@ def test_every_transaction_lands_in_one_split(spark, messy, target):
 
 def test_deliveries_add_change_and_remove_parcels(spark, tmp_path, target, monkeypatch):
     source = write_source(tmp_path, properties_2017=map(located, (1, 2, 3)))
-    write_rows(tmp_path / "first", TRANSACTIONS, [(1, 0.1, JANUARY), (1, 0.2, JUNE), (2, None, JUNE)])
+    write_rows(
+        tmp_path / "first", TRANSACTIONS, [(1, 0.1, JANUARY), (1, 0.2, JUNE), (2, None, JUNE)]
+    )
     second = [(1, 0.2, TOO_LATE), (2, NAN, TOO_LATE), (3, 0.3, JUNE), (9, 0.9, JUNE)]
     write_rows(tmp_path / "second", TRANSACTIONS, second)
     store = SoldParcelStore(spark, target)
@@ -158,4 +172,6 @@ def test_a_small_delivery_into_a_large_table_equals_a_rebuild(spark, sample, tar
     store.merge(roll, sales.where("transactiondate < '2017-12-20' OR transactiondate IS NULL"))
     store.merge(roll, sales.where("transactiondate >= '2017-12-20'"))
     stored = store.parcels.read()
-    assert_same_rows(stored, rows_of(acquisition.load_acquired(spark, sample).select(stored.columns)))
+    assert_same_rows(
+        stored, rows_of(acquisition.load_acquired(spark, sample).select(stored.columns))
+    )

@@ -80,7 +80,9 @@ def test_exploration_and_modeling_hold_out_the_same_shoppers(spark, messy, targe
     assert list(explored.in_train) == list(modeled.split == "train")
     assert by_customer(Target(spark, target).read("train")).equals(train)
     assert list(modeled.is_female) == list(shoppers.gender == "Female")
-    np.testing.assert_allclose(modeled[named("{}_scaled")], min_max(shoppers[MEASURES], train[MEASURES]))
+    np.testing.assert_allclose(
+        modeled[named("{}_scaled")], min_max(shoppers[MEASURES], train[MEASURES])
+    )
 
 
 def test_gaps_are_filled_from_the_train_rows_alone(spark, messy, shoppers):
@@ -109,7 +111,9 @@ def test_indicators_follow_their_stored_names(spark, messy, target, shoppers):
     assert [list(row) for row in encoded.indicators] == expected
 
 
-def test_segments_come_with_their_centres_and_can_be_applied_again(spark, messy, target, shoppers, points):
+def test_segments_come_with_their_centres_and_can_be_applied_again(
+    spark, messy, target, shoppers, points
+):
     labelled = by_customer(segments.segment_shoppers(spark, messy, target))
     out = Target(spark, target)
     centres = out.read("centres").orderBy("cluster").toPandas()[MEASURES].to_numpy()
@@ -127,11 +131,13 @@ def test_a_scaled_model_is_saved_with_its_ranges(spark, messy, target, shoppers)
     np.testing.assert_allclose(labelled[named("{}_scaled")], scaled)
     assert_good_labels(scaled.dropna(), labelled.cluster.dropna(), 3)
     model = Target(spark, target).load("segmentation", ScaledSegmentation)
-    assert by_customer(model.transform(load_table(spark, messy, SHOPPERS))).cluster.equals(labelled.cluster)
+    again = model.transform(load_table(spark, messy, SHOPPERS))
+    assert by_customer(again).cluster.equals(labelled.cluster)
 
 
 def test_the_scaling_effect_crosses_both_labellings(spark, messy, shoppers, points):
-    crossed = segments.segment_scaling_effect(spark, messy).orderBy("raw_cluster", "scaled_cluster").toPandas()
+    result = segments.segment_scaling_effect(spark, messy)
+    crossed = result.orderBy("raw_cluster", "scaled_cluster").toPandas()
     raw = assert_good_centres(points, crossed.raw_centre[::3])
     scaled = assert_good_centres(min_max(shoppers[MEASURES]).dropna(), crossed.scaled_centre[:3])
     assert list(crossed.n_rows) == list(np.bincount(3 * raw + scaled, minlength=9))
@@ -154,7 +160,9 @@ def test_the_elbow_curve_and_the_sweep(spark, messy, shoppers, points):
     assert [(row.k, row.n_rows) for row in curve] == [(k, len(points)) for k in range(2, 12)]
     for row in curve:
         assert_good_centres(points, row.centres)
-        assert row.inertia == pytest.approx(squared_distances(points.to_numpy(), row.centres).min(1).sum())
+        assert row.inertia == pytest.approx(
+            squared_distances(points.to_numpy(), row.centres).min(1).sum()
+        )
     swept = by_customer(segments.shopper_k_sweep(spark, messy))
     for k in range(2, 6):
         assert list(swept.index[swept.k == k]) == list(shoppers.index)
@@ -173,7 +181,9 @@ def test_the_chosen_count_is_the_planted_one(spark, tmp_path, n_planted):
     corners = [(20, 20, 20), (80, 80, 20), (80, 20, 80), (20, 80, 80), (80, 20, 20), (20, 20, 80)]
     noise = np.random.default_rng(0).integers(-4, 5, (600, 3))
     rows = [(i, None, *(corners[i % n_planted] + noise[i])) for i in range(600)]
-    labelled = by_customer(segments.choose_cluster_count(spark, write_source(tmp_path, shoppers=rows)))
+    labelled = by_customer(
+        segments.choose_cluster_count(spark, write_source(tmp_path, shoppers=rows))
+    )
     assert set(labelled.k) == {n_planted}
     assert len(set(zip(labelled.index % n_planted, labelled.cluster))) == n_planted
 
@@ -184,7 +194,9 @@ def test_a_saved_model_with_an_unknown_feature_is_refused(spark, messy, target):
         saved_segments.assign_to_saved_centres(spark, messy, model=target)
 
 
-def test_refinement_matches_brute_force_and_resumes_after_a_stop(spark, messy, target, points, monkeypatch):
+def test_refinement_matches_brute_force_and_resumes_after_a_stop(
+    spark, messy, target, points, monkeypatch
+):
     centres, n_iterations = lloyd(points.to_numpy(), STANDING_SEGMENTS.centres)
     tally, passes = Points.tally, []
 
@@ -201,5 +213,8 @@ def test_refinement_matches_brute_force_and_resumes_after_a_stop(spark, messy, t
     assert len(passes) == n_iterations + 1
     assert set(refined.n_rounds) == {n_iterations}
     np.testing.assert_array_equal(refined[named("centre_{}")], centres)
-    assert refined.inertia.sum() == pytest.approx(squared_distances(points.to_numpy(), centres).min(1).sum())
-    assert saved_segments.refine_saved_centres(spark, messy, target).first().n_rounds == n_iterations
+    assert refined.inertia.sum() == pytest.approx(
+        squared_distances(points.to_numpy(), centres).min(1).sum()
+    )
+    afresh = saved_segments.refine_saved_centres(spark, messy, target)
+    assert afresh.first().n_rounds == n_iterations

@@ -14,6 +14,8 @@ from segmentry.sources.scratch import scratch_path
 from tests.messy_tables import AWKWARD_TEXTS
 from tests.support import NAN, assert_same_rows, rows_of
 
+ANY_TEXT = st.text('",\\\n\r\t #\0a\ufeff') | st.text()
+
 
 def there_and_back(df):
     path = scratch_path(df.sparkSession)
@@ -35,7 +37,7 @@ def test_awkward_text_comes_back_even_as_the_only_column(table):
     assert_same_rows(there_and_back(table("s string", [*AWKWARD_TEXTS, None])), expected)
 
 
-@given(st.lists(st.tuples(*[st.text('",\\\n\r\t #\0a\ufeff') | st.text()] * 2), min_size=60, max_size=60))
+@given(st.lists(st.tuples(ANY_TEXT, ANY_TEXT), min_size=60, max_size=60))
 def test_any_text_comes_back(table, rows):
     expected = [(a or None, b or None) for a, b in rows]
     assert_same_rows(there_and_back(table("a string, b string", rows)), expected)

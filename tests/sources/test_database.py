@@ -18,11 +18,11 @@ PASSWORD = "not-a-real-password"
 
 @pytest.fixture
 def database(spark, settings, monkeypatch):
+    monkeypatch.setenv("SEGMENTRY_SALES_USER", "reader")
     monkeypatch.setenv("SEGMENTRY_SALES_PASSWORD", PASSWORD)
     settings(
         {
             f"{SETTINGS_PREFIX}.sales.url": f"jdbc:derby:memory:d{uuid.uuid4().hex};create=true",
-            f"{SETTINGS_PREFIX}.sales.user": "reader",
             f"{SETTINGS_PREFIX}.sales.connections": "4",
         }
     )
@@ -57,7 +57,13 @@ def test_a_database_serves_as_the_source_of_any_job(spark, database, messy):
 
 def test_the_database_runs_the_query_from_the_settings(spark, table, settings, database):
     early, late, error = date(2017, 1, 1), date(2018, 3, 25), 0.1 + 0.2
-    rows = [(2**40, error, early), (2**40, error, late), (1, None, early), (1, None, None), (2, 0.0, None)]
+    rows = [
+        (2**40, error, early),
+        (2**40, error, late),
+        (1, None, early),
+        (1, None, None),
+        (2, 0.0, None),
+    ]
     store(database, TRANSACTIONS, table(SCHEMAS[TRANSACTIONS], rows))
     described = {"database": "sales", "query": DISTINCT_SALES_QUERY, "key": "parcelid"}
     settings({f"{EXTRACT_PREFIX}.distinct.{key}": value for key, value in described.items()})
@@ -68,6 +74,12 @@ def test_the_database_runs_the_query_from_the_settings(spark, table, settings, d
     assert PASSWORD not in plan_of(answer) + repr(database)
 
 
+def test_a_password_that_spark_would_log_is_refused(spark, settings, database):
+    settings({f"{SETTINGS_PREFIX}.sales.password": PASSWORD})
+    with pytest.raises(ValueError, match="at submission or in the environment"):
+        Database.from_settings(spark, "sales")
+
+
 def test_missing_settings_are_named(spark):
     with pytest.raises(ValueError, match="spark.segmentry.database.nowhere.url"):
         Database.from_settings(spark, "nowhere")

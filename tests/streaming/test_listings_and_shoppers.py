@@ -29,7 +29,11 @@ def test_shoppers_are_labelled_and_summed_up_once(spark, inbox, target):
     second = [(3, "Female", 26, 44, 75), (4, None, 60, 40, 25)]
     assert_same_rows(
         stream_segment_assignment(inbox.deliver(SHOPPERS, second), target),
-        [(0, True, 2, 25.0, 42.0, 75.0), (-1, False, 1, None, 90.0, 50.0), (2, False, 1, 60.0, 40.0, 25.0)],
+        [
+            (0, True, 2, 25.0, 42.0, 75.0),
+            (-1, False, 1, None, 90.0, 50.0),
+            (2, False, 1, 60.0, 40.0, 25.0),
+        ],
     )
     assert_same_rows(spark.read.parquet(f"{target}/labels"), [(1, 0), (2, -1), (3, 0), (4, 2)])
 
@@ -50,6 +54,8 @@ def test_streamed_centres_fit_held_out_shoppers_like_a_full_fit(inbox, target):
     drifted = np.array([[32, 30, 85], [38, 115, 40], [68, 55, 15]])
     points = np.rint(drifted[rng.integers(3, size=2500)] + rng.normal(0, 9, (2500, 3))).astype(int)
     *arriving, held_out = np.split(points, 5)
-    stream = inbox.deliver(SHOPPERS, *([(0, None, *point) for point in batch] for batch in arriving))
+    stream = inbox.deliver(
+        SHOPPERS, *([(0, None, *point) for point in batch] for batch in arriving)
+    )
     centres = stream_update_centres(stream, target).toPandas().filter(like="centre_").to_numpy()
     assert squared_distances(held_out, centres).min(1).sum() <= 1.03 * best_inertia(held_out, 3)

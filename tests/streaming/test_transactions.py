@@ -39,7 +39,9 @@ def test_a_late_older_row_never_replaces_a_newer_one(inbox, target):
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_every_transaction_is_enriched_or_quarantined_once(request, inbox, source, target, broadcasts):
+def test_every_transaction_is_enriched_or_quarantined_once(
+    request, inbox, source, target, broadcasts
+):
     if not broadcasts:
         request.getfixturevalue("no_broadcasts")
     first = inbox.deliver(TRANSACTIONS, [(1, 0.5, JUNE), (1, 0.5, JUNE), (9, 0.1, None)])

@@ -16,7 +16,8 @@ def test_every_job_has_help(capsys):
 def test_options_take_the_types_of_their_defaults():
     words = "prepare_properties --source s --target t --remove a b --row-proportion 0.75".split()
     options = build_parser().parse_args(words)
-    assert (options.remove, options.row_proportion, options.column_proportion) == (["a", "b"], 0.75, 0.5)
+    assert options.remove == ["a", "b"]
+    assert (options.row_proportion, options.column_proportion) == (0.75, 0.5)
 
 
 def test_a_job_that_stores_outputs_needs_a_target():
@@ -25,7 +26,7 @@ def test_a_job_that_stores_outputs_needs_a_target():
 
 
 def test_a_job_runs_with_its_switches(spark, messy, target):
-    main(["shopper_modeling_data", "--source", messy, "--target", target, "--no-scale", "--show", "0"])
+    main(["shopper_modeling_data", "--source", messy, "--target", target, "--no-scale"])
     assert "age_scaled" not in Target(spark, target).read("splits").columns
 
 
