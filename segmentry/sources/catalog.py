@@ -14,31 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.session import run_together
 from segmentry.sources.database import Database
-from segmentry.sources.schemas import check_schema, conform, declared_schema
+from segmentry.sources.schemas import check_schema, declared_schema
 from segmentry.sources.scratch import materialize
 
+CATALOG_SOURCE, DATABASE_SOURCE = "catalog:", "database:"
+
 
 def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A source table with all its stored columns, checked against its declared schema."""
     schema = declared_schema(name)
-    kind, _, place = source.partition(":")
-    if kind == "catalog":
-        stored = spark.table(f"{place}.{name}")
-    elif kind == "database":
+    if source.startswith(CATALOG_SOURCE):
+        stored = spark.table(f"{source.removeprefix(CATALOG_SOURCE)}.{name}")
+    elif source.startswith(DATABASE_SOURCE):
         # Jobs make several passes, so the database is read once and the copy serves them all.
-        database = Database.from_settings(spark, place)
+        database = Database.from_settings(spark, source.removeprefix(DATABASE_SOURCE))
         stored = materialize(database.read_table(spark, name, schema.names[0], schema))
     else:
-        stored = spark.read.parquet(f"{source}/{name}.parquet")
+        stored = spark.read.parquet(_table_path(source, name))
     check_schema(stored, schema, f"Table {name}")
     return stored
 
 
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A source table with exactly its declared columns. NaN is left as it is stored."""
-    return conform(open_table(spark, source, name), declared_schema(name), f"Table {name}")
+    """A source table, checked and then read with its declared schema. NaN is left as stored."""
+    stored, schema = open_table(spark, source, name), declared_schema(name)
+    if source.startswith((CATALOG_SOURCE, DATABASE_SOURCE)):
+        return stored.select(*schema.names)
+    return spark.read.schema(schema).parquet(_table_path(source, name))
 
 
 def load_tables(spark: SparkSession, source: str, names: Iterable[str]) -> list[DataFrame]:
     """Several source tables, opened side by side."""
     return run_together(spark, *(partial(load_table, spark, source, name) for name in names))
+
+
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"

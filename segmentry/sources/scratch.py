@@ -7,7 +7,6 @@ any executor, later scans read only the columns they need, and the planner knows
 import re
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,8 @@ from segmentry.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"segmentry-{uuid.uuid4().hex}"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and return a scan of the result, cutting its lineage."""
@@ -25,14 +26,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
-
-
-@cache
-def _run_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark)}/segmentry-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    Folder(spark, folder).create_temporary()
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:

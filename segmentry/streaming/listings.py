@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from segmentry.operators.profile import null_counts
 from segmentry.presets import COUNTY_CODE, ROW_ID
 from segmentry.sources.store import Target
-from segmentry.streaming.runner import publish_aggregate
+from segmentry.streaming.runner import RunningReport, run_queries
 
 
 def stream_missing_by_column(
@@ -15,5 +15,8 @@ def stream_missing_by_column(
 
     Stores the report ``missing_values`` after every batch.
     """
-    report = null_counts(listings.drop(ROW_ID), by=[COUNTY_CODE])
-    return publish_aggregate(report, Target(listings.sparkSession, target), "missing_values", every)
+    out = Target(listings.sparkSession, target)
+    gaps = null_counts(listings.drop(ROW_ID), by=[COUNTY_CODE])
+    report = RunningReport(gaps, out.location("missing_values"))
+    run_queries(out, every, missing_values=report.writer())
+    return report.read()

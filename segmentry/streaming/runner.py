@@ -1,13 +1,13 @@
-"""Reading arriving files as a stream, and running a streaming query to its end."""
+"""Reading arriving files as a stream, and running streaming queries to their end."""
 
-from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from segmentry.sources.literal import literal_table
 from segmentry.sources.schemas import declared_schema
-from segmentry.sources.store import Target, write_table
+from segmentry.sources.store import Target, current_version, read_table, write_table
 
 FILES_PER_BATCH = 1000
 
@@ -20,38 +20,51 @@ def read_inbox(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def run_batches(
-    stream: DataFrame,
-    out: Target,
-    name: str,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None,
-) -> None:
-    """Call ``handle`` with each batch and its number. After a stop, the last one may come again."""
-    _run(stream.writeStream.foreachBatch(handle), out, name, every)
-
-
-def append_rows(stream: DataFrame, out: Target, name: str, every: str | None) -> DataFrame:
-    """Append the stream's rows to a Parquet table, each exactly once, and return the table."""
-    location = out.location(name)
-    _run(stream.writeStream.format("parquet").option("path", location), out, name, every)
-    return out.spark.read.schema(stream.schema).parquet(location)
-
-
-def publish_aggregate(aggregate: DataFrame, out: Target, name: str, every: str | None) -> DataFrame:
-    """Store a small streaming aggregate anew after every batch, and return its last version."""
-    location = out.location(name)
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(
-        lambda report, _: write_table(report, location)
-    )
-    _run(writer, out, name, every)
-    return out.read(name) if out.has(name) else literal_table(out.spark, [], aggregate.schema)
-
-
-def _run(writer: DataStreamWriter, out: Target, name: str, every: str | None) -> None:
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = timed.option("checkpointLocation", out.location(f"checkpoints/{name}")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class AppendedTable:
+    """A Parquet table that gets each row of a stream exactly once."""
+
+    def __init__(self, stream: DataFrame, location: str) -> None:
+        self._stream, self._location = stream, location
+
+    def writer(self) -> DataStreamWriter:
+        """The query that appends the rows."""
+        return self._stream.writeStream.format("parquet").option("path", self._location)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._stream.sparkSession.read.schema(self._stream.schema).parquet(self._location)
+
+
+class RunningReport:
+    """A small streaming aggregate, stored as a new version after every batch."""
+
+    def __init__(self, aggregate: DataFrame, location: str) -> None:
+        self._aggregate, self._location = aggregate, location
+
+    def writer(self) -> DataStreamWriter:
+        """The query that keeps the aggregate's state and stores its result."""
+        whole_result = self._aggregate.writeStream.outputMode("complete")
+        return whole_result.foreachBatch(lambda report, _: write_table(report, self._location))
+
+    def read(self) -> DataFrame:
+        """The last stored version; no rows before the first batch."""
+        spark = self._aggregate.sparkSession
+        if current_version(spark, self._location) is None:
+            return literal_table(spark, [], self._aggregate.schema)
+        return read_table(spark, self._location)
+
+
+def run_queries(out: Target, every: str | None, **writers: DataStreamWriter) -> None:
+    """Run queries side by side, each with a checkpoint under its name. One failure stops them all.
+
+    Without ``every``, they end when they have worked through what had arrived at the start.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with ExitStack() as cleanup:
+        running = []
+        for name, writer in writers.items():
+            checkpoint = out.location(f"checkpoints/{name}")
+            running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]

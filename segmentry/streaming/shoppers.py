@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.aggregates import group_mean
-from segmentry.operators.clustering.assignment import Candidate
 from segmentry.operators.clustering.model import CLUSTER, Segmentation
 from segmentry.operators.clustering.points import Points
 from segmentry.operators.encoding import binary_flag
 from segmentry.operators.missing import check_proportions
 from segmentry.plans.shoppers.saved_segments import saved_segmentation
 from segmentry.presets import CUSTOMER, FEMALE, GENDER
-from segmentry.session import run_together
 from segmentry.sources.store import Target
-from segmentry.streaming.runner import append_rows, publish_aggregate, run_batches
+from segmentry.streaming.runner import AppendedTable, RunningReport, run_queries
 
 UNASSIGNED = -1
 
@@ -37,13 +35,11 @@ def stream_segment_assignment(
     segmentation = saved_segmentation(out, model)
     labelled = segmentation.transform(shoppers).fillna(UNASSIGNED, [CLUSTER])
     flagged = binary_flag(labelled, GENDER, FEMALE, "is_female")
-    summary = group_mean(flagged, [CLUSTER, "is_female"], segmentation.features)
-    stored_summary, _ = run_together(
-        out.spark,
-        lambda: publish_aggregate(summary, out, "segment_summary", every),
-        lambda: append_rows(labelled.select(CUSTOMER, CLUSTER), out, "labels", every),
-    )
-    return stored_summary
+    means = group_mean(flagged, [CLUSTER, "is_female"], segmentation.features)
+    labels = AppendedTable(labelled.select(CUSTOMER, CLUSTER), out.location("labels"))
+    summary = RunningReport(means, out.location("segment_summary"))
+    run_queries(out, every, labels=labels.writer(), segment_summary=summary.writer())
+    return summary.read()
 
 
 @dataclass(frozen=True)
@@ -66,13 +62,17 @@ class MovingCentres:
         none = [0] * segmentation.k
         return cls(segmentation.features, segmentation.centres, segmentation.sizes or none, none)
 
+    def segmentation(self) -> Segmentation:
+        """The centres as they stand, as a model that can label rows."""
+        return Segmentation(self.features, self.centres, self.sizes)
+
     def absorb(self, batch: DataFrame, number: int, retention: float) -> "MovingCentres":
         """Move each centre to the mean of its history and of the batch's rows nearest to it."""
-        centres = np.array(self.centres)
-        [tally] = Points.of(batch, self.features).tally([Candidate(0, centres)])
+        current = self.segmentation().candidate()
+        [tally] = Points.of(batch, self.features).tally([current])
         weights = retention * np.array(self.weights) + tally.sizes
         pull = tally.sizes / np.maximum(weights, 1)
-        moved = centres + pull[:, None] * (tally.means - centres)
+        moved = current.centres + pull[:, None] * (tally.means - current.centres)
         sizes = tally.sizes + self.sizes
         return MovingCentres(
             self.features, moved.tolist(), weights.tolist(), sizes.tolist(), number
@@ -90,8 +90,9 @@ def stream_update_centres(
     """Let the segment centres follow the arriving shoppers, without refitting on history.
 
     After each batch, earlier shoppers keep the share ``retention`` of their weight: 1 makes a
-    centre the mean of all its shoppers so far, and less lets it follow a drift. Stores the model
-    ``moving_centres`` after every batch, and returns the centres with the rows they have absorbed.
+    centre the mean of all its shoppers so far, and less lets it follow a drift. Returns the centres
+    with the rows they have absorbed. After every batch it stores its state as ``moving_centres``
+    and the model ``segmentation`` for other jobs to apply.
     """
     check_proportions(retention)
     out = Target(shoppers.sparkSession, target)
@@ -99,11 +100,13 @@ def stream_update_centres(
         out.save("moving_centres", MovingCentres.starting_at(saved_segmentation(out, model)))
 
     def follow(batch: DataFrame, number: int) -> None:
-        current = out.load("moving_centres", MovingCentres)
-        if number > current.last_batch:
-            out.save("moving_centres", current.absorb(batch, number, retention))
+        state = out.load("moving_centres", MovingCentres)
+        if number > state.last_batch:
+            state = state.absorb(batch, number, retention)
+            out.save("moving_centres", state)
+        out.save("segmentation", state.segmentation())
 
-    run_batches(shoppers, out, "moving_centres", follow, every)
+    run_queries(out, every, moving_centres=shoppers.writeStream.foreachBatch(follow))
     final = out.load("moving_centres", MovingCentres)
-    centres = Segmentation(final.features, final.centres, final.sizes).report(out.spark, "centre_")
-    return centres.drop("inertia").withColumn("n_batches", F.lit(final.last_batch + 1))
+    centres = final.segmentation().report(out.spark, "centre_").drop("inertia")
+    return centres.withColumn("n_batches", F.lit(final.last_batch + 1))

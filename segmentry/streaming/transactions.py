@@ -29,7 +29,7 @@ from segmentry.sources.catalog import load_table, load_tables
 from segmentry.sources.schemas import LAND_USES, ROLL, SCHEMAS, TRANSACTIONS
 from segmentry.sources.scratch import materialize
 from segmentry.sources.store import Target
-from segmentry.streaming.runner import append_rows, run_batches
+from segmentry.streaming.runner import AppendedTable, run_queries
 
 _ENRICHED_SCHEMA = (
     f"{PARCEL} bigint, {ERROR} double, {SALE_DATE} date, status string, county string, "
@@ -57,7 +57,8 @@ def stream_latest_transactions(
         precedence=[F.desc(SALE_DATE), F.asc_nulls_last(ERROR)],
     )
     arriving = nan_to_null(in_study_year(transactions))
-    run_batches(arriving, out, "latest_transactions", lambda rows, n: latest.upsert(n, rows), every)
+    upserts = arriving.writeStream.foreachBatch(lambda batch, number: latest.upsert(number, batch))
+    run_queries(out, every, latest_transactions=upserts)
     return latest.read()
 
 
@@ -93,7 +94,7 @@ def stream_enrich_transactions(
         finally:
             judged.unpersist()
 
-    run_batches(nan_to_null(transactions), out, "enriched", route, every)
+    run_queries(out, every, enriched=nan_to_null(transactions).writeStream.foreachBatch(route))
     return enriched.read().union(quarantine.read())
 
 
@@ -131,7 +132,7 @@ def stream_zip_mean_error(
         totals.put(number, summed.selectExpr("*", "error_sum / n_transactions AS mean_logerror"))
 
     usable = filter_not_null(transactions, [SALE_DATE, ERROR])
-    run_batches(usable, out, "zip_month_errors", add, every)
+    run_queries(out, every, zip_month_errors=usable.writeStream.foreachBatch(add))
     return totals.batch(totals.last_number()).drop("error_sum")
 
 
@@ -149,4 +150,6 @@ def stream_error_outliers(
         history = filter_dates(recorded, SALE_DATE, until=LAST_DAY)
         out.save("fence", fit_fences(history, [ERROR]))
     flagged = out.load("fence", Fences).rows_above(transactions, ERROR)
-    return append_rows(flagged, out, "outliers", every)
+    outliers = AppendedTable(flagged, out.location("outliers"))
+    run_queries(out, every, outliers=outliers.writer())
+    return outliers.read()
