@@ -102,7 +102,7 @@ def refine_kmeans(
             if n_iterations >= max_iterations:
                 break
             n_iterations += 1
-            if np.array_equal(tally.means, centres):
+            if not _shift(centres, tally.means).any():
                 break
             centres = tally.means
             on_progress(Segmentation(start.features, centres.tolist(), n_iterations=n_iterations))
@@ -181,8 +181,7 @@ def _advance(
     if len(empty) > 0 and spread.n_points > np.count_nonzero(tally.sizes):
         moved[empty[0]] = points.farthest(Candidate(candidate.group, moved))
         return _in_order(candidate.group, moved)
-    is_noise = np.isclose(moved, candidate.centres, rtol=1e-13, atol=0)
-    shift = np.where(is_noise, 0, np.abs(moved - candidate.centres))
+    shift = _shift(candidate.centres, moved)
     gain = tally.sizes @ np.sum(shift**2, axis=1)
     is_close = np.all(shift <= settings.tolerance * spread.std)
     if is_close and gain <= settings.min_gain * tally.inertia:
@@ -190,6 +189,11 @@ def _advance(
     return _in_order(candidate.group, moved)
 
 
+def _shift(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """How far each coordinate would move, not counting noise from the order of summation."""
+    return np.where(np.isclose(means, centres, rtol=1e-13, atol=0), 0, np.abs(means - centres))
+
+
 def _in_order(group: int, centres: np.ndarray) -> Candidate:
     return Candidate(group, np.array(sorted(centres.tolist())))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import SchemaError, other_columns, quoted, value_sql
+from segmentry.operators.shards import frequent_values
 from segmentry.session import shuffle_partitions
 from segmentry.sources.scratch import materialize
 
@@ -74,8 +75,7 @@ def _fingerprint(df: DataFrame, typed_like: DataFrame, keys: Sequence[str]) -> s
 
 def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
     """The keys that alone would half fill an average task, from a sketch of fixed size."""
-    frequent_keys = f"approx_top_k({fingerprint}, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})"
-    n_rows, frequent = rows.selectExpr("count(*)", frequent_keys).first()
+    n_rows, frequent = frequent_values(rows, F.expr(fingerprint), _MAX_HOT_KEYS, 8 * _MAX_HOT_KEYS)
     rows_per_task = n_rows / shuffle_partitions(rows.sparkSession)
     return [key for key, count in frequent if count > rows_per_task / 2]
 
@@ -83,6 +83,9 @@ def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
 def join_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
     """Left-join each lookup on its first column. A null or unlisted code never drops a row."""
     for lookup in lookups:
+        if not is_small(lookup):
+            # Such a join reads the rows several times, and must not repeat the joins before it.
+            rows = materialize(rows)
         rows = join_lookup(rows, lookup, lookup.columns[:1])
     return rows
 

@@ -1,6 +1,8 @@
 """Reports on a table's shape, types, statistics and gaps.
 
-The number of passes over the table does not depend on how many columns it has.
+The number of passes over the table does not depend on how many columns it has. Where a report
+takes ``weight``, that names a column saying how many rows each row stands for, as ``n_rows`` does
+in ``gap_patterns``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -59,10 +61,7 @@ def moments(df: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
 def count_values(
     df: DataFrame, names: Sequence[str], weight: str | None = None
 ) -> tuple[int, dict[str, int]]:
-    """The table's row count, and how many values each named column has.
-
-    If a ``weight`` column is named, each row stands for that many rows.
-    """
+    """The table's row count, and how many values each named column has."""
     n_rows, counts = _value_count_row(df, names, weight=weight).first()
     return n_rows, dict(zip(names, counts))
 
@@ -70,14 +69,16 @@ def count_values(
 def _value_count_row(
     df: DataFrame, names: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    def count(value: str) -> str:
-        if weight is None:
-            return f"count({value})"
-        return f"coalesce(sum({quote(weight)}) FILTER (WHERE {value} IS NOT NULL), 0)"
-
-    counts = ", ".join(count(value_sql(df, name)) for name in names)
+    counts = ", ".join(_count(value_sql(df, name), weight) for name in names)
+    n_rows = _count("1", weight)
     groups = df.groupBy(*(value_of(df, key).alias(key) for key in by))
-    return groups.agg(F.expr(f"{count('1')} AS n_rows"), F.expr(f"array({counts}) AS counts"))
+    return groups.agg(F.expr(f"{n_rows} AS n_rows"), F.expr(f"array({counts}) AS counts"))
+
+
+def _count(value: str, weight: str | None) -> str:
+    if weight is None:
+        return f"count({value})"
+    return f"coalesce(sum({quote(weight)}) FILTER (WHERE {value} IS NOT NULL), 0)"
 
 
 def gap_patterns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +112,7 @@ def column_info(df: DataFrame) -> DataFrame:
 def null_counts(df: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``n_rows``, ``n_missing`` and ``missing_share`` for each column, optionally per group.
 
-    It is a single aggregation, so it also works on a stream. ``weight`` is as in ``count_values``.
+    It is a single aggregation, so it also works on a stream.
     """
     names = other_columns(df, [*by, weight])
     counted = _value_count_row(df, names, by, weight).selectExpr(
@@ -126,11 +127,11 @@ def null_counts(df: DataFrame, by: Sequence[str] = (), weight: str | None = None
     )
 
 
-def missing_by_column(df: DataFrame) -> DataFrame:
+def missing_by_column(df: DataFrame, weight: str | None = None) -> DataFrame:
     """The columns ranked by their ``count`` of missing values. ``percent`` runs from 0 to 1."""
-    names = constant_array(df.columns, "string")
-    counted = _value_count_row(df, df.columns).withColumn("names", names)
-    ranked = counted.selectExpr(
+    names = other_columns(df, [weight])
+    counted = _value_count_row(df, names, weight=weight)
+    ranked = counted.withColumn("names", constant_array(names, "string")).selectExpr(
         "n_rows", "posexplode(sort_array(arrays_zip(counts, names))) AS (place, entry)"
     )
     return ranked.selectExpr(
@@ -141,17 +142,18 @@ def missing_by_column(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_by_row(df: DataFrame) -> DataFrame:
+def missing_by_row(df: DataFrame, weight: str | None = None) -> DataFrame:
     """How many rows lack how many columns, fewest first. ``percent_missing`` runs from 0 to 1."""
-    n_columns = len(df.columns)
-    tally = df.groupBy(missing_count(df, df.columns).alias("n_missing")).count()
+    names = other_columns(df, [weight])
+    by_gaps = df.groupBy(missing_count(df, names).alias("n_missing"))
+    tally = by_gaps.agg(F.expr(f"{_count('1', weight)} AS count"))
     # The tally has at most one row more than the table has columns, so it fits one array.
     ranked = tally.selectExpr(
         "posexplode(sort_array(collect_list(struct(n_missing, count)))) AS (place, entry)"
     )
     return ranked.selectExpr(
         "entry.n_missing AS n_cols_missing",
-        f"try_divide(entry.n_missing, {n_columns}) AS percent_missing",
+        f"try_divide(entry.n_missing, {len(names)}) AS percent_missing",
         "entry.count AS row_counts",
         "place + 1 AS sort_position",
     )

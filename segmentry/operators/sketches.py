@@ -12,27 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from segmentry.functions.columns import double_sql, number_sql, quote, quoted, value_sql
+from segmentry.functions.columns import col, double_sql, number_sql, quote, quoted, value_of
 from segmentry.functions.scalars import constant_array
 from segmentry.operators.aggregates import value_counts
 from segmentry.operators.filters import filter_not_null
-from segmentry.operators.projection import stack_numbers, stack_tables
 from segmentry.operators.quantiles import QUARTILES, Quantiles
-from segmentry.sources.literal import literal_table, positions
+from segmentry.operators.shards import frequent_values, shard
+from segmentry.sources.literal import literal_table
 
-# A group's partial sketches are merged in this many tasks first, not all in one.
-_MERGE_SHARDS = 64
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 
 
-def _kll_size(rank_error: float) -> int:
-    """A size at which 99% of sketches stay within a third of the allowed rank error."""
-    if not 0.0002 <= rank_error <= 0.5:
-        raise ValueError(f"The rank error must lie between 0.0002 and 0.5, got {rank_error}")
-    return math.ceil(9 / rank_error)
-
-
 def approx_group_quantiles(
     df: DataFrame,
     name: str,
@@ -40,60 +31,83 @@ def approx_group_quantiles(
     levels: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.01,
 ) -> DataFrame:
-    """For each group: exact ``n_values`` and extremes, estimated ``n_unique`` and quantiles.
+    """For each group: exact ``n_values`` and extremes, and estimated quantiles.
 
     A quantile's rank is off by at most ``rank_error`` of the group's values.
     """
-    size, value = _kll_size(rank_error), number_sql(df, name)
-    shards = df.selectExpr(
-        *(f"{value_sql(df, key)} AS {quote(key)}" for key in by),
-        f"{value} AS _value",
-        f"pmod(spark_partition_id(), {_MERGE_SHARDS}) AS _shard",
-    ).groupBy(*quoted(by), "_shard")
-    partial = shards.agg(
-        F.expr("count(_value) AS _n"),
-        F.expr("min(_value) AS _low"),
-        F.expr("max(_value) AS _high"),
-        F.expr(f"kll_sketch_agg_double(_value, {size}) AS _ranks"),
-        F.expr(f"hll_sketch_agg(nvl2(_value, xxhash64(_value), NULL), {_HLL_BITS}) AS _distinct"),
-    )
-    merged = partial.groupBy(*quoted(by)).agg(
-        F.expr("sum(_n) AS n_values"),
-        F.expr("min(_low) AS min_value"),
-        F.expr("max(_high) AS max_value"),
-        F.expr(f"kll_merge_agg_double(_ranks, {size}) AS _ranks"),
-        F.expr("hll_sketch_estimate(hll_union_agg(_distinct)) AS _n_unique"),
+    estimates = (f"{_quantile(0, level)} AS {quote(label)}" for label, level in levels.items())
+    return _sketch_columns(df, [name], by, rank_error).selectExpr(
+        *quoted(by), "_n0 AS n_values", "_low0 AS min_value", *estimates, "_high0 AS max_value"
     )
-    estimates = [
-        f"IF(n_values > 0, kll_sketch_get_quantile_double(_ranks, {double_sql(level)}), NULL) "
-        f"AS {quote(label)}"
-        for label, level in levels.items()
-    ]
-    counts = ["n_values", "least(_n_unique, n_values) AS n_unique"]
-    return merged.selectExpr(*quoted(by), *counts, "min_value", *estimates, "max_value")
 
 
 def approx_quantiles(
     df: DataFrame, names: Sequence[str], levels: Sequence[float], rank_error: float = 0.001
 ) -> dict[str, Quantiles]:
     """Estimated quantiles of several columns, in the same form as the exact ones."""
-    labels = {f"level_{i}": level for i, level in enumerate(levels)}
-    estimated = approx_group_quantiles(
-        stack_numbers(df, names), "value", ["column_no"], labels, rank_error
+    per_column = (
+        f"struct(_n{i}, array({', '.join(_quantile(i, level) for level in levels)}))"
+        for i in range(len(names))
     )
-    result = {name: Quantiles(0, [None] * len(levels)) for name in names}
-    for row in estimated.select("column_no", "n_values", *labels).collect():
-        result[names[row.column_no]] = Quantiles(row.n_values, [row[label] for label in labels])
-    return result
+    estimated = _sketch_columns(df, names, (), rank_error).selectExpr(*per_column).first()
+    return {name: Quantiles(*found) for name, found in zip(names, estimated)}
 
 
 def approx_summary(df: DataFrame, names: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """One row per column: exact count and extremes, estimated distinct count and quartiles."""
-    every_column = positions(df.sparkSession, len(names), "column_no")
-    stacked = stack_tables(stack_numbers(df, names), every_column)
-    summary = approx_group_quantiles(stacked, "value", ["column_no"], QUARTILES, rank_error)
-    name = constant_array(names, "string")[F.col("column_no")]
-    return summary.select(name.alias("column_name"), *summary.columns[1:])
+
+    def summary(i: int) -> str:
+        quartiles = ", ".join(f"{_quantile(i, level)} AS {q}" for q, level in QUARTILES.items())
+        return (
+            f"struct(_n{i} AS n_values, least(hll_sketch_estimate(_seen{i}), _n{i}) AS n_unique, "
+            f"_low{i} AS min_value, {quartiles}, _high{i} AS max_value)"
+        )
+
+    name = F.get(constant_array(names, "string"), "column_no")
+    summaries = f"array({', '.join(map(summary, range(len(names))))}) AS summaries"
+    return (
+        _sketch_columns(df, names, (), rank_error)
+        .selectExpr(summaries)
+        .selectExpr("posexplode(summaries) AS (column_no, summary)")
+        .select(name.alias("column_name"), "summary.*")
+    )
+
+
+def _sketch_columns(
+    df: DataFrame, names: Sequence[str], by: Sequence[str], rank_error: float
+) -> DataFrame:
+    """One row per group, with each column's count, extremes and sketches under its position.
+
+    Spark leaves out the sketches that a caller does not go on to use.
+    """
+    if not 0.0002 <= rank_error <= 0.5:
+        raise ValueError(f"The rank error must lie between 0.0002 and 0.5, got {rank_error}")
+    # At this size 99% of KLL sketches stay within a third of the allowed error.
+    size = math.ceil(9 / rank_error)
+    build, merge = [], []
+    for i, name in enumerate(names):
+        x = number_sql(df, name)
+        build += [
+            f"count({x}) AS _n{i}",
+            f"min({x}) AS _low{i}",
+            f"max({x}) AS _high{i}",
+            f"kll_sketch_agg_double({x}, {size}) AS _ranks{i}",
+            f"hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x})), {_HLL_BITS}) AS _seen{i}",
+        ]
+        merge += [
+            f"coalesce(sum(_n{i}), 0) AS _n{i}",
+            f"min(_low{i}) AS _low{i}",
+            f"max(_high{i}) AS _high{i}",
+            f"kll_merge_agg_double(_ranks{i}, {size}) AS _ranks{i}",
+            f"hll_union_agg(_seen{i}) AS _seen{i}",
+        ]
+    keys = [value_of(df, key).alias(key) for key in by]
+    per_shard = df.select("*", shard()).groupBy(*keys, "_shard").agg(*map(F.expr, build))
+    return per_shard.groupBy(*quoted(by)).agg(*map(F.expr, merge))
+
+
+def _quantile(i: int, level: float) -> str:
+    return f"IF(_n{i} > 0, kll_sketch_get_quantile_double(_ranks{i}, {double_sql(level)}), NULL)"
 
 
 def approx_top_values(
@@ -101,10 +115,8 @@ def approx_top_values(
 ) -> DataFrame:
     """The ``n`` most frequent values, with counts off by at most ``count_error`` of all values."""
     values = filter_not_null(df, [name])
-    tracked = max(2 * n, math.ceil(4 / count_error))
-    n_values, top = values.selectExpr(
-        "count(*)", f"approx_top_k({quote(name)}, {n}, {tracked})"
-    ).first()
+    n_tracked = max(2 * n, math.ceil(4 / count_error))
+    n_values, top = frequent_values(values, col(name), n, n_tracked)
     if len(top) < n and sum(count for _, count in top) < n_values:
         # The sketch forgets rare values; when they are needed to fill the list, count exactly.
         top = value_counts(values, name).take(n)

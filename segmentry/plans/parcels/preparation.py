@@ -211,16 +211,18 @@ def clean_single_unit_homes(
     require_columns(acquired, remove)
     check_proportions(column_proportion, row_proportion)
     homes = materialize(filter_single_unit(acquired))
-    pruning = fit_pruning(homes, column_proportion, row_proportion, exempt=remove)
+    patterns = materialize(gap_patterns(homes))
+    pruning = fit_pruning(patterns, column_proportion, row_proportion, remove, weight="n_rows")
     rows = pruning.keep_rows(homes)
     cleaned = rows.select(*pruning.kept)
+    patterns_left = pruning.keep_rows(patterns).select(*pruning.kept, "n_rows")
     Target(spark, target).write_all(
         homes=cleaned,
         complete_homes=complete_rows(cleaned),
-        missing_by_column_before=missing_by_column(homes),
-        missing_by_row_before=missing_by_row(homes),
-        missing_by_column_after=missing_by_column(cleaned),
-        missing_by_row_after=missing_by_row(cleaned),
+        missing_by_column_before=missing_by_column(patterns, weight="n_rows"),
+        missing_by_row_before=missing_by_row(patterns, weight="n_rows"),
+        missing_by_column_after=missing_by_column(patterns_left, weight="n_rows"),
+        missing_by_row_after=missing_by_row(patterns_left, weight="n_rows"),
     )
     n_missing = missing_count(rows, pruning.kept)
     return rows.select(

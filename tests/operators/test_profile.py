@@ -54,7 +54,8 @@ def test_gap_patterns_stand_for_the_whole_table(gappy):
     doubled = gappy.union(gappy)
     patterns = gap_patterns(doubled)
     assert patterns.count() == 3
-    assert rows_of(null_counts(patterns, weight="n_rows")) == rows_of(null_counts(doubled))
+    for report in (null_counts, missing_by_column, missing_by_row):
+        assert rows_of(report(patterns, weight="n_rows")) == rows_of(report(doubled))
 
 
 def test_statistics_that_need_more_values_are_null(table):

@@ -31,6 +31,12 @@ def test_a_column_without_values_keeps_its_row(table):
     assert approx_quantiles(df, df.columns, [0.5]) == {"zero": (2, [0]), "gap": (0, [None])}
 
 
+def test_sketches_merge_across_many_tasks(spark):
+    df = spark.range(0, 6000, 1, 300).selectExpr("IF(id % 3 = 0, 0, id) AS x")
+    assert approx_top_values(df, "x", n=1).first().approx_count == pytest.approx(2000, abs=6)
+    assert approx_quantiles(df, ["x"], [0.25]) == {"x": (6000, [0])}
+
+
 def test_frequent_values_stand_out_from_a_long_tail(spark):
     df = spark.range(200_000).selectExpr("string(IF(id % 2 = 0, -ceil(log2(id + 2)), id)) AS s")
     true_counts = df.toPandas().s.value_counts()
@@ -49,3 +55,9 @@ def test_few_values_give_a_short_list(table):
     df = table("s string", ["", "", "", "a", "a", "A", None])
     assert rows_of(approx_top_values(df, "s")) == [(1, "", 3, 6), (2, "a", 2, 6), (3, "A", 1, 6)]
     assert rows_of(approx_top_values(df.limit(0), "s")) == []
+
+
+def test_a_scan_that_finds_no_rows(spark):
+    df = spark.range(100).where("id * id = 2")
+    assert rows_of(approx_top_values(df, "id")) == []
+    assert rows_of(approx_summary(df, ["id"])) == [("id", 0, 0, *[None] * 5)]
