@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.functions.columns import SchemaError
 from segmentry.plans import inventory
 from segmentry.plans.errors import comparisons, correlations, distributions, study
 from segmentry.plans.flowers import clusters as flower_clusters
@@ -132,30 +133,45 @@ JOBS: tuple[Job, ...] = (
 # A streaming job's first parameter says which table's rows arrive in its inbox.
 _STREAMED_TABLES = {"transactions": TRANSACTIONS, "listings": ROLL, "shoppers": SHOPPERS}
 
+_OPTION_HELP = {
+    "source": "folder of source tables, catalog:<namespace>, database:<name> or acquired:<folder>",
+    "name": "name under which the session's settings describe the extract",
+    "export": "CSV file or folder to load",
+    "delivery": "Parquet file or folder of new transactions",
+    "remove": "columns to remove first",
+    "column_proportion": "share of rows in which a column must have a value",
+    "row_proportion": "share of the kept columns in which a row must have a value",
+    "refresh": "fetch again even if a snapshot exists",
+    "features": "columns to use as features",
+    "scale": "add min-max scaled columns",
+    "stratify_by": "column whose values are the strata",
+    "k": "number of clusters",
+    "multiplier": "interquartile ranges from the third quartile to the fence",
+    "model": "location of a saved segmentation; the standing segments if left out",
+    "retention": "share of their weight that earlier rows keep after each batch",
+    "every": "keep running at this interval, such as '1 minute'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
-        "segmentry", description="Prepare, explore and segment tables."
+        "segmentry", description="Prepare, explore and segment large tables."
     )
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
         first, *parameters = inspect.signature(job).parameters.values()
         if first.name in _STREAMED_TABLES:
-            command.add_argument(
-                "--inbox", required=True, help="folder in which Parquet files arrive"
-            )
+            command.add_argument("--inbox", required=True, help="folder where Parquet files arrive")
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         for parameter in parameters:
             if parameter.name != "target":
                 _add_option(command, parameter)
-        command.add_argument(
-            "--target", required=_stores_outputs(job), help="folder for the outputs"
-        )
+        command.add_argument("--target", required=_stores_outputs(job), help="folder for outputs")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
     return parser
 
@@ -166,16 +182,17 @@ def _stores_outputs(job: Job) -> bool:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if default is parameter.empty:
-        command.add_argument(flag, required=True)
-    elif default is None:
-        command.add_argument(flag)
-    elif isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    text = _OPTION_HELP[parameter.name]
+    if default is parameter.empty or default is None:
+        command.add_argument(flag, required=default is parameter.empty, help=text)
+        return
+    if isinstance(default, bool):
+        parsing = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
+        parsing = {"nargs": "*"}
     else:
-        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        parsing = {"type": type(default)}
+    command.add_argument(flag, default=default, help=f"{text} (default: %(default)s)", **parsing)
 
 
 def run(spark: SparkSession, job: Job, target: str | None, **options) -> DataFrame:
@@ -195,6 +212,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
     n_shown = options.pop("show")
-    result = run(build_session(), **options)
+    try:
+        result = run(build_session(), **options)
+    except SchemaError as error:
+        raise SystemExit(f"segmentry: {error}") from error
     if n_shown > 0:
         result.show(n_shown, truncate=40)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import double_sql, number_of
+from segmentry.functions.columns import number_of
 from segmentry.functions.scalars import constant_array, uniform
 from segmentry.operators.clustering.assignment import Candidate, assign
 from segmentry.operators.clustering.seeding import Coreset
@@ -84,24 +84,26 @@ class Points:
             table.unpersist()
 
     def spreads(self) -> dict[int, Spread]:
-        """The spread of each group that has points."""
-        # Squares are summed around an actual point, so a large common offset costs no precision.
-        origin = self.table.select(*self.axes).first()
-        if origin is None:
-            return {}
-        offsets = [f"({x} - {double_sql(at)})" for x, at in zip(self.axes, origin)]
-        per_group = self.table.groupBy("grp").agg(
-            F.sum("weight"),
-            F.count("*"),
-            _weighted_sums(offsets),
-            _weighted_sums([f"{offset} * {offset}" for offset in offsets]),
+        """The spread of each group that has points.
+
+        The deviations are summed in a pass of their own, so a large offset costs no precision.
+        """
+        totals = self.table.groupBy("grp").agg(
+            F.sum("weight"), F.count("*"), _weighted_sums(self.axes)
         )
-        spreads = {}
-        for group, n_rows, n_points, sums, squares in per_group.collect():
-            shift = np.array(sums) / n_rows
-            variance = np.maximum(np.array(squares) / n_rows - shift**2, 0)
-            spreads[group] = Spread(n_rows, n_points, np.array(origin) + shift, np.sqrt(variance))
-        return spreads
+        n_rows, n_points, means = {}, {}, {}
+        for group, weight, count, sums in totals.collect():
+            n_rows[group], n_points[group] = weight, count
+            means[group] = [total / weight for total in sums]
+        if not means:
+            return {}
+        by_group = constant_array([means.get(i) for i in range(max(means) + 1)], "array<double>")
+        centred = self.table.withColumn("mean", F.get(by_group, "grp"))
+        squares = [f"({x} - mean[{j}]) * ({x} - mean[{j}])" for j, x in enumerate(self.axes)]
+        return {
+            g: Spread(n_rows[g], n_points[g], np.array(means[g]), np.sqrt(sums) / n_rows[g] ** 0.5)
+            for g, sums in centred.groupBy("grp").agg(_weighted_sums(squares)).collect()
+        }
 
     def coresets(
         self, guides: Sequence[Candidate], tallies: Sequence[Tally], size: int, seed: int

@@ -25,13 +25,15 @@ def elbow_curve(spark: SparkSession, models: Mapping[int, Segmentation]) -> Data
 
 
 def bend_of_curve(inertias: Mapping[int, float]) -> int:
-    """The k at which the elbow curve sags farthest below the line between its ends.
+    """The k at which the elbow curve, on a log scale, sags farthest below its chord.
 
-    Up to there each further cluster gains more than the average one, and after it less. A curve
-    that does not sag gives its smallest k.
+    Up to there a further cluster saves a larger share of the inertia than the average one does. On
+    a linear scale the first, large drop would pull the bend toward too few clusters.
     """
     ks = sorted(inertias)
-    curve = np.array([inertias[k] for k in ks])
+    if perfect := [k for k in ks if inertias[k] == 0]:
+        return perfect[0]
+    curve = np.log([inertias[k] for k in ks])
     chord = np.interp(ks, [ks[0], ks[-1]], [curve[0], curve[-1]])
     return ks[int(np.argmax(chord - curve))]
 

@@ -38,26 +38,30 @@ def scaler_effect_histograms(spark: SparkSession, source: str) -> DataFrame:
 
 
 def income_outlier_rows(
-    spark: SparkSession, source: str, *, k: float = USUAL_MULTIPLIER
+    spark: SparkSession, source: str, *, multiplier: float = USUAL_MULTIPLIER
 ) -> DataFrame:
     """List the shoppers whose income lies above the upper interquartile fence."""
-    return outlier_rows(load_table(spark, source, SHOPPERS), "annual_income", k)
+    return outlier_rows(load_table(spark, source, SHOPPERS), "annual_income", multiplier)
 
 
 def shopper_outlier_columns(
-    spark: SparkSession, source: str, target: str | None = None, *, k: float = USUAL_MULTIPLIER
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    multiplier: float = USUAL_MULTIPLIER,
 ) -> DataFrame:
     """Add, for each numeric column, how far a shopper's value lies above its upper fence.
 
     Stores ``scored_shoppers``.
     """
-    scored = outlier_columns(load_table(spark, source, SHOPPERS), k, exempt=[CUSTOMER])
+    scored = outlier_columns(load_table(spark, source, SHOPPERS), multiplier, exempt=[CUSTOMER])
     return Target(spark, target).write("scored_shoppers", scored)
 
 
 def shopper_outlier_summary(
-    spark: SparkSession, source: str, *, k: float = USUAL_MULTIPLIER
+    spark: SparkSession, source: str, *, multiplier: float = USUAL_MULTIPLIER
 ) -> DataFrame:
     """Describe, for each measure, how far its outliers exceed the fence."""
     shoppers = load_table(spark, source, SHOPPERS)
-    return outlier_summary(outlier_columns(shoppers, k, exempt=[CUSTOMER]))
+    return outlier_summary(outlier_columns(shoppers, multiplier, exempt=[CUSTOMER]))

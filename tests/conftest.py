@@ -66,6 +66,12 @@ def messy(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(params=["sample", "messy"])
+def any_source(request):
+    """Both kinds of source tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """Source tables without rows."""

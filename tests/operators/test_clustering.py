@@ -131,7 +131,9 @@ def test_statistics_belong_to_the_final_centres_when_iterations_run_out(table):
 
 def test_the_bend_of_the_curve():
     assert bend_of_curve({1: 100, 2: 60, 3: 20, 4: 17, 5: 15, 6: 14}) == 3
+    assert bend_of_curve({1: 1000, 2: 100, 3: 30, 4: 10, 5: 9, 6: 8.5, 7: 8}) == 4
     assert bend_of_curve({1: 0, 2: 0, 3: 0}) == 1
+    assert bend_of_curve({1: 9, 2: 0, 3: 0}) == 2
 
 
 def test_a_sweep_labels_each_row_under_each_model(table):

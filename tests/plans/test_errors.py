@@ -75,19 +75,20 @@ def test_clusters_of_parcels_are_tested_against_the_overall_mean(spark, messy, t
     assert dict(stored.collect()) == dict(zip(parcels.parcelid, labels))
 
 
-def test_the_approximate_density_is_close_enough_to_plot(spark, sample):
-    errors = read_source(sample, TRANSACTIONS).logerror.dropna()
-    curve = distributions.approx_error_density(spark, sample).orderBy("point_no").toPandas()
+def test_the_approximate_density_is_close_enough_to_plot(spark, any_source):
+    errors = read_source(any_source, TRANSACTIONS).logerror.dropna()
+    curve = distributions.approx_error_density(spark, any_source).orderBy("point_no").toPandas()
     truth = gaussian_density(errors, np.linspace(errors.min(), errors.max(), 200))
     assert set(curve.n_values) == {len(errors)}
     np.testing.assert_allclose(curve.density, truth, rtol=0, atol=0.001 * truth.max())
 
 
-def test_approximate_zip_quartiles_cover_every_placed_transaction(spark, sample, no_broadcasts):
-    listings = read_source(sample, ROLL).dropna(subset=["latitude", "longitude"]).sort_values("id")
-    placed = read_source(sample, TRANSACTIONS).merge(listings.drop_duplicates("parcelid"))
+def test_approximate_zip_quartiles_cover_every_placed_transaction(spark, any_source, no_broadcasts):
+    roll = read_source(any_source, ROLL)
+    listings = roll.dropna(subset=["latitude", "longitude"]).sort_values("id")
+    placed = read_source(any_source, TRANSACTIONS).merge(listings.drop_duplicates("parcelid"))
     errors = placed.dropna(subset="logerror").groupby(np.trunc(placed.regionidzip)).logerror
-    zips = distributions.approx_zip_error_quartiles(spark, sample).collect()
+    zips = distributions.approx_zip_error_quartiles(spark, any_source).collect()
     assert {row.zip: row.n_transactions for row in zips} == dict(errors.size())
     for row in zips:
         values = errors.get_group(row.zip)

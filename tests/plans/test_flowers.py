@@ -19,7 +19,7 @@ TWO, THREE = list(TWO_FLOWER_FEATURES), list(THREE_FLOWER_FEATURES)
 
 @pytest.fixture(scope="module")
 def flowers(messy):
-    return read_source(messy, FLOWERS).set_index("flower_id")
+    return read_source(messy, FLOWERS).set_index("flower_id").sort_index()
 
 
 def test_a_foreign_export_gets_the_declared_names_and_types(spark, tmp_path):

@@ -116,8 +116,8 @@ def test_exploration_and_modeling_hold_out_the_same_parcels(spark, messy, target
     scaled = modeled[[f"{name}_scaled" for name in features]]
     np.testing.assert_allclose(scaled, min_max(modeled[features], train[features]))
     fips = acquired.toPandas().set_index("parcelid").fips[modeled.parcelid]
-    assert list(modeled.is_orange) == list(fips.isin([6040, 6059]))
-    assert list(modeled.is_ventura) == list(fips == 6111)
+    assert list(modeled.is_orange) == list(fips.between(6037, 6059, inclusive="right"))
+    assert list(modeled.is_ventura) == list(fips.between(6059, 6111, inclusive="right"))
 
 
 def test_scaling_is_optional_and_features_can_be_chosen(spark, messy):

@@ -10,10 +10,8 @@ STATED_JOBS = {job.__name__: job for job in JOBS if job.__name__ in statement_fi
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "percentile(")
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    result = STATED_JOBS[name](spark, source)
-    assert_matches_sql(result, statement(name), source)
+def test_job_matches_its_statement(spark, any_source, name):
+    result = STATED_JOBS[name](spark, any_source)
+    assert_matches_sql(result, statement(name), any_source)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]

@@ -32,6 +32,11 @@ def test_numbers_and_times_come_back_exactly(table):
     assert set(rows_of(there_and_back(df))) == {*rows, (None, None, None, None)}
 
 
+def test_columns_can_be_picked_and_filtered_after_the_read(table):
+    read = there_and_back(table("a int, b string, c double", [(1, "x", 0.5), (2, None, 1.5)]))
+    assert rows_of(read.where("b IS NULL").select("c", "a")) == [(1.5, 2)]
+
+
 def test_awkward_text_comes_back_even_as_the_only_column(table):
     expected = [(text or None,) for text in [*AWKWARD_TEXTS, None]]
     assert_same_rows(there_and_back(table("s string", [*AWKWARD_TEXTS, None])), expected)

@@ -30,6 +30,17 @@ def test_a_job_runs_with_its_switches(spark, messy, target):
     assert "age_scaled" not in Target(spark, target).read("splits").columns
 
 
+def test_the_fence_multiplier_can_be_chosen(spark, messy, target):
+    main(["shopper_outlier_columns", "--source", messy, "--target", target, "--multiplier", "99"])
+    scored = Target(spark, target).read("scored_shoppers")
+    assert scored.where("annual_income_outliers > 0").isEmpty()
+
+
+def test_a_schema_fault_ends_with_its_message(spark, messy, target):
+    with pytest.raises(SystemExit, match="Unknown columns.*nosuch"):
+        main(["prepare_properties", "--source", messy, "--target", target, "--remove", "nosuch"])
+
+
 def test_a_report_is_printed_and_stored(spark, messy, target, capsys):
     main(["describe_flowers", "--source", messy, "--target", target])
     assert "petal_width" in capsys.readouterr().out
