@@ -33,10 +33,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Write a new small text file in this folder. An existing file is an error."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new small file in this folder. An existing file is an error."""
         stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
