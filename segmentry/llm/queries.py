@@ -34,6 +34,17 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+# What exact_copies returns, stated for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       doc_id = max(doc_id) OVER same_text AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     """The table stored as ``<name>.parquet`` in a folder."""
