@@ -32,9 +32,13 @@ _MAX_CORESETS = 4
 class FitSettings:
     """How hard to search.
 
-    A fit begins at the best of ``n_starts`` starts on about ``coreset_size`` points. It ends when
-    every centre is within ``tolerance`` standard deviations, in each feature, of the mean of its
-    rows, and moving there would save less than the share ``min_gain`` of the inertia.
+    A fit begins at the best of ``n_starts`` starts on about ``coreset_size`` points, and always
+    moves those to means of all rows. It has converged when every centre is within ``tolerance``
+    standard deviations, in each feature, of the mean of its rows, and moving there would save less
+    than the share ``min_gain`` of the inertia.
+
+    Equal points are merged first. Where few are equal, naming a unique ``row_key`` to draw rows by
+    saves that shuffle.
     """
 
     seed: int = 123
@@ -43,6 +47,7 @@ class FitSettings:
     tolerance: float = 0.01
     min_gain: float = 0.0005
     max_iterations: int = MAX_ITERATIONS
+    row_key: str | None = None
 
 
 DEFAULT_SETTINGS = FitSettings()
@@ -96,7 +101,7 @@ def refine_kmeans(
     counted on from ``start.n_iterations``.
     """
     centres, n_iterations = np.array(start.centres, float), start.n_iterations
-    with Points.of(df, start.features).distinct() as points:
+    with Points.stored(df, start.features) as points:
         while True:
             [tally] = points.tally([Candidate(0, centres)])
             if n_iterations >= max_iterations:
@@ -106,7 +111,8 @@ def refine_kmeans(
                 break
             centres = tally.means
             on_progress(Segmentation(start.features, centres.tolist(), n_iterations=n_iterations))
-    return _model(start.features, centres, tally, n_iterations)
+    converged = not _shift(centres, tally.means).any()
+    return _model(start.features, centres, tally, n_iterations, converged)
 
 
 def _fit(
@@ -119,30 +125,29 @@ def _fit(
     """A model for each group number that has points and each k."""
     if not ks or min(ks) < 1:
         raise ValueError(f"k must be at least 1, got {list(ks)}")
-    with Points.of(df, features, group).distinct() as points:
+    with Points.stored(df, features, group, settings.row_key) as points:
         spreads = points.spreads()
         if not spreads:
             return {}
-        candidates, tallies = _start(points, spreads, ks, settings)
-        models = {}
+        candidates, models = _start(points, spreads, ks, settings), {}
         for n_iterations in count(1):
             unsettled = []
-            for candidate, tally in zip(candidates, tallies):
+            for candidate, tally in zip(candidates, points.tally(candidates)):
                 moved = _advance(points, candidate, tally, spreads[candidate.group], settings)
                 if moved is None or n_iterations >= settings.max_iterations:
-                    fitted = _model(features, candidate.centres, tally, n_iterations)
+                    fitted = _model(features, candidate.centres, tally, n_iterations, moved is None)
                     models[candidate.group, fitted.k] = fitted
                 else:
                     unsettled.append(moved)
             if not unsettled:
                 return models
-            candidates, tallies = unsettled, points.tally(unsettled)
+            candidates = unsettled
 
 
 def _start(
     points: Points, spreads: dict[int, Spread], ks: Sequence[int], settings: FitSettings
-) -> tuple[list[Candidate], list[Tally]]:
-    """Starting centres for each group and k, with their first tallies over all points.
+) -> list[Candidate]:
+    """Centres for each group and k: the means of all points around the best start on a coreset.
 
     The first coreset is drawn around each group's mean. One extreme outlier can take all of its
     attention and hide lesser ones; the tallies show that, and the next is drawn around the centres.
@@ -166,7 +171,10 @@ def _start(
             break
         largest_k = slice(len(ks) - 1, None, len(ks))
         guides, guide_tallies = candidates[largest_k], tallies[largest_k]
-    return candidates, tallies
+    return [
+        _in_order(group, np.where(_shift(centres, tally.means), tally.means, centres))
+        for (group, centres), tally in zip(candidates, tallies)
+    ]
 
 
 def _advance(
@@ -179,8 +187,10 @@ def _advance(
     moved = tally.means.copy()
     empty = np.flatnonzero(tally.sizes == 0)
     if len(empty) > 0 and spread.n_points > np.count_nonzero(tally.sizes):
-        moved[empty[0]] = points.farthest(Candidate(candidate.group, moved))
-        return _in_order(candidate.group, moved)
+        worst_served = points.farthest(Candidate(candidate.group, moved))
+        if _shift(moved, worst_served).any(axis=1).all():
+            moved[empty[0]] = worst_served
+            return _in_order(candidate.group, moved)
     shift = _shift(candidate.centres, moved)
     gain = tally.sizes @ np.sum(shift**2, axis=1)
     is_close = np.all(shift <= settings.tolerance * spread.std)
@@ -199,7 +209,7 @@ def _in_order(group: int, centres: np.ndarray) -> Candidate:
 
 
 def _model(
-    features: Sequence[str], centres: np.ndarray, tally: Tally, n_iterations: int
+    features: Sequence[str], centres: np.ndarray, tally: Tally, n_iterations: int, converged: bool
 ) -> Segmentation:
     sizes, inertias = tally.sizes.tolist(), tally.inertias.tolist()
-    return Segmentation(list(features), centres.tolist(), sizes, inertias, n_iterations)
+    return Segmentation(list(features), centres.tolist(), sizes, inertias, n_iterations, converged)

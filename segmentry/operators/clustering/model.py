@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import col, quote
+from segmentry.functions.columns import col, double, number_of, quote
 from segmentry.functions.scalars import constant_array
 from segmentry.operators.clustering.assignment import ASSIGNED, Candidate, assign
 from segmentry.operators.scaling import MinMaxScaler
 from segmentry.sources.literal import literal_table
 
-CLUSTER = "cluster"
+CLUSTER, DISTANCE = "cluster", "squared_distance"
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,8 @@ class Segmentation:
     """Cluster centres over named features. A cluster's number is its position in ``centres``.
 
     ``sizes`` and ``inertias`` give, for exactly these centres, each cluster's rows and their summed
-    squared distance in the fitted table. A model fitted on no usable rows has no centres.
+    squared distance in the fitted table. A model fitted on no usable rows has no centres, and one
+    whose fit ran out of iterations has not ``converged``.
     """
 
     features: list[str]
@@ -28,6 +29,7 @@ class Segmentation:
     sizes: list[int] = field(default_factory=list)
     inertias: list[float] = field(default_factory=list)
     n_iterations: int = 0
+    converged: bool = False
 
     def __post_init__(self) -> None:
         if not self.features or any(len(centre) != len(self.features) for centre in self.centres):
@@ -89,3 +91,29 @@ class ScaledSegmentation:
         scaled = MinMaxScaler(self.lows, self.highs).transform(df, suffix)
         features = [name + suffix for name in self.lows]
         return Segmentation(features, self.centres).transform(scaled, label)
+
+
+@dataclass(frozen=True)
+class FilledSegmentation:
+    """Fill values, scaling ranges and scaled centres, so that even a row with gaps gets a cluster."""
+
+    fills: dict[str, float | None]
+    lows: dict[str, float | None]
+    highs: dict[str, float | None]
+    centres: list[list[float]]
+
+    def transform(self, df: DataFrame, suffix: str = "_scaled") -> DataFrame:
+        """Add the filled and scaled features, ``cluster``, ``centre`` and ``squared_distance``.
+
+        All of them are null if the model has no centres.
+        """
+        lows, highs, filled = {}, {}, {}
+        for name, fill in self.fills.items():
+            lows[name + suffix], highs[name + suffix] = self.lows[name], self.highs[name]
+            value = F.coalesce(number_of(df, name), double(fill))
+            filled[name + suffix] = value if self.centres else double(None)
+        fitted = Segmentation(list(filled), self.centres)
+        scaled = MinMaxScaler(lows, highs).transform(df.withColumns(filled))
+        labelled = fitted.transform(scaled, distance="_nearest")
+        added = {"centre": fitted.centre(), DISTANCE: col("_nearest")}
+        return labelled.withColumns(added).drop("_nearest")

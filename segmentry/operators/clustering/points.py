@@ -12,13 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import number_of
+from segmentry.functions.columns import col, number_of, other_columns
 from segmentry.functions.scalars import constant_array, uniform
 from segmentry.operators.clustering.assignment import Candidate, assign
 from segmentry.operators.clustering.seeding import Coreset
 from segmentry.operators.filters import filter_not_null
-from segmentry.operators.joins import is_small
-from segmentry.sources.scratch import materialize
+from segmentry.operators.sizes import looks_small
+from segmentry.sources.scratch import cached, materialize
 
 
 class Spread(NamedTuple):
@@ -54,7 +54,13 @@ class Points:
         self.axes = [f"x{j}" for j in range(n_features)]
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str], group: Column | None = None) -> "Points":
+    def of(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        group: Column | None = None,
+        row_key: str | None = None,
+    ) -> "Points":
         """One point per row that has all features and, if one is given, a group number."""
         if not features:
             raise ValueError("Clustering needs at least one feature")
@@ -62,26 +68,32 @@ class Points:
             (F.lit(0) if group is None else group).alias("grp"),
             *(number_of(df, name).alias(f"x{j}") for j, name in enumerate(features)),
             F.expr("1L AS weight"),
+            *([col(row_key).alias("key")] if row_key else []),
         )
         return cls(table.where("grp IS NOT NULL"), len(features))
 
+    @classmethod
     @contextmanager
-    def distinct(self) -> Iterator["Points"]:
-        """Equal points merged into one weighted point, ready for many passes.
-
-        Measures such as ages repeat so often that this shrinks a table of any size to their few
+    def stored(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        group: Column | None = None,
+        row_key: str | None = None,
+    ) -> Iterator["Points"]:
+        """The points, ready for many passes. Without a row key, equal ones merge into a weight.
+
+        Measures such as ages repeat so often that merging shrinks a table of any size to their few
         combinations. The result is cached, and a lost executor's share is read again from files.
         """
-        merged = self.table.groupBy("grp", *self.axes).agg(F.expr("sum(weight) AS weight"))
-        table = materialize(merged)
-        if is_small(table):
+        points = cls.of(df, features, group, row_key)
+        merged = points.table.groupBy("grp", *points.axes).agg(F.expr("sum(weight) AS weight"))
+        table = materialize(points.table if row_key else merged)
+        if looks_small(table):
             cores = table.sparkSession.sparkContext.defaultParallelism
-            table = table.repartition(cores, *self.axes)
-        table.persist()
-        try:
-            yield Points(table, len(self.axes))
-        finally:
-            table.unpersist()
+            table = table.repartition(cores, *_identity(table))
+        with cached(table):
+            yield cls(table, len(features))
 
     def spreads(self) -> dict[int, Spread]:
         """The spread of each group that has points.
@@ -125,7 +137,7 @@ class Points:
             self._assign(guides)
             .withColumn("rate", rate[F.col("_candidate")])
             .selectExpr("*", f"{chance} AS chance")
-            .where(uniform(F.xxhash64(F.lit(seed), *self.axes)) < F.col("chance"))
+            .where(uniform(F.xxhash64(F.lit(seed), *_identity(self.table))) < F.col("chance"))
             .selectExpr("_candidate", *self.axes, "weight / chance")
         )
         rows = np.array(sorted(drawn.collect())).reshape(-1, len(self.axes) + 2)
@@ -156,5 +168,10 @@ class Points:
         return assigned.where("_candidate IS NOT NULL")
 
 
+def _identity(table: DataFrame) -> list[str]:
+    """The columns that tell a group's points apart: the axes, and the row key if there is one."""
+    return other_columns(table, ["grp", "weight"])
+
+
 def _weighted_sums(values: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'sum(weight * {value})' for value in values)})")

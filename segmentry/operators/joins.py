@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
@@ -8,22 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import SchemaError, other_columns, quoted, value_sql
-from segmentry.operators.shards import frequent_values
+from segmentry.operators.sizes import are_small, looks_small, proves_small
 from segmentry.session import shuffle_partitions
+from segmentry.sources.literal import literal_table
 from segmentry.sources.scratch import materialize
 
-# Only a table whose size the planner puts at or below this is broadcast.
-BROADCAST_SETTING = "spark.segmentry.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-
-# Any further frequent keys each hold under a thousandth of the rows, and join by shuffle.
-_MAX_HOT_KEYS = 1024
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether a table may be broadcast. One of unknown size counts as large."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+_SAMPLED_ROWS_PER_TASK = 200
 
 
 def join_lookup(
@@ -37,33 +27,44 @@ def join_lookup(
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one or a few rows per key, to ``rows``.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys stay where they are and have just
-    their own lookup rows sent to them, and only the remaining rows are shuffled. Finding the hot
-    keys takes a pass over the key columns, which ``skewed=False`` saves.
+    A lookup that proves small is broadcast. Otherwise the rows of hot keys stay where they are and
+    have just their own lookup rows sent to them, and only the remaining rows are shuffled. That
+    reads both sides more than once, so store a lookup that is costly to compute. ``skewed=False``
+    saves the search for hot keys.
     """
-    if clashes := [name for name in other_columns(lookup, keys) if name in rows.columns]:
-        raise SchemaError(f"Both sides of the join have the columns {clashes}")
     join = partial(_join, keys=keys, how=how, match_nulls=match_nulls)
-    if not skewed or is_small(lookup) or is_small(rows):
-        return join(rows, lookup)
-
-    row_key, lookup_key = _fingerprint(rows, rows, keys), _fingerprint(lookup, rows, keys)
-    hot = ", ".join(f"{key}L" for key in _hot_fingerprints(rows, row_key))
-    if not hot:
-        return join(rows, lookup)
-    hot_lookup = materialize(lookup.where(f"{lookup_key} IN ({hot})"))
-    hot_part = join(rows.where(f"{row_key} IN ({hot})"), hot_lookup)
-    return hot_part.union(join(rows.where(f"{row_key} NOT IN ({hot})"), lookup))
+    [is_small] = are_small([lookup])
+    if is_small or not skewed or looks_small(rows):
+        return join(rows, lookup, is_small)
+    found = hot_fingerprints(rows, keys)
+    if not found:
+        return join(rows, lookup, False)
+
+    hot = F.broadcast(literal_table(rows.sparkSession, zip(found), "_hot bigint"))
+    row_is_hot, entry_is_hot = (
+        F.expr(f"_hot = {_fingerprint(df, rows, keys)}") for df in (rows, lookup)
+    )
+    hot_lookup = lookup.join(hot, entry_is_hot, "left_semi")
+    hot_part = join(rows.join(hot, row_is_hot, "left_semi"), hot_lookup, proves_small(hot_lookup))
+    return hot_part.union(join(rows.join(hot, row_is_hot, "left_anti"), lookup, False))
 
 
 def _join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    is_small: bool,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
 ) -> DataFrame:
     added, equals = other_columns(lookup, keys), "<=>" if match_nulls else "="
+    if clashes := [name for name in added if name in rows.columns]:
+        raise SchemaError(f"Both sides of the join have the columns {clashes}")
     own_keys = (f"{value_sql(lookup, key)} AS _key{i}" for i, key in enumerate(keys))
     other = lookup.selectExpr(*own_keys, *quoted(added))
     same = " AND ".join(f"{value_sql(rows, key)} {equals} _key{i}" for i, key in enumerate(keys))
-    joined = rows.join(F.broadcast(other) if is_small(lookup) else other, F.expr(same), how)
+    # Without the merge hint, Spark would itself broadcast a table that only looks small.
+    joined = rows.join(other.hint("broadcast" if is_small else "merge"), F.expr(same), how)
     return joined.drop(*other.columns[: len(keys)])
 
 
@@ -73,20 +74,27 @@ def _fingerprint(df: DataFrame, typed_like: DataFrame, keys: Sequence[str]) -> s
     return f"xxhash64({', '.join(f'try_cast({value_sql(df, k)} AS {types[k]})' for k in keys)})"
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
-    """The keys that alone would half fill an average task, from a sketch of fixed size."""
-    n_rows, frequent = frequent_values(rows, F.expr(fingerprint), _MAX_HOT_KEYS, 8 * _MAX_HOT_KEYS)
+def hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of all keys that alone would half fill an average task; two per task at most.
+
+    They are counted in a sample that grows with the number of tasks.
+    """
+    n_rows = max(rows.count(), 1)
     rows_per_task = n_rows / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in frequent if count > rows_per_task / 2]
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    sample = rows.selectExpr(f"{_fingerprint(rows, rows, keys)} AS key").sample(fraction, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") > fraction * rows_per_task / 2)
+    return [key for key, _ in frequent.collect()]
 
 
-def join_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
+def join_lookups(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
     """Left-join each lookup on its first column. A null or unlisted code never drops a row."""
-    for lookup in lookups:
-        if not is_small(lookup):
+    for lookup, is_small in zip(lookups, are_small(lookups)):
+        if is_small:
+            rows = _join(rows, lookup, True, lookup.columns[:1])
+        else:
             # Such a join reads the rows several times, and must not repeat the joins before it.
-            rows = materialize(rows)
-        rows = join_lookup(rows, lookup, lookup.columns[:1])
+            rows = join_lookup(materialize(rows), lookup, lookup.columns[:1])
     return rows
 
 
@@ -101,14 +109,3 @@ def join_aggregated(entities: DataFrame, aggregated: DataFrame, keys: Sequence[s
 def attach_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put two tables with one row per key side by side, keeping the unmatched rows of both."""
     return left.join(right, list(keys), "full")
-
-
-def skip_other_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out, ahead of a shuffle, rows whose key is not in ``wanted``, if that is small.
-
-    This only saves work. With many wanted keys the table comes back whole, so the caller's result
-    must not depend on the other rows being gone.
-    """
-    if is_small(df) or not is_small(wanted):
-        return df
-    return df.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")

@@ -63,7 +63,7 @@ def approx_zip_error_quartiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each zip area's error quartiles over all transactions, repeats included."""
     roll, transactions = load_tables(spark, source, [ROLL, TRANSACTIONS])
     errors = filter_not_null(transactions, [ERROR]).select(PARCEL, ERROR)
-    placed = join_lookup(errors, parcel_zips(roll), [PARCEL], "inner")
+    placed = join_lookup(errors, materialize(parcel_zips(roll)), [PARCEL], "inner")
     return approx_group_quantiles(placed, ERROR, ["zip"]).selectExpr(
         "zip",
         "n_values AS n_transactions",

@@ -2,20 +2,30 @@
 
 A delivery can add a parcel, change its last sale, or remove it by recording its only sale again
 after the cutoff. The sale that then takes over may be any earlier one, so the distinct sales of
-every delivery are kept beside the table.
+every delivery are kept beside the table, and so are the roll's listings. All three are bucketed by
+parcel: a delivery reads the buckets of its own parcels, and nothing stored is shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segmentry.operators.joins import attach_columns, skip_other_keys
-from segmentry.plans.parcels.acquisition import ACQUIRED_SCHEMA, distinct_sales, sold_parcels
+from segmentry.operators.joins import attach_columns, join_aggregated
+from segmentry.plans.parcels.acquisition import (
+    ACQUIRED_SCHEMA,
+    distinct_sales,
+    last_sales,
+    located_listings,
+)
 from segmentry.presets import COORDINATES, COUNTY_CODE, ERROR, PARCEL, SALE_DATE, ZIP_CODE
-from segmentry.sources.batches import BatchTable, KeyedTable
+from segmentry.session import run_together
+from segmentry.sources.batches import BatchTable
+from segmentry.sources.buckets import BucketedTable, KeyedTable
 from segmentry.sources.catalog import load_table
 from segmentry.sources.schemas import ROLL, SCHEMAS, TRANSACTIONS, conform
-from segmentry.sources.scratch import materialize
+from segmentry.sources.scratch import cached
 from segmentry.sources.store import Target
 
 _FROM_LISTING = (*COORDINATES, COUNTY_CODE, ZIP_CODE)
@@ -24,35 +34,54 @@ _REPORT_SCHEMA = "delivery_no bigint, n_added bigint, n_changed bigint, n_remove
 
 
 class SoldParcelStore:
-    """The stored ``parcels``, the ``sales`` delivered so far and the deliveries' ``reports``."""
+    """The stored ``parcels``, the ``listings`` and ``sales`` behind them, and the ``reports``."""
 
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
-        out = Target(spark, target)
-        schema = StructType([ACQUIRED_SCHEMA[name] for name in (PARCEL, *_ATTRIBUTES)])
-        self.parcels = KeyedTable(spark, out.location("parcels"), schema, [PARCEL])
-        self.sales = BatchTable(spark, out.location("sales"), SCHEMAS[TRANSACTIONS])
-        self.reports = BatchTable(spark, out.location("reports"), _REPORT_SCHEMA)
+        self.spark, place = spark, Target(spark, target).location
+        parcel, listing = (
+            StructType([ACQUIRED_SCHEMA[name] for name in (PARCEL, *names)])
+            for names in (_ATTRIBUTES, _FROM_LISTING)
+        )
+        sale = SCHEMAS[TRANSACTIONS]
+        self.parcels = KeyedTable(spark, place("parcels"), parcel, [PARCEL])
+        self.listings = BucketedTable(spark, place("listings"), listing, [PARCEL])
+        self.sales = BucketedTable(spark, place("sales"), sale, [PARCEL], distinct_sales)
+        self.reports = BatchTable(spark, place("reports"), _REPORT_SCHEMA)
 
-    def merge(self, roll: DataFrame, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame, roll: DataFrame | None = None) -> None:
         """Merge in one delivery, writing only the parcels that it adds, changes or removes.
 
+        A ``roll``, which the first delivery needs, replaces the stored listings; every parcel is
+        then brought in line with it. Otherwise only the delivered parcels are looked at.
+
         The upsert comes last and settles the delivery's number. After a stop before it, the table
         is as it was, and the next call replaces whatever was written under that number.
         """
         number = self.parcels.last_number() + 1
-        touched = self.sales.put(number, distinct_sales(delivery)).select(PARCEL)
-        listings, sales, stored = (
-            skip_other_keys(df, touched) for df in (roll, self.sales.read(), self.parcels.read())
-        )
-        changes = materialize(_differences(stored, sold_parcels(listings, sales, _FROM_LISTING)))
-        report = changes.selectExpr(
-            f"{number}L AS delivery_no",
-            "count_if(old IS NULL) AS n_added",
-            "count_if(old IS NOT NULL AND new IS NOT NULL) AS n_changed",
-            "count_if(new IS NULL) AS n_removed",
+        writes = [partial(self.sales.add, number, delivery)]
+        if roll is not None:
+            located = located_listings(roll, _FROM_LISTING)
+            writes.append(partial(self.listings.add, number, located, replace_all=True))
+        elif self.listings.last_number() < 0:
+            raise ValueError("The first delivery needs a roll")
+        delivered, *_ = run_together(self.spark, *writes)
+
+        has_new_roll = self.listings.last_number() == number
+        reads = (
+            table.read if has_new_roll else partial(table.matching, delivered)
+            for table in (self.listings, self.sales, self.parcels)
         )
-        self.reports.put(number, report)
-        self.parcels.upsert(number, changes.select(PARCEL, "new", "new.*"), removed=F.isnull("new"))
+        listings, sales, stored = run_together(self.spark, *reads)
+        current = join_aggregated(listings, last_sales(sales), [PARCEL])
+        with cached(_differences(stored, current)) as changes:
+            report = changes.selectExpr(
+                f"{number}L AS delivery_no",
+                "count_if(old IS NULL) AS n_added",
+                "count_if(old IS NOT NULL AND new IS NOT NULL) AS n_changed",
+                "count_if(new IS NULL) AS n_removed",
+            )
+            self.reports.put(number, report)
+            self.parcels.upsert(number, changes.select(PARCEL, "new", "new.*"), F.isnull("new"))
 
 
 def _differences(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -63,13 +92,15 @@ def _differences(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def merge_new_transactions(
-    spark: SparkSession, source: str, target: str, *, delivery: str
+    spark: SparkSession, source: str, target: str, *, delivery: str, refresh: bool = False
 ) -> DataFrame:
     """Merge a Parquet delivery of transactions into the stored sold parcels, and return them.
 
-    Stores ``parcels``, ``sales`` and ``reports``. Merging a delivery twice changes nothing.
+    Stores ``parcels``, ``listings``, ``sales`` and ``reports``. Merging a delivery twice changes
+    nothing. The roll is read for the first delivery, and again only when ``refresh`` is set.
     """
     transactions = conform(spark.read.parquet(delivery), SCHEMAS[TRANSACTIONS], "The delivery")
     store = SoldParcelStore(spark, target)
-    store.merge(load_table(spark, source, ROLL), transactions)
+    needs_roll = refresh or store.listings.last_number() < 0
+    store.merge(transactions, load_table(spark, source, ROLL) if needs_roll else None)
     return store.parcels.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.operators.clustering.kmeans import fit_kmeans_by_group
+from segmentry.operators.clustering.kmeans import FitSettings, fit_kmeans_by_group
 from segmentry.operators.clustering.model import CLUSTER
 from segmentry.operators.clustering.reports import label_by_group
 from segmentry.operators.encoding import add_bands
@@ -26,7 +26,8 @@ def county_location_clusters(
     Stores the ``centres``, and each listing's county and cluster as ``listing_clusters``.
     """
     listings = add_bands(load_table(spark, source, ROLL), COUNTY_CODE, COUNTIES, "county")
-    models = fit_kmeans_by_group(listings, COORDINATES, k, "county", COUNTIES.labels)
+    settings = FitSettings(row_key=ROW_ID)
+    models = fit_kmeans_by_group(listings, COORDINATES, k, "county", COUNTIES.labels, settings)
     centres = [
         (county, cluster, *centre, size, model.n_rows)
         for county, model in models.items()

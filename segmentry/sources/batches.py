@@ -5,15 +5,12 @@ therefore neither loses nor doubles rows.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from segmentry.functions.columns import quoted
-from segmentry.operators.aggregates import dedup_by_key
-from segmentry.operators.joins import is_small
 from segmentry.sources.files import Folder
 from segmentry.sources.literal import literal_table
 from segmentry.sources.store import current_version, write_table
@@ -57,73 +54,6 @@ class BatchTable:
         """The rows of one batch; none if it is not finished."""
         return self._read([number])
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all finished batches, or of those numbered above ``after``."""
-        return self._read(number for number in self._started() if number > after)
-
-
-class KeyedTable:
-    """A table with one row per key, which is never null, kept current by upserts.
-
-    An upsert stores only the rows it is given, so its cost follows the batch and not the table.
-    The first batch is the first full copy. Reading lays the later upserts over the last full copy,
-    and every ``compact_every`` batches that result becomes the new one.
-
-    Among the rows given for one key, the first in ``precedence`` order wins, then the newest.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        keys: Sequence[str],
-        precedence: Sequence[Column] = (),
-        compact_every: int = 16,
-    ) -> None:
-        self.keys, self.precedence, self.compact_every = keys, precedence, compact_every
-        tagged = StructType(
-            [*schema, StructField("_batch", LongType()), StructField("_removed", BooleanType())]
-        )
-        self._upserts = BatchTable(spark, f"{location}/upserts", tagged)
-        self._copies = BatchTable(spark, f"{location}/copies", tagged)
-
-    def last_number(self, before: int | None = None) -> int:
-        """The number of the last finished upsert, optionally below ``before``; -1 without one."""
-        return max(self._upserts.last_number(before), self._copies.last_number(before))
-
-    def upsert(self, number: int, rows: DataFrame, removed: Column | None = None) -> None:
-        """Insert or replace rows by key, and remove the keys of those where ``removed`` is true.
-
-        Readers see either all of the batch or none of it.
-        """
-        tags = {
-            "_batch": F.lit(number).cast("bigint"),
-            "_removed": F.lit(False) if removed is None else removed,
-        }
-        changes = self._winners(rows.withColumns(tags))
-        if self.last_number(before=number) < 0:
-            self._copies.put(number, changes)
-            return
-        self._upserts.put(number, changes)
-        if number - self._copies.last_number() >= self.compact_every:
-            self._copies.put(number, self._current())
-
     def read(self) -> DataFrame:
-        """The table as of its last finished upsert."""
-        return self._current().drop("_batch", "_removed")
-
-    def _current(self) -> DataFrame:
-        copied = self._copies.last_number()
-        copy, recent = self._copies.batch(copied), self._upserts.read(after=copied)
-        if is_small(copy) or not is_small(recent):
-            return self._winners(copy.unionByName(recent)).where("NOT _removed")
-        # Few keys have changed, so the rest of the copy is spared the shuffle.
-        changed = F.broadcast(recent.select(*quoted(self.keys)))
-        contested = copy.join(changed, list(self.keys), "left_semi").unionByName(recent)
-        untouched = copy.join(changed, list(self.keys), "left_anti")
-        merged = untouched.unionByName(self._winners(contested)).where("NOT _removed")
-        return merged.select(*quoted(copy.columns))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return dedup_by_key(rows, self.keys, [*self.precedence, F.desc("_batch")])
+        """The rows of all finished batches."""
+        return self._read(self._started())

@@ -30,23 +30,17 @@ def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         database = Database.from_settings(spark, source.removeprefix(DATABASE_SOURCE))
         stored = materialize(database.read_table(spark, name, schema.names[0], schema))
     else:
-        stored = spark.read.parquet(_table_path(source, name))
+        stored = spark.read.parquet(f"{source}/{name}.parquet")
     check_schema(stored, schema, f"Table {name}")
     return stored
 
 
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A source table, checked and then read with its declared schema. NaN is left as stored."""
-    stored, schema = open_table(spark, source, name), declared_schema(name)
-    if source.startswith((CATALOG_SOURCE, DATABASE_SOURCE)):
-        return stored.select(*schema.names)
-    return spark.read.schema(schema).parquet(_table_path(source, name))
+    """The declared columns of a source table, which is opened once. NaN is left as stored."""
+    stored, names = open_table(spark, source, name), declared_schema(name).names
+    return stored if stored.columns == names else stored.select(*names)
 
 
 def load_tables(spark: SparkSession, source: str, names: Iterable[str]) -> list[DataFrame]:
     """Several source tables, opened side by side."""
     return run_together(spark, *(partial(load_table, spark, source, name) for name in names))
-
-
-def _table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"

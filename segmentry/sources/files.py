@@ -24,6 +24,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder, by name."""
+        listed = self._fs.listStatus(self._path)
+        return {status.getPath().getName(): status.getLen() for status in listed}
+
     def read_text(self, name: str) -> str:
         """The contents of a small file in this folder."""
         stream = self._fs.open(self._child(name))

@@ -7,8 +7,11 @@ any executor, later scans read only the columns they need, and the planner knows
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.sources.files import Folder
 
@@ -24,6 +27,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Like ``materialize``, but the write also counts the rows that meet a condition."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, F.count(F.when(condition, 1)).alias("n")))
+    return stored, observation.get["n"]
+
+
+def as_scan(df: DataFrame) -> DataFrame:
+    """The table itself if it only picks columns from stored files, and otherwise a stored copy."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return df if plan.nodeName() == "LogicalRelation" else materialize(df)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for one step of a job that must leave no scratch behind."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
     folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"

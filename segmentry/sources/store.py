@@ -9,7 +9,7 @@ written. Nothing is overwritten or deleted; expiring old versions is left to the
 import dataclasses
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Any, TypeVar
 
@@ -41,11 +41,14 @@ def next_version(spark: SparkSession, location: str) -> str:
 
 def current_version(spark: SparkSession, location: str) -> str | None:
     """The path of the location's newest finished version, if it has one."""
+    return next(_finished_versions(spark, location), None)
+
+
+def _finished_versions(spark: SparkSession, location: str) -> Iterator[str]:
     folder = Folder(spark, location)
     for number in reversed(_version_numbers(folder)):
         if folder.contains(f"{_version_name(number)}/{FINISHED_MARKER}"):
-            return f"{location}/{_version_name(number)}"
-    return None
+            yield f"{location}/{_version_name(number)}"
 
 
 def mark_finished(spark: SparkSession, version: str) -> None:
@@ -86,9 +89,18 @@ def save_model(spark: SparkSession, model: Any, location: str) -> None:
 
 def load_model(spark: SparkSession, kind: type[Model], location: str) -> Model:
     """Load the newest finished version of a saved model."""
-    document = json.loads(Folder(spark, _require_version(spark, location)).read_text(_MODEL_FILE))
+    return _read_model(spark, kind, _require_version(spark, location))
+
+
+def saved_models(spark: SparkSession, kind: type[Model], location: str) -> Iterator[Model]:
+    """The finished versions of a saved model, newest first. Each is read only when it is reached."""
+    return (_read_model(spark, kind, version) for version in _finished_versions(spark, location))
+
+
+def _read_model(spark: SparkSession, kind: type[Model], version: str) -> Model:
+    document = json.loads(Folder(spark, version).read_text(_MODEL_FILE))
     if document["kind"] != kind.__name__:
-        raise TypeError(f"{location} holds a {document['kind']}, not a {kind.__name__}")
+        raise TypeError(f"{version} holds a {document['kind']}, not a {kind.__name__}")
     return kind(**document["fields"])
 
 

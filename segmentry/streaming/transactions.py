@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segmentry.operators.encoding import add_bands
 from segmentry.operators.filters import filter_dates, filter_not_null
-from segmentry.operators.joins import join_lookup, join_lookups, skip_other_keys
+from segmentry.operators.joins import join_lookup, join_lookups
 from segmentry.operators.outliers import Fences, fit_fences
 from segmentry.operators.projection import nan_to_null, stack_tables
 from segmentry.plans.errors.inputs import parcel_zips
@@ -24,10 +24,11 @@ from segmentry.presets import (
     ZIP_CODE,
 )
 from segmentry.session import run_together
-from segmentry.sources.batches import BatchTable, KeyedTable
+from segmentry.sources.batches import BatchTable
+from segmentry.sources.buckets import KeyedTable, bucketed_copy
 from segmentry.sources.catalog import load_table, load_tables
 from segmentry.sources.schemas import LAND_USES, ROLL, SCHEMAS, TRANSACTIONS
-from segmentry.sources.scratch import materialize
+from segmentry.sources.scratch import cached
 from segmentry.sources.store import Target
 from segmentry.streaming.runner import AppendedTable, run_queries
 
@@ -68,13 +69,14 @@ def stream_enrich_transactions(
     """Attach county, zip, floor area and land use to each transaction, and judge its use.
 
     Rows with the status ``ok`` are appended to ``enriched`` and the others to ``quarantine``.
-    Returns both. The roll is read once, when the job starts.
+    Returns both. The roll is read and bucketed once, so that only a batch is ever shuffled.
     """
     spark = transactions.sparkSession
     out = Target(spark, target)
     enriched = BatchTable(spark, out.location("enriched"), _ENRICHED_SCHEMA)
     quarantine = BatchTable(spark, out.location("quarantine"), _ENRICHED_SCHEMA)
-    properties = materialize(_property_facts(*load_tables(spark, source, [ROLL, LAND_USES])))
+    facts = _property_facts(*load_tables(spark, source, [ROLL, LAND_USES]))
+    properties = bucketed_copy(facts, [PARCEL])
     status = (
         F.when(F.isnull("is_listed"), "no_property")
         .when(F.isnull(SALE_DATE), "no_date")
@@ -83,16 +85,15 @@ def stream_enrich_transactions(
     )
 
     def route(batch: DataFrame, number: int) -> None:
-        relevant = skip_other_keys(properties, batch.select(PARCEL))
-        judged = join_lookup(batch, relevant, [PARCEL]).withColumn("status", status).persist()
-        try:
+        with (
+            cached(properties.matching(batch)) as relevant,
+            cached(join_lookup(batch, relevant, [PARCEL]).withColumn("status", status)) as judged,
+        ):
             run_together(
                 spark,
                 lambda: enriched.put(number, judged.where("status = 'ok'")),
                 lambda: quarantine.put(number, judged.where("status != 'ok'")),
             )
-        finally:
-            judged.unpersist()
 
     run_queries(out, every, enriched=nan_to_null(transactions).writeStream.foreachBatch(route))
     return enriched.read().union(quarantine.read())
@@ -116,13 +117,13 @@ def stream_zip_mean_error(
     spark = transactions.sparkSession
     out = Target(spark, target)
     totals = BatchTable(spark, out.location("zip_month_errors"), _ZIP_MONTH_SCHEMA)
-    zips = materialize(parcel_zips(load_table(spark, source, ROLL)))
+    zips = bucketed_copy(parcel_zips(load_table(spark, source, ROLL)), [PARCEL])
 
     def add(batch: DataFrame, number: int) -> None:
         per_parcel = batch.groupBy(PARCEL, F.trunc(SALE_DATE, "month").alias("month_start")).agg(
             F.count("*").alias("n_transactions"), F.sum(ERROR).alias("error_sum")
         )
-        placed = per_parcel.join(skip_other_keys(zips, batch.select(PARCEL)), PARCEL)
+        placed = per_parcel.join(zips.matching(batch).hint("shuffle_hash"), PARCEL)
         so_far = totals.batch(totals.last_number(before=number))
         summed = (
             stack_tables(placed, so_far)

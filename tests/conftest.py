@@ -3,8 +3,9 @@
 import hypothesis
 import pytest
 
-from segmentry.operators.joins import BROADCAST_SETTING
+from segmentry.operators.sizes import BROADCAST_SETTING
 from segmentry.sources.literal import literal_table
+from tests.event_log import recorded
 from tests.messy_tables import messy_tables
 from tests.support import sample_source, start_session, write_source
 
@@ -54,6 +55,14 @@ def no_broadcasts(settings):
     settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def scalable_plans(spark):
+    """Fails a test in which any executed plan pairs all rows, gathers a group or runs Python."""
+    with recorded(spark) as activity:
+        yield
+    assert not activity.unscalable_steps | activity.python_steps
+
+
 @pytest.fixture(scope="session")
 def sample():
     """Sample tables with more rows than a k-means coreset holds."""

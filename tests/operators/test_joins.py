@@ -3,15 +3,16 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import SchemaError
 from segmentry.operators.joins import (
-    BROADCAST_SETTING,
     attach_columns,
-    is_small,
+    hot_fingerprints,
     join_aggregated,
     join_lookup,
     join_lookups,
-    skip_other_keys,
 )
-from tests.support import NAN, assert_same_rows, values_of
+from segmentry.operators.sizes import BROADCAST_SETTING, are_small, looks_small
+from segmentry.sources.scratch import materialize
+from tests.event_log import recorded
+from tests.support import NAN, assert_same_rows, plan_of, values_of
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -54,14 +55,37 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, settings):
     lookup = spark.range(48_000).selectExpr("int(id) AS k", "-id AS v")
     joined = join_lookup(rows, lookup, ["k"])
     per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
-    assert not is_small(lookup)
+    assert not looks_small(lookup)
     assert sum(per_task) == joined.where("v = -k").count() == 48_000
     assert max(per_task) < 1.1 * 48_000 / 8
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark):
-    assert is_small(spark.range(1000))
-    assert not is_small(spark.range(10**9))
+    assert are_small([spark.range(10**9), spark.range(1000), spark.range(0)]) == [False, True, True]
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    lookup = materialize(spark.range(20_000).selectExpr("id", "repeat('text ', 400) AS remark"))
+    assert looks_small(lookup) and are_small([lookup, lookup.select("id")]) == [False, True]
+    assert "Broadcast" not in plan_of(join_lookup(spark.range(100), lookup, ["id"]))
+
+
+def test_turning_off_sparks_broadcasts_turns_off_ours(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert are_small([spark.range(3)]) == [False]
+
+
+def test_thousands_of_hot_keys_all_bypass_the_shuffle(spark, settings, monkeypatch):
+    rows = spark.range(400_000).selectExpr("IF(id % 2 = 0, id % 4000, id) AS k")
+    settings({"spark.sql.shuffle.partitions": "20000", BROADCAST_SETTING: "100000"})
+    found = hot_fingerprints(rows, ["k"])
+    assert len(found) == 2_000
+    settings({"spark.sql.shuffle.partitions": "8"})
+    monkeypatch.setattr("segmentry.operators.joins.hot_fingerprints", lambda *_: found)
+    joined = join_lookup(rows, spark.range(20_000).selectExpr("id AS k", "-id AS v"), ["k"])
+    with recorded(spark) as activity:
+        assert joined.agg(F.count_if(F.expr("v = -k"))).first()[0] == 200_000 + 10_000
+    assert activity.n_shuffled < 200_000 + 20_000 + 100
 
 
 def test_clashing_columns_are_refused(table):
@@ -74,9 +98,3 @@ def test_one_row_per_key_joins(table):
     left, right = table("k int, a int", [(1, 10), (2, 20)]), table("k int, b int", [(2, 5), (3, 6)])
     assert_same_rows(join_aggregated(left, right, ["k"]), [(2, 20, 5)])
     assert_same_rows(attach_columns(left, right, ["k"]), [(1, 10, None), (2, 20, 5), (3, None, 6)])
-
-
-def test_other_keys_are_skipped_only_for_a_short_list(spark, settings):
-    settings({BROADCAST_SETTING: "1000"})
-    assert skip_other_keys(spark.range(5000), spark.range(10)).count() == 10
-    assert skip_other_keys(spark.range(5000), spark.range(2000)).count() == 5000

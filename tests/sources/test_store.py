@@ -6,18 +6,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from segmentry.operators.encoding import fit_one_hot
+from segmentry.operators.encoding import OneHot
 from segmentry.operators.imputation import fit_imputer
-from segmentry.operators.joins import BROADCAST_SETTING
 from segmentry.operators.missing import fit_pruning
 from segmentry.operators.outliers import Fences, fit_fences
 from segmentry.operators.scaling import fit_min_max, fit_standard
 from segmentry.presets import STANDING_SEGMENTS
-from segmentry.sources.batches import BatchTable, KeyedTable
+from segmentry.sources.batches import BatchTable
 from segmentry.sources.scratch import materialize, shared_folder
 from segmentry.sources.snapshot import cached_table
 from segmentry.sources.store import Target
-from tests.support import assert_same_rows, plan_of, rows_of, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def failing(df):
@@ -42,7 +41,7 @@ def test_saved_models_transform_like_the_fitted_ones(spark, table, target):
     models = [
         *(fit(df, ["x"]) for fit in (fit_fences, fit_min_max, fit_standard)),
         fit_imputer(df, mean=["x"], mode=["d"]),
-        fit_one_hot(df, "d"),
+        OneHot("d", [date(2017, 1, 1), date(2017, 1, 2)]),
         fit_pruning(df),
     ]
     for model in models:
@@ -101,28 +100,3 @@ def test_a_repeated_batch_replaces_itself_and_a_failed_one_is_unseen(spark, targ
         batches.put(2, failing(spark.range(9)))
     assert_same_rows(batches.read(), [(0,), (1,)])
     assert (batches.last_number(), batches.last_number(before=1)) == (1, 0)
-
-
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_upserts_behave_like_a_dictionary(spark, table, target, compact_every):
-    schema = "k int, v int"
-    stored = KeyedTable(spark, target, table(schema, []).schema, ["k"], compact_every=compact_every)
-    expected = {}
-    for number, rows in enumerate(
-        [{1: 1, 2: 2, 3: 3}, {1: None, 2: 5}, {3: None, 4: 4}, {}, {1: 9}]
-    ):
-        stored.upsert(number, table(schema, list(rows.items())), removed=F.isnull("v"))
-        expected = {k: v for k, v in (expected | rows).items() if v is not None}
-        assert_same_rows(stored.read(), expected.items())
-    assert all("/copies/" in file for file in stored.read().inputFiles()) == (compact_every == 2)
-
-
-def test_a_few_upserts_are_laid_over_a_large_table(spark, table, target, settings):
-    settings({BROADCAST_SETTING: "5000"})
-    rows = spark.range(5000).selectExpr("0 AS v", "id AS k")
-    stored = KeyedTable(spark, target, rows.schema, ["k"])
-    stored.upsert(0, rows)
-    changes = table("v int, k bigint", [(None, 0), (7, 1), (8, 5000)])
-    stored.upsert(1, changes, removed=F.isnull("v"))
-    assert "LeftAnti" in plan_of(stored.read())
-    assert_same_rows(stored.read(), [(7, 1), *((0, k) for k in range(2, 5000)), (8, 5000)])

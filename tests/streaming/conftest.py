@@ -32,3 +32,8 @@ class Inbox:
 @pytest.fixture
 def inbox(spark, tmp_path, target):
     return Inbox(spark, tmp_path / "inbox", target)
+
+
+@pytest.fixture(autouse=True)
+def check_every_plan(scalable_plans):
+    """Applies the plan check to each test."""

@@ -1,12 +1,15 @@
 """Each job is stopped just after storing a batch, so that it sees that batch again on restart."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from segmentry.presets import AREA
-from segmentry.sources.schemas import TRANSACTIONS
+from segmentry.sources.schemas import ROLL, TRANSACTIONS
 from segmentry.streaming import transactions
+from tests.brute_force import read_source
+from tests.event_log import recorded
 from tests.support import NAN, assert_same_rows, write_source
 
 MARCH, JUNE, NEXT_YEAR = date(2017, 3, 9), date(2017, 6, 30), date(2018, 1, 1)
@@ -61,6 +64,24 @@ def test_every_transaction_is_enriched_or_quarantined_once(
     )
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "job", [transactions.stream_enrich_transactions, transactions.stream_zip_mean_error]
+)
+def test_further_batches_shuffle_no_listing_and_leave_no_scratch(spark, inbox, sample, target, job):
+    def cost_of(n_batches):
+        scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+        n_tables = len(list(scratch.glob("*/*")))
+        with recorded(spark) as activity:
+            job(inbox.deliver(TRANSACTIONS, *[sales] * n_batches), sample, target)
+        return activity.n_shuffled, len(list(scratch.glob("*/*"))) - n_tables
+
+    sales = [(parcel, 0.1, JUNE) for parcel in read_source(sample, ROLL).parcelid[:20]]
+    (shuffled_once, stored_once), (shuffled, stored) = cost_of(1), cost_of(3)
+    assert shuffled - shuffled_once < 1_000 < shuffled_once / 10
+    assert stored == stored_once
+
+
 def test_late_rows_count_toward_their_own_month(inbox, source, target):
     first = inbox.deliver(TRANSACTIONS, [(1, 1.0, MARCH)], [(1, 1.0, MARCH), (1, 8.0, NEXT_YEAR)])
     transactions.stream_zip_mean_error(first, source, target)
