@@ -4,15 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import SchemaError, number_of, quote, value_of
-from segmentry.functions.scalars import Bands, constant_array, equals_flag, level_number
+from segmentry.functions.columns import SchemaError, col, number_of, value_of
+from segmentry.functions.scalars import Bands, equals_flag
 from segmentry.operators.filters import filter_not_null
-from segmentry.sources.literal import literal_table
-
-MAX_LEVELS = 10_000
+from segmentry.operators.joins import join_lookup
+from segmentry.operators.ordering import number_rows
 
 
 def add_bands(df: DataFrame, name: str, bands: Bands, output: str) -> DataFrame:
@@ -28,7 +27,7 @@ def binary_flag(df: DataFrame, name: str, level: Any, output: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class OneHot:
-    """Indicators for the levels of a column, the first level being dropped as the baseline.
+    """Indicator columns for the declared levels of a column, the first being the baseline.
 
     The baseline, a missing value and an unlisted value all give zeros throughout.
     """
@@ -46,40 +45,43 @@ class OneHot:
         names = self.names if names is None else names
         if len({name.lower() for name in names}) < len(names):
             raise SchemaError(
-                f"Spark cannot tell the columns {names} apart; give other names or use to_array"
+                f"Spark cannot tell the columns {names} apart; rename them or use one_hot_array"
             )
         value = value_of(df, self.column)
         flags = (equals_flag(value, level).cast("int") for level in self.levels[1:])
         return df.withColumns(dict(zip(names, flags, strict=True)))
 
-    def to_array(self, df: DataFrame) -> DataFrame:
-        """Add the array ``indicators``, and ``hot_column``, the name of the one that is 1."""
-        width, zero, hot = len(self.names), F.lit(0), F.col("_hot")
-        around_one = F.concat(
-            F.array_repeat(zero, hot), F.array(F.lit(1)), F.array_repeat(zero, width - hot - 1)
-        )
-        added = {
-            "indicators": F.coalesce(around_one, F.array_repeat(zero, width)),
-            "hot_column": F.get(constant_array(self.names, "string"), hot),
-        }
-        numbered = df.withColumn("_hot", level_number(df, self.column, self.levels[1:]))
-        return numbered.withColumns(added).drop("_hot")
-
-    def report(self, spark: SparkSession) -> DataFrame:
-        """The indicators' names by their position in the array."""
-        return literal_table(
-            spark, enumerate(self.names), "indicator_no int, indicator_name string"
+
+def indicator_levels(df: DataFrame, name: str) -> DataFrame:
+    """A column's levels but the lowest, each with its ``indicator_no`` and ``indicator_name``.
+
+    They stay in a table, so there may be any number of them.
+    """
+    levels = filter_not_null(df, [name]).select(col(name)).distinct().orderBy(col(name))
+    return (
+        number_rows(levels)
+        .where("sort_position > 1")
+        .select(
+            col(name),
+            F.expr("int(sort_position - 2) AS indicator_no"),
+            F.concat(F.lit(f"{name}_"), col(name).cast("string")).alias("indicator_name"),
         )
+    )
 
 
-def fit_one_hot(df: DataFrame, name: str, max_levels: int = MAX_LEVELS) -> OneHot:
-    """Find a column's levels, in ascending order.
+def one_hot_array(df: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add the array ``indicators``, and ``hot_column``, the name of the one that is 1.
 
-    Every row gets one indicator per level, so a column with more than ``max_levels`` of them, such
-    as an id, is refused rather than cut short.
+    ``levels`` comes from ``indicator_levels``. Any other value, or none, gives zeros throughout.
     """
-    distinct = filter_not_null(df, [name]).select(quote(name)).distinct()
-    levels = [row[0] for row in distinct.orderBy(quote(name)).take(max_levels + 1)]
-    if len(levels) > max_levels:
-        raise ValueError(f"Column {name!r} has more than {max_levels} levels to encode")
-    return OneHot(name, levels)
+    width, zero, hot = levels.count(), F.lit(0), F.col("_place")
+    around_one = F.concat(
+        F.array_repeat(zero, hot), F.array(F.lit(1)), F.array_repeat(zero, width - hot - 1)
+    )
+    added = {
+        "indicators": F.coalesce(around_one, F.array_repeat(zero, width)),
+        "hot_column": F.col("_name"),
+    }
+    name = levels.columns[0]
+    numbered = join_lookup(df, levels.toDF(name, "_place", "_name"), [name])
+    return numbered.withColumns(added).drop("_place", "_name")

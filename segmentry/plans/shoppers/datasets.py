@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import missing_count
-from segmentry.operators.encoding import binary_flag, fit_one_hot
+from segmentry.operators.encoding import binary_flag, indicator_levels, one_hot_array
 from segmentry.operators.imputation import fit_imputer
 from segmentry.operators.scaling import fit_min_max, fit_standard
 from segmentry.operators.splitting import SPLIT, TRAIN, separate, split_three_way, stratified_split
@@ -18,7 +18,8 @@ from segmentry.sources.schemas import SHOPPERS
 from segmentry.sources.store import Target
 
 
-def _load_split_shoppers(spark: SparkSession, source: str) -> DataFrame:
+def load_split_shoppers(spark: SparkSession, source: str) -> DataFrame:
+    """The shoppers with the ``split`` that all studies of them share."""
     return split_three_way(load_table(spark, source, SHOPPERS), [CUSTOMER])
 
 
@@ -29,7 +30,7 @@ def shopper_exploration_data(
 
     Stores ``train`` and ``split_shapes``, and returns which shoppers are ``in_train``.
     """
-    labelled = _load_split_shoppers(spark, source)
+    labelled = load_split_shoppers(spark, source)
     write_train_only(Target(spark, target), labelled)
     return labelled.withColumn("in_train", F.col(SPLIT) == TRAIN).drop(SPLIT)
 
@@ -41,7 +42,7 @@ def shopper_modeling_data(
 
     Stores ``splits``, ``split_shapes`` and, when scaling, the model ``scaler``.
     """
-    labelled = binary_flag(_load_split_shoppers(spark, source), GENDER, FEMALE, "is_female")
+    labelled = binary_flag(load_split_shoppers(spark, source), GENDER, FEMALE, "is_female")
     out = Target(spark, target)
     if scale:
         scaler = fit_min_max(separate(labelled).train, SHOPPER_MEASURES)
@@ -57,7 +58,7 @@ def impute_shoppers_from_train(
 
     Stores ``splits``, ``split_shapes``, the report ``fills`` and the model ``imputer``.
     """
-    labelled = _load_split_shoppers(spark, source)
+    labelled = load_split_shoppers(spark, source)
     imputer = fit_imputer(separate(labelled).train, median=SHOPPER_MEASURES, mode=[GENDER])
     n_gaps = missing_count(labelled, imputer.fills).alias("n_gaps")
     filled = imputer.transform(labelled.select(CUSTOMER, SPLIT, GENDER, *SHOPPER_MEASURES, n_gaps))
@@ -87,15 +88,12 @@ def one_hot_shoppers(spark: SparkSession, source: str, target: str | None = None
     """One-hot encode gender, finding its levels in the data and dropping the first.
 
     The indicators form one array, because levels that differ only in case cannot be separate
-    columns. Stores ``encoded_shoppers``, the ``indicator_names`` and the model ``encoder``.
+    columns. Stores ``encoded_shoppers`` and the ``indicator_names``, which can encode other rows.
     """
     shoppers = load_table(spark, source, SHOPPERS).select(CUSTOMER, GENDER)
-    encoder = fit_one_hot(shoppers, GENDER)
     out = Target(spark, target)
-    out.save("encoder", encoder)
-    return out.write_all(
-        encoded_shoppers=encoder.to_array(shoppers), indicator_names=encoder.report(spark)
-    )["encoded_shoppers"]
+    levels = out.write("indicator_names", indicator_levels(shoppers, GENDER))
+    return out.write("encoded_shoppers", one_hot_array(shoppers, levels))
 
 
 def standard_scale_shoppers(

@@ -1,7 +1,13 @@
 import pytest
 
 from segmentry.functions.columns import SchemaError
-from segmentry.operators.encoding import OneHot, add_bands, binary_flag, fit_one_hot
+from segmentry.operators.encoding import (
+    OneHot,
+    add_bands,
+    binary_flag,
+    indicator_levels,
+    one_hot_array,
+)
 from segmentry.operators.scaling import fit_min_max, fit_standard
 from segmentry.presets import COUNTIES
 from tests.support import NAN, rows_of, values_of
@@ -16,8 +22,7 @@ def test_the_first_declared_level_is_the_baseline(table):
 
 def test_found_levels_are_ordered_by_code_point(table):
     df = table("g string", ["b", "", None, "B", "b "])
-    encoder = fit_one_hot(df, "g")
-    assert rows_of(encoder.to_array(df)) == [
+    assert rows_of(one_hot_array(df, indicator_levels(df, "g"))) == [
         ("b", [0, 1, 0], "g_b"),
         ("", [0, 0, 0], None),
         (None, [0, 0, 0], None),
@@ -25,19 +30,26 @@ def test_found_levels_are_ordered_by_code_point(table):
         ("b ", [0, 0, 1], "g_b "),
     ]
     with pytest.raises(SchemaError, match="cannot tell"):
-        encoder.transform(df)
+        OneHot("g", ["", "B", "b"]).transform(df)
 
 
 @pytest.mark.parametrize("values", [["a", None], [None]])
 def test_fewer_than_two_levels_give_no_indicators(table, values):
     df = table("g string", values)
-    assert rows_of(fit_one_hot(df, "g").to_array(df)) == [(value, [], None) for value in values]
-
-
-def test_too_many_levels_are_refused_and_not_cut(spark):
-    assert fit_one_hot(spark.range(3), "id", max_levels=3).levels == [0, 1, 2]
-    with pytest.raises(ValueError, match="more than 3 levels"):
-        fit_one_hot(spark.range(4), "id", max_levels=3)
+    encoded = one_hot_array(df, indicator_levels(df, "g"))
+    assert rows_of(encoded) == [(value, [], None) for value in values]
+
+
+def test_there_may_be_any_number_of_levels(spark):
+    df = spark.range(10_050).selectExpr("int(id)", "format_string('%05d', id) AS g")
+    levels = indicator_levels(df, "g")
+    names = [(f"{i:05d}", i - 1, f"g_{i:05d}") for i in range(1, 10_050)]
+    assert rows_of(levels.orderBy("g")) == names
+    encoded = one_hot_array(df, levels).selectExpr(
+        "id", "size(indicators)", "array_position(indicators, 1)", "hot_column"
+    )
+    expected = [(i, 10_049, i, f"g_{i:05d}" if i else None) for i in range(10_050)]
+    assert rows_of(encoded) == expected
 
 
 def test_a_flag_needs_the_exact_level(table):
