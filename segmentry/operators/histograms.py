@@ -16,6 +16,9 @@ from segmentry.operators.quantiles import quantiles
 from segmentry.session import run_together
 from segmentry.sources.literal import positions
 
+# Bins are numbered with 32-bit integers.
+MAX_BINS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -25,6 +28,13 @@ class Bins:
     high: float
     count: int
 
+    def __post_init__(self) -> None:
+        if self.count > MAX_BINS:
+            raise ValueError(
+                f"{self.count:,} bins from {self.low} to {self.high} are too many to number; "
+                "remove the extreme values or give a bin count"
+            )
+
     @classmethod
     def spanning(cls, low: float, high: float, count: int) -> "Bins":
         """Bins between two extremes, which move half a unit apart if they are equal."""

@@ -14,7 +14,6 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from segmentry.functions.columns import col, double_sql, number_sql, quote, quoted, value_of
 from segmentry.functions.scalars import constant_array
-from segmentry.operators.aggregates import value_counts
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.quantiles import QUARTILES, Quantiles
 from segmentry.operators.shards import frequent_values, shard
@@ -117,9 +116,12 @@ def approx_top_values(
     values = filter_not_null(df, [name])
     n_tracked = max(2 * n, math.ceil(4 / count_error))
     n_values, top = frequent_values(values, col(name), n, n_tracked)
-    if len(top) < n and sum(count for _, count in top) < n_values:
-        # The sketch forgets rare values; when they are needed to fill the list, count exactly.
-        top = value_counts(values, name).take(n)
+    # A value that the sketch forgot is rarer than the allowed error, so any may fill up the list.
+    while len(top) < n and sum(count for _, count in top) < n_values:
+        unlisted = values.select(col(name)).where(~col(name).isin([value for value, _ in top]))
+        if not (found := dict.fromkeys(value for (value,) in unlisted.take(n - len(top)))):
+            break
+        top += [(value, 1) for value in found]
     schema = StructType(
         [
             StructField("sort_position", IntegerType()),

@@ -108,3 +108,9 @@ def test_a_value_on_a_quartile_belongs_to_the_band_below(table):
     banded = add_quartile_bands(table("g int, x int", rows), "x", ["g"], "SMLX", "band")
     bands = [*"SSMLX", None, "S", "S", None]
     assert_same_rows(banded, [(*row, band) for row, band in zip(rows, bands)])
+
+
+def test_more_automatic_bins_than_can_be_numbered_are_an_error(spark):
+    incomes = spark.range(3_000).selectExpr("IF(id = 0, 2000000000, 50 + id % 3) AS income")
+    with pytest.raises(ValueError, match="too many to number"):
+        faceted_histogram(incomes, ["income"])
