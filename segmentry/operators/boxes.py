@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import number_of, number_sql, quoted
+from segmentry.functions.columns import number_of, number_sql, quote, quoted, value_sql
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import join_lookup
 from segmentry.operators.quantiles import QUARTILES, group_quantiles
+from segmentry.sources.scratch import materialize
 
 WHISKER_REACH = 1.5
 
@@ -33,6 +34,19 @@ def box_stats(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     )
 
 
+def box_stats_by_each(df: DataFrame, name: str, factors: Sequence[str]) -> list[DataFrame]:
+    """``box_stats`` by each of several columns in turn, all found in the same passes."""
+    levels = ", ".join(f"string({value_sql(df, factor)})" for factor in factors)
+    stacked = df.selectExpr(f"posexplode(array({levels})) AS (_factor, _level)", quote(name))
+    boxes = materialize(box_stats(stacked, name, ["_factor", "_level"]))
+    return [
+        boxes.where(F.col("_factor") == number).select(
+            F.col("_level").cast(df.schema[factor].dataType).alias(factor), *boxes.columns[2:]
+        )
+        for number, factor in enumerate(factors)
+    ]
+
+
 def add_quartile_bands(
     df: DataFrame, name: str, by: Sequence[str], labels: Sequence[str], output: str
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from segmentry.operators.joins import join_lookup
 from segmentry.sources.literal import literal_table
-from segmentry.sources.scratch import materialize
+from segmentry.sources.scratch import materialize_counting
 
 # Given the size of a group, the zero-based ranks wanted from it.
 Ranks = Callable[[Column], Sequence[Column]]
@@ -67,16 +67,21 @@ def group_order_statistics(values: DataFrame, groups: Sequence[str], ranks: Rank
     There may be any number of groups, so the brackets stay in a table between passes. A rank
     outside the group gives null.
     """
-    brackets = materialize(_first_brackets(values, groups, ranks, _GROUP_BITS))
-    while not (unsettled := brackets.where("low < high")).isEmpty():
+    brackets, n_unsettled = _store(_first_brackets(values, groups, ranks, _GROUP_BITS))
+    while n_unsettled:
+        unsettled = brackets.where("low < high")
         spans = unsettled.select(*groups, "low", "high").distinct()
         narrowed = _narrow(values, groups, unsettled, spans, _GROUP_BITS)
-        brackets = materialize(brackets.where("low = high").unionByName(narrowed))
+        brackets, n_unsettled = _store(brackets.where("low = high").unionByName(narrowed))
     n_slots = len(ranks(F.col("n")))
     found = [F.expr(f"max(IF(slot = {i}, low, NULL)) AS found_{i}") for i in range(n_slots)]
     return brackets.groupBy(*groups, "n").agg(*found)
 
 
+def _store(brackets: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_counting(brackets, F.expr("low < high"))
+
+
 def _first_brackets(values: DataFrame, groups: Sequence[str], ranks: Ranks, bits: int) -> DataFrame:
     cells = _count_cells(values, groups, _first_cell("value", bits))
     sized = cells.withColumn("n", F.sum("size").over(Window.partitionBy(*groups)))

@@ -85,11 +85,15 @@ def _label(draw: Column, last_test: Column, last_validate: Column) -> Column:
 
 
 def split_three_way(
-    df: DataFrame, keys: Sequence[str], rule: SplitRule = DEFAULT_RULE
+    df: DataFrame, keys: Sequence[str], rule: SplitRule = DEFAULT_RULE, *, store_draws: bool = False
 ) -> DataFrame:
-    """Add ``split``, with exact sizes. ``keys`` must be unique; see ``split_keyless`` otherwise."""
+    """Add ``split``, with exact sizes. ``keys`` must be unique; see ``split_keyless`` otherwise.
+
+    Finding the cuts takes a few passes. ``store_draws`` spares them a table that is costly to read.
+    """
     draw = rule.draw(df, keys)
     draws = df.select(F.posexplode(F.array(draw)).alias("column_no", "value"))
+    draws = materialize(draws) if store_draws else draws
     _, cuts = column_order_statistics(draws, rule.cut_ranks).get(0, (0, {}))
     return df.withColumn(SPLIT, _label(draw, F.lit(cuts.get(0)), F.lit(cuts.get(1))))
 

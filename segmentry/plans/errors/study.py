@@ -1,12 +1,12 @@
 """The error study from the source tables to its findings, drawn from the train rows alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double
 from segmentry.functions.scalars import truncate_to_integer
-from segmentry.operators.aggregates import global_mean, group_mean, value_counts
-from segmentry.operators.boxes import box_stats
+from segmentry.operators.aggregates import global_mean, group_mean, row_value_counts
+from segmentry.operators.boxes import box_stats_by_each
 from segmentry.operators.joins import join_lookup
 from segmentry.operators.significance import pearson_test
 from segmentry.operators.splitting import SPLIT, separate, split_three_way
@@ -29,18 +29,24 @@ def explore_properties(spark: SparkSession, source: str, target: str | None = No
     """
     out = Target(spark, target)
     parcels = _complete_parcels(prepare(load_acquired(spark, source)))
-    labelled = write_splits(out, split_three_way(parcels, [PARCEL]))
+    labelled = write_splits(out, split_three_way(parcels, [PARCEL], store_draws=True))
     train = separate(labelled).train
-    train_mean = double(global_mean(train, ERROR))
-    by_zip = group_mean(train, [ZIP_CODE], [ERROR]).withColumn("overall_mean", train_mean)
 
-    zip_means, correlation, *_ = run_together(
+    def write_means() -> tuple[Column, DataFrame]:
+        overall = double(global_mean(train, ERROR))
+        by_zip = group_mean(train, [ZIP_CODE], [ERROR]).withColumn("overall_mean", overall)
+        return overall, out.write("zip_means", by_zip)
+
+    def write_boxes() -> None:
+        by_county, by_zip = box_stats_by_each(train, ERROR, [COUNTY, ZIP_CODE])
+        out.write_all(county_boxes=by_county, zip_boxes=by_zip)
+
+    (train_mean, zip_means), correlation, *_ = run_together(
         spark,
-        lambda: out.write("zip_means", by_zip),
+        write_means,
         lambda: out.write("area_correlation", pearson_test(train, AREA, ERROR)).first(),
-        lambda: out.write("fips_counts", value_counts(train, COUNTY_CODE)),
-        lambda: out.write("county_boxes", box_stats(train, ERROR, [COUNTY])),
-        lambda: out.write("zip_boxes", box_stats(train, ERROR, [ZIP_CODE])),
+        lambda: out.write("fips_counts", row_value_counts(train, [COUNTY_CODE])),
+        write_boxes,
     )
     studied = labelled.select(*_STUDIED, SPLIT, train_mean.alias("train_mean"))
     own_zip = zip_means.select(ZIP_CODE, F.col(f"mean_{ERROR}").alias("zip_train_mean"))

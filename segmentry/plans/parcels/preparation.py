@@ -35,7 +35,7 @@ from segmentry.session import run_together
 from segmentry.sources.catalog import open_table
 from segmentry.sources.literal import literal_table
 from segmentry.sources.schemas import ROLL
-from segmentry.sources.scratch import materialize
+from segmentry.sources.scratch import as_scan, materialize
 from segmentry.sources.store import Target
 
 COUNTY = "county_code_bin"
@@ -89,7 +89,7 @@ def prepare(
     require_columns(acquired, remove)
     check_proportions(column_proportion, row_proportion)
     carried = [name for name in remove if name in _REPORTED]
-    parcels = materialize(acquired.drop(*(name for name in remove if name not in carried)))
+    parcels = as_scan(acquired.drop(*(name for name in remove if name not in carried)))
     pruning = fit_pruning(parcels, column_proportion, row_proportion, exempt=carried)
     _require_band_sources(pruning)
     return Prepared(derive_columns(pruning.keep_rows(parcels)), pruning)

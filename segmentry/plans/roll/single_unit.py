@@ -36,6 +36,7 @@ from segmentry.session import run_together
 from segmentry.sources.catalog import load_table, load_tables
 from segmentry.sources.literal import literal_table
 from segmentry.sources.schemas import LAND_USES, ROLL
+from segmentry.sources.scratch import materialize
 from segmentry.sources.store import Target
 
 Z_SCORE_NAMES = {AREA: "area_z", LOT: "lot_z", VALUE: "value_z"}
@@ -88,7 +89,7 @@ def single_unit_feature_table(
     """
     features = list(Z_SCORE_NAMES)
     roll = load_table(spark, source, ROLL)
-    homes = nan_to_null(filter_single_unit(roll), [ROW_ID, PARCEL, *features])
+    homes = materialize(nan_to_null(filter_single_unit(roll), [ROW_ID, PARCEL, *features]))
     fences = fit_fences(homes, features)
     usual = homes.where(fences.is_within(homes))
     imputer = fit_imputer(usual, median=features)
