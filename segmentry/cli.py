@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.columns import SchemaError
-from segmentry.plans import inventory
+from segmentry.plans import inventory, panels
 from segmentry.plans.errors import comparisons, correlations, distributions, study
 from segmentry.plans.flowers import clusters as flower_clusters
 from segmentry.plans.flowers import measurements
@@ -21,6 +21,7 @@ from segmentry.plans.roll import profiling as roll_profiling
 from segmentry.plans.shoppers import datasets as shopper_datasets
 from segmentry.plans.shoppers import loading, saved_segments, segments
 from segmentry.plans.shoppers import profiling as shopper_profiling
+from segmentry.plans.shoppers import study as shopper_study
 from segmentry.session import build_session
 from segmentry.sources import database
 from segmentry.sources.schemas import ROLL, SHOPPERS, TRANSACTIONS
@@ -57,6 +58,7 @@ JOBS: tuple[Job, ...] = (
     acquisition.acquire_properties,
     acquisition.property_snapshot,
     acquisition.summarize_properties,
+    acquisition.acquired_counts_and_gaps,
     transactions.latest_transaction_per_parcel,
     transactions.attach_transactions_to_parcels,
     transactions.split_transactions,
@@ -73,6 +75,8 @@ JOBS: tuple[Job, ...] = (
     comparisons.error_by_county_and_lot_size,
     comparisons.zip_mean_error,
     comparisons.error_anova,
+    comparisons.county_pair_tests,
+    comparisons.size_band_error_tests,
     comparisons.zip_error_ttests,
     comparisons.zip_error_outliers,
     comparisons.property_cluster_error_tests,
@@ -107,11 +111,14 @@ JOBS: tuple[Job, ...] = (
     segments.segment_scaling_effect,
     segments.standardized_segment_profiles,
     segments.shopper_segment_grid,
+    segments.scaled_segment_grid,
     segments.shopper_elbow,
     segments.shopper_k_sweep,
     segments.choose_cluster_count,
     saved_segments.assign_to_saved_centres,
     saved_segments.refine_saved_centres,
+    saved_segments.segment_silhouettes,
+    shopper_study.train_and_score_segments,
     measurements.import_flowers_csv,
     measurements.flower_column_info,
     measurements.describe_flowers,
@@ -121,6 +128,7 @@ JOBS: tuple[Job, ...] = (
     flower_clusters.flower_cluster_overlay,
     flower_clusters.flower_cluster_species_crosstab,
     flower_clusters.flower_cluster_grid,
+    panels.k_sweep_panels,
     transaction_streams.stream_latest_transactions,
     transaction_streams.stream_enrich_transactions,
     transaction_streams.stream_zip_mean_error,
@@ -141,7 +149,7 @@ _OPTION_HELP = {
     "remove": "columns to remove first",
     "column_proportion": "share of rows in which a column must have a value",
     "row_proportion": "share of the kept columns in which a row must have a value",
-    "refresh": "fetch again even if a snapshot exists",
+    "refresh": "read the source again even if a stored copy exists",
     "features": "columns to use as features",
     "scale": "add min-max scaled columns",
     "stratify_by": "column whose values are the strata",

@@ -5,15 +5,16 @@ from itertools import product
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import col, number_of, quote, quoted
+from segmentry.functions.columns import col, double, number_of, quote, quoted
 from segmentry.functions.scalars import constant_array, level_number, uniform
 from segmentry.operators.aggregates import count_with_zeros, group_mean
 from segmentry.operators.clustering.assignment import ASSIGNED, assign
 from segmentry.operators.clustering.model import CLUSTER, Segmentation
 from segmentry.operators.filters import filter_not_null
+from segmentry.operators.scaling import MinMaxScaler
 from segmentry.sources.literal import literal_table
 
 
@@ -47,6 +48,75 @@ def label_sweep(
     return assigned.select(*quoted(keys), k.alias("k"), col("_cluster").alias(CLUSTER))
 
 
+def sweep_grid(
+    points: DataFrame, models: Mapping[int, Segmentation], axes: MinMaxScaler, bin_count: int = 50
+) -> DataFrame:
+    """For each ``k``, the ``n_rows`` of each cluster in each occupied cell of a scatter grid.
+
+    ``points`` must have all features. ``axes`` holds the extremes of the x and the y column; if the
+    two of an axis are equal, its values fall in the middle.
+    """
+
+    def bin_of(name: str) -> Column:
+        low, high = double(axes.lows[name]), double(axes.highs[name])
+        position = F.try_divide((number_of(points, name) - low) * bin_count, high - low)
+        position = F.coalesce(position, F.lit(bin_count // 2))
+        return F.least(position, F.lit(bin_count - 1)).cast("int")
+
+    def of_model(values: list, data_type: str) -> Column:
+        return constant_array(values, data_type)[F.col("_candidate")]
+
+    bins = (bin_of(name).alias(f"{axis}_bin") for axis, name in zip("xy", axes.lows, strict=True))
+    assigned = assign(points, _shared_features(models), [m.candidate() for m in models.values()])
+    cells = assigned.groupBy("_candidate", col("_cluster").alias(CLUSTER), *bins)
+    centres = of_model([model.centres for model in models.values()], "array<array<double>>")
+    return cells.agg(F.count("*").alias("n_rows")).select(
+        of_model(list(models), "int").alias("k"),
+        *(CLUSTER, "x_bin", "y_bin", "n_rows"),
+        of_model([model.n_rows for model in models.values()], "bigint").alias("n_total"),
+        F.get(centres, CLUSTER).alias("centre"),
+    )
+
+
+def silhouettes(df: DataFrame, model: Segmentation) -> DataFrame:
+    """Add ``cluster``, each row's ``silhouette``, and its means by cluster and overall.
+
+    Distances are squared, so the mean distance to a cluster's rows is the distance to their mean
+    plus their variance, and no pairs of rows are needed. A row alone in its cluster scores 0. The
+    scores are null for a row that lacks a feature, and for all if fewer than two clusters have rows.
+    """
+    labelled, cluster = model.transform(df), F.col(CLUSTER)
+    point = [number_of(df, name) for name in model.features]
+    shapes = (
+        labelled.where(cluster.isNotNull())
+        .groupBy(CLUSTER)
+        .agg(F.count("*"), F.array(*map(F.avg, point)), sum(map(F.var_pop, point)))
+        .collect()
+    )
+    score = double(None)
+    if len(shapes) > 1:
+        distances = {
+            number: sum((x - centre) ** 2 for x, centre in zip(point, mean)) + variance
+            for number, _, mean, variance in shapes
+        }
+        size = F.coalesce(*(F.when(cluster == number, size) for number, size, *_ in shapes))
+        to_own = F.coalesce(*(F.when(cluster == number, d) for number, d in distances.items()))
+        to_peers = F.try_divide(to_own * size, size - 1)
+        to_next = F.least(*(F.when(cluster != number, d) for number, d in distances.items()))
+        contrast = F.try_divide(to_next - to_peers, F.greatest(to_peers, to_next))
+        score = F.when(size == 1, 0.0).otherwise(contrast)
+
+    scored = labelled.withColumn("silhouette", score)
+    means = dict(scored.where(cluster.isNotNull()).rollup(CLUSTER).avg("silhouette").collect())
+    by_cluster = constant_array([means.get(number) for number in range(model.k)], "double")
+    return scored.withColumns(
+        {
+            "cluster_silhouette": F.get(by_cluster, cluster),
+            "overall_silhouette": F.when(cluster.isNotNull(), double(means.get(None))),
+        }
+    )
+
+
 def label_by_group(df: DataFrame, group: str, models: Mapping[Any, Segmentation]) -> DataFrame:
     """Add ``cluster`` from the model of each row's own group; null for a group without one."""
     if not models:

@@ -8,10 +8,12 @@ in ``gap_patterns``.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from segmentry.functions.columns import (
+    double,
     missing_count,
     numeric_columns,
     other_columns,
@@ -20,12 +22,13 @@ from segmentry.functions.columns import (
     value_of,
     value_sql,
 )
-from segmentry.functions.scalars import constant_array
-from segmentry.operators.aggregates import frequencies
+from segmentry.functions.scalars import constant_array, truncate_to_integer
+from segmentry.operators.aggregates import count_with_zeros, frequencies
 from segmentry.operators.projection import stack_numbers, stack_tables
 from segmentry.operators.quantiles import QUARTILES, quantiles
 from segmentry.session import run_together
 from segmentry.sources.literal import literal_table, positions
+from segmentry.sources.scratch import materialize
 
 _NUMERIC_STATISTICS = (
     "mean double, std double, min_value double, q1 double, q2 double, q3 double, max_value double"
@@ -159,6 +162,42 @@ def missing_by_row(df: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def counts_and_gaps(df: DataFrame, counted: Sequence[str]) -> DataFrame:
+    """Three reports from one pass, as rows of ``report, column_name, value, n_rows, share``.
+
+    ``value_counts`` has each value of the ``counted`` columns as text, numbers without their
+    fractions. ``missing_by_column`` has every column, and ``missing_by_row`` each number of gaps
+    that a row has. ``*`` stands where a report has no column or no value.
+    """
+    gap_marks = {name: F.when(F.isnull(value_of(df, name)), "*") for name in df.columns}
+    series = [
+        *(("missing_by_column", name, mark) for name, mark in gap_marks.items()),
+        *(("value_counts", name, _code_text(df, name)) for name in counted),
+        ("missing_by_row", "*", missing_count(df, df.columns).cast("string")),
+    ]
+    reports, names, values = zip(*series)
+    cells = df.select(F.posexplode(F.array(*values)).alias("series_no", "value"))
+    no_gaps = positions(df.sparkSession, len(gap_marks), "series_no").withColumn("value", F.lit("*"))
+    counts = materialize(count_with_zeros(cells.where("value IS NOT NULL"), no_gaps))
+    n_rows = counts.where(F.col("series_no") == len(series) - 1).agg(F.sum("n_rows")).first()[0]
+    return counts.select(
+        F.get(constant_array(reports, "string"), "series_no").alias("report"),
+        F.get(constant_array(names, "string"), "series_no").alias("column_name"),
+        "value",
+        "n_rows",
+        (F.col("n_rows") / double(n_rows)).alias("share"),
+    )
+
+
+def _code_text(df: DataFrame, name: str) -> Column:
+    """A value as text. A fraction is cut toward zero and written without an exponent."""
+    value = value_of(df, name)
+    if not isinstance(df.schema[name].dataType, FractionalType):
+        return value.cast("string")
+    beyond_64_bits = F.when(value.isNotNull(), F.format_string("%.0f", value.cast("double")))
+    return F.coalesce(truncate_to_integer(value).cast("string"), beyond_64_bits)
+
+
 def describe_numeric(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
     described = _numeric_statistics(df, numeric_columns(df) if names is None else names)

@@ -5,15 +5,18 @@ expressions over those. What cannot be computed, for too few rows or no variatio
 """
 
 from collections.abc import Sequence
+from itertools import combinations
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.columns import double, number_sql, quote, quoted, value_sql
-from segmentry.functions.scalars import constant_array
+from segmentry.functions.scalars import constant_array, level_number
 from segmentry.functions.tails import f_upper_tail, t_two_sided_tail
+from segmentry.operators.filters import filter_in_list
 from segmentry.operators.projection import stack_tables
-from segmentry.sources.literal import positions
+from segmentry.sources.literal import literal_table, positions
 from segmentry.sources.scratch import materialize
 
 ALPHA = 0.05
@@ -112,17 +115,51 @@ def group_vs_overall_ttest(df: DataFrame, name: str, group: str, alpha: float =
     """
     groups = means_against_overall(df, name, [group])
     t_stat = F.expr("try_divide(mean - overall_mean, std / sqrt(n_values))")
-    verdict = (
-        F.when(F.isnull("p_value"), "untested")
-        .when(F.col("p_value") >= alpha, "same")
-        .when(F.col("t_stat") > 0, "higher")
-        .otherwise("lower")
-    )
     return (
         groups.where(f"{quote(group)} IS NOT NULL AND n_values > 0")
         .select(quote(group), "n_values", "mean", "overall_mean", t_stat.alias("t_stat"))
         .withColumn("p_value", t_two_sided_tail("t_stat", "n_values - 1"))
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", _direction("p_value", alpha))
+    )
+
+
+def welch_pair_tests(
+    df: DataFrame, name: str, group: str, levels: Sequence[Any], alpha: float = ALPHA
+) -> DataFrame:
+    """Test each pair of a group's declared levels for a difference in means, by Welch's t-test.
+
+    ``p_adjusted`` has Bonferroni's correction. ``verdict`` says how the first level compares: higher,
+    lower, same or, if a level has under two values or neither varies, untested.
+    """
+    present = group_moments(filter_in_list(df, group, levels), name, [group]).collect()
+    found = {row[group]: (row.n_values, row.mean, row.std) for row in present}
+    sides = [(level, *found.get(level, (0, None, None))) for level in levels]
+    side = f"struct<level: {dict(df.dtypes)[group]}, n: bigint, mean: double, std: double>"
+    pairs = list(combinations(sides, 2))
+    a, b = (f"try_divide({end}.std * {end}.std, {end}.n)" for end in "ab")
+    unevenness = f"try_divide({a} * {a}, a.n - 1) + try_divide({b} * {b}, b.n - 1)"
+    adjusted = len(pairs) * F.col("p_value")
+    return (
+        literal_table(df.sparkSession, pairs, f"a {side}, b {side}")
+        .selectExpr(
+            *(f"{end}.level AS {quote(f'{group}_{end}')}" for end in "ab"),
+            *(f"{end}.n AS n_{end}" for end in "ab"),
+            "a.mean - b.mean AS mean_difference",
+            f"try_divide(a.mean - b.mean, sqrt({a} + {b})) AS t_stat",
+            f"try_divide(pow({a} + {b}, 2), {unevenness}) AS degrees_of_freedom",
+        )
+        .withColumn("p_value", t_two_sided_tail("t_stat", "degrees_of_freedom"))
+        .withColumn("p_adjusted", F.when(adjusted > 1, 1.0).otherwise(adjusted))
+        .withColumn("verdict", _direction("p_adjusted", alpha))
+    )
+
+
+def _direction(p_value: str, alpha: float) -> Column:
+    return (
+        F.when(F.isnull(p_value), "untested")
+        .when(F.col(p_value) >= alpha, "same")
+        .when(F.col("t_stat") > 0, "higher")
+        .otherwise("lower")
     )
 
 
@@ -133,13 +170,40 @@ def one_way_anova(
 
     All factors share one pass. Each uses the rows that have both a group and a value.
     """
-    groups = materialize(_moments_per_factor(df, name, factors))
-    grand_means = dict(groups.groupBy("factor_no").agg(F.expr(_POOLED_MEAN)).collect())
-    grand_mean = constant_array([grand_means.get(i) for i in range(len(factors))], "double")
-    gaps = groups.withColumn("gap", F.col("mean") - F.get(grand_mean, "factor_no"))
+    return _anova_per_stratum(df, name, factors, F.lit(0), 1, alpha).drop("stratum_no")
+
+
+def one_way_anova_within(
+    df: DataFrame,
+    name: str,
+    factors: Sequence[str],
+    stratum: str,
+    levels: Sequence[Any],
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """``one_way_anova`` within each declared level of the column ``stratum``, in the same pass."""
+    number = level_number(df, stratum, levels)
+    tested = _anova_per_stratum(df, name, factors, number, len(levels), alpha)
+    level = F.get(constant_array(levels, dict(df.dtypes)[stratum]), "stratum_no")
+    return tested.select(level.alias(stratum), "*").drop("stratum_no")
+
+
+def _anova_per_stratum(
+    df: DataFrame,
+    name: str,
+    factors: Sequence[str],
+    stratum_no: Column,
+    n_strata: int,
+    alpha: float,
+) -> DataFrame:
+    n_tests = n_strata * len(factors)
+    groups = materialize(_moments_per_test(df, name, factors, stratum_no))
+    grand_means = dict(groups.groupBy("test_no").agg(F.expr(_POOLED_MEAN)).collect())
+    grand_mean = constant_array([grand_means.get(i) for i in range(n_tests)], "double")
+    gaps = groups.withColumn("gap", F.col("mean") - F.get(grand_mean, "test_no"))
     squares = (
-        stack_tables(gaps, positions(df.sparkSession, len(factors), "factor_no"))
-        .groupBy("factor_no")
+        stack_tables(gaps, positions(df.sparkSession, n_tests, "test_no"))
+        .groupBy("test_no")
         .agg(
             F.expr("coalesce(sum(n_values), 0) AS n_values"),
             F.expr("count(mean) AS n_groups"),
@@ -149,7 +213,8 @@ def one_way_anova(
     )
     between, within = "(n_groups - 1)", "(n_values - n_groups)"
     tested = squares.select(
-        F.get(constant_array(factors, "string"), "factor_no").alias("factor"),
+        F.expr(f"int(test_no div {len(factors)}) AS stratum_no"),
+        F.get(constant_array(factors, "string"), F.col("test_no") % len(factors)).alias("factor"),
         "n_values",
         "n_groups",
         F.expr(f"try_divide(explained * {within}, residual * {between}) AS f_stat"),
@@ -157,8 +222,10 @@ def one_way_anova(
     return _with_verdict(tested, f_upper_tail("f_stat", between, within), alpha)
 
 
-def _moments_per_factor(df: DataFrame, name: str, factors: Sequence[str]) -> DataFrame:
-    """``group_moments`` by each factor in turn. Each factor has its own key column and type."""
+def _moments_per_test(
+    df: DataFrame, name: str, factors: Sequence[str], stratum_no: Column
+) -> DataFrame:
+    """``group_moments`` by each stratum and factor. Each factor has its own key column and type."""
     keys = [f"level{i}" for i in range(len(factors))]
     own_level = (
         f"IF(_factor = {i}, {value_sql(df, factor)}, NULL) AS {keys[i]}"
@@ -166,8 +233,9 @@ def _moments_per_factor(df: DataFrame, name: str, factors: Sequence[str]) -> Dat
     )
     cases = (
         df.selectExpr("*", f"explode(sequence(0, {len(factors) - 1})) AS _factor")
-        .selectExpr("_factor AS factor_no", *own_level, f"{number_sql(df, name)} AS value")
-        .where("value IS NOT NULL")
+        .withColumn("_test", stratum_no * len(factors) + F.col("_factor"))
+        .selectExpr("_test AS test_no", *own_level, f"{number_sql(df, name)} AS value")
+        .where("test_no IS NOT NULL AND value IS NOT NULL")
         .dropna("all", subset=keys)
     )
-    return group_moments(cases, "value", ["factor_no", *keys])
+    return group_moments(cases, "value", ["test_no", *keys])

@@ -16,11 +16,14 @@ from segmentry.operators.significance import (
     group_vs_overall_ttest,
     means_against_overall,
     one_way_anova,
+    one_way_anova_within,
+    welch_pair_tests,
 )
 from segmentry.plans.errors.inputs import load_parcel_errors
 from segmentry.presets import (
     AREA,
     COORDINATES,
+    COUNTIES,
     ERROR,
     HOME_SIZES,
     LOT,
@@ -78,6 +81,21 @@ def error_anova(spark: SparkSession, source: str) -> DataFrame:
     return tested.withColumnsRenamed(_PER_PARCEL_NAMES)
 
 
+def county_pair_tests(spark: SparkSession, source: str) -> DataFrame:
+    """Find which counties differ in mean error, allowing for unequal spread and for three tests."""
+    return welch_pair_tests(load_parcel_errors(spark, source), ERROR, "county", COUNTIES.labels)
+
+
+def size_band_error_tests(spark: SparkSession, source: str) -> DataFrame:
+    """Test, within each county, whether the mean error differs by size of home and by size of lot."""
+    parcels = filter_not_null(load_parcel_errors(spark, source, [AREA, LOT]), ["county", ERROR])
+    usable = add_bands(parcels, AREA, HOME_SIZES, "home_sizes").drop(PARCEL, "zip", AREA)
+    banded = add_quartile_bands(materialize(usable), LOT, ["county"], LOT_QUARTERS, "lot_band")
+    factors = ["home_sizes", "lot_band"]
+    tested = one_way_anova_within(banded, ERROR, factors, "county", COUNTIES.labels)
+    return tested.withColumnsRenamed(_PER_PARCEL_NAMES)
+
+
 def zip_error_ttests(spark: SparkSession, source: str) -> DataFrame:
     """Find the zip areas whose mean error is significantly above or below the overall mean."""
     tested = group_vs_overall_ttest(load_parcel_errors(spark, source), ERROR, "zip")

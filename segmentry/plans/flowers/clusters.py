@@ -94,7 +94,10 @@ def flower_cluster_species_crosstab(
 
 
 def flower_cluster_grid(spark: SparkSession, source: str, *, k: int = N_CLUSTERS) -> DataFrame:
-    """Turn the scatter plot of petal against sepal width into counts by species and cluster."""
+    """Turn the scatter plot of petal against sepal width into counts by species and cluster.
+
+    Flowers without a petal length are plotted too, under a null cluster.
+    """
     flowers = load_table(spark, source, FLOWERS)
     labelled = fit_kmeans(flowers, THREE_FLOWER_FEATURES, k).transform(flowers)
     grid = scatter_grid(labelled, ["sepal_width"], "petal_width", by=[SPECIES, CLUSTER])

@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 from segmentry.operators.aggregates import dedup_by_key, group_max
 from segmentry.operators.filters import filter_dates, filter_not_null
 from segmentry.operators.joins import join_aggregated, join_lookups
-from segmentry.operators.profile import summarize
+from segmentry.operators.profile import counts_and_gaps, summarize
 from segmentry.operators.projection import nan_to_null
-from segmentry.presets import COORDINATES, ERROR, LAST_DAY, PARCEL, ROW_ID, SALE_DATE
+from segmentry.presets import AREA_CODES, COORDINATES, ERROR, LAST_DAY, PARCEL, ROW_ID, SALE_DATE
 from segmentry.sources.catalog import load_tables
 from segmentry.sources.schemas import LOOKUPS, ROLL, SCHEMAS, TRANSACTIONS, conform
-from segmentry.sources.scratch import materialize
+from segmentry.sources.scratch import as_scan
 from segmentry.sources.snapshot import cached_table
 from segmentry.sources.store import Target
 
@@ -111,4 +111,10 @@ def property_snapshot(
 
 def summarize_properties(spark: SparkSession, source: str) -> DataFrame:
     """Report shape, types and descriptive statistics for every column of the working table."""
-    return summarize(materialize(load_acquired(spark, source))).drop("column_no")
+    return summarize(as_scan(load_acquired(spark, source))).drop("column_no")
+
+
+def acquired_counts_and_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Profile the working table before cleaning: its codes and descriptions, and its gaps."""
+    coded = [name for name in ACQUIRED_SCHEMA.names if name.endswith(("typeid", "desc"))]
+    return counts_and_gaps(load_acquired(spark, source), [*AREA_CODES, *coded])

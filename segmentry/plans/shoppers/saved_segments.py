@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.operators.clustering.kmeans import refine_kmeans
 from segmentry.operators.clustering.model import CLUSTER, Segmentation
+from segmentry.operators.clustering.reports import silhouettes
 from segmentry.presets import CUSTOMER, STANDING_SEGMENTS
 from segmentry.sources.catalog import load_table
 from segmentry.sources.schemas import SHOPPERS
@@ -49,6 +50,19 @@ def assign_to_saved_centres(
     return out.write("labelled_shoppers", labelled.select(CUSTOMER, CLUSTER, "squared_distance"))
 
 
+def segment_silhouettes(
+    spark: SparkSession, source: str, target: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Score how much better each shopper fits its own saved segment than the next best.
+
+    ``model`` is where that segmentation is stored. Stores ``silhouettes``.
+    """
+    out = Target(spark, target)
+    scored = silhouettes(load_table(spark, source, SHOPPERS), saved_segmentation(out, model))
+    scores = "silhouette", "cluster_silhouette", "overall_silhouette"
+    return out.write("silhouettes", scored.select(CUSTOMER, CLUSTER, *scores))
+
+
 def refine_saved_centres(
     spark: SparkSession, source: str, target: str | None = None, *, model: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.scalars import equals_flag
@@ -16,6 +16,7 @@ from segmentry.operators.clustering.reports import (
     fit_coverage,
     label_sweep,
 )
+from segmentry.operators.filters import filter_not_null
 from segmentry.operators.histograms import scatter_grid
 from segmentry.operators.scaling import fit_min_max, fit_standard
 from segmentry.presets import (
@@ -32,6 +33,8 @@ from segmentry.sources.catalog import load_table
 from segmentry.sources.schemas import SHOPPERS
 from segmentry.sources.store import Target
 
+_GRID_BINS = 50
+
 
 def segment_shoppers(
     spark: SparkSession,
@@ -47,15 +50,25 @@ def segment_shoppers(
     ``segmentation``.
     """
     shoppers = load_table(spark, source, SHOPPERS)
-    model, n_rows = run_together(spark, lambda: fit_kmeans(shoppers, features, k), shoppers.count)
-    centre = {f"centre_{name}": model.centre()[j] for j, name in enumerate(features)}
+    model = fit_kmeans(shoppers, features, k)
     out = Target(spark, target)
     out.save("segmentation", model)
-    return out.write_all(
-        labelled_shoppers=model.transform(shoppers),
-        centres=model.report(spark),
-        coverage=fit_coverage(spark, n_rows, {CLUSTER: model}),
-    )["labelled_shoppers"].withColumns(centre)
+    labelled, _ = run_together(
+        spark,
+        lambda: _write_labelled(out, model.transform(shoppers), model),
+        lambda: out.write("centres", model.report(spark)),
+    )
+    return labelled.withColumns(
+        {f"centre_{name}": model.centre()[j] for j, name in enumerate(features)}
+    )
+
+
+def _write_labelled(out: Target, labelled: DataFrame, model: Segmentation) -> DataFrame:
+    """Store the labelled shoppers, and from their number the coverage of the fit."""
+    seen = Observation()
+    written = out.write("labelled_shoppers", labelled.observe(seen, F.count("*").alias("n_rows")))
+    out.write("coverage", fit_coverage(out.spark, seen.get["n_rows"], {CLUSTER: model}))
+    return written
 
 
 def _fit_scaled(shoppers: DataFrame, k: int) -> tuple[ScaledSegmentation, Segmentation]:
@@ -74,13 +87,10 @@ def segment_shoppers_scaled(
     holds the scaling ranges together with the centres.
     """
     shoppers = load_table(spark, source, SHOPPERS)
-    (model, fitted), n_rows = run_together(spark, lambda: _fit_scaled(shoppers, k), shoppers.count)
+    model, fitted = _fit_scaled(shoppers, k)
     out = Target(spark, target)
     out.save("segmentation", model)
-    return out.write_all(
-        labelled_shoppers=model.transform(shoppers).drop(GENDER, *SHOPPER_MEASURES),
-        coverage=fit_coverage(spark, n_rows, {CLUSTER: fitted}),
-    )["labelled_shoppers"]
+    return _write_labelled(out, model.transform(shoppers).drop(GENDER, *SHOPPER_MEASURES), fitted)
 
 
 def segment_scaling_effect(
@@ -126,13 +136,41 @@ def standardized_segment_profiles(
 
 
 def shopper_segment_grid(spark: SparkSession, source: str, *, k: int = N_CLUSTERS) -> DataFrame:
-    """Turn the scatter plot of spending score against income into counts by gender and segment."""
+    """Turn the scatter plot of spending score against income into counts by gender and segment.
+
+    Shoppers without an age are plotted too, under a null cluster.
+    """
     shoppers = load_table(spark, source, SHOPPERS)
     labelled = fit_kmeans(shoppers, SHOPPER_MEASURES, k).transform(shoppers)
     grid = scatter_grid(labelled, ["annual_income"], "spending_score", by=[GENDER, CLUSTER])
     return grid.drop("measure")
 
 
+def scaled_segment_grid(spark: SparkSession, source: str, *, k: int = N_CLUSTERS) -> DataFrame:
+    """Turn the scatter plot of scaled score against scaled income into counts by gender and segment.
+
+    Each axis spans all values of its column. Shoppers who lack a measure are left out.
+    """
+    shoppers = load_table(spark, source, SHOPPERS)
+    model, fitted = _fit_scaled(shoppers, k)
+
+    def bin_of(name: str) -> Column:
+        """Whole-number arithmetic, so that no rounding moves a value across an edge."""
+        low, high = int(model.lows[name] or 0), int(model.highs[name] or 0)
+        position = f"{_GRID_BINS} * ({name} - {low}L) div {high - low or 1}"
+        return F.expr(f"int(least({position}, {_GRID_BINS - 1}))")
+
+    cells = model.transform(filter_not_null(shoppers, SHOPPER_MEASURES)).groupBy(
+        GENDER,
+        CLUSTER,
+        bin_of("annual_income").alias("x_bin"),
+        bin_of("spending_score").alias("y_bin"),
+    )
+    return cells.agg(F.count("*").alias("n_rows")).withColumns(
+        {"n_total": F.lit(fitted.n_rows).cast("bigint"), "centre": fitted.centre()}
+    )
+
+
 def shopper_elbow(spark: SparkSession, source: str) -> DataFrame:
     """Compute the shoppers' elbow curve: k-means inertia for k from 2 to 11."""
     shoppers = load_table(spark, source, SHOPPERS)

@@ -23,6 +23,7 @@ LAND_USE = "propertylandusedesc"
 ERROR = "logerror"
 SALE_DATE = "transactiondate"
 COORDINATES = ("latitude", "longitude")
+AREA_CODES = (COUNTY_CODE, ZIP_CODE, "censustractandblock")
 PROPERTY_MEASURES = (BEDROOMS, BATHROOMS, AREA, LOT, VALUE)
 
 # The year of sales under study.

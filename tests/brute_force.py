@@ -89,3 +89,37 @@ def min_max(values: pd.DataFrame, fitted_on: pd.DataFrame | None = None) -> pd.D
     """The values scaled by the extremes of ``fitted_on``, by default their own."""
     basis = values if fitted_on is None else fitted_on
     return (values - basis.min()) / (basis.max() - basis.min())
+
+
+def grid_bins(values: pd.Series, spanning: pd.Series | None = None) -> pd.Series:
+    """Each value's bin among 50 between the extremes of ``spanning``, by default their own."""
+    basis = values if spanning is None else spanning
+    return np.minimum((values - basis.min()) * 50 / (basis.max() - basis.min()) // 1, 49)
+
+
+def count_cells(cells: pd.DataFrame, weights: Iterable[int] | None = None) -> Counter:
+    """How often each row occurs, or its summed weight. Missing values count as one group."""
+    counts = Counter()
+    rows = cells.astype(object).where(cells.notna(), None).itertuples(index=False, name=None)
+    for row, weight in zip(rows, [1] * len(cells) if weights is None else weights):
+        counts[row] += weight
+    return counts
+
+
+def assert_cluster_grid(
+    grid: pd.DataFrame, rows: pd.DataFrame, x: str, y: str, category: str, model
+) -> None:
+    """Assert every cell of a scatter grid. Plotted rows that lack a feature have no cluster."""
+    plotted = rows.dropna(subset=[x, y])
+    complete = plotted[model.features].dropna()
+    labels = squared_distances(complete.to_numpy(), model.centres).argmin(axis=1)
+    cells = plotted[[category]].assign(
+        cluster=pd.Series(labels, complete.index),
+        x_bin=grid_bins(plotted[x]),
+        y_bin=grid_bins(plotted[y]),
+    )
+    assert cells.cluster.isna().any()
+    assert count_cells(grid[cells.columns], grid.n_rows) == count_cells(cells)
+    for axis, values in ("x", plotted[x]), ("y", plotted[y]):
+        edges = values.min() + grid[f"{axis}_bin"] * (values.max() - values.min()) / 50
+        np.testing.assert_allclose(grid[f"{axis}_lower"], edges)

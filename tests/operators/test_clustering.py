@@ -4,6 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
 from segmentry.functions.columns import SchemaError
+from segmentry.operators.clustering import kmeans
 from segmentry.operators.clustering.kmeans import (
     FitSettings,
     fit_kmeans,
@@ -20,6 +21,7 @@ from segmentry.operators.clustering.reports import (
     compare_labels,
     label_by_group,
     label_sweep,
+    silhouettes,
 )
 from tests.brute_force import assert_good_centres, lloyd, squared_distances
 from tests.support import NAN, assert_same_rows, rows_of, values_of
@@ -162,3 +164,40 @@ def test_the_overlay_samples_large_clusters_and_lists_small_ones(spark):
     assert (set(large.n_rows), set(small.n_rows)) == ({20_000}, {3})
     assert list(small.x) == [10, 9, 9, 9] and large.id.nunique() == 100
     assert large.id.mean() == pytest.approx(10_000, abs=2000)
+
+
+def test_published_centres_are_means_of_all_rows_and_never_the_coresets(table, monkeypatch):
+    points, starts, best_start = blobs(4000), [], kmeans.best_start
+    monkeypatch.setattr(
+        kmeans, "best_start", lambda *args: starts.append(best_start(*args)) or starts[-1]
+    )
+    lenient = FitSettings(coreset_size=64, tolerance=10, min_gain=1)
+    model = fit_kmeans(points_table(table, points), XY, 3, lenient)
+    one_update, _ = lloyd(points, starts[-1].centres, max_iterations=1)
+    np.testing.assert_allclose(model.centres, sorted(one_update.tolist()))
+    assert model.converged and not np.allclose(model.centres, sorted(starts[-1].centres.tolist()))
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(table):
+    df = points_table(table, blobs(2000))
+    hurried = FitSettings(coreset_size=32, tolerance=0, max_iterations=1)
+    model = fit_kmeans(df, XY, 8, hurried)
+    assert not model.converged and not refine_kmeans(df, model, max_iterations=2).converged
+
+
+def test_rows_drawn_by_key_need_no_merging_even_if_most_are_equal(table):
+    points = np.vstack([blobs(1500), np.full((3000, 2), 20.0)])
+    df = table(f"id int, {SCHEMA}", [(i, *point) for i, point in enumerate(points)])
+    by_key = FitSettings(coreset_size=256, row_key="id")
+    assert_good_centres(points, fit_kmeans(df, XY, 4, by_key).centres)
+    one_point = fit_kmeans(df.where("x = 20"), XY, 3, by_key)
+    assert one_point.converged and one_point.sizes == [3000, 0, 0]
+
+
+def test_silhouettes_of_a_lone_row_and_of_a_single_cluster(table):
+    scored = silhouettes(table("x double", [0, 2, 10, None]), ENDS).drop("x")
+    near, far = (100 - 4) / 100, (64 - 4) / 64
+    means = (near + far) / 2, (near + far) / 3
+    expected = [(0, near, *means), (0, far, *means), (1, 0.0, 0.0, means[1]), (None,) * 4]
+    assert_same_rows(scored, expected)
+    assert rows_of(silhouettes(table("x double", [1]), ENDS)) == [(1, 0, None, None, None)]

@@ -6,6 +6,7 @@ from segmentry.operators.significance import (
     one_way_anova,
     partial_correlation,
     pearson_test,
+    welch_pair_tests,
 )
 from tests.support import NAN, assert_same_rows, rows_of
 
@@ -97,3 +98,14 @@ def test_groups_are_tested_against_the_mean_of_all_rows(table):
         ],
         tolerance=1e-6,
     )
+
+
+def test_pairs_without_enough_values_or_any_spread_are_untested(table):
+    rows = [("a", 1), ("a", 1), ("b", 3), ("b", 3), ("c", 0), ("c", 2), ("d", 5), ("other", 9)]
+    tested = welch_pair_tests(table("g string, x double", rows), "x", "g", list("abcde"))
+    found = {row.g_a + row.g_b: row[2:] for row in tested.collect()}
+    assert len(found) == 10
+    assert found["ab"] == (2, 2, -2, None, None, None, None, "untested")
+    assert found["bc"] == (2, 2, 2, *map(pytest.approx, (2, 1, 0.2951672353, 1)), "same")
+    assert found["cd"] == (2, 1, -4, None, None, None, None, "untested")
+    assert found["ce"] == (2, 0, None, None, None, None, None, "untested")

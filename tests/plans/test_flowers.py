@@ -2,11 +2,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from segmentry.operators.clustering.kmeans import fit_kmeans
 from segmentry.plans.flowers import clusters, measurements
 from segmentry.presets import THREE_FLOWER_FEATURES, TWO_FLOWER_FEATURES
+from segmentry.sources.catalog import load_table
 from segmentry.sources.schemas import FLOWERS, SCHEMAS
 from segmentry.sources.store import Target
 from tests.brute_force import (
+    assert_cluster_grid,
     assert_exact_split,
     assert_good_centres,
     assert_good_labels,
@@ -76,5 +79,9 @@ def test_species_are_counted_per_cluster(spark, messy, flowers):
     expected = pd.crosstab(labels, complete.species).stack()
     assert dict(crossed.set_index(["cluster", "species"]).n_rows) == dict(expected)
     np.testing.assert_allclose(crossed.groupby("species").species_share.sum(), 1)
+
+
+def test_every_cell_of_the_cluster_grid(spark, messy, flowers):
+    model = fit_kmeans(load_table(spark, messy, FLOWERS), THREE, 3)
     grid = clusters.flower_cluster_grid(spark, messy).toPandas()
-    assert dict(grid.groupby(["cluster", "species"]).n_rows.sum()) == dict(expected[expected > 0])
+    assert_cluster_grid(grid, flowers, "sepal_width", "petal_width", "species", model)

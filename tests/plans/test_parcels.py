@@ -5,17 +5,18 @@ import numpy as np
 import pytest
 
 from segmentry.functions.columns import SchemaError
-from segmentry.operators.joins import BROADCAST_SETTING
 from segmentry.operators.profile import null_counts
+from segmentry.operators.sizes import BROADCAST_SETTING
 from segmentry.plans.parcels import acquisition, datasets, preparation, transactions
 from segmentry.plans.parcels.deliveries import SoldParcelStore, merge_new_transactions
 from segmentry.plans.statements import statement
 from segmentry.presets import PROPERTY_MEASURES
-from segmentry.sources.batches import KeyedTable
+from segmentry.sources.buckets import KeyedTable
 from segmentry.sources.catalog import load_tables
 from segmentry.sources.schemas import ROLL, TRANSACTIONS
 from segmentry.sources.store import Target
 from tests.brute_force import assert_exact_split, min_max
+from tests.event_log import recorded
 from tests.support import (
     NAN,
     assert_matches_sql,
@@ -165,13 +166,47 @@ def test_deliveries_add_change_and_remove_parcels(spark, tmp_path, target, monke
     assert_same_rows(store.reports.read(), [(0, 2, 0, 0), (1, 1, 1, 1), (2, 0, 0, 0)])
 
 
-def test_a_small_delivery_into_a_large_table_equals_a_rebuild(spark, sample, target, settings):
-    settings({BROADCAST_SETTING: "30000"})
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_small_delivery_equals_a_rebuild_and_shuffles_nothing_stored(spark, sample, target):
     roll, sales = load_tables(spark, sample, [ROLL, TRANSACTIONS])
-    store = SoldParcelStore(spark, target)
-    store.merge(roll, sales.where("transactiondate < '2017-12-20' OR transactiondate IS NULL"))
-    store.merge(roll, sales.where("transactiondate >= '2017-12-20'"))
+    store, late = SoldParcelStore(spark, target), sales.where("transactiondate = '2017-12-20'")
+    store.merge(sales.where("transactiondate IS DISTINCT FROM DATE '2017-12-20'"), roll)
+    with recorded(spark) as activity:
+        store.merge(late)
+    assert 0 < activity.n_shuffled < 12 * late.count() + 50 < roll.count() / 10
     stored = store.parcels.read()
     assert_same_rows(
         stored, rows_of(acquisition.load_acquired(spark, sample).select(stored.columns))
     )
+
+
+@pytest.mark.parametrize("size_limit", ["1", "1000000000"])
+def test_an_edited_roll_counts_on_request_whatever_the_size_limit(
+    spark, tmp_path, target, settings, size_limit
+):
+    settings({BROADCAST_SETTING: size_limit})
+
+    def merge(name, fips, parcels, **options):
+        roll = [located(parcel, fips=fips) for parcel in (1, 2, 3)]
+        source = write_source(tmp_path / name, properties_2017=roll)
+        write_rows(tmp_path / name / "delivery", TRANSACTIONS, [(p, 0.1, JUNE) for p in parcels])
+        delivery = f"{source}/delivery"
+        merged = merge_new_transactions(spark, source, target, delivery=delivery, **options)
+        return dict(merged.select("parcelid", "fips").collect())
+
+    assert merge("first", 6037, [1, 2]) == {1: 6037, 2: 6037}
+    assert merge("edited", 6059, [2, 3]) == {1: 6037, 2: 6037, 3: 6037}
+    assert merge("refreshed", 6059, [3], refresh=True) == {1: 6059, 2: 6059, 3: 6059}
+    reports = SoldParcelStore(spark, target).reports.read()
+    assert_same_rows(reports, [(0, 2, 0, 0), (1, 1, 0, 0), (2, 0, 3, 0)])
+
+
+def test_a_stored_working_table_is_not_copied_for_preparation(spark, messy, target):
+    stored = acquisition.acquire_properties(spark, messy, target)
+    prepared = preparation.prepare(acquisition.load_acquired(spark, f"acquired:{target}"))
+    assert prepared.table.inputFiles() == stored.inputFiles()
+
+
+def test_counts_and_gaps_of_an_empty_table(spark, empty):
+    expected = [("missing_by_column", n, "*", 0, None) for n in acquisition.ACQUIRED_SCHEMA.names]
+    assert_same_rows(acquisition.acquired_counts_and_gaps(spark, empty), expected)

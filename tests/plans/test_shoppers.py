@@ -2,17 +2,21 @@ import numpy as np
 import pytest
 
 from segmentry.functions.columns import SchemaError
+from segmentry.operators.clustering.kmeans import fit_kmeans
 from segmentry.operators.clustering.model import ScaledSegmentation, Segmentation
 from segmentry.operators.clustering.points import Points
-from segmentry.plans.shoppers import datasets, loading, profiling, saved_segments, segments
+from segmentry.plans.shoppers import datasets, loading, profiling, saved_segments, segments, study
 from segmentry.presets import SHOPPER_MEASURES, STANDING_SEGMENTS
 from segmentry.sources.catalog import load_table
 from segmentry.sources.schemas import SHOPPER_CSV_LINES, SHOPPERS
 from segmentry.sources.store import Target, save_model
 from tests.brute_force import (
+    assert_cluster_grid,
     assert_exact_split,
     assert_good_centres,
     assert_good_labels,
+    count_cells,
+    grid_bins,
     lloyd,
     min_max,
     read_source,
@@ -169,11 +173,59 @@ def test_the_elbow_curve_and_the_sweep(spark, messy, shoppers, points):
         assert_good_labels(points, swept.cluster[swept.k == k].dropna(), k)
 
 
-def test_the_segment_grid_counts_every_plotted_shopper(spark, messy, shoppers, points):
+def test_every_cell_of_the_segment_grid(spark, messy, shoppers):
+    model = fit_kmeans(load_table(spark, messy, SHOPPERS), MEASURES, 3)
     grid = segments.shopper_segment_grid(spark, messy).toPandas()
-    plotted = shoppers.dropna(subset=["annual_income", "spending_score"])
-    assert dict(grid.groupby("gender").n_rows.sum()) == dict(plotted.gender.value_counts())
-    assert grid.dropna(subset="cluster").n_rows.sum() == len(points)
+    assert_cluster_grid(grid, shoppers, "annual_income", "spending_score", "gender", model)
+
+
+def test_every_cell_of_the_scaled_segment_grid(spark, messy, shoppers, points):
+    grid = segments.scaled_segment_grid(spark, messy).toPandas()
+    centres = grid.groupby("cluster").centre.first()
+    cells = shoppers.loc[points.index, ["gender"]].assign(
+        cluster=assert_good_centres(min_max(shoppers[MEASURES]).dropna(), centres),
+        x_bin=grid_bins(points.annual_income, shoppers.annual_income),
+        y_bin=grid_bins(points.spending_score, shoppers.spending_score),
+    )
+    assert count_cells(grid[cells.columns], grid.n_rows) == count_cells(cells)
+    assert set(grid.n_total) == {len(points)}
+
+
+def test_silhouettes_match_all_pairwise_distances(spark, messy, shoppers, points):
+    scored = by_customer(saved_segments.segment_silhouettes(spark, messy))
+    labels = squared_distances(points.to_numpy(), STANDING_SEGMENTS.centres).argmin(axis=1)
+    is_member = labels[:, None] == np.arange(3)
+    sums = squared_distances(points.to_numpy(), points.to_numpy()) @ is_member
+    means = sums / (is_member.sum(axis=0) - is_member)
+    own, other = means[is_member], np.where(is_member, np.inf, means).min(axis=1)
+    scores = (other - own) / np.maximum(own, other)
+    by_cluster = (scores @ is_member / is_member.sum(axis=0))[labels]
+    expected = np.column_stack([labels, scores, by_cluster, np.full(len(scores), scores.mean())])
+    np.testing.assert_allclose(scored.loc[points.index], expected)
+    assert len(scored) == len(shoppers) and scored.drop(points.index).isna().all(axis=None)
+
+
+def test_only_train_rows_shape_the_model_that_scores_everyone(spark, messy, target, shoppers):
+    scored = by_customer(study.train_and_score_segments(spark, messy, target))
+    assert scored.split.equals(by_customer(datasets.shopper_modeling_data(spark, messy)).split)
+    in_train = scored.split == "train"
+    filled = shoppers[MEASURES].fillna(shoppers[MEASURES][in_train].median())
+    scaled = min_max(filled, filled[in_train])
+    centres = scored.groupby("cluster").centre.first()
+    assert_good_centres(scaled[in_train], centres)
+    distances = squared_distances(scaled.to_numpy(), centres)
+    np.testing.assert_allclose(scored[named("{}_scaled")], scaled)
+    np.testing.assert_allclose(scored.squared_distance, distances.min(axis=1))
+    assert list(scored.cluster) == list(distances.argmin(axis=1))
+    fit = Target(spark, target).read("fit").orderBy("split", "cluster").drop("split", "cluster")
+    expected = scored.groupby(["split", "cluster"]).squared_distance.agg(["size", "mean"])
+    np.testing.assert_allclose(fit.toPandas(), expected)
+
+
+def test_nothing_is_scored_if_train_lacks_a_feature(spark, tmp_path):
+    source = write_source(tmp_path, shoppers=[(i, None, None, i, i) for i in range(10)])
+    scored = by_customer(study.train_and_score_segments(spark, source))
+    assert len(scored) == 10 and scored.drop(columns="split").isna().all(axis=None)
 
 
 @pytest.mark.parametrize("n_planted", [2, 4, 6])
