@@ -110,7 +110,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     numbers = F.regexp_extract_all(url_path(F.col("url")), F.lit("[0-9]+"), 0)
     shown = F.coalesce(F.try_element_at(numbers, F.lit(-1)).try_cast("bigint"), F.lit(-1))
     labelled = salted_join(pages.withColumn("doc_id", shown), labels, ["doc_id"], "page_id", "left")
-    return judge_urls(pages, fit_templates(labelled), URL_RULES)
+    return judge_urls(pages, fit_templates(labelled), URL_RULES).drop("url")
 
 
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:

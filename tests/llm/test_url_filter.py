@@ -1,5 +1,7 @@
 """All hosts and paths in these tests are made up."""
 
+from urllib.parse import urlsplit
+
 import pytest
 
 from segmentry.llm.queries import URL_RULES, url_verdicts
@@ -89,7 +91,8 @@ def test_no_pages(table):
 
 def test_every_page_of_the_sample_is_judged(spark, sample):
     rows = url_verdicts(spark, sample).collect()
-    assert_same_rows([row[:2] for row in rows], stored_rows(sample, "pages", "page_id", "url"))
+    pages = stored_rows(sample, "pages", "page_id", "url")
+    assert_same_rows([row[:3] for row in rows], [(i, *urlsplit(url)[1:3]) for i, url in pages])
     ruled = {str(rule): rule.verdict for rule in URL_RULES}
     assert {row.rule for row in rows} == {None, *ruled}
     for row in rows:
