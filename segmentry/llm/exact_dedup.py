@@ -50,38 +50,48 @@ def mark_copies(
     counts as empty, and texts of any length are compared whole. A null id loses to any other.
     Repeated rows all count, and exactly one row of a group is kept. Other columns are ignored.
     """
-    runs = materialize(_sorted_runs(texts_of(docs), normalise, keep).transform(_summarize_runs))
-    return _stitch(runs, keep).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    runs = _sorted_runs(_assign_ranges(texts_of(docs), normalise), normalise, keep)
+    stitched = _stitch(materialize(_summarize_runs(runs)), keep)
+    return stitched.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(
     docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest"
 ) -> DataFrame:
-    """The rows that ``mark_copies`` keeps, with all their columns as they were."""
-    leaders = _sorted_runs(docs, normalise, keep).where("leads").drop("text_sha256")
-    runs = materialize(leaders).selectExpr(
-        "*", "position AS run", "doc_id AS keep_id", "1L AS group_size"
+    """The rows that ``mark_copies`` keeps, with all their columns as they were.
+
+    Every row is shuffled once, and only the leaders of runs that may have been cut are stored.
+    """
+    ranged = _assign_ranges(docs, normalise)
+    whole, cut = (
+        _sorted_runs(ranged.where(part), normalise, keep).where("leads")
+        for part in ("NOT at_border", "at_border")
     )
-    return restore_row(_stitch(runs, keep).where("kept"))
+    cut = materialize(cut).selectExpr("*", "position AS run", "doc_id AS keep_id", "1 AS group_size")
+    return restore_row(whole.select("row").union(_stitch(cut, keep).where("kept").select("row")))
+
 
+def _id_and_content(normalise: Normaliser) -> dict[str, Column]:
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    return {"doc_id": F.col("row.doc_id").cast("bigint"), "content": normalise(text).cast("binary")}
 
-def _sorted_runs(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
+
+def _assign_ranges(docs: DataFrame, normalise: Normaliser) -> DataFrame:
+    """Each ``row`` with its ``range``, and whether its content is ``at_border`` of that range."""
+    n_ranges = shuffle_partitions(docs.sparkSession)
+    rows, place = docs.select(whole_row()), _place(**_id_and_content(normalise))
+    bounds = _sample_bounds(rows.select(place), n_ranges)
+    located = F.transform(F.array(place), lambda own: _locate(own, bounds, n_ranges))
+    return rows.select("row", F.inline(located))
+
+
+def _sorted_runs(rows: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
     """Each row's position in its sorted range, and whether it leads a run of equal content.
 
     Only the leader of a run that may continue in another range still has its content.
     """
-    n_ranges = shuffle_partitions(docs.sparkSession)
-    rows = docs.select(whole_row())
-    doc_id = F.col("row.doc_id").cast("bigint")
-    content = normalise(F.coalesce(F.col("row.text").cast("string"), F.lit(""))).cast("binary")
-    place = _place(content, doc_id)
-    bounds = _sample_bounds(rows.select(place), n_ranges)
-    ranged = (
-        rows.select("row", bind(place, lambda own: _locate(own, bounds, n_ranges)).alias("located"))
-        .select("row", "located.*")
-        .repartitionById(n_ranges, "range")
-        .withColumns({"doc_id": doc_id, "content": content})
-    )
+    ranged = rows.repartitionById(shuffle_partitions(rows.sparkSession), "range")
+    ranged = ranged.withColumns(_id_and_content(normalise))
     preferred = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
     in_order = Window.partitionBy("range").orderBy("content", preferred)
     compared = ranged.withColumns(

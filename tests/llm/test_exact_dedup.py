@@ -45,12 +45,13 @@ def test_odd_rows_match_a_grouping_by_text(table, settings, n_ranges, keep, best
 
 def test_colliding_hashes_change_nothing(table, monkeypatch):
     place = exact_dedup._place
-    monkeypatch.setattr(exact_dedup, "_place", lambda _, doc_id: place(F.lit(b""), doc_id))
+    monkeypatch.setattr(exact_dedup, "_place", lambda content, doc_id: place(F.lit(b""), doc_id))
     assert_same_rows(mark_copies(table(DOCS, ROWS)), expected_marks(ROWS, min))
 
 
 def test_a_hot_text_is_spread_over_the_ranges_in_one_shuffle(table):
-    runs = exact_dedup._sorted_runs(table(DOCS, ROWS), exact_dedup.unchanged, "smallest")
+    ranged = exact_dedup._assign_ranges(table(DOCS, ROWS), exact_dedup.unchanged)
+    runs = exact_dedup._sorted_runs(ranged, exact_dedup.unchanged, "smallest")
     assert max(Counter(values_of(runs, "range")).values()) < len(ROWS) / 5
     assert plan_of(exact_dedup._summarize_runs(runs)).count(") Exchange") == 1
 
