@@ -12,18 +12,17 @@ before, every pair of neighbours stems from a true encoding, so nothing outside
 
 import heapq
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from segmentry.llm.documents import texts_of
 from segmentry.llm.vocabularies import ID_TYPE, read_ranks
-from segmentry.llm.workers import Batches, Memo, map_batches, slices
+from segmentry.llm.workers import Batches, Memo, map_batches, per_worker, slices
 
 Tokens = tuple[bytes, ...]
 
@@ -42,7 +41,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     row gives one output row, also if it is repeated or its id is null. A null or empty text has no
     ids, a text may have any length, and other columns are ignored.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(read_ranks(ranks_path), pattern))
+    codec = per_worker(docs.sparkSession, Codec, read_ranks(ranks_path), pattern)
     return map_batches(texts_of(docs), partial(_encode, codec), "doc_id bigint, ids binary")
 
 
@@ -52,7 +51,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They stay bytes because a run of tokens may end inside a character. Null ids decode to no
     bytes, and an id outside the vocabulary is an error.
     """
-    codec = encoded.sparkSession.sparkContext.broadcast(Codec(read_ranks(ranks_path)))
+    codec = per_worker(encoded.sparkSession, Codec, read_ranks(ranks_path))
     return map_batches(
         encoded.selectExpr("bigint(doc_id) AS doc_id", "ids"),
         partial(_decode, codec),
@@ -60,16 +59,16 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     )
 
 
-def _encode(codec: Broadcast, batches: Batches) -> Batches:
+def _encode(codec: Callable[[], "Codec"], batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
-        ids = [codec.value.encode(text) for text in batch["text"].to_pylist()]
+        ids = [codec().encode(text) for text in batch["text"].to_pylist()]
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
 
-def _decode(codec: Broadcast, batches: Batches) -> Batches:
+def _decode(codec: Callable[[], "Codec"], batches: Batches) -> Batches:
     for batch in slices(batches, "ids"):
         rows = (np.frombuffer(ids or b"", ID_TYPE) for ids in batch["ids"].to_pylist())
-        decoded = pa.array([codec.value.decode(ids) for ids in rows], pa.binary())
+        decoded = pa.array([codec().decode(ids) for ids in rows], pa.binary())
         yield batch.append_column("decoded", decoded)
 
 
@@ -82,9 +81,6 @@ class Codec:
         self._piece_ids = Memo(self._encode_piece, _REMEMBERED)
         self._merged = Memo(self.merge, _REMEMBERED)
 
-    def __reduce__(self) -> tuple:
-        return Codec, (self._ranks, self._pattern.pattern)
-
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
         return b"".join(map(self._piece_ids.__getitem__, self._pattern.findall(text)))

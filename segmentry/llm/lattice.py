@@ -4,6 +4,7 @@ The forward algorithm advances all words by one byte per step. It keeps the rati
 forward sums instead of the sums themselves, so long words do not underflow.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -37,17 +38,17 @@ class Lattice:
             raise ValueError("The vocabulary must hold every single byte")
         self.n_pieces = len(pieces)
         # Half a byte per step keeps the table small. Node 0 is the dead end and node 1 the root.
-        steps, ends = [[0] * 16, [0] * 16], []
+        steps, ends = array("i", [0] * 32), []
         for piece in pieces:
             node = 1
             for half in (half for byte in reversed(piece) for half in divmod(byte, 16)):
-                if not steps[node][half]:
-                    steps[node][half] = len(steps)
-                    steps.append([0] * 16)
-                node = steps[node][half]
+                if not steps[16 * node + half]:
+                    steps[16 * node + half] = len(steps) // 16
+                    steps.extend([0] * 16)
+                node = steps[16 * node + half]
             ends.append(node)
-        self._steps = np.array(steps, np.int32).ravel()
-        self._piece_at = np.full(len(steps), -1, np.int32)
+        self._steps = np.asarray(steps, np.int32)
+        self._piece_at = np.full(len(steps) // 16, -1, np.int32)
         self._piece_at[ends] = np.arange(len(pieces))
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:

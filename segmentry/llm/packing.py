@@ -9,7 +9,7 @@ then has the corpus's mix of lengths, and loses less than one sequence to being
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -18,7 +18,6 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -26,7 +25,7 @@ from tokenizers import AddedToken, Tokenizer
 from segmentry.llm.documents import restore_row, texts_of, whole_row, whole_text
 from segmentry.llm.vocabularies import ID_BYTES, ID_TYPE
 from segmentry.llm.words import split_at_spaces
-from segmentry.llm.workers import Batches, Memo, map_batches, slices
+from segmentry.llm.workers import Batches, Memo, map_batches, per_worker, slices
 from segmentry.session import shuffle_partitions
 
 GROUP_PIECES = 8192
@@ -92,7 +91,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int)
     documents like any other, and other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
+    encoder = per_worker(docs.sparkSession, _Encoder, definition)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return map_batches(texts_of(docs), partial(_cut, encoder, end_id, longest), schema)
 
@@ -194,11 +193,11 @@ def _groups(batches: Batches, size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _cut(encoder: Broadcast, end_id: int, longest: int, batches: Batches) -> Batches:
+def _cut(encoder: Callable[[], "_Encoder"], end_id: int, longest: int, batches: Batches) -> Batches:
     end = np.array(end_id, ID_TYPE).tobytes()
     for batch in slices(batches, "text"):
         pieces = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
             ids += end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, longest)):
                 own = ids[start * ID_BYTES : (start + longest) * ID_BYTES]
@@ -210,7 +209,6 @@ class _Encoder:
     """Applies a tokenizer. One that drops white space sees each recurring word only once."""
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -219,9 +217,6 @@ class _Encoder:
         if self._drops_space:
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
-    def __reduce__(self) -> tuple:
-        return _Encoder, (self._definition,)
-
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         if not self._drops_space:

@@ -3,8 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from segmentry.sources.files import Folder
 from segmentry.sources.scratch import scratch_path
 
 Batches = Iterable[pa.RecordBatch]
+Built = TypeVar("Built")
 
 SLICE_BYTES = 4 * 1024 * 1024
 
@@ -24,7 +27,6 @@ SLICE_BYTES = 4 * 1024 * 1024
 ROW_BYTES = 256
 
 _LONGEST_REMEMBERED = 64
-_ARCHIVE = "segmentry.zip"
 _supplied_applications: set[str] = set()
 
 
@@ -37,9 +39,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = scratch_path(spark)
-    Folder(spark, folder).create_file(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    folder, _, name = f"{scratch_path(spark)}.zip".rpartition("/")
+    Folder(spark, folder).create_file(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
     _supplied_applications.add(context.applicationId)
 
 
@@ -51,6 +53,25 @@ def map_batches(
     return df.mapInArrow(function, schema)
 
 
+def per_worker(spark: SparkSession, build: Callable[..., Built], *inputs: Any) -> Callable[[], Built]:
+    """A function that gives ``build(*inputs)``, built once in each worker process that asks for it.
+
+    The inputs are broadcast, so they must be of a fixed size, as a vocabulary is.
+    """
+    shared = spark.sparkContext.broadcast(_Deferred(build, inputs))
+    return lambda: shared.value.built
+
+
+@dataclass
+class _Deferred:
+    build: Callable[..., Any]
+    inputs: tuple
+
+    @cached_property
+    def built(self) -> Any:
+        return self.build(*self.inputs)
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of items. Without its last item, each is smaller than ``limit``."""
     offsets = np.cumsum(sizes, dtype=np.int64) - sizes
