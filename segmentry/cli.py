@@ -161,13 +161,13 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         "segmentry", description="Prepare, explore and segment large tables."
     )
     commands = parser.add_subparsers(metavar="job", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -216,9 +216,9 @@ def run(spark: SparkSession, job: Job, target: str | None, **options) -> DataFra
     return Target(spark, target).write(job.__name__, report) if target else report
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     n_shown = options.pop("show")
     try:
         result = run(build_session(), **options)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -36,6 +37,8 @@ def start_session(folder: Path) -> SparkSession:
 
 def sample_source(size: str) -> str:
     """The folder of sample tables of the given size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {size}", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
