@@ -95,7 +95,7 @@ class ScaledSegmentation:
 
 @dataclass(frozen=True)
 class FilledSegmentation:
-    """Fill values, scaling ranges and scaled centres, so that even a row with gaps gets a cluster."""
+    """Fill values, scaling ranges and scaled centres, so that rows with gaps get a cluster too."""
 
     fills: dict[str, float | None]
     lows: dict[str, float | None]

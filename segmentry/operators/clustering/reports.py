@@ -83,7 +83,7 @@ def silhouettes(df: DataFrame, model: Segmentation) -> DataFrame:
 
     Distances are squared, so the mean distance to a cluster's rows is the distance to their mean
     plus their variance, and no pairs of rows are needed. A row alone in its cluster scores 0. The
-    scores are null for a row that lacks a feature, and for all if fewer than two clusters have rows.
+    scores are null for a row that lacks a feature, and for all unless two clusters have rows.
     """
     labelled, cluster = model.transform(df), F.col(CLUSTER)
     point = [number_of(df, name) for name in model.features]

@@ -177,7 +177,8 @@ def counts_and_gaps(df: DataFrame, counted: Sequence[str]) -> DataFrame:
     ]
     reports, names, values = zip(*series)
     cells = df.select(F.posexplode(F.array(*values)).alias("series_no", "value"))
-    no_gaps = positions(df.sparkSession, len(gap_marks), "series_no").withColumn("value", F.lit("*"))
+    every_column = positions(df.sparkSession, len(gap_marks), "series_no")
+    no_gaps = every_column.withColumn("value", F.lit("*"))
     counts = materialize(count_with_zeros(cells.where("value IS NOT NULL"), no_gaps))
     n_rows = counts.where(F.col("series_no") == len(series) - 1).agg(F.sum("n_rows")).first()[0]
     return counts.select(

@@ -128,8 +128,8 @@ def welch_pair_tests(
 ) -> DataFrame:
     """Test each pair of a group's declared levels for a difference in means, by Welch's t-test.
 
-    ``p_adjusted`` has Bonferroni's correction. ``verdict`` says how the first level compares: higher,
-    lower, same or, if a level has under two values or neither varies, untested.
+    ``p_adjusted`` has Bonferroni's correction. ``verdict`` says how the first level compares:
+    higher, lower, same or, if a level has under two values or neither varies, untested.
     """
     present = group_moments(filter_in_list(df, group, levels), name, [group]).collect()
     found = {row[group]: (row.n_values, row.mean, row.std) for row in present}

@@ -87,7 +87,7 @@ def county_pair_tests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def size_band_error_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Test, within each county, whether the mean error differs by size of home and by size of lot."""
+    """Test, within each county, whether the mean error differs by size of home and of lot."""
     parcels = filter_not_null(load_parcel_errors(spark, source, [AREA, LOT]), ["county", ERROR])
     usable = add_bands(parcels, AREA, HOME_SIZES, "home_sizes").drop(PARCEL, "zip", AREA)
     banded = add_quartile_bands(materialize(usable), LOT, ["county"], LOT_QUARTERS, "lot_band")

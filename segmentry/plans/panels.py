@@ -18,7 +18,10 @@ from segmentry.sources.schemas import FLOWERS, SHOPPERS
 from segmentry.sources.store import Target
 
 # The features of each data set. The first two are the panels' x and y axes.
-PANEL_FEATURES = {FLOWERS: TWO_FLOWER_FEATURES, SHOPPERS: ("annual_income", "spending_score", "age")}
+PANEL_FEATURES = {
+    FLOWERS: TWO_FLOWER_FEATURES,
+    SHOPPERS: ("annual_income", "spending_score", "age"),
+}
 
 
 def k_sweep_panels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -147,7 +147,7 @@ def shopper_segment_grid(spark: SparkSession, source: str, *, k: int = N_CLUSTER
 
 
 def scaled_segment_grid(spark: SparkSession, source: str, *, k: int = N_CLUSTERS) -> DataFrame:
-    """Turn the scatter plot of scaled score against scaled income into counts by gender and segment.
+    """Turn the scatter plot of scaled score against income into counts by gender and segment.
 
     Each axis spans all values of its column. Shoppers who lack a measure are left out.
     """

@@ -1,4 +1,4 @@
-"""The shopper study as a whole: fit on the train rows, then score the others with the saved model."""
+"""The whole shopper study: fit on the train rows, then score the others with the saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
 

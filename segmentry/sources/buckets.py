@@ -93,7 +93,7 @@ class BucketedTable:
         return self._combine(self._scan(layout.parts, layout.n_buckets))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``, which has the key columns with the same types."""
+        """The rows whose key occurs in ``wanted``, whose key columns must have the same types."""
         layout = self._layout()
         keys = wanted.select(*quoted(self.keys))
         bucket = F.pmod(F.hash(*quoted(self.keys)), F.lit(layout.n_buckets))

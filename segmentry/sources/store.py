@@ -93,7 +93,7 @@ def load_model(spark: SparkSession, kind: type[Model], location: str) -> Model:
 
 
 def saved_models(spark: SparkSession, kind: type[Model], location: str) -> Iterator[Model]:
-    """The finished versions of a saved model, newest first. Each is read only when it is reached."""
+    """The finished versions of a saved model, newest first. Each is read only when needed."""
     return (_read_model(spark, kind, version) for version in _finished_versions(spark, location))
 
 

@@ -63,7 +63,8 @@ def test_a_bucket_is_rewritten_only_when_its_own_changes_are_large(spark, table,
     large.upsert(6, one_bucket.selectExpr("id AS k", "1 AS v"))
     files = set(large.read().inputFiles())
     assert (len(files), len(files & first_files)) == (8, 7)
-    assert tuple(large.read().agg(F.count("*"), F.sum("v")).first()) == (200_000, one_bucket.count())
+    n_rows, n_changed = large.read().agg(F.count("*"), F.sum("v")).first()
+    assert (n_rows, n_changed) == (200_000, one_bucket.count())
 
 
 def test_earlier_batches_are_not_probed_again(spark, target, monkeypatch):
