@@ -1,8 +1,8 @@
-"""Joins that spread the rows of every key over many tasks, whatever the size of the tables.
+"""Joins that spread the rows of every key over all tasks, whatever the size of the tables.
 
-Each row takes one of 64 salts. The other side is copied only to the salts that its key's rows
-use, so a rare key is not copied at all and a hot one is split 64 ways. Both inputs of the final
-join are plain shuffles, which adaptive execution can split further. Keys must not be null.
+Each row takes one of as many salts as there are tasks. The other side is copied only to the salts
+that its key's rows use, so a key with one row is not copied at all, and no task gathers more than
+the set of salts for a key. Keys must not be null.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 64  # The bits of one bigint.
+from segmentry.session import shuffle_partitions
+
+# Fewer salts would hash unevenly even over a few tasks.
+_FEWEST_SALTS = 64
 
 
 def salted_join(
@@ -42,14 +45,14 @@ def with_group_totals(
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+    n_salts = max(shuffle_partitions(rows.sparkSession), _FEWEST_SALTS)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
 
 
 def _salts_in_use() -> Column:
-    return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+    return F.collect_set("_salt").alias("_salts")
 
 
 def _join_copies(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    in_use = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
-    copies = groups.withColumn("_salt", F.explode(in_use)).drop("_salts")
+    copies = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
