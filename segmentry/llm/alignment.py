@@ -22,16 +22,20 @@ def banded_distance(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) ->
     falls = (1 << above) - 1
     rises = band ^ falls
 
-    # For each item of a: the last row at which it entered the band, and its rows there at the time.
+    # The recent rows of each item of a, as a bit set that starts at the row beside it.
     seen: dict[Hashable, tuple[int, int]] = {}
     for row in range(below + len(b)):
+        first_row = row - above - below
         if row < len(a):
-            entered, rows = seen.get(a[row], (row, 0))
-            seen[a[row]] = (row, rows >> (row - entered) | last_row)
+            start, rows = seen.get(a[row], (row, 0))
+            if start < first_row:
+                rows >>= first_row - start
+                start = first_row if rows else row
+            seen[a[row]] = (start, rows | 1 << (row - start))
         if row < below:
             continue
-        entered, rows = seen.get(b[row - below], (row, 0))
-        equal = rows >> (row - entered)
+        start, rows = seen.get(b[row - below], (row, 0))
+        equal = rows >> (first_row - start) if start < first_row else rows << (start - first_row)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         if not level & final_diagonal:
             distance += 1
