@@ -33,6 +33,7 @@ MAX_LANGUAGES = 500
 # The share of every language's probability that is spread evenly, for pieces it never showed.
 _UNSEEN_SHARE = 1e-3
 
+_PIECE_COUNTS = "language int, piece int, n double"
 _SLICE_BYTES = 8 * 1024 * 1024
 
 
@@ -110,7 +111,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, as they were, whose language has a probability above ``min_score``."""
+    """The rows, as they were, whose language has a probability above ``min_score``.
+
+    A model that knows no language has no grounds to reject any text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\pL"))
     scored = identify_languages(docs.select(whole_row(), "text"), model)
     return restore_row(scored.where(F.col("score") > min_score))
 
@@ -129,7 +135,7 @@ def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     """One pass of expectation-maximisation. One sum per language and piece is collected."""
     shared = word_counts.sparkSession.sparkContext.broadcast(model)
     uses = (
-        map_batches(word_counts, partial(_count_pieces, shared), "language int, piece int, n double")
+        map_batches(word_counts, partial(_count_pieces, shared), _PIECE_COUNTS)
         .groupBy("language", "piece")
         .agg(F.sum("n").alias("n"))
         .toArrow()

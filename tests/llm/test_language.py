@@ -90,6 +90,7 @@ def test_a_tie_goes_to_the_first_name(table, corpus, ranks_path):
 def test_without_labels_no_language_is_known(table, corpus, ranks_path):
     blank = fit_language_model(table(LABELLED, []), ranks_path, 1)
     assert rows_of(identify_languages(corpus(["words"]), blank)) == [(0, "words", "und", 0.0)]
+    assert rows_of(keep_identified(corpus(["words", "123", None]), blank)) == [(0, "words")]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
