@@ -117,7 +117,7 @@ class Codec:
             ahead *= 1 if right_settled else 2
 
     def merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or window: merge the pair of lowest rank, leftmost first, while one exists."""
+        """Encode a leaf or window, by always merging the leftmost pair of the lowest rank."""
         size = len(data)
         end_of = {start: start + 1 for start in range(size)}
         start_of = {end: start for start, end in end_of.items()}

@@ -67,8 +67,9 @@ def drop_copies(
         _sorted_runs(ranged.where(part), normalise, keep).where("leads")
         for part in ("NOT at_border", "at_border")
     )
-    cut = materialize(cut).selectExpr("*", "position AS run", "doc_id AS keep_id", "1 AS group_size")
-    return restore_row(whole.select("row").union(_stitch(cut, keep).where("kept").select("row")))
+    cut = cut.selectExpr("*", "position AS run", "doc_id AS keep_id", "1 AS group_size")
+    winners = _stitch(materialize(cut), keep).where("kept")
+    return restore_row(whole.select("row").union(winners.select("row")))
 
 
 def _id_and_content(normalise: Normaliser) -> dict[str, Column]:

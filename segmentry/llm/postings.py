@@ -130,7 +130,8 @@ class ShardSearcher:
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]
             docs, pivots = pivots[:step], pivots[step:]
-            scores = known[docs] + self._long_scores.take(rows[:, None] * n_slots + docs).sum(axis=0)
+            probed = self._long_scores.take(rows[:, None] * n_slots + docs)
+            scores = known[docs] + probed.sum(axis=0)
             self.n_scored += len(docs)
             if (good := scores >= threshold).any():
                 best = np.concatenate([best, docs[good]])

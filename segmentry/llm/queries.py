@@ -59,11 +59,11 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     return pack_pieces(summed, estimate_pieces(docs, longest))
 
 
-def similar_documents(spark: SparkSession, source: str, every: int = 100, k: int = 10) -> DataFrame:
-    """The best BM25 matches in the whole corpus for each document whose id ``every`` divides."""
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The ten best BM25 matches in the whole corpus for each document whose id 100 divides."""
     docs = read_corpus_table(spark, source)
-    queries = docs.where(F.col("doc_id") % every == 0).selectExpr("doc_id AS query_id", "text")
-    return search(build_index(docs), queries, k)
+    queries = docs.where(F.col("doc_id") % 100 == 0).selectExpr("doc_id AS query_id", "text")
+    return search(build_index(docs), queries, k=10)
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -76,9 +76,9 @@ def texts_without_repeats(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeated_chunks(read_corpus_table(spark, source))
 
 
-def sharded_documents(spark: SparkSession, source: str, n_shards: int = N_SHARDS) -> DataFrame:
+def sharded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document with its slot in the lookup table and its shard."""
-    return assign_shards(read_corpus_table(spark, source), range(n_shards))
+    return assign_shards(read_corpus_table(spark, source), range(N_SHARDS))
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
@@ -132,6 +132,20 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+JOBS = (
+    packed_pieces,
+    similar_documents,
+    near_duplicates,
+    texts_without_repeats,
+    sharded_documents,
+    exact_copies,
+    personal_data,
+    url_verdicts,
+    token_round_trip,
+    document_languages,
+)
+
+
 def _spans_of(kind: str) -> Column:
     return F.filter("spans", lambda span: span["kind"] == kind)
 

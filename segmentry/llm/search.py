@@ -5,8 +5,8 @@ mean length and document frequencies of the whole corpus, so the best hits of al
 exactly the best hits overall.
 
 Queries visit the shards in blocks of bounded size. The shards are searched in waves that grow
-eightfold, and each wave starts from the k-th score found so far. Later shards thus prune harder, and
-the hits that are shuffled grow only with the logarithm of the corpus.
+eightfold, and each wave starts from the k-th score found so far. Later shards thus prune harder,
+and the hits that are shuffled grow only with the logarithm of the corpus.
 """
 
 import math
@@ -93,7 +93,7 @@ def search(
     bm25: Bm25 = Bm25(),
     block_bytes: int = MAX_SHARD_BYTES,
 ) -> DataFrame:
-    """The best ``k`` documents for each ``query_id`` and ``text``: ``query_id, rank, doc_id, score``.
+    """The best ``k`` hits for each ``query_id`` and ``text``: ``query_id, rank, doc_id, score``.
 
     Every distinct term of a query counts once, however long the query is, with the weight
     ``ln(1 + (N - n + 0.5) / (n + 0.5))`` if ``n`` of ``N`` documents have it. Ranks start at 1, and

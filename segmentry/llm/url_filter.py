@@ -162,7 +162,8 @@ def _replace_rare_segments(shapes: DataFrame, options: TreeOptions) -> DataFrame
         _nodes(shapes, "shape", options), ["host", "depth", "segment"], "shape", *_sums("segment")
     )
     is_variable = (F.col("segment_pages") < options.min_pages) & (F.col("segment") != "")
-    return _reassemble(nodes, "shape", F.when(is_variable, "*").otherwise(F.col("segment")), "pattern")
+    general = F.when(is_variable, "*").otherwise(F.col("segment"))
+    return _reassemble(nodes, "shape", general, "pattern")
 
 
 def _merge_branches(patterns: DataFrame, options: TreeOptions) -> DataFrame:
@@ -181,16 +182,17 @@ def _merge_branches(patterns: DataFrame, options: TreeOptions) -> DataFrame:
         .withColumn("band", F.floor(angle / options.effect_size))
     )
 
-    # Equal totals can hide opposite subtrees, so each path is held against the same path of the rest.
+    # Equal totals can hide opposite subtrees, so siblings are also compared path by path.
     pooled = with_group_totals(banded, [*siblings, "below"], "pattern", *_sums("pool"))
     share, n_labelled = F.col("pool_bad") / F.col("pool_labelled"), F.col("n_labelled")
     standard_error = F.sqrt(n_labelled * share * (1 - share))
     departs = F.abs(F.col("n_bad") - n_labelled * share) > options.max_z * standard_error
-    alike = materialize(pooled.groupBy(*siblings, "segment").agg(F.bool_or(departs).alias("departs")))
+    tested = pooled.groupBy(*siblings, "segment").agg(F.bool_or(departs).alias("departs"))
+    alike = materialize(tested.where("NOT departs"))
 
     name = F.format_string("{%s+%d}", F.min("segment"), F.count("*") - 1)
     merged = with_group_totals(
-        alike.where("NOT departs"), siblings, "segment", F.when(F.count("*") > 1, name).alias("merged")
+        alike, siblings, "segment", F.when(F.count("*") > 1, name).alias("merged")
     )
     named = salted_join(nodes, merged.select(*branch, "merged"), branch, "pattern", "left")
     return _reassemble(named, "pattern", F.coalesce("merged", "segment"), "template")

@@ -33,7 +33,8 @@ class Words:
 
 def split_words(texts: pa.Array, alphabet: str = LETTERS_AND_DIGITS) -> Words:
     """The runs of the alphabet's characters, in lower case. No text may be null."""
-    return split_at_spaces(pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{alphabet} ]+", " "))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{alphabet} ]+", " ")
+    return split_at_spaces(spaced)
 
 
 def split_at_spaces(texts: pa.Array) -> Words:

@@ -4,9 +4,21 @@ import pytest
 
 from segmentry.llm.queries import MULTILINGUAL_RANKS, WORD_TOKENIZER
 from segmentry.llm.vocabularies import tokenizer_file
+from tests.event_log import recorded
 from tests.llm.corpus import DOCS
 
 
+@pytest.fixture(autouse=True)
+def check_every_plan(request):
+    """Fails a test on the sample tables if any executed plan pairs all rows."""
+    if "sample" not in request.fixturenames:
+        yield
+        return
+    with recorded(request.getfixturevalue("spark")) as activity:
+        yield
+    assert not activity.unscalable_steps
+
+
 @pytest.fixture(scope="session")
 def ranks_path():
     return tokenizer_file(MULTILINGUAL_RANKS)

@@ -11,6 +11,7 @@ ODD_TEXTS = [
     "",
     " \n\t ",
     "?!",
+    "~ ~~ a~b",
     "It's 42 o'clock,  isn't it?\r\n\r\nYes.   ",
     "ΟΔΥΣΣΕΥΣ İstanbul straße e\u0301te\u0301 \u0301a",
     "漢字かな交じり文\u3000\U0001f600\U0001f469\u200d\U0001f4bb\u00a0end",

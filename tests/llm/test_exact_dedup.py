@@ -68,7 +68,7 @@ def test_no_documents(corpus):
     assert mark_copies(corpus([])).isEmpty() and drop_copies(corpus([])).isEmpty()
 
 
-def test_the_sample_matches_its_sql(spark, sample):
+def test_the_sample_matches_its_sql_without_python(spark, sample, scalable_plans):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
         assert_same_rows(exact_copies(spark, sample), database.sql(EXACT_COPIES_SQL).fetchall())

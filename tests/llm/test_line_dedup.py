@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,7 @@ from segmentry.llm import line_dedup
 from segmentry.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks
 from segmentry.llm.queries import read_corpus_table, texts_without_repeats
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, with_clashing_columns
-from tests.support import assert_same_rows, values_of
+from tests.support import assert_same_rows, plan_of, values_of
 
 
 def lines(seed, count):
@@ -59,7 +61,8 @@ def test_bytes_decide_and_not_hashes(corpus, monkeypatch):
 
     monkeypatch.setattr(line_dedup, "_suspects", suspect_everything)
     docs = corpus("\n".join(lines(seed, 10)) for seed in (1, 2, 1))
-    assert values_of(remove_repeated_chunks(docs).orderBy("doc_id"), "n_removed_lines") == [0, 0, 10]
+    result = remove_repeated_chunks(docs).orderBy("doc_id")
+    assert values_of(result, "n_removed_lines") == [0, 0, 10]
 
 
 def test_the_sample_matches_one_walk_through_all_chunks(spark, sample):
@@ -74,4 +77,6 @@ def test_the_sample_matches_one_walk_through_all_chunks(spark, sample):
             seen.add(content)
         expected.append((doc_id, "\n".join(kept), sum(n for _, n in removed), removed))
     assert sum(row[2] for row in expected) > 100
-    assert_same_rows(texts_without_repeats(spark, sample), expected)
+    result = texts_without_repeats(spark, sample)
+    assert_same_rows(result, expected)
+    assert re.search(r"ReusedExchange .*\nOutput .*text#", plan_of(result))

@@ -74,8 +74,9 @@ def test_sketches_see_order_and_repeats():
 
 @pytest.mark.parametrize("n_words", [50, 300, 2_000])
 def test_recall_at_one_edit_in_twenty_words(n_words):
-    pairs = ((words := prose(seed, n_words), edited(words, n_words // 20, seed)) for seed in range(100))
-    assert all(agreements(*pair) >= METHOD.min_agreements for pair in pairs)
+    for seed in range(100):
+        words = prose(seed, n_words)
+        assert agreements(words, edited(words, n_words // 20, seed)) >= METHOD.min_agreements
 
 
 def test_components_of_chains_stars_and_tangles(table):
@@ -113,7 +114,8 @@ def test_odd_rows(table):
         (9, " ".join(long[:40_000] + prose(4, 20_000)), 9),
         *[(10, " ".join(first + second), 10), (11, " ".join(second + first), 11)],
     ]
-    docs = with_clashing_columns(table(DOCS, [case[:2] for case in cases]), "node", "kept", "repeat")
+    docs = table(DOCS, [case[:2] for case in cases])
+    docs = with_clashing_columns(docs, "node", "kept", "repeat")
     found = near_duplicate_classes(docs).collect()
     assert_same_rows([row[:2] for row in found], [(case[0], case[2]) for case in cases])
     classes = Counter({case[2] for case in cases})
@@ -128,6 +130,7 @@ def test_no_documents(corpus):
 
 def test_the_sample_matches_all_pairs(spark, sample):
     ids, texts = zip(*sorted(stored_rows(sample, "documents", "doc_id", "text")))
-    expected = [(ids[node], ids[root], *rest) for node, root, *rest in classes_from_all_pairs(texts)]
+    classes = classes_from_all_pairs(texts)
+    expected = [(ids[node], ids[root], *rest) for node, root, *rest in classes]
     assert len({row[1] for row in expected}) < len(set(texts)) - 20
     assert_same_rows(near_duplicates(spark, sample), expected)

@@ -102,7 +102,8 @@ def test_no_documents(corpus, tokenizer_path):
 
 def test_the_sample_needs_no_more_sequences_than_its_tokens_fill(spark, sample, tokenizer_path):
     rows = packed_pieces(spark, sample).collect()
-    pieces = expected_pieces(stored_rows(sample, "documents", "doc_id", "text"), tokenizer_path, 4096)
+    docs = stored_rows(sample, "documents", "doc_id", "text")
+    pieces = expected_pieces(docs, tokenizer_path, 4096)
     assert_same_rows([row[:5] for row in rows], [(*p[:4], zlib.crc32(p[4])) for p in pieces])
     placed = [(row.sequence_id, row.offset, row.length) for row in rows]
     fewest = math.ceil(sum(row.length for row in rows) / 4096)

@@ -19,14 +19,15 @@ def digits(match):
     return [int(character) for character in match if character.isdigit()]
 
 
-def passes_luhn(numbers):
-    return sum(sum(divmod(n * (1 + i % 2), 10)) for i, n in enumerate(numbers[::-1])) % 10 == 0
+def passes_luhn(match):
+    weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(match)[::-1]))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(m)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
 
@@ -99,7 +100,8 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(corpus)
 
 
 def test_odd_rows(table):
-    runs = "a" * 300_000 + " @ " + "1 " * 150_000 + "x " + "7" * 100_000 + ". b@" + "c." * 50_000 + "d"
+    runs = "a" * 300_000 + " @ " + "1 " * 150_000 + "x " + "7" * 100_000
+    runs += ". b@" + "c." * 50_000 + "d"
     changes = [
         ("\ufeffa@b.co\ufeff", "\ufeff[EMAIL]\ufeff"),
         ("root@10.0.0.1 and +4111111111111111.", "[EMAIL] and +[CARD]."),
@@ -123,7 +125,7 @@ def test_further_kinds_can_be_protected(corpus):
     assert sanitise(corpus(["Gout: a@b.co"]), kinds=kinds).first().text == "[DIAGNOSIS]: [EMAIL]"
 
 
-def test_the_sample_matches_the_definition(spark, sample):
+def test_the_sample_matches_the_definition_without_python(spark, sample, scalable_plans):
     texts, expected = stored_rows(sample, "documents", "doc_id", "text"), []
     added = plain_added_spans(texts)
     for doc_id, text in texts:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from segmentry.llm.queries import sharded_documents
+from segmentry.llm.queries import N_SHARDS, sharded_documents
 from segmentry.llm.sharding import MAX_SLOTS, assign_shards, fill_slots, write_shards
 from tests.llm.corpus import DOCS, ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, values_of
@@ -43,8 +43,8 @@ def test_odd_rows_are_all_placed_by_their_key_alone(table):
 
 
 def test_the_sample_is_spread_evenly_without_a_shuffle_and_stored_by_shard(spark, sample, target):
-    placed = sharded_documents(spark, sample, n_shards=4)
+    placed = sharded_documents(spark, sample)
     assert "hashpartitioning" not in plan_of(placed)
-    assert all(200 < size < 300 for size in Counter(values_of(placed, "shard")).values())
+    assert all(4 < size < 32 for size in Counter(values_of(placed, "shard")).values())
     assert_same_rows(write_shards(placed, target), rows_of(placed))
-    assert len(list(Path(target).glob("*/shard=*"))) == 4
+    assert len(list(Path(target).glob("*/shard=*"))) == N_SHARDS

@@ -68,10 +68,10 @@ def test_purity_is_drawn_towards_the_host_and_the_corpus(judged):
 def test_odd_urls_and_the_longest_rule(table):
     deep = "/x" * 50_000
     cases = [
-        *[("HTTP://WWW.Example.NET/en/a?b#c", "www.example.net", "/en/a", "example.net/en/", "allow")] * 2,
+        ("HTTP://M.Example.NET/en/a?b#c", "m.example.net", "/en/a", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
-        ("http://net/", "net", "/", "net/", "block"),
+        *[("http://net/", "net", "/", "net/", "block")] * 2,
         ("http://example.net?q=/en/", "example.net", "", None, "allow"),
         ("http://É.Example.com/de/\n", "É.example.com", "/de/\n", "example.com/de/", "block"),
         ("http://a@example.com:80/de/", "a@example.com:80", "/de/", None, "allow"),
@@ -89,7 +89,7 @@ def test_no_pages(table):
     assert judge_urls(table(PAGES, []), fit_templates(table(PAGES, []))).isEmpty()
 
 
-def test_every_page_of_the_sample_is_judged(spark, sample):
+def test_every_page_of_the_sample_is_judged_without_python(spark, sample, scalable_plans):
     rows = url_verdicts(spark, sample).collect()
     pages = stored_rows(sample, "pages", "page_id", "url")
     assert_same_rows([row[:3] for row in rows], [(i, *urlsplit(url)[1:3]) for i, url in pages])
