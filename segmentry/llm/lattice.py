@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from segmentry.llm.words import expand_ranges
-from segmentry.llm.workers import bounded_ranges, byte_lengths
+from segmentry.llm.workers import as_list, bounded_ranges, byte_lengths
 
 # A longer run of letters is scored as consecutive parts of this many bytes.
 LONGEST_PART = 1024
@@ -115,7 +115,7 @@ def _by_position(words: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, list
 
     Yields the words' numbers and, for each position, the bytes of those that reach it.
     """
-    data = np.frombuffer(" ".join(["", *words.to_pylist()]).encode(), np.uint8)
+    data = np.frombuffer(" ".join(["", *as_list(words)]).encode(), np.uint8)
     sizes = byte_lengths(words).astype(np.int64) + 1
     n_parts = -(-sizes // LONGEST_PART)
     owners = np.repeat(np.arange(len(words)), n_parts)

@@ -9,6 +9,7 @@ then has the corpus's mix of lengths, and loses less than one sequence to being
 """
 
 import math
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,12 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from segmentry.llm.documents import restore_row, texts_of, whole_row, whole_text
 from segmentry.llm.vocabularies import ID_BYTES, ID_TYPE
 from segmentry.llm.words import split_at_spaces
-from segmentry.llm.workers import Batches, Memo, map_batches, per_worker, slices
+from segmentry.llm.workers import Batches, Memo, as_list, map_batches, per_worker, slices
 from segmentry.session import shuffle_partitions
 
 GROUP_PIECES = 8192
@@ -40,7 +41,8 @@ _PIECES = pa.schema(
     }
 )
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_DIVIDER = "~"
 _SEQUENCES_PER_TASK = 2**40
 
 
@@ -50,7 +52,7 @@ class Capacity:
 
     ``attention`` defaults to the cost of one piece of full length. Residuals count as shares of
     the capacities, under ``weights``. ``residual_norm`` chooses the least squared norm of what
-    would be left, and ``dot_product`` the least product of the piece's demand and the room there is.
+    would be left, and ``dot_product`` the least product of the piece's demand and the room.
     """
 
     tokens: int = 4096
@@ -209,37 +211,39 @@ class _Encoder:
     """Applies a tokenizer. One that drops white space sees each recurring word only once."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = Memo(self._ids, _REMEMBERED_WORDS)
         self._drops_space = self._ids("a b\n\nc") == b"".join(map(self._ids, "abc"))
-        if self._drops_space:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._divider_ids = np.frombuffer(self._ids(_DIVIDER), ID_TYPE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        if not self._drops_space:
-            return [self._ids(text) for text in texts.to_pylist()]
+        if not self._drops_space or len(self._divider_ids) != 1:
+            return [self._ids(text) for text in as_list(texts)]
         words = split_at_spaces(texts)
-        distinct = words.distinct.to_pylist()
-        ids = list(map(self._known.get, distinct))
-        unknown = [number for number, found in enumerate(ids) if found is None]
+        found = pa.array(map(self._known.get, as_list(words.distinct)), pa.binary())
+        unknown = as_list(words.distinct.filter(found.is_null()))
+        ids: list[bytes] = []
         for first in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[first : first + _WORDS_PER_CALL]
-            for number, found in zip(numbers, self._ids_by_word([distinct[n] for n in numbers])):
-                ids[number] = found
-                self._known.remember(distinct[number], found)
-        by_word = pa.array(ids, pa.binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, by_word), b"").to_pylist()
+            ids += self._ids_by_word(unknown[first : first + _WORDS_PER_CALL])
+        self._known.remember(unknown, ids)
+        complete = pc.replace_with_mask(found, found.is_null(), pa.array(ids, pa.binary()))
+        by_text = pa.ListArray.from_arrays(words.offsets, complete.take(words.codes))
+        return as_list(pc.binary_join(by_text, b""))
 
     def _ids(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _ids_by_word(self, words: list[str]) -> list[bytes]:
-        """Encode many words in one call, and part their ids at the added line-feed token."""
-        ids = self._ids("\n".join(words) + "\n")
-        is_break = np.frombuffer(ids, ID_TYPE) == self._tokenizer.token_to_id("\n")
-        ends = (np.flatnonzero(is_break) * ID_BYTES).tolist()
+        """Encode many words in one call, with a divider after each, unless a word holds one too."""
+        ids = self._ids(f" {_DIVIDER} ".join([*words, ""]))
+        is_divider = np.frombuffer(ids, ID_TYPE) == self._divider_ids
+        ends = (np.flatnonzero(is_divider) * ID_BYTES).tolist()
+        if len(ends) != len(words):
+            return [self._ids(word) for word in words]
         return [ids[after + ID_BYTES : end] for after, end in zip([-ID_BYTES, *ends], ends)]

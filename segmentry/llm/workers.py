@@ -53,7 +53,9 @@ def map_batches(
     return df.mapInArrow(function, schema)
 
 
-def per_worker(spark: SparkSession, build: Callable[..., Built], *inputs: Any) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, build: Callable[..., Built], *inputs: Any
+) -> Callable[[], Built]:
     """A function that gives ``build(*inputs)``, built once in each worker process that asks for it.
 
     The inputs are broadcast, so they must be of a fixed size, as a vocabulary is.
@@ -84,6 +86,11 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def as_list(values: pa.Array) -> list:
+    """Strings or byte strings as Python objects, several times faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same whole rows, in batches that hold about ``limit`` bytes of one column at most."""
     for batch in batches:
@@ -99,14 +106,18 @@ class Memo(dict):
 
     def __missing__(self, key: str | bytes) -> Any:
         value = self._function(key)
-        self.remember(key, value)
+        if len(key) <= _LONGEST_REMEMBERED:
+            self._make_room()
+            self[key] = value
         return value
 
-    def remember(self, key: str | bytes, value: Any) -> None:
-        """Store a result. When full, the later half goes, since frequent words turn up early."""
-        if len(key) > _LONGEST_REMEMBERED:
-            return
+    def remember(self, keys: Iterable[str | bytes], values: Iterable[Any]) -> None:
+        """Store one batch of results that were computed elsewhere."""
+        self._make_room()
+        self.update(entry for entry in zip(keys, values) if len(entry[0]) <= _LONGEST_REMEMBERED)
+
+    def _make_room(self) -> None:
+        """When full, forget the later half, since frequent words turn up early."""
         if len(self) >= self._capacity:
-            for _ in range(self._capacity // 2):
+            for _ in range(len(self) - self._capacity // 2):
                 self.popitem()
-        self[key] = value
