@@ -4,4 +4,4 @@
 readers and writers, ``plans`` end-to-end batch jobs and ``streaming`` their continuous siblings.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -60,7 +60,9 @@ class BucketedTable:
     ) -> None:
         self.spark, self.schema, self.keys = spark, schema, list(keys)
         self._combine, self._min_parts = combine, min_parts
-        self._writes, self._layouts = f"{location}/rows", f"{location}/layout"
+        # The catalog would look for a relative path in its warehouse.
+        self._writes = Folder(spark, f"{location}/rows").full_path()
+        self._layouts = f"{location}/layout"
 
     def last_number(self) -> int:
         """The number of the last finished batch; -1 without one."""

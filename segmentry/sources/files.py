@@ -14,6 +14,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 
+    def full_path(self) -> str:
+        """The folder's path with its file system, even if it was given as a relative one."""
+        return self._fs.makeQualified(self._path).toString()
+
     def contains(self, name: str) -> bool:
         """Whether this relative path exists below the folder."""
         return self._fs.exists(self._child(name))

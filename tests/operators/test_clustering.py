@@ -118,7 +118,7 @@ def test_each_group_gets_its_own_model(table):
 def test_refining_keeps_numbers_and_leaves_an_empty_centre_in_place(table):
     df = table(SCHEMA, [(0, 0), (0, 2), (10, 0), (10, 2)])
     refined = refine_kmeans(df, Segmentation(XY, [[10, 0], [99, 99], [0, 0]]))
-    assert refined == Segmentation(XY, [[10, 1], [99, 99], [0, 1]], [2, 0, 2], [2, 0, 2], 2)
+    assert refined == Segmentation(XY, [[10, 1], [99, 99], [0, 1]], [2, 0, 2], [2, 0, 2], 2, True)
     profile = cluster_profile(refined.transform(df), XY)
     assert_same_rows(profile, [(0, 2, 10.0, 1.0), (2, 2, 0.0, 1.0)])
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ def large(spark, target, no_broadcasts):
 
 @pytest.mark.parametrize("min_parts", [2, 100])
 def test_upserts_behave_like_a_dictionary(spark, table, target, min_parts):
-    location = f"{target}/it's here"
+    location = os.path.relpath(f"{target}/it's here")
     stored = KeyedTable(spark, location, table(SCHEMA, []).schema, ["k"], min_parts=min_parts)
     batches, expected = [{1: 1, 2: 2, 3: 3}, {1: None, 2: 5}, {3: None, 4: 4}, {}, {1: 9}], {}
     for number, rows in enumerate(batches):
