@@ -24,13 +24,9 @@ from pyspark.sql import functions as F
 
 from segmentry.llm.components import connected_components
 from segmentry.llm.documents import restore_row, row_key, texts_of, whole_row
-from segmentry.llm.order_minhash import (
-    OrderMinHash,
-    fewest_edits,
-    word_profile,
-    word_sequences,
-)
+from segmentry.llm.order_minhash import OrderMinHash, fewest_edits, word_profile, word_sequences
 from segmentry.llm.salting import salted_join, with_group_totals
+from segmentry.llm.shuffles import releasing_shuffles
 from segmentry.llm.workers import Batches, map_batches, slices
 from segmentry.sources.scratch import materialize
 
@@ -38,9 +34,8 @@ BLOCK_NODES = 256
 
 _HEADS_TRIED = 2
 _PAIRS = "a bigint, b bigint"
-_SKETCHES = (
-    "row_key string, doc_id bigint, digest binary, n_words bigint, sketch binary, profile binary"
-)
+_SKETCHED = "row_key string, doc_id bigint, digest binary, keys array<bigint>"
+_DESCRIBED = "node bigint, n_words bigint, sketch binary, profile binary, words binary"
 
 
 def near_duplicate_classes(
@@ -53,60 +48,61 @@ def near_duplicate_classes(
     texts, with null as empty. Repeated rows all count, and other columns are ignored.
     ``block_nodes`` bounds the work of one tile and has no effect on the result.
     """
-    return _classify(docs, method, block_nodes).drop("row_key")
+    with releasing_shuffles(docs.sparkSession):
+        return _classify(docs, method, block_nodes).drop("row_key")
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns as they were."""
-    kept = materialize(_classify(docs, method, BLOCK_NODES).where("kept").select("row_key"))
+    with releasing_shuffles(docs.sparkSession):
+        kept = materialize(_classify(docs, method, BLOCK_NODES).where("kept").select("row_key"))
     rows = docs.select(whole_row(), row_key().alias("row_key"))
+    return restore_row(_fetch(rows, kept))
+
+
+def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One of the rows for each wanted ``row_key``, in a single shuffle."""
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    survivors = rows.join(kept.hint("shuffle_hash"), "row_key", "left_semi")
-    return restore_row(survivors.withColumn("repeat", repeat).where("repeat = 1"))
+    found = rows.join(wanted.hint("shuffle_hash"), "row_key")
+    return found.withColumn("repeat", repeat).where("repeat = 1").drop("row_key", "repeat")
 
 
 def _classify(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> DataFrame:
     texts = texts_of(docs).withColumn("row_key", row_key())
-    sketched = map_batches(texts, partial(_sketch, method), _SKETCHES)
+    sketched = map_batches(texts, partial(_sketch, method), _SKETCHED)
     rows = materialize(sketched.withColumn("number", F.monotonically_increasing_id()))
-    identities = rows.select("number", "row_key", "doc_id", "digest")
-    members = materialize(
-        with_group_totals(identities, ["digest"], "number", F.min("number").alias("node")).drop(
-            "digest"
-        )
-    )
-    copies = members.where("number != node").select("number").hint("shuffle_hash")
-    nodes = rows.where("n_words > 0").join(copies, "number", "left_anti")
-
-    suspects = materialize(_suspects(nodes.withColumnRenamed("number", "node"), method))
-    wanted = suspects.select("row_key", "node", "sketch").hint("shuffle_hash")
-    words = materialize(
-        map_batches(
-            texts.join(wanted, "row_key").select("node", "sketch", "text"),
-            _with_words,
-            "node bigint, sketch binary, words binary",
-        ).dropDuplicates(["node"])
-    )
-    roots = connected_components(_confirm(_pairs_with_heads(suspects), words, method))
-    remaining = _pairs_across_classes(_with_root(suspects, roots), method, block_nodes)
-    roots = _extend(roots, materialize(_confirm(remaining, words, method)))
+    first_copy = F.min("number").alias("node")
+    members = with_group_totals(rows.drop("keys"), ["digest"], "number", first_copy)
+    members = materialize(members.drop("digest"))
+
+    nodes = members.where("number = node").select("node", "row_key")
+    suspects = materialize(nodes.join(_shared_buckets(rows, method), "node"))
+    fetched = _fetch(texts.drop("doc_id"), suspects.select("row_key", "node"))
+    described = materialize(map_batches(fetched, partial(_describe, method), _DESCRIBED))
+
+    roots = connected_components(_confirm(_pairs_with_heads(suspects), described, method))
+    remaining = _pairs_across_classes(_with_root(suspects, roots), described, method, block_nodes)
+    further_links = materialize(_confirm(remaining, described, method))
+    if not further_links.isEmpty():
+        roots = connected_components(roots.union(further_links))
 
     classed = salted_join(members, roots, ["node"], "number", "left")
     classed = classed.withColumn("root", F.coalesce("root", "node"))
     place = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "number")
     totals = F.min(place).alias("first"), F.count("*").alias("class_size")
     return with_group_totals(classed, ["root"], "number", *totals).selectExpr(
-        "doc_id", "first.doc_id AS class_id", "class_size", "number = first.number AS kept", "row_key"
+        *("doc_id", "first.doc_id AS class_id", "class_size"),
+        *("number = first.number AS kept", "row_key"),
     )
 
 
-def _suspects(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes that share enough buckets to be linked, each with its ``buckets``, rarest first.
+def _shared_buckets(rows: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The rows that share enough buckets to be linked, each with its ``buckets``, rarest first.
 
-    Of any ``min_agreements`` buckets that two nodes share, the rarest cannot be among the last
-    ``min_agreements - 1`` of either node, so those are left out.
+    Of any ``min_agreements`` buckets that two rows share, the rarest cannot be among the last
+    ``min_agreements - 1`` of either row, so those are left out.
     """
-    keys = nodes.select("node", F.posexplode(_keys(method)).alias("table", "key"))
+    keys = rows.select(F.col("number").alias("node"), F.posexplode("keys").alias("table", "key"))
     totals = F.count("*").alias("size"), F.min("node").alias("head")
     shared = with_group_totals(keys, ["key"], "node", *totals, having=F.col("size") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "table", "head")))
@@ -116,16 +112,9 @@ def _suspects(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
         .agg(rarest_first.alias("buckets"))
         .where(n_needed > 0)
         .withColumn("buckets", F.slice("buckets", 1, n_needed))
-        .hint("shuffle_hash")
-        .join(nodes.select("node", "row_key", "n_words", "sketch", "profile"), "node")
     )
 
 
-def _keys(method: OrderMinHash) -> Column:
-    """The eight bytes of each table in ``sketch``."""
-    return F.array(*(F.substring("sketch", 8 * table + 1, 8) for table in range(method.n_tables)))
-
-
 def _pairs_with_heads(suspects: DataFrame) -> DataFrame:
     """Each node with the other nodes that head most of its buckets."""
     heads = F.array_remove(F.col("buckets.head"), F.col("node"))
@@ -142,13 +131,17 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_across_classes(suspects: DataFrame, method: OrderMinHash, block_nodes: int) -> DataFrame:
+def _pairs_across_classes(
+    suspects: DataFrame, described: DataFrame, method: OrderMinHash, block_nodes: int
+) -> DataFrame:
     """Every pair from two classes that passes the tests on sketches, once.
 
     The largest class of a bucket has blocks of its own, which never meet each other. A huge class
     with a few outsiders therefore costs tiles in proportion to its size, not its square.
     """
-    entries = suspects.select("*", F.posexplode("buckets.key").alias("rarity", "key"))
+    entries = suspects.selectExpr(
+        "node", "root", "buckets.table AS tables", "posexplode(buckets.key) AS (rarity, key)"
+    ).selectExpr("node", "root", "key", "slice(tables, 1, rarity) AS rarer_tables")
     mixed = materialize(
         entries.groupBy("key", "root")
         .count()
@@ -167,39 +160,28 @@ def _pairs_across_classes(suspects: DataFrame, method: OrderMinHash, block_nodes
     block = F.when(in_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
     n_partners = F.when(in_main, n_other).otherwise(n_other + n_main)
     seats = (
-        salted_join(entries.select("node", "root", "rarity", "key"), mixed, ["key"], "node")
-        .select("node", "rarity", "key", block.alias("block"), n_partners.alias("n_partners"))
-        .join(suspects.withColumn("tables", F.col("buckets.table")).drop("buckets"), "node")
+        salted_join(entries, mixed, ["key"], "node")
+        .withColumns({"block": block, "n_partners": n_partners})
+        .join(described.drop("words"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .selectExpr(
             "concat_ws(':', hex(key), least(block, partner), greatest(block, partner)) AS tile",
             "int(sign(block - partner)) AS side",
-            "slice(tables, 1, rarity) AS rarer_tables",
-            *("node", "root", "n_words", "sketch", "profile"),
+            *("node", "root", "rarer_tables", "n_words", "sketch", "profile"),
         )
     )
     tiles = seats.repartition("tile").sortWithinPartitions("tile", "side", "node")
     return map_batches(tiles, partial(_compare_tiles, method), _PAIRS)
 
 
-def _confirm(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _confirm(pairs: DataFrame, described: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs that are links."""
-    pairs = materialize(pairs)
+    pairs, words = materialize(pairs), described.select("node", "sketch", "words")
     pairs = salted_join(pairs, words.toDF("a", "sketch_a", "words_a"), ["a"], "b")
     pairs = salted_join(pairs, words.toDF("b", "sketch_b", "words_b"), ["b"], "a")
     return map_batches(pairs, partial(_align, method), _PAIRS)
 
 
-def _extend(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after further links, found on the graph of whole classes."""
-    for end, other in ("a", "b"), ("b", "a"):
-        joined = salted_join(links, roots.toDF(end, "root"), [end], other, "left")
-        links = joined.select(F.coalesce("root", end).alias(end), other).distinct()
-    merged = connected_components(links)
-    moved = salted_join(roots, merged.toDF("root", "new_root"), ["root"], "node", "left")
-    return materialize(merged.union(moved.select("node", F.coalesce("new_root", "root"))))
-
-
 def _sketch(method: OrderMinHash, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         sequences = word_sequences(batch["text"])
@@ -207,27 +189,28 @@ def _sketch(method: OrderMinHash, batches: Batches) -> Batches:
             xxhash.xxh3_128_digest(words if len(words) else text.as_py().encode())
             for words, text in zip(sequences, batch["text"])
         ]
+        keys = pa.array([method.sketch(words) for words in sequences], pa.list_(pa.int64()))
+        named = batch.select(["row_key", "doc_id"])
+        yield named.append_column("digest", pa.array(digests)).append_column("keys", keys)
+
+
+def _describe(method: OrderMinHash, batches: Batches) -> Batches:
+    for batch in slices(batches, "text"):
+        sequences = word_sequences(batch["text"])
         yield pa.record_batch(
             {
-                "row_key": batch["row_key"],
-                "doc_id": batch["doc_id"],
-                "digest": digests,
+                "node": batch["node"],
                 "n_words": [len(words) for words in sequences],
-                "sketch": [method.sketch(words).tobytes() for words in sequences],
+                "sketch": [method.sketch(words).astype(np.uint32).tobytes() for words in sequences],
                 "profile": [word_profile(words).tobytes() for words in sequences],
+                "words": [words.astype(np.uint32).tobytes() for words in sequences],
             }
         )
 
 
-def _with_words(batches: Batches) -> Batches:
-    for batch in slices(batches, "text"):
-        words = [words.astype(np.uint32).tobytes() for words in word_sequences(batch["text"])]
-        yield batch.drop_columns("text").append_column("words", pa.array(words))
-
-
 def _align(method: OrderMinHash, batches: Batches) -> Batches:
     for batch in slices(batches, "words_a"):
-        agreeing = _matrix(batch["sketch_a"], np.int64) == _matrix(batch["sketch_b"], np.int64)
+        agreeing = _matrix(batch["sketch_a"]) == _matrix(batch["sketch_b"])
         pairs = batch.filter(agreeing.sum(axis=1) >= method.min_agreements)
         aligned = [
             method.aligns(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32))
@@ -241,7 +224,7 @@ def _compare_tiles(method: OrderMinHash, batches: Batches) -> Batches:
         nodes, roots, sizes, sides = (
             batch[name].to_numpy() for name in ("node", "root", "n_words", "side")
         )
-        sketches, profiles = _matrix(batch["sketch"], np.int64), _matrix(batch["profile"], np.uint8)
+        sketches, profiles = _matrix(batch["sketch"]), _matrix(batch["profile"], np.uint8)
         tiles = batch["tile"].dictionary_encode().indices.to_numpy()
         ends = np.searchsorted(tiles, tiles, side="right")
         pairs = [np.empty((2, 0), np.int64)]
@@ -274,6 +257,6 @@ def _whole_tiles(batches: Batches) -> Batches:
         yield waiting
 
 
-def _matrix(column: pa.Array, item_type: type) -> np.ndarray:
+def _matrix(column: pa.Array, item_type: type = np.uint32) -> np.ndarray:
     """Byte strings of equal length as the rows of a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), item_type).reshape(len(column), -1)
