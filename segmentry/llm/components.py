@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.salting import salted_join, with_group_totals
-from segmentry.sources.scratch import materialize
+from segmentry.sources.scratch import materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the component's smallest node, and has no row of its own.
     """
     ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(ends.where("node != root").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges, n_moved = materialize_counting(ends.where("node != root"), F.lit(True))
+    while n_moved:
+        contracted = _small_star(materialize(_large_star(edges)))
+        edges, n_moved = materialize_counting(contracted, F.col("moved"))
     return edges.select("node", "root")
 
 

@@ -6,10 +6,12 @@ component of links. Every link counts, but few have to be looked at:
 1. Texts with the same words become one node.
 2. Nodes with the same key in a table share a bucket. Linked nodes share several buckets, so each
    node can stay out of its most crowded ones and still meet all its partners in a rarer one.
-3. Each node is aligned with the two nodes that head most of its buckets. This unites even a huge
-   group of near copies at a cost in proportion to its size.
+3. A bucket is headed by its most central node, the one with the most company in all its buckets.
+   Each node is aligned with the two that head most of its own. This unites even a huge group of
+   near copies, around the text that they stem from, at a cost in proportion to its size.
 4. Buckets that still hold several classes are cut into tiles of bounded size. A tile compares
-   sketches across classes, and passes on only the pairs that may yet be linked.
+   sketches across classes and then aligns outlines, which have one byte per word. That can only
+   understate a distance, and barely does, so hardly any pair but a new link leaves the tile.
 
 Texts are shuffled once, and only the words of nodes that share buckets are kept for alignment.
 """
@@ -35,7 +37,7 @@ BLOCK_NODES = 256
 _HEADS_TRIED = 2
 _PAIRS = "a bigint, b bigint"
 _SKETCHED = "row_key string, doc_id bigint, digest binary, keys array<bigint>"
-_DESCRIBED = "node bigint, n_words bigint, sketch binary, profile binary, words binary"
+_DESCRIBED = "node bigint, sketch binary, outline binary, words binary"
 
 
 def near_duplicate_classes(
@@ -103,13 +105,13 @@ def _shared_buckets(rows: DataFrame, method: OrderMinHash) -> DataFrame:
     ``min_agreements - 1`` of either row, so those are left out.
     """
     keys = rows.select(F.col("number").alias("node"), F.posexplode("keys").alias("table", "key"))
-    totals = F.count("*").alias("size"), F.min("node").alias("head")
-    shared = with_group_totals(keys, ["key"], "node", *totals, having=F.col("size") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "table", "head")))
+    size = F.count("*").alias("size")
+    shared = with_group_totals(keys, ["key"], "node", size, having=F.col("size") > 1)
+    rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "table")))
     n_needed = F.size("buckets") - (method.min_agreements - 1)
     return (
         shared.groupBy("node")
-        .agg(rarest_first.alias("buckets"))
+        .agg(rarest_first.alias("buckets"), F.sum("size").alias("centrality"))
         .where(n_needed > 0)
         .withColumn("buckets", F.slice("buckets", 1, n_needed))
     )
@@ -117,13 +119,19 @@ def _shared_buckets(rows: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _pairs_with_heads(suspects: DataFrame) -> DataFrame:
     """Each node with the other nodes that head most of its buckets."""
-    heads = F.array_remove(F.col("buckets.head"), F.col("node"))
+    entries = suspects.select("node", "centrality", F.explode("buckets.key").alias("key"))
+    head = F.max(F.struct("centrality", "node")).alias("head")
+    headed = with_group_totals(entries, ["key"], "node", head).where("node != head.node")
 
-    def with_misses(head: Column) -> Column:
-        return F.struct(F.size(F.array_remove(heads, head)).alias("misses"), head.alias("head"))
+    def with_votes(own: Column) -> Column:
+        return F.struct(F.size(F.filter("heads", lambda other: other == own)), own.alias("head"))
 
-    ranked = F.sort_array(F.transform(F.array_distinct(heads), with_misses))["head"]
-    return suspects.select("node", F.explode(F.slice(ranked, 1, _HEADS_TRIED))).toDF("a", "b")
+    ranked = F.sort_array(F.transform(F.array_distinct("heads"), with_votes), asc=False)
+    return (
+        headed.groupBy(F.col("node").alias("a"))
+        .agg(F.collect_list("head").alias("heads"))
+        .select("a", F.explode(F.slice(ranked["head"]["node"], 1, _HEADS_TRIED)).alias("b"))
+    )
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _pairs_across_classes(
     suspects: DataFrame, described: DataFrame, method: OrderMinHash, block_nodes: int
 ) -> DataFrame:
-    """Every pair from two classes that passes the tests on sketches, once.
+    """Every pair from two classes that passes the tests on sketches and outlines, once.
 
     The largest class of a bucket has blocks of its own, which never meet each other. A huge class
     with a few outsiders therefore costs tiles in proportion to its size, not its square.
@@ -167,7 +175,7 @@ def _pairs_across_classes(
         .selectExpr(
             "concat_ws(':', hex(key), least(block, partner), greatest(block, partner)) AS tile",
             "int(sign(block - partner)) AS side",
-            *("node", "root", "rarer_tables", "n_words", "sketch", "profile"),
+            *("node", "root", "rarer_tables", "sketch", "outline"),
         )
     )
     tiles = seats.repartition("tile").sortWithinPartitions("tile", "side", "node")
@@ -200,9 +208,8 @@ def _describe(method: OrderMinHash, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "node": batch["node"],
-                "n_words": [len(words) for words in sequences],
                 "sketch": [method.sketch(words).astype(np.uint32).tobytes() for words in sequences],
-                "profile": [word_profile(words).tobytes() for words in sequences],
+                "outline": [words.astype(np.uint8).tobytes() for words in sequences],
                 "words": [words.astype(np.uint32).tobytes() for words in sequences],
             }
         )
@@ -221,10 +228,10 @@ def _align(method: OrderMinHash, batches: Batches) -> Batches:
 
 def _compare_tiles(method: OrderMinHash, batches: Batches) -> Batches:
     for batch in _whole_tiles(batches):
-        nodes, roots, sizes, sides = (
-            batch[name].to_numpy() for name in ("node", "root", "n_words", "side")
-        )
-        sketches, profiles = _matrix(batch["sketch"]), _matrix(batch["profile"], np.uint8)
+        nodes, roots, sides = (batch[name].to_numpy() for name in ("node", "root", "side"))
+        outlines = [np.frombuffer(outline, np.uint8) for outline in batch["outline"].to_pylist()]
+        sizes = np.array([len(outline) for outline in outlines])
+        sketches, profiles = _matrix(batch["sketch"]), np.array([*map(word_profile, outlines)])
         tiles = batch["tile"].dictionary_encode().indices.to_numpy()
         ends = np.searchsorted(tiles, tiles, side="right")
         pairs = [np.empty((2, 0), np.int64)]
@@ -240,7 +247,8 @@ def _compare_tiles(method: OrderMinHash, batches: Batches) -> Batches:
             others = row + 1 + np.flatnonzero(faced)
             needed = fewest_edits(profiles[others], profiles[row], sizes[others] - sizes[row])
             others = others[needed <= method.most_edits(np.maximum(sizes[others], sizes[row]))]
-            pairs.append(np.broadcast_arrays(nodes[row], nodes[others]))
+            aligned = [other for other in others if method.aligns(outlines[row], outlines[other])]
+            pairs.append(np.broadcast_arrays(nodes[row], nodes[aligned]))
         yield pa.record_batch(list(np.concatenate(pairs, axis=1)), ["a", "b"])
 
 
@@ -257,6 +265,5 @@ def _whole_tiles(batches: Batches) -> Batches:
         yield waiting
 
 
-def _matrix(column: pa.Array, item_type: type = np.uint32) -> np.ndarray:
-    """Byte strings of equal length as the rows of a matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), item_type).reshape(len(column), -1)
+def _matrix(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(len(sketches), -1)

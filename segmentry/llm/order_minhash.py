@@ -15,8 +15,7 @@ import xxhash
 
 from segmentry.llm.alignment import banded_distance
 from segmentry.llm.words import split_words
-
-PROFILE_BINS = 256
+from segmentry.llm.workers import as_list
 
 _ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 _RANKS_AT_ONCE = 2**20
@@ -74,26 +73,34 @@ class OrderMinHash:
     def aligns(self, a: np.ndarray, b: np.ndarray) -> bool:
         """Whether two word sequences have the required edit similarity."""
         limit = int(self.most_edits(max(len(a), len(b))))
+        for _ in range(2):
+            a, b = (rest[::-1] for rest in _after_common_start(a, b))
         return banded_distance(a.tolist(), b.tolist(), limit) is not None
 
 
 def word_sequences(texts: pa.Array) -> list[np.ndarray]:
     """Each text as 64-bit hashes of its lower-case runs of letters and digits."""
     words = split_words(texts)
-    spellings = words.distinct.cast(pa.binary()).to_pylist()
+    spellings = as_list(words.distinct.cast(pa.binary()))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     return np.split(hashes[words.codes], words.offsets[1:-1])
 
 
 def word_profile(words: np.ndarray) -> np.ndarray:
-    """How many of the words fall in each of 256 bins, counted up to 255."""
-    counts = np.bincount(words.astype(np.uint8), minlength=PROFILE_BINS)
-    return np.minimum(counts, 255).astype(np.uint8)
+    """How many of the words' hashes end in each byte."""
+    return np.bincount(words.astype(np.uint8), minlength=256).astype(np.int32)
 
 
 def fewest_edits(a: np.ndarray, b: np.ndarray, length_gap: np.ndarray) -> np.ndarray:
-    """A lower bound on edit distances, from profiles: an edit adds one word and takes one at most."""
-    return (np.abs(a.astype(np.int16) - b).sum(axis=-1) + np.abs(length_gap)) / 2
+    """A lower bound on distances, from profiles: an edit adds one word and takes one at most."""
+    return (np.abs(a - b).sum(axis=-1) + np.abs(length_gap)) / 2
+
+
+def _after_common_start(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sequences from their first difference on. Their edit distance stays the same."""
+    shorter = min(len(a), len(b))
+    first = np.append(a[:shorter] != b[:shorter], True).argmax()
+    return a[first:], b[first:]
 
 
 def _mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
