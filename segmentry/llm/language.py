@@ -27,9 +27,6 @@ from segmentry.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# Bounds the model that is broadcast: one probability per language and piece.
-MAX_LANGUAGES = 500
-
 # The share of every language's probability that is spread evenly, for pieces it never showed.
 _UNSEEN_SHARE = 1e-3
 
@@ -62,17 +59,20 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
 
 
-def fit_language_model(labelled: DataFrame, ranks_path: str, n_passes: int = 3) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, ranks_path: str, n_passes: int = 3, max_languages: int = 1000
+) -> LanguageModel:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
     The pieces are those of a byte-level rank file. Null text counts as empty, and repeated rows
-    count each time. Without any labelled row the model knows no language.
+    count each time. Without any labelled row the model knows no language. It is broadcast with
+    one probability per language and piece, so more than ``max_languages`` are an error.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where("lang IS NOT NULL")
-    sizes = dict(texts.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(texts.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values")
     lattice = Lattice(list(read_ranks(ranks_path)))
     priors = np.array([size / sum(sizes.values()) for size in sizes.values()])
     uniform = np.full((lattice.n_pieces, len(sizes)), 1 / lattice.n_pieces)

@@ -105,7 +105,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     that document is labelled toxic or of low quality.
     """
     pages = read_corpus_table(spark, source, "pages").select("page_id", "url")
-    labels = read_corpus_table(spark, source, "labels").groupBy("doc_id")
+    labels = read_corpus_table(spark, source, "labels").where("doc_id >= 0").groupBy("doc_id")
     labels = labels.agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS bad"))
     numbers = F.regexp_extract_all(url_path(F.col("url")), F.lit("[0-9]+"), 0)
     shown = F.coalesce(F.try_element_at(numbers, F.lit(-1)).try_cast("bigint"), F.lit(-1))
