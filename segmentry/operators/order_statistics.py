@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.operators.joins import join_lookup
+from segmentry.operators.sizes import looks_small
 from segmentry.sources.literal import literal_table
 from segmentry.sources.scratch import materialize_counting
 
@@ -79,7 +80,9 @@ def group_order_statistics(values: DataFrame, groups: Sequence[str], ranks: Rank
 
 
 def _store(brackets: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counting(brackets, F.expr("low < high"))
+    """The stored brackets and the number unsettled. If few, one task reads them all."""
+    stored, n_unsettled = materialize_counting(brackets, F.expr("low < high"))
+    return stored.coalesce(1) if looks_small(stored) else stored, n_unsettled
 
 
 def _first_brackets(values: DataFrame, groups: Sequence[str], ranks: Ranks, bits: int) -> DataFrame:

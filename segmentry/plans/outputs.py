@@ -1,11 +1,15 @@
 """Outputs that several jobs store in the same form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from segmentry.functions.columns import quoted
-from segmentry.operators.splitting import SPLIT, separate, split_shapes
+from segmentry.operators.splitting import SPLIT, Splits, separate, split_shapes
+from segmentry.sources.literal import literal_table
 from segmentry.sources.store import Target
 
+_SHAPES_SCHEMA = f"{SPLIT} string, n_rows bigint, n_columns int"
+
 
 def write_splits(target: Target, labelled: DataFrame) -> DataFrame:
     """Store the three tables as ``splits`` and their rows and columns as ``split_shapes``.
@@ -13,8 +17,11 @@ def write_splits(target: Target, labelled: DataFrame) -> DataFrame:
     The tables are the folders ``split=train``, ``split=validate`` and ``split=test`` of one write,
     so they take one pass and are always of the same run. Returns a scan of all three.
     """
-    written = target.write("splits", labelled, partition_by=[SPLIT])
-    target.write("split_shapes", split_shapes(written))
+    sizes = Observation()
+    counts = (F.count(F.when(F.col(SPLIT) == name, 1)).alias(name) for name in Splits._fields)
+    written = target.write("splits", labelled.observe(sizes, *counts), partition_by=[SPLIT])
+    shapes = [(name, n_rows, len(labelled.columns) - 1) for name, n_rows in sizes.get.items()]
+    target.write("split_shapes", literal_table(target.spark, shapes, _SHAPES_SCHEMA))
     return written.select(*quoted(labelled.columns))
 
 
