@@ -53,18 +53,19 @@ def distinct_sales(transactions: DataFrame) -> DataFrame:
     return group_max(transactions, [PARCEL, ERROR], SALE_DATE)
 
 
-def last_sales(transactions: DataFrame) -> DataFrame:
-    """Each parcel's last sale up to the end of the study year, the lowest error winning a tie.
+def last_in_time(sales: DataFrame) -> DataFrame:
+    """Each parcel's last distinct sale by the end of the study year; the lowest error wins a tie.
 
     The cutoff applies to a sale's latest date, so a sale recorded again after it drops out.
     """
-    in_time = filter_dates(distinct_sales(transactions), SALE_DATE, until=LAST_DAY)
+    in_time = filter_dates(sales, SALE_DATE, until=LAST_DAY)
     return dedup_by_key(in_time, [PARCEL], [F.desc(SALE_DATE), F.asc_nulls_last(ERROR)])
 
 
 def sold_parcels(roll: DataFrame, transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per located, sold parcel: the named listing columns, its error and its sale date."""
-    return join_aggregated(located_listings(roll, columns), last_sales(transactions), [PARCEL])
+    last_sales = last_in_time(distinct_sales(transactions))
+    return join_aggregated(located_listings(roll, columns), last_sales, [PARCEL])
 
 
 def load_sold_parcels(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:

@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segmentry.operators.joins import attach_columns, join_aggregated
-from segmentry.plans.parcels.acquisition import (
-    ACQUIRED_SCHEMA,
-    distinct_sales,
-    last_sales,
-    located_listings,
-)
+from segmentry.plans.parcels.acquisition import ACQUIRED_SCHEMA, located_listings
+from segmentry.plans.parcels.sales_history import SalesHistory
 from segmentry.presets import COORDINATES, COUNTY_CODE, ERROR, PARCEL, SALE_DATE, ZIP_CODE
 from segmentry.session import run_together
 from segmentry.sources.batches import BatchTable
@@ -42,10 +38,9 @@ class SoldParcelStore:
             StructType([ACQUIRED_SCHEMA[name] for name in (PARCEL, *names)])
             for names in (_ATTRIBUTES, _FROM_LISTING)
         )
-        sale = SCHEMAS[TRANSACTIONS]
         self.parcels = KeyedTable(spark, place("parcels"), parcel, [PARCEL])
         self.listings = BucketedTable(spark, place("listings"), listing, [PARCEL])
-        self.sales = BucketedTable(spark, place("sales"), sale, [PARCEL], distinct_sales)
+        self.sales = SalesHistory(spark, place("sales"))
         self.reports = BatchTable(spark, place("reports"), _REPORT_SCHEMA)
 
     def merge(self, delivery: DataFrame, roll: DataFrame | None = None) -> None:
@@ -64,15 +59,13 @@ class SoldParcelStore:
             writes.append(partial(self.listings.add, number, located, replace_all=True))
         elif self.listings.last_number() < 0:
             raise ValueError("The first delivery needs a roll")
-        delivered, *_ = run_together(self.spark, *writes)
+        run_together(self.spark, *writes)
 
         has_new_roll = self.listings.last_number() == number
-        reads = (
-            table.read if has_new_roll else partial(table.matching, delivered)
-            for table in (self.listings, self.sales, self.parcels)
-        )
-        listings, sales, stored = run_together(self.spark, *reads)
-        current = join_aggregated(listings, last_sales(sales), [PARCEL])
+        touched = None if has_new_roll else delivery
+        reads = self.listings.matching, self.sales.last_sales, self.parcels.matching
+        listings, sales, stored = run_together(self.spark, *(partial(f, touched) for f in reads))
+        current = join_aggregated(listings, sales, [PARCEL])
         with cached(_differences(stored, current)) as changes:
             report = changes.selectExpr(
                 f"{number}L AS delivery_no",

@@ -94,8 +94,10 @@ class BucketedTable:
         layout = self._layout()
         return self._combine(self._scan(layout.parts, layout.n_buckets))
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``, whose key columns must have the same types."""
+    def matching(self, wanted: DataFrame | None) -> DataFrame:
+        """The rows whose key occurs, with the same types, in ``wanted``; without that, all rows."""
+        if wanted is None:
+            return self.read()
         layout = self._layout()
         keys = wanted.select(*quoted(self.keys))
         bucket = F.pmod(F.hash(*quoted(self.keys)), F.lit(layout.n_buckets))
@@ -186,8 +188,8 @@ class KeyedTable:
         """The table as of its last finished upsert."""
         return _without_tags(self._rows.read())
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``."""
+    def matching(self, wanted: DataFrame | None) -> DataFrame:
+        """The rows whose key occurs in ``wanted``; without that, all rows."""
         return _without_tags(self._rows.matching(wanted))
 
 
