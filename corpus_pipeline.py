@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet and read
 back, so a lost executor costs no more than part of one stage. All stages but the last return the
-columns they were given. The operators' docstrings say what becomes of nulls, empty and very long
-texts, ties and repeated rows; an empty table passes through every stage as an empty table.
+columns they were given, whatever their names. Texts of any length are read whole, and an empty
+table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +20,45 @@ from segmentry.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are clearly in none."""
+    """Learn the languages from the labelled documents, and drop texts not clearly in one.
+
+    Null, empty and letterless texts go, as does one that ties between two languages. A row without
+    ``lang`` teaches nothing but is judged like any other, and repeated rows are judged alike.
+    """
     return keep_identified(docs, fit_language_model(docs, tokenizer_file(MULTILINGUAL_RANKS)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null text counts as empty, a null id loses to any other, and one of several repeated rows stays.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep the document with the smallest id.
+
+    A text without words matches only itself, with null as empty. A null id loses to any other, and
+    one of several repeated rows stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it, and recount the changed texts."""
+    """Replace personal data and the terms that reveal it, and recount the changed texts.
+
+    Every row stays, repeated or not. One without personal data is unchanged, nulls included.
+    """
     return sanitise_texts(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids, a place in a 4,096-token sequence."""
+    """Give each piece of each document, with its token ids, a place in a 4,096-token sequence.
+
+    A null or empty text is just the closing id. Repeated rows and rows without an id are packed
+    like any other, and a tie goes to the earliest sequence.
+    """
     packed = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID)
     return packed.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
