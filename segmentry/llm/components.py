@@ -1,6 +1,6 @@
 """Connected components by alternating star contractions (Kiveris et al., 2014).
 
-The number of rounds grows with the logarithm of a component's size. The number of edges never
+The number of passes grows with the logarithm of a component's size. The number of edges never
 grows, and no task sees all the neighbours of a node.
 """
 
