@@ -22,7 +22,7 @@ from segmentry.llm.documents import restore_row, whole_row, whole_text
 from segmentry.llm.lattice import Lattice
 from segmentry.llm.vocabularies import read_ranks
 from segmentry.llm.words import LETTERS, split_words
-from segmentry.llm.workers import Batches, map_batches, ship_library, slices
+from segmentry.llm.workers import Batches, map_batches, prepare_workers, slices
 from segmentry.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -31,7 +31,6 @@ UNDETERMINED = "und"
 _UNSEEN_SHARE = 1e-3
 
 _PIECE_COUNTS = "language int, piece int, n double"
-_SLICE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -95,13 +94,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. A tie goes to the first language by name. All rows and columns are kept, apart from
     columns named like the results.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("language string, score double")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = (pa.record_batch({"text": texts}) for texts in columns)
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        for batch in slices(batches, "text"):
             yield shared.value.predict(batch["text"])
 
     # Spark would otherwise run the model a second time for a filter on its result.
@@ -122,7 +121,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in slices(batches, "text"):
         for language in batch["lang"].unique():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)), LETTERS)
             counts = np.bincount(words.codes)

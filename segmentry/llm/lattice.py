@@ -18,7 +18,7 @@ from segmentry.llm.workers import as_list, bounded_ranges, byte_lengths
 LONGEST_PART = 1024
 
 # The bytes, times the number of models, that advance together.
-_CELLS = 500_000
+_CELLS = 250_000
 
 
 class _Edges(NamedTuple):

@@ -26,11 +26,22 @@ SLICE_BYTES = 4 * 1024 * 1024
 # A row counts as this large at least, which also bounds the number of rows in a slice.
 ROW_BYTES = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 * 1024 * 1024
 _LONGEST_REMEMBERED = 64
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors and, unless the session says otherwise, small batches.
+
+    A batch is held several times over outside the JVM's heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on all present and future executors, once per application."""
     context, package = spark.sparkContext, Path(segmentry.__file__).parent
     if context.applicationId in _supplied_applications or not package.is_dir():
@@ -49,7 +60,7 @@ def map_batches(
     df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -96,6 +107,9 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
     for batch in batches:
         for rows in bounded_ranges(np.maximum(byte_lengths(batch[column]), ROW_BYTES), limit):
             yield batch[rows]
+        # Workers outlive their tasks, and would otherwise keep their peak through later stages.
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
 
 
 class Memo(dict):
