@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from segmentry.llm.documents import restore_row, texts_of, whole_row, whole_text
 from segmentry.llm.vocabularies import ID_BYTES, ID_TYPE
 from segmentry.llm.words import split_at_spaces
-from segmentry.llm.workers import Batches, Memo, as_list, map_batches, per_worker, slices
+from segmentry.llm.workers import Batches, as_list, map_batches, per_worker, slices
 from segmentry.session import shuffle_partitions
 
 GROUP_PIECES = 8192
@@ -40,7 +40,8 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-_REMEMBERED_WORDS = 600_000
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 128
 _DIVIDER = "~"
 _SEQUENCES_PER_TASK = 2**40
@@ -216,7 +217,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = Memo(self._ids, _REMEMBERED_WORDS)
+        self._known = _KNOWN_WORDS.empty_table()
         self._drops_space = self._ids("a b\n\nc") == b"".join(map(self._ids, "abc"))
         self._divider_ids = np.frombuffer(self._ids(_DIVIDER), ID_TYPE)
 
@@ -225,15 +226,28 @@ class _Encoder:
         if not self._drops_space or len(self._divider_ids) != 1:
             return [self._ids(text) for text in as_list(texts)]
         words = split_at_spaces(texts)
-        found = pa.array(map(self._known.get, as_list(words.distinct)), pa.binary())
-        unknown = as_list(words.distinct.filter(found.is_null()))
-        ids: list[bytes] = []
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            ids += self._ids_by_word(unknown[first : first + _WORDS_PER_CALL])
-        self._known.remember(unknown, ids)
-        complete = pc.replace_with_mask(found, found.is_null(), pa.array(ids, pa.binary()))
-        by_text = pa.ListArray.from_arrays(words.offsets, complete.take(words.codes))
-        return as_list(pc.binary_join(by_text, b""))
+        by_word = self._look_up(words.distinct).take(words.codes)
+        return as_list(pc.binary_join(pa.ListArray.from_arrays(words.offsets, by_word), b""))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, encoding and remembering those that are new."""
+        places = pc.index_in(self._known["word"], words)
+        is_new = np.ones(len(words), bool)
+        found_at = places.drop_null().to_numpy()
+        is_new[found_at] = False
+        new_words, new_ids = words.filter(is_new), []
+        for first in range(0, len(new_words), _WORDS_PER_CALL):
+            new_ids += self._ids_by_word(as_list(new_words[first : first + _WORDS_PER_CALL]))
+        new = pa.table([new_words, new_ids], schema=_KNOWN_WORDS)
+        ids = [*self._known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks]
+
+        # Frequent words turn up early, so a full memory forgets its later half.
+        kept = [*self._known.to_batches(), *new.to_batches()]
+        while sum(batch.nbytes for batch in kept) > _REMEMBERED_BYTES:
+            kept = kept[: len(kept) // 2]
+        self._known = pa.Table.from_batches(kept, _KNOWN_WORDS)
+        order = np.argsort(np.concatenate([found_at, np.flatnonzero(is_new)]))
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(order)
 
     def _ids(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -121,17 +121,9 @@ class Memo(dict):
     def __missing__(self, key: str | bytes) -> Any:
         value = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
-            self._make_room()
+            # Frequent strings turn up early, so a full memory forgets its later half.
+            if len(self) >= self._capacity:
+                for _ in range(self._capacity // 2):
+                    self.popitem()
             self[key] = value
         return value
-
-    def remember(self, keys: Iterable[str | bytes], values: Iterable[Any]) -> None:
-        """Store one batch of results that were computed elsewhere."""
-        self._make_room()
-        self.update(entry for entry in zip(keys, values) if len(entry[0]) <= _LONGEST_REMEMBERED)
-
-    def _make_room(self) -> None:
-        """When full, forget the later half, since frequent words turn up early."""
-        if len(self) >= self._capacity:
-            for _ in range(len(self) - self._capacity // 2):
-                self.popitem()

@@ -1,11 +1,14 @@
 import math
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from segmentry.llm import packing
 from segmentry.llm.packing import (
     Capacity,
     assemble_sequences,
@@ -77,6 +80,16 @@ def test_odd_texts_get_the_tokenizers_own_ids(table, name):
     assert_same_rows(cut_pieces(docs, path, 1, 64), expected_pieces(rows, path, 64))
 
 
+def test_remembered_and_forgotten_words_encode_alike(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 20_000)
+    encoder = packing._Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    for seeds in [0, 1], [1, 0], [], [2, 1], range(3, 30), [0, 29, 2], [2]:
+        texts = ["", *(" ".join(prose(seed, 100)) for seed in seeds)]
+        expected = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        assert encoder.encode(pa.array(texts)) == [np.array(i, "<u4").tobytes() for i in expected]
+
+
 def test_sequences_hold_every_piece_at_its_offset(corpus, tokenizer_path):
     texts = [*ODD_TEXTS, *(" ".join(prose(seed, 3 * seed)) for seed in range(40))]
     packed = pack_documents(corpus(texts), tokenizer_path, 1, Capacity(128, 4))
