@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from segmentry.functions.columns import quote
 from segmentry.operators.projection import stack_tables
+from segmentry.sources.files import parquet_row_groups
 
 BROADCAST_SETTING = "spark.segmentry.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
@@ -30,18 +31,22 @@ def looks_small(df: DataFrame) -> bool:
 
 
 def are_small(tables: Sequence[DataFrame]) -> list[bool]:
-    """Whether each table both looks small and proves so. One task measures them all."""
-    likely = {number: df for number, df in enumerate(tables) if looks_small(df)}
-    if not likely:
-        return [False] * len(tables)
-    widths = stack_tables(*(_widths(df, number) for number, df in likely.items()))
-    sizes = dict.fromkeys(likely, 0)
+    """Whether each table both looks small and proves so. One task measures those in doubt."""
+    small = [looks_small(df) for df in tables]
+    in_doubt = [
+        _widths(df, number)
+        for number, df in enumerate(tables)
+        if small[number] and not _footer_proves_small(df)
+    ]
+    if not in_doubt:
+        return small
+    widths, sizes = stack_tables(*in_doubt), [0] * len(tables)
     # Rows that were made from Python values are at hand without a job.
     in_memory = widths._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
     for number, size in (widths if in_memory else _totals(widths.coalesce(1))).collect():
         sizes[number] += size
     limit = broadcast_limit(widths.sparkSession)
-    return [number in sizes and sizes[number] <= limit for number in range(len(tables))]
+    return [looks and size <= limit for looks, size in zip(small, sizes)]
 
 
 def proves_small(df: DataFrame) -> bool:
@@ -50,6 +55,17 @@ def proves_small(df: DataFrame) -> bool:
     return size <= broadcast_limit(df.sparkSession)
 
 
+def _footer_proves_small(df: DataFrame) -> bool:
+    """Whether this is one Parquet file that fits even if each row is as large as its row group."""
+    is_scan = df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    files = df.inputFiles() if is_scan else []
+    if len(files) != 1 or not files[0].endswith(".parquet"):
+        return False
+    groups = parquet_row_groups(df.sparkSession, files[0])
+    at_most = sum(n_rows * (n_bytes + 8 * len(df.columns)) for n_rows, n_bytes in groups)
+    return at_most <= broadcast_limit(df.sparkSession)
+
+
 def _widths(df: DataFrame, number: int) -> DataFrame:
     return df.selectExpr(f"{number} AS number", f"{_row_bytes(df)} AS width")
 

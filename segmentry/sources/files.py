@@ -61,3 +61,15 @@ class Folder:
         if not self._fs.exists(self._path):
             self._fs.mkdirs(self._path)
             self._fs.deleteOnExit(self._path)
+
+
+def parquet_row_groups(spark: SparkSession, uri: str) -> list[tuple[int, int]]:
+    """The rows and uncompressed bytes of each row group of a Parquet file, from its footer."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))
+    try:
+        return [(group.getRowCount(), group.getTotalByteSize()) for group in reader.getRowGroups()]
+    finally:
+        reader.close()

@@ -65,11 +65,19 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
 
 
 def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
-    lookup = materialize(spark.range(20_000).selectExpr("id", "repeat('text ', 400) AS remark"))
+    remarks = spark.range(0, 20_000, 1, 1).selectExpr("id", "repeat('text ', 400) AS remark")
+    lookup = materialize(remarks)
     assert looks_small(lookup) and are_small([lookup, lookup.select("id")]) == [False, True]
     assert "Broadcast" not in plan_of(join_lookup(spark.range(100), lookup, ["id"]))
 
 
+def test_a_tiny_file_is_known_to_be_small_without_a_job(spark):
+    lookup = materialize(spark.range(0, 20, 1, 1).selectExpr("id", "string(id) AS name"))
+    with recorded(spark) as activity:
+        assert are_small([lookup]) == [True]
+    assert activity.n_jobs == 0
+
+
 def test_turning_off_sparks_broadcasts_turns_off_ours(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert are_small([spark.range(3)]) == [False]
