@@ -7,7 +7,7 @@ class Folder:
     """A folder that is resolved with the session's file system settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -65,11 +65,17 @@ class Folder:
 
 def parquet_row_groups(spark: SparkSession, uri: str) -> list[tuple[int, int]]:
     """The rows and uncompressed bytes of each row group of a Parquet file, from its footer."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
     settings = spark._jsparkSession.sessionState().newHadoopConf()
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))
+    inputs = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(inputs.fromPath(path, settings))
     try:
         return [(group.getRowCount(), group.getTotalByteSize()) for group in reader.getRowGroups()]
     finally:
         reader.close()
+
+
+def _java_class(spark: SparkSession, name: str):
+    """One lookup, where a chain of attributes would search the class path for every package."""
+    return getattr(spark._jvm, name)
