@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of one document are no burden to a task.
+_ROWS_PER_ID = 100
+
 
 def whole_text() -> Column:
     """A document's text, with null as empty."""
@@ -19,6 +22,15 @@ def row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text())))
 
 
+def has_crowded_id(docs: DataFrame) -> bool:
+    """Whether an id, or null, is so common that a plain join on ``row_key`` could be skewed.
+
+    Only the ids are read. The answer may choose between plans, never between results.
+    """
+    sizes = docs.groupBy(F.col("doc_id").cast("bigint")).count()
+    return sizes.where(F.col("count") > _ROWS_PER_ID).count() > 0
+
+
 def whole_row() -> Column:
     """All columns as one struct named ``row``, to carry them past working columns."""
     return F.struct("*").alias("row")

@@ -4,9 +4,9 @@ Sampled splitters cut the normalised bytes into ranges. Spark's external sort pu
 to each other within a range, and each row is compared in full with the one before it. No hash ever
 decides that two texts are equal.
 
-A splitter ends in a hash of the row's id, so splitters fall inside a large group of copies and
-spread it over as many ranges as its size calls for. The few runs that were cut are stitched
-together afterwards, again by their full content.
+A splitter ends in a hash of the row's id and input partition, so splitters fall inside a large
+group of copies, even one with a single id, and spread it over as many ranges as its size calls for.
+The few runs that were cut are stitched together afterwards, again by their full content.
 """
 
 from collections.abc import Callable
@@ -109,11 +109,14 @@ def _sorted_runs(rows: DataFrame, normalise: Normaliser, keep: Keep) -> DataFram
 
 
 def _place(content: Column, doc_id: Column) -> Column:
-    """A row's place among the splitters, as hexadecimal digits of fixed width."""
+    """A row's place among the splitters, as hexadecimal digits of fixed width.
+
+    It does not depend on the order of a partition's rows, so a repeated task places them alike.
+    """
     return F.concat(
         F.rpad(F.hex(F.substring(content, 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0"),
         F.lpad(F.hex(F.xxhash64(content)), 16, "0"),
-        F.lpad(F.hex(F.xxhash64(doc_id)), 16, "0"),
+        F.lpad(F.hex(F.xxhash64(doc_id, F.spark_partition_id())), 16, "0"),
     )
 
 
@@ -160,23 +163,28 @@ def _summarize_runs(rows: DataFrame) -> DataFrame:
 
 
 def _stitch(runs: DataFrame, keep: Keep) -> DataFrame:
-    """Unite the runs of one content across ranges. There are two per range at most to broadcast."""
+    """Unite the runs of one content across ranges. There are two per range at most to broadcast.
+
+    If the best id leads runs in several ranges, the first of those ranges keeps its row.
+    """
     best = {"smallest": F.min, "largest": F.max}[keep]
+    led_by_best = F.filter("parts", lambda part: part["keep_id"].eqNullSafe(F.col("united_id")))
     united = (
         runs.where("content IS NOT NULL")
         .groupBy("content")
         .agg(
             best("keep_id").alias("united_id"),
             F.sum("group_size").alias("united_size"),
-            F.collect_list(F.struct("range", "run")).alias("parts"),
+            F.collect_list(F.struct("range", "run", "keep_id")).alias("parts"),
         )
-        .select("united_id", "united_size", F.inline("parts"))
+        .withColumn("keep_range", F.array_min(led_by_best["range"]))
+        .select("united_id", "united_size", "keep_range", F.inline("parts"))
+        .drop("keep_id")
     )
-    keep_id = F.coalesce("united_id", "keep_id")
     return runs.join(F.broadcast(united), ["range", "run"], "left").withColumns(
         {
-            "keep_id": keep_id,
+            "keep_id": F.coalesce("united_id", "keep_id"),
             "group_size": F.coalesce("united_size", "group_size"),
-            "kept": F.col("leads") & F.col("doc_id").eqNullSafe(keep_id),
+            "kept": F.col("leads") & (F.col("range") == F.coalesce("keep_range", "range")),
         }
     )

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.arrays import bind
-from segmentry.llm.documents import row_key, texts_of
-from segmentry.llm.salting import with_group_totals
+from segmentry.llm.documents import has_crowded_id, row_key, texts_of
+from segmentry.llm.salting import salted_join, with_group_totals
 from segmentry.sources.scratch import materialize
 
 
@@ -45,22 +45,15 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     get the same result. Other columns are ignored.
     """
     texts = texts_of(docs).withColumn("row_key", row_key())
-    chunks = line_chunks(F.col("text"), chunking)
-
-    # Both joins with the texts need the same shuffle of them, which Spark therefore makes once.
-    suspects = texts.join(_suspects(texts, chunks, chunking).hint("shuffle_hash"), "row_key")
-    own_chunks = bind(chunks, lambda cut: F.transform("numbers", lambda number: cut[number]))
-    place = F.struct(F.isnull("doc_id"), "doc_id", "first_line", "row_key")
-    occurrences = suspects.select("row_key", "doc_id", F.inline(own_chunks))
-    occurrences = occurrences.withColumn("place", place)
-    removals = (
-        with_group_totals(occurrences, ["content"], "place", F.min("place").alias("first_place"))
-        .where("place != first_place")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("removed"))
-    )
+    if has_crowded_id(docs):
+        texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+        removals = _removals(texts.drop("number").distinct(), chunking)
+        marked = salted_join(texts, removals, ["row_key"], "number", "left")
+    else:
+        # Both joins with the texts need the same shuffle of them, which Spark therefore makes once.
+        marked = texts.join(_removals(texts, chunking).hint("shuffle_hash"), "row_key", "left")
     removed = F.coalesce("removed", F.array())
-    return texts.join(removals.hint("shuffle_hash"), "row_key", "left").select(
+    return marked.select(
         "doc_id",
         _without_lines(F.col("text"), F.col("removed")).alias("text"),
         F.aggregate(removed, F.lit(0), lambda n, span: n + span.n_lines).alias("n_removed_lines"),
@@ -117,6 +110,22 @@ def _chunk_ends(rolled: Column, min_lines: int) -> Column:
     return F.filter(F.sequence(F.lit(1), n_lines), is_boundary)
 
 
+def _removals(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """For each document that has any, its chunks whose bytes occur earlier in the corpus."""
+    chunks = line_chunks(F.col("text"), chunking)
+    suspects = texts.join(_suspects(texts, chunks, chunking).hint("shuffle_hash"), "row_key")
+    own_chunks = bind(chunks, lambda cut: F.transform("numbers", lambda number: cut[number]))
+    place = F.struct(F.isnull("doc_id"), "doc_id", "first_line", "row_key")
+    occurrences = suspects.select("row_key", "doc_id", F.inline(own_chunks))
+    occurrences = occurrences.withColumn("place", place)
+    return (
+        with_group_totals(occurrences, ["content"], "place", F.min("place").alias("first_place"))
+        .where("place != first_place")
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("removed"))
+    )
+
+
 def _suspects(texts: DataFrame, chunks: Column, chunking: Chunking) -> DataFrame:
     """For each document that has any, the numbers of its chunks whose hash occurs again."""
     hashes = materialize(

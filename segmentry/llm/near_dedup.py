@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.llm.components import connected_components
-from segmentry.llm.documents import restore_row, row_key, texts_of, whole_row
+from segmentry.llm.documents import has_crowded_id, restore_row, row_key, texts_of, whole_row
 from segmentry.llm.order_minhash import OrderMinHash, fewest_edits, word_profile, word_sequences
 from segmentry.llm.salting import salted_join, with_group_totals
 from segmentry.llm.shuffles import releasing_shuffles
@@ -51,25 +51,32 @@ def near_duplicate_classes(
     ``block_nodes`` bounds the work of one tile and has no effect on the result.
     """
     with releasing_shuffles(docs.sparkSession):
-        return _classify(docs, method, block_nodes).drop("row_key")
+        return _classify(docs, method, block_nodes, has_crowded_id(docs)).drop("row_key")
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns as they were."""
     with releasing_shuffles(docs.sparkSession):
-        kept = materialize(_classify(docs, method, BLOCK_NODES).where("kept").select("row_key"))
+        crowded = has_crowded_id(docs)
+        classes = _classify(docs, method, BLOCK_NODES, crowded)
+        kept = materialize(classes.where("kept").select("row_key"))
     rows = docs.select(whole_row(), row_key().alias("row_key"))
-    return restore_row(_fetch(rows, kept))
+    return restore_row(_fetch(rows, kept, crowded))
 
 
-def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One of the rows for each wanted ``row_key``, in a single shuffle."""
+def _fetch(rows: DataFrame, wanted: DataFrame, crowded: bool) -> DataFrame:
+    """One of the rows for each wanted ``row_key``, in a single shuffle.
+
+    Where keys may be ``crowded``, each task first drops its own repeats, at the price of a sort.
+    """
+    if crowded:
+        return rows.dropDuplicates(["row_key"]).join(wanted.hint("shuffle_hash"), "row_key")
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     found = rows.join(wanted.hint("shuffle_hash"), "row_key")
     return found.withColumn("repeat", repeat).where("repeat = 1").drop("row_key", "repeat")
 
 
-def _classify(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> DataFrame:
+def _classify(docs: DataFrame, method: OrderMinHash, block_nodes: int, crowded: bool) -> DataFrame:
     texts = texts_of(docs).withColumn("row_key", row_key())
     sketched = map_batches(texts, partial(_sketch, method), _SKETCHED)
     rows = materialize(sketched.withColumn("number", F.monotonically_increasing_id()))
@@ -79,7 +86,7 @@ def _classify(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> DataFr
 
     nodes = members.where("number = node").select("node", "row_key")
     suspects = materialize(nodes.join(_shared_buckets(rows, method), "node"))
-    fetched = _fetch(texts.drop("doc_id"), suspects.select("row_key", "node"))
+    fetched = _fetch(texts.drop("doc_id"), suspects.select("row_key", "node"), crowded)
     described = materialize(map_batches(fetched, partial(_describe, method), _DESCRIBED))
 
     roots = connected_components(_confirm(_pairs_with_heads(suspects), described, method))

@@ -119,9 +119,11 @@ def pack_pieces(
     """
     n_groups = max(1, math.ceil(expected_pieces / group_pieces))
     n_tasks = min(n_groups, shuffle_partitions(pieces.sparkSession))
+    # The input partition tells the repeats of a row apart, and is the same in a repeated task.
+    draw = F.xxhash64("row", F.spark_partition_id())
     dealt = (
         pieces.select(whole_row())
-        .withColumn("task", F.pmod(F.xxhash64("row"), F.lit(n_tasks)).cast("int"))
+        .withColumn("task", F.pmod(draw, F.lit(n_tasks)).cast("int"))
         .repartitionById(n_tasks, "task")
         .sortWithinPartitions(F.xxhash64("row"))
     )
