@@ -1,13 +1,13 @@
-"""Removing repeated runs of lines, found as content-defined chunks.
+"""Removing repeated runs of lines, found as overlapping chunks.
 
-A rolling hash moves over the hashes of a text's lines, and a chunk ends wherever it reaches a local
-minimum. A boundary depends only on the few lines around it, so a passage is cut the same way
-wherever it stands. Hashes find the chunks that may be repeated; their bytes decide.
+A window rolls over a text's lines. At each line the shortest run that is large enough to remove
+begins, and another ends; mostly these chunks are just the pairs of neighbouring lines. A chunk
+depends on no line outside it, so a passage is covered by the same chunks wherever it stands, and
+their matches extend each other line by line to both its ends. Hashes find the chunks that may be
+repeated; their bytes decide.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,31 +18,30 @@ from segmentry.llm.salting import salted_join, with_group_totals
 from segmentry.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Chunking:
-    """How texts are cut, and which chunks may be removed.
+    """The least that a passage needs to be removed: ``min_lines`` lines and ``min_bytes`` bytes.
 
-    The rolling hash covers ``window`` lines. Chunks have at least ``min_lines`` lines, and
-    ``2 * min_lines - 1`` on average. Chunks under ``min_bytes`` recur by chance, and stay.
+    Line feeds inside it count as bytes. Smaller passages recur by chance, and stay.
     """
 
-    window: int = 2
     min_lines: int = 2
     min_bytes: int = 50
 
     def __post_init__(self) -> None:
-        if not 1 <= self.window <= 64 or self.min_lines < 2:
-            raise ValueError(f"The window is 1 to 64 lines, and a chunk 2 or more: {self}")
+        if self.min_lines < 2:
+            raise ValueError(f"A chunk has 2 or more lines: {self}")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Keep only the first occurrence of each multi-line chunk in the whole corpus.
+    """Remove every multi-line passage that occurs earlier in the corpus, from end to end.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``n_removed_lines`` and ``removed``,
-    the ``first_line`` (from 0) and ``n_lines`` of each removed chunk. The first occurrence is that
-    with the smallest id, null last, and then the earliest line. Null text counts as empty, and a
-    text of one line stays however long it is. Rows equal in id and text count as one document and
-    get the same result. Other columns are ignored.
+    the ``first_line`` (from 0) and ``n_lines`` of each unbroken run of removed lines. The first
+    occurrence is that with the smallest id, null last, and then the earliest line; one that
+    overlaps it is no repeat. Null text counts as empty, and a text of one line stays however long
+    it is. Rows equal in id and text count as one document and get the same result. Other columns
+    are ignored.
     """
     texts = texts_of(docs).withColumn("row_key", row_key())
     if has_crowded_id(docs):
@@ -62,78 +61,103 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def line_chunks(text: Column, chunking: Chunking = Chunking()) -> Column:
-    """A text's chunks, each with its ``first_line``, ``n_lines`` and ``content``."""
-
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            return F.struct(
-                start.alias("first_line"),
-                (end - start).alias("n_lines"),
-                F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("content"),
-            )
-
-        return F.transform(ends, chunk)
+    """A text's overlapping chunks, each with its ``first_line``, ``n_lines`` and ``content``."""
 
     def from_lines(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolled = bind(hashes, lambda values: _roll(values, chunking.window))
-        ends = bind(rolled, lambda values: _chunk_ends(values, chunking.min_lines))
-        return bind(ends, lambda found: cut(lines, found))
+        def chunk(span: Column) -> Column:
+            own = F.transform(_line_numbers(span), lambda line: lines[line])
+            return span.withField("content", F.array_join(own, "\n"))
+
+        sizes = F.transform(lines, lambda line: F.octet_length(line) + 1)
+        return F.transform(bind(sizes, lambda values: _chunk_spans(values, chunking)), chunk)
 
     return bind(F.split(text, "\n"), from_lines)
 
 
-def _roll(hashes: Column, window: int) -> Column:
-    """The cyclic polynomial hash of the ``window`` lines that end at each line."""
+def _chunk_spans(sizes: Column, chunking: Chunking) -> Column:
+    """The shortest removable run from each line on and up to each line, each run once."""
+
+    def spans(onward: Column) -> Column:
+        backward = bind(F.reverse(sizes), lambda values: _lines_needed(values, chunking))
+        starting = F.transform(onward, lambda n, line: _span(line, n))
+        ending = F.transform(F.reverse(backward), lambda n, line: _span(line + 1 - n, n))
+        return F.concat(
+            F.filter(starting, lambda span: span.n_lines.isNotNull()),
+            F.filter(ending, lambda span: span.n_lines != F.get(onward, span.first_line)),
+        )
+
+    return bind(_lines_needed(sizes, chunking), spans)
+
+
+def _lines_needed(sizes: Column, chunking: Chunking) -> Column:
+    """How many lines make a chunk from each line on; null where the text ends too soon.
+
+    Each of the ``sizes`` includes a line feed, which a chunk's last line does not have.
+    """
+    most_lines = max(chunking.min_lines, chunking.min_bytes + 1)
+
+    def run(n_lines: Column, n_bytes: Column) -> Column:
+        return F.struct(n_lines.alias("n_lines"), n_bytes.alias("n_bytes"))
 
-    def at(own: Column, line: Column) -> Column:
-        for age in range(1, window):
-            earlier = F.coalesce(F.get(hashes, line - age), F.lit(0))
-            rotated = F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
-            own = own.bitwiseXOR(rotated)
-        return own
+    def suffices(so_far: Column) -> Column:
+        return (so_far.n_lines >= chunking.min_lines) & (so_far.n_bytes > chunking.min_bytes)
 
-    return F.transform(hashes, at)
+    def extend(so_far: Column, line: Column) -> Column:
+        longer = run(so_far.n_lines + 1, so_far.n_bytes + sizes[line])
+        return F.when(suffices(so_far), so_far).otherwise(longer)
 
+    def at(_: Column, first: Column) -> Column:
+        fewest_bytes = sum(F.get(sizes, first + step) for step in range(chunking.min_lines))
+        ahead = F.sequence(first, F.least(first + most_lines, F.size(sizes)) - 1)
+        grown = F.aggregate(
+            ahead, run(F.lit(0), F.lit(0)), extend, lambda end: F.when(suffices(end), end.n_lines)
+        )
+        return F.when(fewest_bytes > chunking.min_bytes, chunking.min_lines).otherwise(grown)
 
-def _chunk_ends(rolled: Column, min_lines: int) -> Column:
-    """The number of lines up to the end of each chunk."""
-    n_lines = F.size(rolled)
-    neighbours = [step for step in range(1 - min_lines, min_lines) if step]
+    return F.transform(sizes, at)
 
-    def is_boundary(end: Column) -> Column:
-        lowest = (F.get(rolled, end - 1) < F.get(rolled, end - 1 + step) for step in neighbours)
-        inside = end.between(min_lines, n_lines - min_lines)
-        return (end == n_lines) | reduce(operator.and_, lowest, inside)
 
-    return F.filter(F.sequence(F.lit(1), n_lines), is_boundary)
+def _span(first_line: Column, n_lines: Column) -> Column:
+    return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"))
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(span.first_line, span.first_line + span.n_lines - 1)
+
+
+def _merged(spans: Column) -> Column:
+    """The unbroken runs of lines that some spans cover, in order."""
+
+    def runs(lines: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(lines, lambda line, i: ~F.get(lines, i + step).eqNullSafe(line + step))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last - first + 1))
+
+    return bind(F.sort_array(F.array_distinct(F.flatten(F.transform(spans, _line_numbers)))), runs)
 
 
 def _removals(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document that has any, its chunks whose bytes occur earlier in the corpus."""
+    """For each document that has any, the runs of chunks whose bytes occur earlier."""
     chunks = line_chunks(F.col("text"), chunking)
-    suspects = texts.join(_suspects(texts, chunks, chunking).hint("shuffle_hash"), "row_key")
+    suspects = texts.join(_suspects(texts, chunks).hint("shuffle_hash"), "row_key")
     own_chunks = bind(chunks, lambda cut: F.transform("numbers", lambda number: cut[number]))
     place = F.struct(F.isnull("doc_id"), "doc_id", "first_line", "row_key")
     occurrences = suspects.select("row_key", "doc_id", F.inline(own_chunks))
     occurrences = occurrences.withColumn("place", place)
     return (
         with_group_totals(occurrences, ["content"], "place", F.min("place").alias("first_place"))
-        .where("place != first_place")
+        .where("row_key != first_place.row_key OR first_line >= first_place.first_line + n_lines")
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("removed"))
+        .agg(F.collect_set(F.struct("first_line", "n_lines")).alias("repeats"))
+        .select("row_key", _merged(F.col("repeats")).alias("removed"))
     )
 
 
-def _suspects(texts: DataFrame, chunks: Column, chunking: Chunking) -> DataFrame:
+def _suspects(texts: DataFrame, chunks: Column) -> DataFrame:
     """For each document that has any, the numbers of its chunks whose hash occurs again."""
-    hashes = materialize(
-        texts.select("row_key", F.posexplode(chunks).alias("number", "chunk"))
-        .where(F.col("chunk.n_lines") >= chunking.min_lines)
-        .where(F.octet_length("chunk.content") >= chunking.min_bytes)
-        .select("row_key", "number", F.xxhash64("chunk.content").alias("hash"))
-    )
+    hashed = F.transform(chunks, lambda chunk: F.xxhash64(chunk.content))
+    hashes = materialize(texts.select("row_key", F.posexplode(hashed).alias("number", "hash")))
     repeated = with_group_totals(
         hashes, ["hash"], "row_key", F.count("*").alias("n"), having=F.col("n") > 1
     )
@@ -141,12 +165,9 @@ def _suspects(texts: DataFrame, chunks: Column, chunking: Chunking) -> DataFrame
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
-    def numbers(span: Column) -> Column:
-        return F.sequence(span.first_line, span.first_line + span.n_lines - 1)
-
     def keep(lines: Column) -> Column:
         every = F.sequence(F.lit(0), F.size(lines) - 1)
-        kept = F.array_except(every, F.flatten(F.transform(removed, numbers)))
+        kept = F.array_except(every, F.flatten(F.transform(removed, _line_numbers)))
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     return F.when(removed.isNull(), text).otherwise(bind(F.split(text, "\n"), keep))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -5,8 +6,8 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import line_dedup
 from segmentry.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks
-from segmentry.llm.queries import read_corpus_table, texts_without_repeats
-from tests.llm.corpus import DOCS, ODD_TEXTS, prose, with_clashing_columns
+from segmentry.llm.queries import texts_without_repeats
+from tests.llm.corpus import DOCS, ODD_TEXTS, prose, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, values_of
 
 
@@ -18,17 +19,40 @@ def chunks_of(docs, chunking=Chunking()):
     return docs.select("doc_id", line_chunks(F.col("text"), chunking)).collect()
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=4, min_lines=3)])
+def results_from_all_passages(docs, min_lines=2, min_bytes=50):
+    """The rows to expect, by extending a match from every earlier occurrence of every line."""
+    places, expected = {}, []
+    for doc_id, text in sorted(docs):
+        own, gone = text.split("\n"), set()
+        for start, line in enumerate(own):
+            for other, other_start in places.setdefault(line, []):
+                passage = []
+                for a, b in zip(own[start:], other[other_start : start if other is own else None]):
+                    if a != b:
+                        break
+                    passage.append(a)
+                if len(passage) >= min_lines and len("\n".join(passage).encode()) >= min_bytes:
+                    gone.update(range(start, start + len(passage)))
+            places[line].append((own, start))
+        firsts, lasts = (sorted(n for n in gone if n + step not in gone) for step in (-1, 1))
+        removed = [(first, last - first + 1) for first, last in zip(firsts, lasts)]
+        kept = "\n".join(line for number, line in enumerate(own) if number not in gone)
+        expected.append((doc_id, kept, len(gone), removed))
+    return expected
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=3)])
 def test_chunks_cover_the_text_and_resist_shifts(corpus, chunking):
     passage = lines(0, 200)
     texts = ["\n".join(lines(1, shift) + passage + lines(2, shift)) for shift in (0, 1, 5)]
     contents = []
     for (_, chunks), text in zip(chunks_of(corpus(texts), chunking), texts):
-        assert "\n".join(chunk.content for chunk in chunks) == text
+        covered = (enumerate(chunk.content.split("\n"), chunk.first_line) for chunk in chunks)
+        assert sorted(set().union(*covered)) == list(enumerate(text.split("\n")))
         assert min(chunk.n_lines for chunk in chunks) >= chunking.min_lines
         contents.append([chunk.content for chunk in chunks])
     assert len(contents[0]) > 30
-    assert set(contents[0][2:-2]) <= set(contents[1]) & set(contents[2])
+    assert set(contents[0]) <= set(contents[1]) & set(contents[2])
 
 
 def test_a_shared_passage_survives_only_in_its_first_document(corpus):
@@ -39,7 +63,29 @@ def test_a_shared_passage_survives_only_in_its_first_document(corpus):
         kept = row.text.split("\n")
         assert [line for line in kept if line not in passage] == sum(own[row.doc_id], [])
         assert row.n_removed_lines == 60 - len(set(kept) & set(passage))
-        assert row.n_removed_lines == 0 if row.doc_id == 0 else row.n_removed_lines > 45
+        assert row.n_removed_lines == (0 if row.doc_id == 0 else 60)
+
+
+def test_short_passages_go_whole_in_any_surroundings(corpus):
+    texts, expected = [], []
+    for n_lines in range(2, 6):
+        passage = [" ".join(prose(10 * n_lines + number, 30)) for number in range(n_lines)]
+        for copy in range(17):
+            doc_id = len(texts)
+            before, after = lines(2 * doc_id + 1, copy % 4), lines(2 * doc_id + 2, copy // 4)
+            texts.append("\n".join(before + passage + after))
+            repeat = (doc_id, "\n".join(before + after), n_lines, [(len(before), n_lines)])
+            expected.append(repeat if copy else (doc_id, texts[-1], 0, []))
+    assert_same_rows(remove_repeated_chunks(corpus(texts)), expected)
+
+
+@pytest.mark.parametrize("least", [{}, {"min_lines": 3, "min_bytes": 20}])
+def test_short_blank_and_periodic_lines_match_all_passages(corpus, least):
+    draw, pool = random.Random(0), ["", "a", "bb", "c" * 24, "é" * 12, "d" * 25, "e" * 48, "f" * 70]
+    texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 14))) for _ in range(150)]
+    texts += ["\n" * 130, *("\n".join(lines(count, 1) * count) for count in range(2, 8))]
+    result = remove_repeated_chunks(corpus(texts), Chunking(**least))
+    assert_same_rows(result, results_from_all_passages(enumerate(texts), **least))
 
 
 def test_odd_rows(table):
@@ -50,13 +96,13 @@ def test_odd_rows(table):
     *short, halved = remove_repeated_chunks(docs).orderBy("doc_id").collect()
     expected = [(i, own or "", 0) for i, own in [*untouched, (70, text), (70, text)]]
     assert_same_rows([row[:3] for row in short], [*expected, (None, "", 9), (71, "", 9)])
-    assert 9_980 < halved.n_removed_lines <= 10_000
-    assert halved.text.startswith("\n".join(lines(2, 10_000)))
+    assert halved.n_removed_lines == 10_000
+    assert halved.text == "\n".join(lines(2, 10_000))
     assert remove_repeated_chunks(table(DOCS, [])).isEmpty()
 
 
 def test_bytes_decide_and_not_hashes(corpus, monkeypatch):
-    def suspect_everything(texts, chunks, chunking):
+    def suspect_everything(texts, chunks):
         return texts.select("row_key", F.sequence(F.lit(0), F.size(chunks) - 1).alias("numbers"))
 
     monkeypatch.setattr(line_dedup, "_suspects", suspect_everything)
@@ -65,17 +111,8 @@ def test_bytes_decide_and_not_hashes(corpus, monkeypatch):
     assert values_of(result, "n_removed_lines") == [0, 0, 10]
 
 
-def test_the_sample_matches_one_walk_through_all_chunks(spark, sample):
-    seen, expected = set(), []
-    for doc_id, chunks in sorted(chunks_of(read_corpus_table(spark, sample))):
-        kept, removed = [], []
-        for first_line, n_lines, content in chunks:
-            if content in seen and n_lines > 1 and len(content.encode()) >= 50:
-                removed.append((first_line, n_lines))
-            else:
-                kept.append(content)
-            seen.add(content)
-        expected.append((doc_id, "\n".join(kept), sum(n for _, n in removed), removed))
+def test_the_sample_matches_all_passages(spark, sample):
+    expected = results_from_all_passages(stored_rows(sample, "documents", "doc_id", "text"))
     assert sum(row[2] for row in expected) > 100
     result = texts_without_repeats(spark, sample)
     assert_same_rows(result, expected)
