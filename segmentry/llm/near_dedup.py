@@ -4,8 +4,8 @@ Two texts are linked if they pass both tests of ``OrderMinHash``, and a class is
 component of links. Every link counts, but few have to be looked at:
 
 1. Texts with the same words become one node.
-2. Nodes with the same key in a table share a bucket. Linked nodes share several buckets, so each
-   node can stay out of its most crowded ones and still meet all its partners in a rarer one.
+2. Nodes with the same key in a table share a bucket. If a link needs several agreements, each
+   node can stay out of its most crowded buckets and still meet all its partners in a rarer one.
 3. A bucket is headed by its most central node, the one with the most company in all its buckets.
    Each node is aligned with the two that head most of its own. This unites even a huge group of
    near copies, around the text that they stem from, at a cost in proportion to its size.

@@ -20,6 +20,9 @@ from segmentry.llm.workers import as_list
 _ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 _RANKS_AT_ONCE = 2**20
 
+# In a text of fewer words, the allowed edits too often leave no two k-mers of full length intact.
+_SHORT_TEXT_WORDS = 64
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -28,13 +31,17 @@ class OrderMinHash:
     Their sketches, each of ``n_tables`` tables that sample ``n_minima`` k-mers of ``shingle_words``
     words, agree in ``min_agreements`` tables. And one minus their edit distance in words, as a
     share of the longer text, is at least ``similarity``.
+
+    The defaults follow from that similarity. With a fifth of the words replaced at random, a table
+    agrees about once in 26, so it takes one agreement among 128 tables for over nine such pairs in
+    ten to be aligned. Short texts sample pairs of words in the last quarter of the tables.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     n_minima: int = 2
-    n_tables: int = 64
-    min_agreements: int = 8
+    n_tables: int = 128
+    min_agreements: int = 1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -52,16 +59,24 @@ class OrderMinHash:
         """One key per table, or none without words. A text shorter than a k-mer is its only one."""
         if not len(words):
             return np.empty(0, np.int64)
-        kmers = _labelled_kmers(words, min(self.shingle_words, len(words)))
+        tables = np.arange(self.n_tables, dtype=np.uint64)
+        keys = self._keys(words, self.shingle_words, tables)
+        if len(words) < _SHORT_TEXT_WORDS and (quarter := self.n_tables // 4):
+            keys[-quarter:] = self._keys(words, min(self.shingle_words, 2), tables[-quarter:])
+        return keys
+
+    def _keys(self, words: np.ndarray, k: int, tables: np.ndarray) -> np.ndarray:
+        kmers = _labelled_kmers(words, min(k, len(words)))
+        multipliers = self._multipliers[tables]
         hashes = (kmers >> 32).astype(np.uint32)
         step = max(1, _RANKS_AT_ONCE // len(kmers))
         sampled = np.concatenate(
             [
-                _lowest(self._multipliers[first : first + step, None] * hashes, self.n_minima)
-                for first in range(0, self.n_tables, step)
+                _lowest(multipliers[first : first + step, None] * hashes, self.n_minima)
+                for first in range(0, len(tables), step)
             ]
         )
-        keys = np.arange(self.n_tables, dtype=np.uint64)
+        keys = tables
         for kmer in kmers[np.sort(sampled, axis=1).T]:
             keys = _mix(keys, kmer)
         return keys.view(np.int64)

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +51,14 @@ def classes_from_all_pairs(texts):
 
 
 def agreements(a, b):
+    """In how many of the first 64 tables two texts agree."""
     first, second = map(METHOD.sketch, word_sequences(pa.array([" ".join(a), " ".join(b)])))
-    return np.count_nonzero(first == second)
+    return np.count_nonzero(first[:64] == second[:64])
+
+
+def substituted(words, n_edits, seed):
+    places = set(random.Random(seed).sample(range(len(words)), n_edits))
+    return [f"new{seed}x{place}" if place in places else word for place, word in enumerate(words)]
 
 
 def test_the_band_gives_the_full_distance_up_to_its_limit_and_profiles_never_exceed_it():
@@ -76,7 +82,38 @@ def test_sketches_see_order_and_repeats():
 def test_recall_at_one_edit_in_twenty_words(n_words):
     for seed in range(100):
         words = prose(seed, n_words)
-        assert agreements(words, edited(words, n_words // 20, seed)) >= METHOD.min_agreements
+        assert agreements(words, edited(words, n_words // 20, seed)) >= 8
+
+
+@pytest.mark.parametrize("change", [substituted, edited])
+@pytest.mark.parametrize("n_words", [5, 10, 20, 50, 65, 100, 500])
+def test_nine_pairs_in_ten_at_the_threshold_are_candidates(n_words, change):
+    n_found = 0
+    for seed in range(300):
+        words = prose(seed, n_words)
+        texts = [" ".join(words), " ".join(change(words, n_words // 5, seed))]
+        first, second = map(METHOD.sketch, word_sequences(pa.array(texts)))
+        n_found += np.count_nonzero(first == second) >= METHOD.min_agreements
+    assert n_found >= 270
+
+
+def test_classes_near_the_threshold_follow_edit_distance_alone(corpus):
+    cases, texts = product([20, 100, 200], [10, 15, 20, 25], range(40)), []
+    close, linked = Counter(), Counter()
+    for seed, (n_words, percent, _) in enumerate(cases):
+        words = prose(seed, n_words)
+        texts += [words, substituted(words, n_words * percent // 100, seed)]
+    found = near_duplicate_classes(corpus(" ".join(words) for words in texts))
+    classes = dict(found.select("doc_id", "class_id").collect())
+    for first in range(0, len(texts), 2):
+        n_words, distance = len(texts[first]), edit_distance(texts[first], texts[first + 1])
+        assert classes[first] == first
+        if 5 * distance <= n_words:
+            close[n_words, distance] += 1
+            linked[n_words, distance] += classes[first + 1] == first
+        else:
+            assert classes[first + 1] == first + 1
+    assert len(close) == 9 and all(linked[case] >= 0.9 * count for case, count in close.items())
 
 
 def test_components_of_chains_stars_and_tangles(table):
