@@ -81,12 +81,12 @@ PERSONAL_DATA = (
 
 
 def has_mention(text: Column, kinds: Sequence[Kind] = PERSONAL_DATA) -> Column:
-    """Whether a text that is not null mentions any protected entity."""
+    """Whether a text that is not null mentions any protected entity. The answer is never null."""
     tests = (
         kind.may_occur(text) & F.exists(_matches(text, kind.pattern), kind.is_valid)
         for kind in kinds
     )
-    return reduce(operator.or_, tests)
+    return F.coalesce(reduce(operator.or_, tests), F.lit(False))
 
 
 def find_mentions(text: Column, kinds: Sequence[Kind] = PERSONAL_DATA) -> Column:

@@ -125,6 +125,13 @@ def test_further_kinds_can_be_protected(corpus):
     assert sanitise(corpus(["Gout: a@b.co"]), kinds=kinds).first().text == "[DIAGNOSIS]: [EMAIL]"
 
 
+def test_rows_stay_when_a_further_kind_cannot_judge_a_match(corpus):
+    kinds = (*PERSONAL_DATA, Kind("age", "[0-9]+", lambda match: match.try_cast("int") < 120))
+    texts = ["aged 42", "order 99999999999", "no number", None]
+    result = sanitise_texts(corpus(texts), kinds=kinds)
+    assert_same_rows(result, list(enumerate(["aged [AGE]", *texts[1:]])))
+
+
 def test_the_sample_matches_the_definition_without_python(spark, sample, scalable_plans):
     texts, expected = stored_rows(sample, "documents", "doc_id", "text"), []
     added = plain_added_spans(texts)
