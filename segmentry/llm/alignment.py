@@ -1,6 +1,6 @@
-"""Edit distance within a band of diagonals."""
+"""Edit distance within a band of diagonals, and a cheaper bound on it."""
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 
 def banded_distance(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) -> int | None:
@@ -46,3 +46,20 @@ def banded_distance(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) ->
         rises = ((losses | ~(level | gains)) & band) >> 1 | last_row
         falls = (level & gains & band) >> 1
     return distance
+
+
+def unmatched_counts(a: bytes, others: Iterable[bytes]) -> Iterator[int]:
+    """A lower bound on the edit distance between ``a`` and each of the others.
+
+    Every byte of the longer one that is not in a longest common subsequence takes an edit. That
+    subsequence is found with four integer operations per byte (Crochemore et al., 2001).
+    """
+    places, all_places = [0] * 256, (1 << len(a)) - 1
+    for place, item in enumerate(a):
+        places[item] |= 1 << place
+    for b in others:
+        free = all_places
+        for item in b:
+            matched = free & places[item]
+            free = (free + matched) | (free - matched)
+        yield (free & all_places).bit_count() + max(len(b) - len(a), 0)

@@ -1,29 +1,62 @@
 """Connected components by alternating star contractions (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size. The number of edges never
-grows, and no task sees all the neighbours of a node.
+grows, and no task holds more than a fixed number of them. Each pass costs several shuffles, so
+tasks first contract their own share of the edges, which shortens the paths.
 """
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.salting import salted_join, with_group_totals
+from segmentry.llm.workers import Batches, map_batches
 from segmentry.sources.scratch import materialize, materialize_counting
 
+TASK_EDGES = 100_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """From a table of two node columns, each ``node`` with the ``root`` of its component.
 
-    The root is the component's smallest node, and has no row of its own.
+    The root is the component's smallest node, and has no row of its own. ``task_edges`` bounds the
+    share that one task contracts and has no effect on the result.
     """
     ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges, n_moved = materialize_counting(ends.where("node != root"), F.lit(True))
-    while n_moved:
+    edges, n_edges = materialize_counting(ends.where("node != root"), F.lit(True))
+    if not n_edges:
+        return edges
+    n_shares = math.ceil(n_edges / task_edges)
+    edges = materialize(map_batches(edges.repartition(n_shares), _contract_share, edges.schema))
+    settled = n_shares == 1
+    while not settled:
         contracted = _small_star(materialize(_large_star(edges)))
         edges, n_moved = materialize_counting(contracted, F.col("moved"))
+        settled = not n_moved
     return edges.select("node", "root")
 
 
+def _contract_share(batches: Batches) -> Batches:
+    """Link each node to the smallest one that these edges connect it with."""
+    parents = {}
+
+    def root_of(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+            low, high = sorted(map(root_of, ends))
+            if low != high:
+                parents[high] = low
+    if nodes := list(parents):
+        yield pa.record_batch([nodes, [*map(root_of, nodes)]], schema=batch.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")

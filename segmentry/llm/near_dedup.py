@@ -9,13 +9,16 @@ component of links. Every link counts, but few have to be looked at:
 3. A bucket is headed by its most central node, the one with the most company in all its buckets.
    Each node is aligned with the two that head most of its own. This unites even a huge group of
    near copies, around the text that they stem from, at a cost in proportion to its size.
-4. Buckets that still hold several classes are cut into tiles of bounded size. A tile compares
-   sketches across classes and then aligns outlines, which have one byte per word. That can only
-   understate a distance, and barely does, so hardly any pair but a new link leaves the tile.
+4. Buckets that still hold several classes are pooled by head where they overlap, so that texts
+   which are alike without being linked meet once, not once in each table.
+5. Pools are cut into tiles of bounded size. A tile compares sketches across classes and then aligns
+   outlines, with one byte per table and per word. That can only overstate agreement and understate
+   a distance, so every new link leaves the tile, and otherwise only pairs that nearly are one.
 
 Texts are shuffled once, and only the words of nodes that share buckets are kept for alignment.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -24,20 +27,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentry.llm.alignment import unmatched_counts
 from segmentry.llm.components import connected_components
 from segmentry.llm.documents import has_crowded_id, restore_row, row_key, texts_of, whole_row
 from segmentry.llm.order_minhash import OrderMinHash, fewest_edits, word_profile, word_sequences
 from segmentry.llm.salting import salted_join, with_group_totals
 from segmentry.llm.shuffles import releasing_shuffles
 from segmentry.llm.workers import Batches, map_batches, slices
+from segmentry.operators.joins import join_lookup
 from segmentry.sources.scratch import materialize
 
 BLOCK_NODES = 256
 
+# For longer texts, a common subsequence costs about as much as the alignment that it may spare.
+_SCREENED_WORDS = 4_096
+
 _HEADS_TRIED = 2
 _PAIRS = "a bigint, b bigint"
 _SKETCHED = "row_key string, doc_id bigint, digest binary, keys array<bigint>"
-_DESCRIBED = "node bigint, sketch binary, outline binary, words binary"
+_DESCRIBED = "node bigint, sketch binary, words binary, short_sketch binary, outline binary"
 
 
 def near_duplicate_classes(
@@ -89,14 +97,14 @@ def _classify(docs: DataFrame, method: OrderMinHash, block_nodes: int, crowded:
     fetched = _fetch(texts.drop("doc_id"), suspects.select("row_key", "node"), crowded)
     described = materialize(map_batches(fetched, partial(_describe, method), _DESCRIBED))
 
-    roots = connected_components(_confirm(_pairs_with_heads(suspects), described, method))
-    remaining = _pairs_across_classes(_with_root(suspects, roots), described, method, block_nodes)
+    headed = materialize(_with_heads(suspects))
+    roots = connected_components(_confirm(_pairs_with_heads(headed), described, method))
+    remaining = _pairs_across_classes(_with_root(headed, roots), described, method, block_nodes)
     further_links = materialize(_confirm(remaining, described, method))
     if not further_links.isEmpty():
         roots = connected_components(roots.union(further_links))
 
-    classed = salted_join(members, roots, ["node"], "number", "left")
-    classed = classed.withColumn("root", F.coalesce("root", "node"))
+    classed = _with_root(members, roots)
     place = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "number")
     totals = F.min(place).alias("first"), F.count("*").alias("class_size")
     return with_group_totals(classed, ["root"], "number", *totals).selectExpr(
@@ -111,10 +119,10 @@ def _shared_buckets(rows: DataFrame, method: OrderMinHash) -> DataFrame:
     Of any ``min_agreements`` buckets that two rows share, the rarest cannot be among the last
     ``min_agreements - 1`` of either row, so those are left out.
     """
-    keys = rows.select(F.col("number").alias("node"), F.posexplode("keys").alias("table", "key"))
+    keys = rows.select(F.col("number").alias("node"), F.explode("keys").alias("key"))
     size = F.count("*").alias("size")
     shared = with_group_totals(keys, ["key"], "node", size, having=F.col("size") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "table")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("size", "key")))
     n_needed = F.size("buckets") - (method.min_agreements - 1)
     return (
         shared.groupBy("node")
@@ -124,71 +132,112 @@ def _shared_buckets(rows: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
 
-def _pairs_with_heads(suspects: DataFrame) -> DataFrame:
-    """Each node with the other nodes that head most of its buckets."""
+def _with_heads(suspects: DataFrame) -> DataFrame:
+    """Each node with the ``key``, ``size`` and ``head`` of the ``buckets`` that hold others too."""
     entries = suspects.select("node", "centrality", F.explode("buckets.key").alias("key"))
-    head = F.max(F.struct("centrality", "node")).alias("head")
-    headed = with_group_totals(entries, ["key"], "node", head).where("node != head.node")
+    totals = F.max(F.struct("centrality", "node")).alias("head"), F.count("*").alias("size")
+    return (
+        with_group_totals(entries, ["key"], "node", *totals, having=F.col("size") > 1)
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("key", "size", "head")).alias("buckets"))
+    )
+
+
+def _pairs_with_heads(headed: DataFrame) -> DataFrame:
+    """Each node with the other nodes that head most of its buckets."""
 
     def with_votes(own: Column) -> Column:
         return F.struct(F.size(F.filter("heads", lambda other: other == own)), own.alias("head"))
 
+    heads = F.filter("buckets.head", lambda head: head["node"] != F.col("node"))
     ranked = F.sort_array(F.transform(F.array_distinct("heads"), with_votes), asc=False)
-    return (
-        headed.groupBy(F.col("node").alias("a"))
-        .agg(F.collect_list("head").alias("heads"))
-        .select("a", F.explode(F.slice(ranked["head"]["node"], 1, _HEADS_TRIED)).alias("b"))
+    return headed.select(F.col("node").alias("a"), heads.alias("heads")).select(
+        "a", F.explode(F.slice(ranked["head"]["node"], 1, _HEADS_TRIED)).alias("b")
     )
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = nodes.join(roots.hint("shuffle_hash"), "node", "left")
+    joined = join_lookup(nodes, roots, ["node"], "left")
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
 def _pairs_across_classes(
-    suspects: DataFrame, described: DataFrame, method: OrderMinHash, block_nodes: int
+    headed: DataFrame, described: DataFrame, method: OrderMinHash, block_nodes: int
 ) -> DataFrame:
-    """Every pair from two classes that passes the tests on sketches and outlines, once.
-
-    The largest class of a bucket has blocks of its own, which never meet each other. A huge class
-    with a few outsiders therefore costs tiles in proportion to its size, not its square.
-    """
-    entries = suspects.selectExpr(
-        "node", "root", "buckets.table AS tables", "posexplode(buckets.key) AS (rarity, key)"
-    ).selectExpr("node", "root", "key", "slice(tables, 1, rarity) AS rarer_tables")
-    mixed = materialize(
-        entries.groupBy("key", "root")
-        .count()
-        .groupBy("key")
-        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
-        .where("size > main.count")
-        .selectExpr(
-            "key",
-            "main.root AS main_root",
-            f"ceil(main.count / {block_nodes}) AS main_blocks",
-            f"ceil((size - main.count) / {block_nodes}) AS other_blocks",
-        )
-    )
-    in_main = F.col("root") == F.col("main_root")
-    n_main, n_other, draw = F.col("main_blocks"), F.col("other_blocks"), F.hash("node")
+    """Each pair from two classes in a pool that passes the tests on sketch and outline, once."""
+    entries = headed.select("node", "root", F.inline("buckets"))
+    entries = entries.withColumn("head", F.col("head.node"))
+    pools = materialize(_pools(entries, block_nodes))
+    in_main = F.col("root") == F.col("pool.main_root")
+    n_main, n_other, draw = F.col("pool.main_blocks"), F.col("pool.other_blocks"), F.hash("node")
     block = F.when(in_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
     n_partners = F.when(in_main, n_other).otherwise(n_other + n_main)
     seats = (
-        salted_join(entries, mixed, ["key"], "node")
+        join_lookup(entries.select("node", "root", "key"), pools, ["key"], "inner")
+        .groupBy("node")
+        .agg(F.min("root").alias("root"), F.sort_array(F.collect_set("pool"), False).alias("pools"))
+        .join(described.select("node", "short_sketch", "outline"), "node")
+        .select("*", F.posexplode("pools").alias("place", "pool"))
         .withColumns({"block": block, "n_partners": n_partners})
-        .join(described.drop("words"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .selectExpr(
-            "concat_ws(':', hex(key), least(block, partner), greatest(block, partner)) AS tile",
+            "concat_ws(':', hex(pool.id), least(block, partner), greatest(block, partner)) AS tile",
             "int(sign(block - partner)) AS side",
-            *("node", "root", "rarer_tables", "sketch", "outline"),
+            "slice(pools.id, 1, place) AS larger_pools",
+            *("node", "root", "short_sketch", "outline"),
         )
     )
     tiles = seats.repartition("tile").sortWithinPartitions("tile", "side", "node")
     return map_batches(tiles, partial(_compare_tiles, method), _PAIRS)
 
 
+def _pools(entries: DataFrame, block_nodes: int) -> DataFrame:
+    """The ``key`` of each bucket that holds several classes, with the ``pool`` in which they meet.
+
+    The buckets of one head form one pool if it fits a block, or if its nodes face no more others
+    there than in all those buckets together. Otherwise each bucket is a pool of its own.
+    """
+    members = entries.groupBy("node", "root", "head").agg(
+        F.min("key").alias("key"), F.sum("size").alias("size")
+    )
+    united = _mixed_groups(members, ["head"], block_nodes)
+    united = united.where(F.col("pool.size") <= F.greatest("mean_faced", F.lit(block_nodes)))
+    return (
+        _mixed_groups(entries, ["head", "key"], block_nodes)
+        .join(united.selectExpr("head", "pool AS united"), "head", "left")
+        .selectExpr("key", "coalesce(united, pool) AS pool")
+    )
+
+
+def _mixed_groups(entries: DataFrame, by: list[str], block_nodes: int) -> DataFrame:
+    """The groups that hold several classes, each laid out in blocks as a ``pool``.
+
+    The largest class, if it fills a block, has blocks of its own, which never meet each other. A
+    huge class with a few outsiders therefore costs tiles in proportion to its size, not its square.
+    ``mean_faced`` is the mean ``size`` of the entries outside that class.
+    """
+    shared = F.min("id").alias("id"), F.sum("faced").alias("faced")
+    main = F.max(F.struct("count", "root", "faced")).alias("main")
+    size, fills_block = F.col("size"), F.col("main.count") >= block_nodes
+    n_apart = F.when(fills_block, F.col("main.count")).otherwise(0)
+    pool = F.struct(
+        *("size", "id"),
+        F.when(fills_block, F.col("main.root")).alias("main_root"),
+        F.ceil(n_apart / block_nodes).alias("main_blocks"),
+        F.ceil((size - n_apart) / block_nodes).alias("other_blocks"),
+    )
+    mean_faced = F.try_divide(F.col("faced") - F.col("main.faced"), size - F.col("main.count"))
+    return (
+        entries.selectExpr(*by, "root", "key AS id", "size AS faced")
+        .groupBy(*by, "root")
+        .agg(F.count("*").alias("count"), *shared)
+        .groupBy(*by)
+        .agg(main, F.sum("count").alias("size"), *shared)
+        .where("size > main.count")
+        .select(*by, pool.alias("pool"), mean_faced.alias("mean_faced"))
+    )
+
+
 def _confirm(pairs: DataFrame, described: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs that are links."""
     pairs, words = materialize(pairs), described.select("node", "sketch", "words")
@@ -212,12 +261,14 @@ def _sketch(method: OrderMinHash, batches: Batches) -> Batches:
 def _describe(method: OrderMinHash, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         sequences = word_sequences(batch["text"])
+        sketches = [method.sketch(words) for words in sequences]
         yield pa.record_batch(
             {
                 "node": batch["node"],
-                "sketch": [method.sketch(words).astype(np.uint32).tobytes() for words in sequences],
-                "outline": [words.astype(np.uint8).tobytes() for words in sequences],
+                "sketch": [keys.astype(np.uint32).tobytes() for keys in sketches],
                 "words": [words.astype(np.uint32).tobytes() for words in sequences],
+                "short_sketch": [keys.astype(np.uint8).tobytes() for keys in sketches],
+                "outline": [words.astype(np.uint8).tobytes() for words in sequences],
             }
         )
 
@@ -238,22 +289,27 @@ def _compare_tiles(method: OrderMinHash, batches: Batches) -> Batches:
         nodes, roots, sides = (batch[name].to_numpy() for name in ("node", "root", "side"))
         outlines = [np.frombuffer(outline, np.uint8) for outline in batch["outline"].to_pylist()]
         sizes = np.array([len(outline) for outline in outlines])
-        sketches, profiles = _matrix(batch["sketch"]), np.array([*map(word_profile, outlines)])
+        sketches = _matrix(batch["short_sketch"], np.uint8)
+        profiles = np.array([*map(word_profile, outlines)])
+        share_a_larger_pool = _overlap_test(batch["larger_pools"])
         tiles = batch["tile"].dictionary_encode().indices.to_numpy()
         ends = np.searchsorted(tiles, tiles, side="right")
         pairs = [np.empty((2, 0), np.int64)]
         for row in np.flatnonzero((sides <= 0) & (np.arange(len(batch)) + 1 < ends)):
             later = slice(row + 1, ends[row])
             faced = (sides[later] == -sides[row]) & (roots[later] != roots[row])
-            agreeing = sketches[later] == sketches[row]
-            faced &= agreeing.sum(axis=1) >= method.min_agreements
             if not faced.any():
                 continue
-            # A pair belongs to the rarest bucket that it shares.
-            faced &= ~agreeing[:, batch["rarer_tables"][row].values.to_numpy()].any(axis=1)
-            others = row + 1 + np.flatnonzero(faced)
+            # A pair belongs to the largest pool that it shares.
+            others = row + 1 + np.flatnonzero(faced & ~share_a_larger_pool(row, later))
+            agreeing = sketches[others] == sketches[row]
+            others = others[agreeing.sum(axis=1) >= method.min_agreements]
             needed = fewest_edits(profiles[others], profiles[row], sizes[others] - sizes[row])
             others = others[needed <= method.most_edits(np.maximum(sizes[others], sizes[row]))]
+            if len(others) and sizes[row] <= _SCREENED_WORDS:
+                theirs = (outlines[other].tobytes() for other in others)
+                needed = np.fromiter(unmatched_counts(outlines[row].tobytes(), theirs), int)
+                others = others[needed <= method.most_edits(np.maximum(sizes[others], sizes[row]))]
             aligned = [other for other in others if method.aligns(outlines[row], outlines[other])]
             pairs.append(np.broadcast_arrays(nodes[row], nodes[aligned]))
         yield pa.record_batch(list(np.concatenate(pairs, axis=1)), ["a", "b"])
@@ -272,5 +328,24 @@ def _whole_tiles(batches: Batches) -> Batches:
         yield waiting
 
 
-def _matrix(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(len(sketches), -1)
+def _overlap_test(lists: pa.ListArray) -> Callable[[int, slice], np.ndarray]:
+    """A function that tells, for one list and a range of others, which have an item of that one."""
+    items = lists.flatten().dictionary_encode()
+    codes, marked = items.indices.to_numpy(), np.zeros(len(items.dictionary), bool)
+    starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    owners = np.repeat(np.arange(len(lists)), np.diff(starts))
+
+    def overlaps(row: int, others: slice) -> np.ndarray:
+        found = np.zeros(others.stop - others.start, bool)
+        own = codes[starts[row] : starts[row + 1]]
+        theirs = slice(starts[others.start], starts[others.stop])
+        marked[own] = True
+        found[owners[theirs][marked[codes[theirs]]] - others.start] = True
+        marked[own] = False
+        return found
+
+    return overlaps
+
+
+def _matrix(sketches: pa.Array, dtype: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), dtype).reshape(len(sketches), -1)

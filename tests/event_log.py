@@ -18,13 +18,15 @@ _PYTHON = re.compile(r"EvalPython|InPandas|InArrow")
 class Activity:
     """Every plan that ran, the number of jobs, and the rows that tasks wrote to shuffles.
 
-    ``most_received`` is the largest number of shuffled rows that any one task read.
+    ``most_received`` is the largest number of shuffled rows that any one task read, and
+    ``shuffled_bytes`` the size of all shuffle files.
     """
 
     plans: list[str] = field(default_factory=list)
     n_jobs: int = 0
     n_shuffled: int = 0
     most_received: int = 0
+    shuffled_bytes: int = 0
 
     @property
     def unscalable_steps(self) -> set[str]:
@@ -63,5 +65,6 @@ def recorded(spark: SparkSession) -> Iterator[Activity]:
             activity.n_jobs += event["Event"] == "SparkListenerJobStart"
             written = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
             activity.n_shuffled += written.get("Shuffle Records Written", 0)
+            activity.shuffled_bytes += written.get("Shuffle Bytes Written", 0)
             read = event.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
             activity.most_received = max(activity.most_received, read.get("Total Records Read", 0))

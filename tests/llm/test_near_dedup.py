@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from segmentry.llm import near_dedup
-from segmentry.llm.alignment import banded_distance
+from segmentry.llm.alignment import banded_distance, unmatched_counts
 from segmentry.llm.components import connected_components
 from segmentry.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from segmentry.llm.order_minhash import OrderMinHash, fewest_edits, word_profile, word_sequences
 from segmentry.llm.queries import near_duplicates
+from tests.event_log import recorded
 from tests.llm.corpus import DOCS, edited, prose, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, values_of
 
@@ -71,6 +72,15 @@ def test_the_band_gives_the_full_distance_up_to_its_limit_and_profiles_never_exc
         assert fewest_edits(*profiles, len(a) - len(b)) <= distance
 
 
+def test_unmatched_bytes_never_exceed_the_distance():
+    draw = random.Random(0)
+    for _ in range(300):
+        a, *others = (draw.choices(range(4), k=draw.randint(0, 70)) for _ in range(4))
+        counts = unmatched_counts(bytes(a), map(bytes, others))
+        assert all(n <= edit_distance(a, b) for n, b in zip(counts, others, strict=True))
+    assert [*unmatched_counts(b"abcd", [b"abcd", b"axcd", b"dcba", b"abcdef"])] == [0, 1, 3, 2]
+
+
 def test_sketches_see_order_and_repeats():
     a, b = prose(1, 200), prose(2, 200)
     assert agreements(a + b, a + b) == 64 and agreements(a, b) == 0
@@ -123,6 +133,8 @@ def test_components_of_chains_stars_and_tangles(table):
     links += [(draw.randint(300, 400), draw.randint(300, 400)) for _ in range(70)] * 2
     expected = [pair for pair in roots_of(range(401), links).items() if pair[0] != pair[1]]
     assert_same_rows(connected_components(table("a bigint, b bigint", links)), expected)
+    in_shares = connected_components(table("a bigint, b bigint", links), task_edges=50)
+    assert_same_rows(in_shares, expected)
 
 
 @pytest.mark.parametrize("heads_tried", [0, 2])
@@ -142,6 +154,26 @@ def test_no_link_is_lost_in_crowded_buckets(corpus, monkeypatch, heads_tried):
     assert_same_rows(found, classes_from_all_pairs(texts))
 
 
+def test_texts_that_share_a_passage_are_not_shuffled_once_per_table(spark, corpus, no_broadcasts):
+    passage = prose(1, 150)
+    texts = [" ".join(passage + prose(100 + seed, 50 if seed else 0)) for seed in range(300)]
+    with recorded(spark) as activity:
+        found = near_duplicate_classes(corpus(texts), block_nodes=16).collect()
+    assert_same_rows(found, [(number, number, 1, True) for number in range(len(texts))])
+    assert activity.shuffled_bytes < 30 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("block_nodes", [5, 256])
+def test_no_link_is_lost_in_pooled_buckets(corpus, no_broadcasts, block_nodes):
+    passage = prose(1, 100)
+    texts = [passage + prose(100 + seed, 2) for seed in range(20)]
+    texts += [passage + edited(prose(200 + seed // 3, 50), 4, seed) for seed in range(90)]
+    texts = [" ".join(words) for words in texts]
+    expected = classes_from_all_pairs(texts)
+    assert len({row[1] for row in expected}) == 31
+    assert_same_rows(near_duplicate_classes(corpus(texts), block_nodes=block_nodes), expected)
+
+
 def test_odd_rows(table):
     long, first, second = prose(1, 60_000), prose(2, 100), prose(3, 100)
     cases = [
