@@ -165,15 +165,12 @@ def _pairs_across_classes(
     headed: DataFrame, described: DataFrame, method: OrderMinHash, block_nodes: int
 ) -> DataFrame:
     """Each pair from two classes in a pool that passes the tests on sketch and outline, once."""
-    entries = headed.select("node", "root", F.inline("buckets"))
-    entries = entries.withColumn("head", F.col("head.node"))
-    pools = materialize(_pools(entries, block_nodes))
     in_main = F.col("root") == F.col("pool.main_root")
     n_main, n_other, draw = F.col("pool.main_blocks"), F.col("pool.other_blocks"), F.hash("node")
     block = F.when(in_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
     n_partners = F.when(in_main, n_other).otherwise(n_other + n_main)
     seats = (
-        join_lookup(entries.select("node", "root", "key"), pools, ["key"], "inner")
+        _pool_members(headed, block_nodes)
         .groupBy("node")
         .agg(F.min("root").alias("root"), F.sort_array(F.collect_set("pool"), False).alias("pools"))
         .join(described.select("node", "short_sketch", "outline"), "node")
@@ -191,22 +188,27 @@ def _pairs_across_classes(
     return map_batches(tiles, partial(_compare_tiles, method), _PAIRS)
 
 
-def _pools(entries: DataFrame, block_nodes: int) -> DataFrame:
-    """The ``key`` of each bucket that holds several classes, with the ``pool`` in which they meet.
+def _pool_members(headed: DataFrame, block_nodes: int) -> DataFrame:
+    """Each ``node`` and its ``root``, once for each ``pool`` in which it meets another class.
 
     The buckets of one head form one pool if it fits a block, or if its nodes face no more others
     there than in all those buckets together. Otherwise each bucket is a pool of its own.
     """
+    entries = headed.select("node", "root", F.inline("buckets"))
+    entries = entries.withColumn("head", F.col("head.node"))
     members = entries.groupBy("node", "root", "head").agg(
         F.min("key").alias("key"), F.sum("size").alias("size")
     )
-    united = _mixed_groups(members, ["head"], block_nodes)
-    united = united.where(F.col("pool.size") <= F.greatest("mean_faced", F.lit(block_nodes)))
-    return (
-        _mixed_groups(entries, ["head", "key"], block_nodes)
-        .join(united.selectExpr("head", "pool AS united"), "head", "left")
-        .selectExpr("key", "coalesce(united, pool) AS pool")
-    )
+    pays = F.col("pool.size") <= F.greatest("mean_faced", F.lit(block_nodes))
+    united = _mixed_groups(members, ["head"], block_nodes).where(pays)
+    united = materialize(united.select("head", "pool"))
+    single = _mixed_groups(entries, ["head", "key"], block_nodes).join(united, "head", "left_anti")
+    single = materialize(single.select("key", "pool"))
+
+    heads = headed.selectExpr("node", "root", "explode(array_distinct(buckets.head.node)) AS head")
+    by_head = join_lookup(heads, united, ["head"], "inner")
+    by_key = join_lookup(entries.select("node", "root", "key"), single, ["key"], "inner")
+    return by_head.drop("head").unionByName(by_key.drop("key"))
 
 
 def _mixed_groups(entries: DataFrame, by: list[str], block_nodes: int) -> DataFrame:
